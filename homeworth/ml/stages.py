@@ -145,14 +145,15 @@ class CategoryModel(_FittedStage):
         return list(names.values())
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        names, start, indexes = self.indicator_names, 0, {}
+        names, start, indexes = self.indicator_names, 0, []
         for column, values in self.learned.items():
             numbers = json.dumps({value: start + i for i, value in enumerate(values)})
             value = (as_column(column) if column in df.columns else F.lit(None)).cast("string")
             index = F.try_element_at(F.from_json(F.lit(numbers), "map<string, int>"), value)
-            indexes[f"{column}_index"] = index.alias("index", metadata={"start": start, "names": names[start : start + len(values)]})
+            about = {"start": start, "names": names[start : start + len(values)]}
+            indexes.append(index.alias(f"{column}_index", metadata=about))
             start += len(values)
-        return df.select("*", *[index.alias(name) for name, index in indexes.items()])
+        return df.select("*", *indexes)
 
     def with_indicators(self, df: DataFrame, drop_first: bool = False) -> DataFrame:
         """Add the indexes and one 0/1 column per learned category, optionally without each column's first."""

@@ -60,6 +60,17 @@ def model_pipeline(learner: Estimator, numeric: Sequence[str], categorical: Sequ
     return Pipeline(stages=[*feature_stages(numeric, categorical, **options), learner])
 
 
+def input_columns(pipeline: Pipeline) -> set[str]:
+    """Every column that some stage of the pipeline reads as a feature."""
+    names = set()
+    for stage in pipeline.getStages():
+        if stage.hasParam("inputCols") and stage.isSet("inputCols"):
+            names.update(stage.getOrDefault("inputCols"))
+        if stage.hasParam("inputCol") and stage.isSet("inputCol"):
+            names.add(stage.getOrDefault("inputCol"))
+    return names
+
+
 @contextmanager
 def training_rows(
     df: DataFrame, ids: Sequence[str], rows: int | None = None, parallel_fits: int = 1

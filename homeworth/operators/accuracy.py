@@ -19,7 +19,7 @@ _MAX_CLASSES = 1000
 
 
 def with_errors(
-    df: DataFrame, actual: str = "actual", predicted: str = "predicted", overvaluation: bool = False
+    df: DataFrame, actual: Column | str = "actual", predicted: str = "predicted", overvaluation: bool = False
 ) -> DataFrame:
     """Add ``error``, ``absolute_error``, ``percentage_error`` and ``ape`` to each row."""
     return df.withColumns(error_columns(actual, predicted, overvaluation))

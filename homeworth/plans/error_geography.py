@@ -22,6 +22,16 @@ from homeworth.sources.scratch import materialize, scratch_path
 from homeworth.sources.tables import read_table, spread
 from homeworth.sources.versioned import publish_reports, publish_table
 
+__all__ = [
+    "error_surface",
+    "slice_metrics",
+    "supported_zone_residuals",
+    "weakest_zones",
+    "zone_error_detail",
+    "zone_error_report",
+    "zone_metric_averages",
+]
+
 RUN_AND_ZONE = ["run_name", "locationname"]
 
 # Colour grades from best to worst, and the edges between them.

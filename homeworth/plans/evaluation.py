@@ -9,6 +9,21 @@ from homeworth.operators import accuracy, residuals
 from homeworth.operators.accuracy import regression_metrics
 from homeworth.sources.tables import read_table
 
+__all__ = [
+    "calibration_table",
+    "classification_scores",
+    "macro_scores",
+    "over_under_valuation",
+    "ratio_report",
+    "regression_report",
+    "residual_histogram",
+    "residual_qq_points",
+    "residual_trend",
+    "row_errors",
+    "trimmed_residual_summary",
+    "worst_typical_errors",
+]
+
 RUN = ["run_name"]
 IS_USABLE = "actual > 0 AND predicted IS NOT NULL"
 

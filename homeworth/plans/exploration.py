@@ -12,6 +12,22 @@ from homeworth.sources.scratch import scratch_path
 from homeworth.sources.tables import read_table, spread
 from homeworth.sources.versioned import publish_table
 
+__all__ = [
+    "approx_listing_profile",
+    "area_per_room",
+    "correlation_matrix",
+    "describe_listings",
+    "flag_shares",
+    "listing_histograms",
+    "orientation_crosstab",
+    "pair_density",
+    "price_correlation_ranking",
+    "price_density",
+    "profile_listings",
+    "segment_premium",
+    "value_counts",
+]
+
 MAIN_VARIABLES = (
     "price",
     "unitprice",

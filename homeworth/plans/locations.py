@@ -19,6 +19,17 @@ from homeworth.plans.zones import HAS_LOCATION
 from homeworth.sources.schemas import COORDINATES
 from homeworth.sources.tables import read_table
 
+__all__ = [
+    "dbscan_locations",
+    "kmeans_locations",
+    "listings_within_radius",
+    "map_point_grid",
+    "nearest_comparables",
+    "nearest_listings",
+    "price_surface",
+    "project_listings",
+]
+
 # Leaves out swapped, zeroed and far southern coordinates, which would stretch a map.
 IS_NEAR_CITY = "longitude IS NOT NULL AND latitude > 40"
 CELLS_PER_DEGREE = 200

@@ -11,6 +11,19 @@ from homeworth.sources.scratch import scratch_path
 from homeworth.sources.tables import read_table, small_table
 from homeworth.sources.versioned import publish_reports, publish_table
 
+__all__ = [
+    "bathroom_rule_backtest",
+    "duplicate_key_audit",
+    "duplicate_listing_rows",
+    "extreme_listings",
+    "flag_sum_distribution",
+    "null_profile",
+    "price_outliers",
+    "rule_violations",
+    "screen_columns",
+    "tail_histograms",
+]
+
 # Each rule is the condition under which a listing is suspect.
 SANITY_RULES = {
     "parking_price_without_parking": "hasparkingspace = 0 AND parkingspaceprice > 1",

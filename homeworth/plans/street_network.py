@@ -20,6 +20,14 @@ from homeworth.sources.scratch import materialize, scratch_path
 from homeworth.sources.tables import read_table, spread
 from homeworth.sources.versioned import publish_table
 
+__all__ = [
+    "price_by_street_closeness",
+    "street_closeness_map",
+    "street_global_closeness",
+    "street_graph",
+    "street_hop_closeness",
+]
+
 WALKING_METRES = 400
 
 

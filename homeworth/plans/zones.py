@@ -17,6 +17,18 @@ from homeworth.sources.schemas import COORDINATES
 from homeworth.sources.scratch import materialize
 from homeworth.sources.tables import read_table, spread
 
+__all__ = [
+    "approx_zone_price_quartiles",
+    "assign_zones",
+    "map_points_per_zone",
+    "official_area_centroids",
+    "parse_boundaries",
+    "section_price_stats",
+    "tag_listings_within_zone",
+    "zone_box_stats",
+    "zone_price_stats",
+]
+
 HAS_LOCATION = "longitude IS NOT NULL AND latitude IS NOT NULL"
 
 

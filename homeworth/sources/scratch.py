@@ -11,7 +11,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.sources import files
@@ -23,7 +23,7 @@ _made_here: list[str] = []
 
 @dataclass(frozen=True)
 class Staged:
-    """A written table, with its row count and the aggregates measured while writing it."""
+    """A written table, with its row count and some aggregates of it."""
 
     table: DataFrame
     rows: int
@@ -63,9 +63,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame, **measures: Column) -> Staged:
-    """Materialize ``df``, counting its rows and taking the given aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    table = materialize(df.observe(observation, F.count("*").alias("_rows"), *named))
-    observed = observation.get
-    return Staged(table, observed["_rows"], {name: observed[name] for name in measures})
+    """Materialize ``df``, then count its rows and take the given aggregates from the stored table.
+
+    ``Observation`` would save that scan, but in Spark 4.1 using it makes the session unserialisable, which
+    breaks every Spark ML model that carries a training summary.
+    """
+    table = materialize(df)
+    rows, *values = table.agg(F.count("*"), *measures.values()).collect()[0]
+    return Staged(table, rows, dict(zip(measures, values)))

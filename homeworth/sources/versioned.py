@@ -69,8 +69,9 @@ class PartitionedTable:
     spark: SparkSession
     folder: str
 
-    def put(self, part: str, rows: DataFrame) -> None:
-        publish(self.spark, f"{self.folder}/part={quote(part, safe='')}", rows.write.parquet)
+    def put(self, part: str, rows: DataFrame) -> DataFrame:
+        """Store one part and return it as stored."""
+        return publish_table(rows, f"{self.folder}/part={quote(part, safe='')}")
 
     def read(self) -> DataFrame:
         """All parts, stacked by column name; a column that a part lacks is null there."""
