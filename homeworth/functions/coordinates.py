@@ -10,7 +10,8 @@ DEGREES_PER_KM = 0.011798952599750912
 # Degrees of latitude in a kilometre.
 LATITUDE_DEGREES_PER_KM = 1 / 111.32
 
-_DMS = r"""\A *([0-9]+) *° *([0-9]+) *' *(?:([0-9]+(?:\.[0-9]+)?) *(?:''|") *)?([NESWO]) *\z"""
+# The last alternative matches any other text, leaving all four pieces empty.
+_DMS = r"""(?s)\A(?: *([0-9]+) *° *([0-9]+) *' *(?:([0-9]+(?:\.[0-9]+)?) *(?:''|") *)?([NESWO]) *|.*)\z"""
 
 
 def dms_to_degrees(text: Column | str) -> Column:
@@ -18,8 +19,9 @@ def dms_to_degrees(text: Column | str) -> Column:
 
     Seconds are optional. South, west and the Spanish ``O`` (oeste) are negative.
     """
-    degrees, minutes, seconds = (F.regexp_extract(text, _DMS, group).try_cast("double") for group in (1, 2, 3))
-    sign = F.when(F.regexp_extract(text, _DMS, 4).isin("N", "E"), 1).otherwise(-1)
+    pieces = F.split(F.regexp_replace(text, _DMS, "$1;$2;$3;$4"), ";")
+    degrees, minutes, seconds = (F.get(pieces, i).try_cast("double") for i in range(3))
+    sign = F.when(F.get(pieces, 3).isin("N", "E"), 1).otherwise(-1)
     return sign * (degrees + minutes / 60 + F.coalesce(seconds, F.lit(0.0)) / 3600)
 
 

@@ -13,28 +13,26 @@ from homeworth.functions.columns import let
 from homeworth.functions.coordinates import norm
 
 # Possessive quantifiers keep the regex engine from recursing once per vertex.
-_NUMBER = r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:E[-+]?\d++)?"
-_POINT = rf"{_NUMBER} {_NUMBER}"
-_RING = rf"\({_POINT}(?:,{_POINT}){{3,}}+\)"
-_POLYGON = rf"\({_RING}(?:,{_RING})*+\)"
-_SHAPE_TEXT = rf"\A(?:POLYGON{_POLYGON}|MULTIPOLYGON\({_POLYGON}(?:,{_POLYGON})*+\))\z"
-_LINE_TEXT = rf"\ALINESTRING\({_POINT}(?:,{_POINT})++\)\z"
+_NUMBER = r"[-+]?+(?=\.?\d)\d*+\.?+\d*+(?:[eE][-+]?\d++)?+"
+_POINT = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
+_RING = rf"\s*+\({_POINT}(?:,{_POINT}){{3,}}+\)\s*+"
+_POLYGON = rf"\s*+\({_RING}(?:,{_RING})*+\)\s*+"
+_SHAPE_TEXT = rf"\A\s*+(?:(?i:POLYGON){_POLYGON}|(?i:MULTIPOLYGON)\s*+\({_POLYGON}(?:,{_POLYGON})*+\)\s*+)\z"
+_LINE_TEXT = rf"\A\s*+(?i:LINESTRING)\s*+\({_POINT}(?:,{_POINT})++\)\s*+\z"
 
 
 def _coordinate_text(wkt: Column | str, grammar: str) -> Column:
-    """What lies between the outermost runs of brackets, without spare spaces; null unless well formed."""
-    compact = F.upper(F.regexp_replace(F.trim(F.regexp_replace(wkt, r"\s+", " ")), r" ?([(),]) ?", "$1"))
-    return F.btrim(F.regexp_substr(compact, F.lit(grammar)), F.lit("MULTIPOLYGON" "LINESTRING" "()"))
+    """The text from the first number to the last, with plain spaces only; null unless it is well formed."""
+    numbers = F.regexp_extract(wkt, r"(?s)[-+.\d].*[.\d]", 0)
+    return F.when(F.rlike(wkt, F.lit(grammar)), F.regexp_replace(numbers, r"[\t-\r]", " "))
 
 
 def _points(text: Column) -> Column:
-    return F.transform(
-        F.split(text, ","),
-        lambda pair: F.struct(
-            F.substring_index(pair, " ", 1).cast("double").alias("x"),
-            F.substring_index(pair, " ", -1).cast("double").alias("y"),
-        ),
-    )
+    def point(pair: Column) -> Column:
+        x, y = (F.substring_index(F.trim(pair), " ", end).cast("double") for end in (1, -1))
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    return F.transform(F.split(text, ","), point)
 
 
 def parse_line(wkt: Column | str) -> Column:
@@ -49,8 +47,8 @@ def parse_shape(wkt: Column | str) -> Column:
         return ring[0] == F.element_at(ring, -1)
 
     polygons = F.transform(
-        F.split(_coordinate_text(wkt, _SHAPE_TEXT), r"\)\),\(\("),
-        lambda polygon: F.transform(F.split(polygon, r"\),\("), _points),
+        F.split(_coordinate_text(wkt, _SHAPE_TEXT), r"\) *\) *, *\( *\("),
+        lambda polygon: F.transform(F.split(polygon, r"\) *, *\("), _points),
     )
     return let(polygons, lambda shape: F.when(F.forall(F.flatten(shape), is_closed), shape))
 
@@ -70,11 +68,6 @@ def line_length(points: Column) -> Column:
     return F.aggregate(pieces, F.lit(0.0), lambda length, s: length + norm(s.x2 - s.x1, s.y2 - s.y1))
 
 
-def extent(points: Column) -> Column:
-    """The longer side of the points' bounding box."""
-    return F.greatest(F.array_max(points.x) - F.array_min(points.x), F.array_max(points.y) - F.array_min(points.y))
-
-
 def _moments(area: Column, x: Column, y: Column) -> Column:
     return F.struct(area.alias("area"), x.alias("x"), y.alias("y"))
 

@@ -17,7 +17,7 @@ PREDICTED = "predicted"
 # long steps; the presets after it trade time for accuracy.
 PRESETS: dict[str, tuple[type[Estimator], dict[str, Any]]] = {
     "tree": (DecisionTreeRegressor, {"max_depth": 10, "min_leaf": 10, "max_bins": 64}),
-    "forest": (RandomForestRegressor, {"n_trees": 100, "max_depth": 7, "min_leaf": 3, "max_features": "onethird"}),
+    "forest": (RandomForestRegressor, {"n_trees": 100, "max_depth": 7, "min_leaf": 3, "cacheNodeIds": True}),
     "boost": (GBTRegressor, {"n_trees": 15, "max_depth": 5, "min_leaf": 10, "learning_rate": 0.5}),
     "boost_shallow": (GBTRegressor, {"n_trees": 100, "max_depth": 3, "learning_rate": 0.1}),
     "boost_deep": (GBTRegressor, {"n_trees": 100, "max_depth": 6, "learning_rate": 0.3, "max_bins": 256}),

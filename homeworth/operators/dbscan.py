@@ -7,6 +7,7 @@ coordinates count as one weighted *site*. Distances are measured only at the thi
 
 from __future__ import annotations
 
+import math
 from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,15 @@ from homeworth.sources.scratch import Staged, materialize, stage
 
 _CELLS_PER_EPS = 1.5
 _CELL = ["cx", "cy"]
-_OFFSETS = [offset for offset in product(range(-2, 3), repeat=2) if offset != (0, 0)]
+_NEAR = list(product(range(-2, 3), repeat=2))
 _DIRECTIONS = [offset for offset in product(range(-1, 2), repeat=2) if offset != (0, 0)]
 # A box with more sites than this is cut 8 by 8 before any site is measured.
 _SITES_PER_BOX = 2048
 _CUTS = 8
+_MAX_DEPTH = 12
+# With cells cut 4 by 4, eps is six small cells long; these lie within it from anywhere in the middle one.
+_PROOF_CUTS = 4
+_WHOLLY_NEAR = [(dx, dy) for dx, dy in product(range(-5, 6), repeat=2) if math.hypot(abs(dx) + 1, abs(dy) + 1) < 6]
 
 
 def dbscan(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples: int) -> DataFrame:
@@ -45,10 +50,10 @@ def dbscan(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples:
 
     # Only two kinds of site must look into neighbouring cells: border candidates, and those of undecided pairs.
     undecided = pairs.where("NOT is_linked").select(*_CELL, "a", "to_x", "to_y")
-    bridges = join_lookup(core.table, undecided, _CELL, size=cells.rows * len(_OFFSETS) // 2)
+    bridges = join_lookup(core.table, undecided, _CELL, size=cells.rows * len(_NEAR) // 2)
     probes = union_by_name(
         [
-            _around(sites.table.where("NOT is_core")).selectExpr("site", "x", "y", "to_x AS cx", "to_y AS cy"),
+            _probes(sites.table.where("NOT is_core")),
             bridges.selectExpr("a AS site", "x", "y", "to_x AS cx", "to_y AS cy"),
         ]
     )
@@ -68,34 +73,41 @@ def dbscan(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples:
     return join_lookup(df, labelled, [x, y]).select(*df.columns, "is_core", "cluster_id")
 
 
-def _cell_of(eps: float, depth: int = 0) -> dict[str, Column]:
-    """The cell of a point after ``depth`` cuts. Scaling by a power of two is exact, so the cells nest."""
-    return {f"c{axis}": F.floor(F.col(axis) * (_CELLS_PER_EPS / eps) * float(_CUTS**depth)) for axis in "xy"}
+def _cell_of(eps: float, cuts: int = 1) -> dict[str, Column]:
+    """A point's cell after cutting each side into a power of two. Such scaling is exact, so the cells nest."""
+    return {f"c{axis}": F.floor(F.col(axis) * (_CELLS_PER_EPS / eps) * float(cuts)) for axis in "xy"}
 
 
-def _around(df: DataFrame, offsets: list[tuple[int, int]] = _OFFSETS) -> DataFrame:
-    """Repeat each row for the cells ``(to_x, to_y)`` near its own."""
-    cells = ", ".join(f"struct(cx + {dx} AS to_x, cy + {dy} AS to_y)" for dx, dy in offsets)
-    return df.selectExpr("*", f"inline(array({cells}))")
+def _around(df: DataFrame, offsets: list[tuple[int, int]] = _NEAR) -> DataFrame:
+    """Repeat each row for the cells ``(to_x, to_y)`` at the given offsets from its own."""
+    steps = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in offsets)
+    return df.selectExpr("*", f"inline(array({steps}))").selectExpr(*df.columns, "cx + dx AS to_x", "cy + dy AS to_y")
 
 
 def _mark_core(sites: Staged, eps: float, min_samples: int) -> Staged:
-    totals = sites.table.groupBy(*_CELL).agg(F.sum("weight").alias("in_cell"))
-    sparse = stage(totals.where(F.col("in_cell") < min_samples))
-    marked = join_lookup(sites.table, sparse.table, _CELL, "left", size=sparse.rows)
-    unsure = marked.where("in_cell IS NOT NULL").repartition(marked.sparkSession.sparkContext.defaultParallelism, *_CELL)
-    probes = _around(unsure).selectExpr("site", "x", "y", "to_x AS cx", "to_y AS cy")
-    beyond = _weights_within(probes, sites, eps).groupBy("site").agg(F.sum("weight").alias("beyond"))
-    is_core = F.col("in_cell").isNull() | (F.col("in_cell") + F.coalesce("beyond", F.lit(0)) >= min_samples)
-    marked = marked.join(beyond, "site", "left").select(*sites.table.columns, is_core.alias("is_core"))
-    return stage(marked, core=F.count_if("is_core"))
+    """Most sites are proven core by the weight of the small cells around them; only the rest count neighbours."""
+    finer = sites.table.withColumns(_cell_of(eps, _PROOF_CUTS))
+    weights = finer.groupBy(*_CELL).agg(F.sum("weight").alias("weight"))
+    nearby = _around(weights, _WHOLLY_NEAR).groupBy("to_x", "to_y").agg(F.sum("weight").alias("weight"))
+    proven = nearby.where(F.col("weight") >= min_samples).selectExpr("to_x AS cx", "to_y AS cy")
+    unsure = join_lookup(finer, proven, _CELL, "left_anti").withColumns(_cell_of(eps))
+    counts = _weights_within(_probes(unsure), sites, eps).groupBy("site").agg(F.sum("weight").alias("neighbours"))
+    is_core = F.coalesce(F.col("neighbours") >= min_samples, F.lit(True)).alias("is_core")
+    return stage(sites.table.join(counts, "site", "left").select(*sites.table.columns, is_core), core=F.count_if("is_core"))
+
+
+def _probes(sites: DataFrame) -> DataFrame:
+    """Each site once for every cell that its circle can reach."""
+    # These few rows cause much work each, so they are dealt to all cores.
+    dealt = sites.repartition(sites.sparkSession.sparkContext.defaultParallelism, "site")
+    return _around(dealt).selectExpr("site", "x", "y", "to_x AS cx", "to_y AS cy")
 
 
 def _neighbouring_cells(cells: DataFrame, eps: float) -> DataFrame:
     """Each pair of nearby core cells once; ``is_linked`` if their outermost sites already prove a link."""
     other = cells.selectExpr("cx AS to_x", "cy AS to_y", "node AS b", "outposts AS others")
     is_linked = F.exists("outposts", lambda p: F.exists("others", lambda q: norm(p.x - q.x, p.y - q.y) <= eps))
-    pairs = _around(cells, [offset for offset in _OFFSETS if offset > (0, 0)]).join(other, ["to_x", "to_y"])
+    pairs = _around(cells, [offset for offset in _NEAR if offset > (0, 0)]).join(other, ["to_x", "to_y"])
     return pairs.select(*_CELL, "to_x", "to_y", F.col("node").alias("a"), "b", is_linked.alias("is_linked"))
 
 
@@ -111,10 +123,10 @@ def _weights_within(probes: DataFrame, sites: Staged, eps: float) -> DataFrame:
     carried = [name for name in probes.columns if name not in _CELL]
     found = []
     for depth in count():
-        members = sites.table.withColumns(_cell_of(eps, depth))
+        members = sites.table.withColumns(_cell_of(eps, _CUTS**depth))
         boxes = members.groupBy(*_CELL).agg(
             F.sum("weight").alias("weight"),
-            ((F.count("*") > _SITES_PER_BOX) & F.lit(depth < 12)).alias("is_crowded"),
+            ((F.count("*") > _SITES_PER_BOX) & F.lit(depth < _MAX_DEPTH)).alias("is_crowded"),
             F.min(x).alias("west"),
             F.max(x).alias("east"),
             F.min(y).alias("south"),

@@ -1,8 +1,8 @@
-"""Point-in-polygon joins, written as an equi-join on grid cells.
+"""Point-in-polygon joins, written as an equi-join on grid cells and an aggregation.
 
 A point is inside a ring when a ray from it towards +x crosses the ring an odd number of times. The index
-lists, for each cell and shape, only the edges that such a ray can meet. A point joins its one cell and
-tests a handful of edges, however detailed the shapes are.
+lists, for each cell, only the edges that such a ray can meet. A point joins its one cell, keeps the two or
+three edges that its ray does meet, and counts them. Every step runs in generated code.
 """
 
 from __future__ import annotations
@@ -10,22 +10,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.functions.columns import is_finite, let
-from homeworth.functions.geometry import extent, parse_shape, segments
+from homeworth.functions.columns import is_finite
+from homeworth.functions.geometry import parse_shape
 from homeworth.operators.joins import join_lookup
 from homeworth.sources.schemas import COORDINATES
 from homeworth.sources.scratch import stage
 
-# A ring wider than this many cells moves its shape to a grid that is coarser by the same factor.
+# A ring wider than this many cells goes to a grid that is coarser by the same factor.
 _MAX_SPAN = 128
-_EDGES_PER_STRIP = 16
-_MAX_STRIPS = 64
-_SHAPES_PER_ROW = 256
 _CELL = ["_level", "_column", "_row"]
 
+# Positive when the point lies left of the edge, and zero when it lies on the edge's line.
+_TURN = "((_x2 - _x1) * (_y - _y1) - (_y2 - _y1) * (_x - _x1))"
+_IS_LEVEL = "_y >= least(_y1, _y2) AND _y <= greatest(_y1, _y2) AND _x >= _west"
+_TOUCHES = f"({_TURN} = 0 AND _x >= least(_x1, _x2) AND _x <= greatest(_x1, _x2))"
+_CROSSES = f"if(_y2 > _y, {_TURN} > 0, _y1 > _y AND {_TURN} < 0)"
+
 
 def describe_shapes(shapes: DataFrame, wkt: str = "wkt") -> DataFrame:
     """Replace the WKT column by the shape's structure and bounding box, null where it is unreadable."""
@@ -45,152 +48,96 @@ def describe_shapes(shapes: DataFrame, wkt: str = "wkt") -> DataFrame:
 
 
 class PolygonIndex:
-    """A boundary layer, indexed once and then joined to any number of batch or streaming point tables.
+    """A boundary layer, parsed once and then joined to any number of point tables.
 
-    ``attributes`` are the shape columns that matched points receive. The first must identify the shape.
-    Unreadable shapes match nothing. ``cell_size`` affects speed only; it defaults to half a typical shape.
+    ``attributes`` are the shape columns that matched points receive; the first must identify the shape.
+    Unreadable shapes match nothing. ``cell_size`` affects speed only, and defaults to half a typical ring.
     """
 
     def __init__(self, shapes: DataFrame, attributes: Sequence[str], wkt: str = "wkt", cell_size: float | None = None):
         self._attributes = list(attributes)
-        parsed = stage(
-            shapes.select(F.struct(*attributes).alias("shape"), parse_shape(wkt).alias("polygons")).withColumn(
-                "extent", F.array_max(F.transform(F.flatten("polygons"), extent))
-            ),
-            typical=F.percentile_approx(F.when(is_finite("extent"), F.nullif("extent", F.lit(0.0))), 0.5, 100),
-            largest=F.max(F.when(is_finite("extent"), F.col("extent"))),
+        edges = stage(
+            _edges(shapes, self._attributes, wkt),
+            typical=F.expr("percentile_approx(_extent, 0.5, 100) FILTER (WHERE _is_first AND _extent > 0)"),
+            largest=F.max("_extent"),
         )
-        finest = cell_size or (parsed.measures["typical"] or 2.0) / 2
-        levels = max(1, math.ceil(math.log(max((parsed.measures["largest"] or 0.0) / finest, 1.0), _MAX_SPAN)))
-        self._sides = [float(finest * _MAX_SPAN**level) for level in range(levels)]
-
-        tiles = self._tiles(parsed.table.where(is_finite("extent")))
-        self._index = stage(
-            _pack(tiles, parsed.rows), size=F.sum("_edges"), is_paged=F.bool_or(F.col("_page") > 0)
+        finest = cell_size or (edges.measures["typical"] or 2.0) / 2
+        span = max((edges.measures["largest"] or 0.0) / finest, 2.0)
+        self._sides = [float(finest * _MAX_SPAN**level) for level in range(math.ceil(math.log(span, _MAX_SPAN)))]
+
+        level = " + ".join(["0", *[f"int(_extent > {side!r}D)" for side in self._sides[1:]]])
+        self._index = (
+            edges.table.selectExpr("*", f"{level} AS _level")
+            .selectExpr("*", f"{self._cells('least(_y1, _y2)', 'greatest(_y1, _y2)')} AS _row")
+            .selectExpr("*", f"{self._cells('_west', 'greatest(_x1, _x2)')} AS _column")
         )
+        self._size = self._index.count()
 
-    def _in_cells(self, coordinate: Column) -> Column:
-        side = F.lit(self._sides[0]) if len(self._sides) == 1 else F.lit(self._sides)[F.col("_level")]
-        return coordinate / side
-
-    def _strip(self, y: Column, strips: Column) -> Column:
-        """Which of its cell's equal horizontal strips holds ``y``."""
-        return F.least(F.floor((self._in_cells(y) - F.col("_row")) * strips), strips - 1).cast("int")
+    def _cell(self, coordinate: str) -> str:
+        return f"floor({coordinate} / array({', '.join(f'{side!r}D' for side in self._sides)})[_level])"
 
-    def _tiles(self, shapes: DataFrame) -> DataFrame:
-        """One row per shape and cell, with the edges that matter there sorted into strips."""
+    def _cells(self, low: str, high: str) -> str:
+        return f"explode(sequence({self._cell(low)}, {self._cell(high)}))"
 
-        def cells(low: Column, high: Column) -> Column:
-            return F.explode(F.sequence(F.floor(self._in_cells(low)), F.floor(self._in_cells(high))))
-
-        level = sum((F.col("extent") > side).cast("int") for side in self._sides[1:])
-        edges = (
-            shapes.select("shape", F.lit(level).alias("_level"), F.posexplode("polygons").alias("part", "rings"))
-            .select("shape", "_level", "part", F.posexplode("rings").alias("number", "points"))
-            .withColumn("west", F.array_min("points.x"))
-            .select("shape", "_level", "part", "number", "west", F.inline(segments(F.col("points"))))
-            .withColumn("_row", cells(F.least("y1", "y2"), F.greatest("y1", "y2")))
-            .withColumn("_column", cells(F.col("west"), F.greatest("x1", "x2")))
-        )
-        # A group holds part of one shape, so it is no larger than one input row.
-        tiles = edges.groupBy(*_CELL, "shape").agg(
-            F.collect_list(F.struct("x1", "y1", "x2", "y2", "part", "number")).alias("edges")
-        )
-        count = F.least(F.ceil(F.size("edges") / _EDGES_PER_STRIP), F.lit(_MAX_STRIPS))
-        strips = F.transform(
-            F.sequence(F.lit(0), count - 1),
-            lambda strip: F.filter(
-                "edges",
-                lambda e: strip.between(self._strip(F.least(e.y1, e.y2), count), self._strip(F.greatest(e.y1, e.y2), count)),
-            ),
+    def _parts_holding(self, points: DataFrame, keys: Sequence[str], xy: Sequence[str], strict: bool) -> DataFrame:
+        """One row per point and polygon that holds it, with the ``keys`` and the shape's attributes."""
+        x, y = xy
+        located = (
+            points.where(is_finite(x, y))
+            .selectExpr(*keys, f"{x} AS _x", f"{y} AS _y", f"explode(sequence(0, {len(self._sides) - 1})) AS _level")
+            .selectExpr("*", f"{self._cell('_x')} AS _column", f"{self._cell('_y')} AS _row")
         )
-        strips = F.when(count == 1, F.array("edges")).otherwise(strips)
-        return tiles.select(*_CELL, "shape", strips.alias("strips"), F.size("edges").alias("_edges"))
-
-    def _with_matches(self, points: DataFrame, xy: Sequence[str], strict: bool) -> DataFrame:
-        """Add the array ``_matches``. A point has one row for each index row that it meets."""
-        x, y = (F.col(name) for name in xy)
-        levels = F.explode(F.lit(list(range(len(self._sides)))))
-        located = points.withColumn("_level", levels).withColumns(
-            {"_column": F.floor(self._in_cells(x)), "_row": F.floor(self._in_cells(y))}
+        met = join_lookup(located, self._index, _CELL, size=self._size).where(f"{_IS_LEVEL} AND ({_CROSSES} OR {_TOUCHES})")
+        # Crossing a ring twice cancels its code, so 1 remains exactly inside the shell and outside all holes.
+        parts = met.repartition(*keys).groupBy(*keys, *self._attributes, "_part").agg(
+            F.expr(f"bit_xor(if({_CROSSES}, _ring_code, 0)) = 1 AS _inside"), F.expr(f"max({_TOUCHES}) AS _on_border")
         )
-        size = self._index.measures["size"] or 0
-        joined = join_lookup(located, self._index.table.select(*_CELL, "_tiles"), _CELL, "left", size=size)
-
-        def holds_point(tile: Column) -> Column:
-            return _holds(F.get(tile.strips, self._strip(y, F.size(tile.strips))), x, y, strict)
-
-        matches = F.when(is_finite(x, y), F.filter("_tiles", holds_point)["shape"])
-        return joined.select(*points.columns, matches.alias("_matches"))
-
-    @property
-    def _meets_one_row(self) -> bool:
-        return len(self._sides) == 1 and not self._index.measures["is_paged"]
+        return parts.where("_inside AND NOT _on_border" if strict else "_inside OR _on_border")
 
     def join(self, points: DataFrame, xy: Sequence[str] = COORDINATES, strict: bool = False) -> DataFrame:
-        """One row per point and shape that covers it. With ``strict``, borders do not count."""
-        return self._all_matches(points, xy, strict).where(F.col(self._attributes[0]).isNotNull())
+        """One row per point and shape that covers it. With ``strict``, borders do not count.
 
-    def _all_matches(self, points: DataFrame, xy: Sequence[str], strict: bool) -> DataFrame:
-        # An inner explode would make the optimiser repeat the geometry test in a filter of its own.
-        return self._with_matches(points, xy, strict).select(*points.columns, F.inline_outer("_matches"))
+        The rows of ``points`` must differ from each other. All their columns are shuffled, so select first.
+        """
+        return self._parts_holding(points, points.columns, xy, strict).select(*points.columns, *self._attributes).distinct()
 
     def left_join(
         self, points: DataFrame, id_col: str, xy: Sequence[str] = COORDINATES, strict: bool = False
     ) -> DataFrame:
         """As ``join``, but a point in no shape stays, with null attributes. ``id_col`` must be unique."""
-        if self._meets_one_row:
-            return self._all_matches(points, xy, strict)
-        matched = self.join(points.select(id_col, *xy), xy, strict).drop(*xy)
-        return points.join(matched, id_col, "left").select(*points.columns, *self._attributes)
-
-    def tag(self, points: DataFrame, id_col: str, xy: Sequence[str] = COORDINATES, strict: bool = False) -> DataFrame:
-        """Every point once, with the attributes of the smallest shape id that covers it, or nulls."""
-        first = F.array_min("_matches")
-        if self._meets_one_row:
-            tagged = self._with_matches(points, xy, strict).withColumn("_first", first)
-        else:
-            matches = self._with_matches(points.select(id_col, *xy), xy, strict)
-            tagged = points.join(matches.groupBy(id_col).agg(F.min(first).alias("_first")), id_col)
-        return tagged.select(*points.columns, F.inline_outer(F.array("_first")))
-
-
-def _pack(tiles: DataFrame, n_shapes: int) -> DataFrame:
-    """Gather each cell's tiles into one row, or into several pages where very many shapes pile up."""
-    page = F.lit(0)
-    if n_shapes > _SHAPES_PER_ROW:
-        pages = tiles.groupBy(*_CELL).agg(F.ceil(F.count("*") / _SHAPES_PER_ROW).alias("pages")).where("pages > 1")
-        tiles = tiles.join(pages, _CELL, "left")
-        page = F.pmod(F.xxhash64("shape"), F.coalesce("pages", F.lit(1)))
-    return tiles.groupBy(*_CELL, page.alias("_page")).agg(
-        F.collect_list(F.struct("shape", "strips")).alias("_tiles"), F.sum("_edges").alias("_edges")
-    )
-
-
-def _holds(edges: Column, x: Column, y: Column, strict: bool) -> Column:
-    """Whether the shape with these edges covers the point or, if ``strict``, has it in its interior."""
+        matches = self._parts_holding(points, [id_col], xy, strict).select(id_col, *self._attributes).distinct()
+        return points.join(matches, id_col, "left").select(*points.columns, *self._attributes)
 
-    def turn(e: Column) -> Column:
-        return (e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1)
-
-    def touches(e: Column) -> Column:
-        return (turn(e) == 0) & x.between(F.least(e.x1, e.x2), F.greatest(e.x1, e.x2))
-
-    def crosses(e: Column) -> Column:
-        return F.when(e.y2 > y, turn(e) > 0).otherwise((e.y1 > y) & (turn(e) < 0))
-
-    def toggle(rings: Column, e: Column) -> Column:
-        ring = F.struct(e.part.alias("part"), e.number.alias("number"))
-        return F.when(F.array_contains(rings, ring), F.array_remove(rings, ring)).otherwise(F.concat(rings, F.array(ring)))
-
-    def decide(level_edges: Column) -> Column:
-        def inside_part(around: Column, ring: Column) -> Column:
-            inside = ~F.exists(around, lambda other: (other.part == ring.part) & (other.number > 0))
-            return inside & ~F.exists(level_edges, lambda e: (e.part == ring.part) & touches(e)) if strict else inside
-
-        no_rings = F.array().cast("array<struct<part: int, number: int>>")
-        rings_around = F.aggregate(F.filter(level_edges, crosses), no_rings, toggle)
-        inside = let(rings_around, lambda around: F.exists(around, lambda ring: inside_part(around, ring)))
-        return inside if strict else inside | F.exists(level_edges, touches)
-
-    return let(F.filter(edges, lambda e: y.between(F.least(e.y1, e.y2), F.greatest(e.y1, e.y2))), decide)
+    def first_match(
+        self, points: DataFrame, keys: Sequence[str], xy: Sequence[str] = COORDINATES, strict: bool = False
+    ) -> DataFrame:
+        """The identifying ``keys`` of each covered point, with the attributes of the smallest shape id there."""
+        parts = self._parts_holding(points, keys, xy, strict)
+        return parts.groupBy(*keys).agg(F.min(F.struct(*self._attributes)).alias("_first")).select(*keys, "_first.*")
+
+
+def _edges(shapes: DataFrame, attributes: list[str], wkt: str) -> DataFrame:
+    """Every edge of every readable shape, with its ring's western limit, extent and code (1 for a shell)."""
+    return (
+        shapes.select(*attributes, F.posexplode(parse_shape(wkt)).alias("_part", "_rings"))
+        .selectExpr(*attributes, "_part", "posexplode(_rings) AS (_ring, _points)")
+        .selectExpr(
+            "*",
+            "if(_ring = 0, 1L, xxhash64(_ring) & -2L) AS _ring_code",
+            "array_min(_points.x) AS _west",
+            "greatest(array_max(_points.x) - array_min(_points.x), array_max(_points.y) - array_min(_points.y)) AS _extent",
+        )
+        .where(is_finite("_extent"))
+        .selectExpr(
+            "*", "posexplode(arrays_zip(slice(_points, 1, size(_points) - 1), slice(_points, 2, size(_points)))) AS (_i, _ends)"
+        )
+        .selectExpr(
+            *attributes,
+            "_part",
+            "_ring_code",
+            "_west",
+            "_extent",
+            "_i = 0 AS _is_first",
+            *[f"_ends.`{end}`.{axis} AS _{axis}{end + 1}" for end in (0, 1) for axis in "xy"],
+        )
+    )

@@ -1,18 +1,19 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers a group's distinct values in one task. Here a group too large for a task is
-first narrowed: histograms locate the short value ranges ("brackets") that hold the wanted ranks, and
-only the rows inside them are shuffled and sorted.
+Spark's ``percentile`` gathers a group's distinct values in one task, however many there are. Here values are
+only ever sorted in batches whose size has been checked. A group that is too large is first narrowed:
+histograms locate the short value ranges ("brackets") that hold the wanted ranks, and only the rows inside them
+are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeworth.functions.columns import any_of, quoted
+from homeworth.functions.columns import quoted
 from homeworth.operators.joins import join_lookup
 from homeworth.session import task_rows
 from homeworth.sources.scratch import Staged, stage
@@ -22,11 +23,10 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 _CELLS = 4096
 
 
-def melt(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), keep_nulls: bool = False) -> DataFrame:
-    """Numeric columns in long form: ``keys``, ``column_name`` and a double ``value``."""
-    numbers = [F.expr(f"double({quoted(name)}) AS {quoted(name)}") for name in columns]
-    values = df.unpivot(list(keys), numbers, "column_name", "value")
-    return values if keep_nulls else values.where("value IS NOT NULL AND NOT isnan(value)")
+def melt(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of numeric columns in long form: ``keys``, ``column_name`` and a double ``value``."""
+    numbers = df.selectExpr(*map(quoted, keys), *[f"{_number(name)} AS {quoted(name)}" for name in columns])
+    return numbers.unpivot(list(keys), None, "column_name", "value").where("value IS NOT NULL")
 
 
 def quantiles(
@@ -38,39 +38,102 @@ def quantiles(
     skipped, and a column without values has no row. ``df`` is read several times, so materialize it
     first if it is costly.
     """
-    group = [*keys, "column_name"]
-    values = melt(df, columns, keys)
-    if df.count() <= task_rows(df.sparkSession):
-        tally = values.groupBy(*group, "value").count()
-        part = Window.partitionBy(*group)
-        below, n = F.lit(0), F.sum("count").over(part)
-    else:
-        values = values.withColumn("_group", F.struct(*group))
-        brackets = _narrow(values, list(probabilities.values()))
-        tally = (
-            join_lookup(values, brackets.table, ["_group"], "left", size=brackets.rows)
-            .where("_low IS NULL OR value BETWEEN _low AND _high")
-            .groupBy(*group, "_n", "_below", "value")
-            .count()
-        )
-        part = Window.partitionBy(*group, "_below")
-        below, n = F.coalesce("_below", F.lit(0)), F.coalesce("_n", F.sum("count").over(part))
-    ranked = tally.select(*group, "value", n.alias("n"), (below + F.sum("count").over(part.orderBy("value"))).alias("_upto"))
-    picks = [_interpolate(probability).alias(name) for name, probability in probabilities.items()]
-    return ranked.groupBy(*group, "n").agg(*picks)
+    if df.count() > _sortable_rows(df.sparkSession):
+        return _narrowed_quantiles(df, columns, probabilities, keys)
+    lists = df.groupBy(*keys).agg(*[F.expr(f"{_sorted(name)} AS {quoted(name)}") for name in columns])
+    values = lists.unpivot(list(keys), None, "column_name", "_values").where("size(_values) > 0")
+    picks = [f"{_pick('_values', probability)} AS {name}" for name, probability in probabilities.items()]
+    return values.selectExpr(*keys, "column_name", "bigint(size(_values)) AS n", *picks)
+
+
+def column_quantile(df: DataFrame, columns: Sequence[str], probability: float) -> dict[str, float | None]:
+    """One quantile of each column over the whole table; None for a column without values."""
+    found = {row.column_name: row.quantile for row in quantiles(df, columns, {"quantile": probability}).collect()}
+    return {name: found.get(name) for name in columns}
+
+
+def summarize(df: DataFrame, keys: Sequence[str], figures: Mapping[str, Column | tuple[str, float]]) -> DataFrame:
+    """Group by ``keys``. Each figure is an aggregate, or ``(column, probability)`` for an exact quantile."""
+    wanted = {name: figure for name, figure in figures.items() if isinstance(figure, tuple)}
+    plain = [figure.alias(name) for name, figure in figures.items() if name not in wanted]
+    columns = sorted({column for column, _ in wanted.values()})
+    if not wanted or df.count() <= _sortable_rows(df.sparkSession):
+        lists = {column: f"_values{i}" for i, column in enumerate(columns)}
+        picks = {name: f"{_pick(lists[column], p)} AS {name}" for name, (column, p) in wanted.items()}
+        grouped = df.groupBy(*keys).agg(*plain, *[F.expr(f"{_sorted(c)} AS {name}") for c, name in lists.items()])
+        return grouped.selectExpr(*keys, *[picks.get(name, name) for name in figures])
+
+    labels = {probability: f"_q{i}" for i, probability in enumerate(sorted({p for _, p in wanted.values()}))}
+    ranked = _narrowed_quantiles(df, columns, {label: p for p, label in labels.items()}, keys).select(
+        *keys,
+        *[F.when(F.col("column_name") == column, F.col(labels[p])).alias(name) for name, (column, p) in wanted.items()],
+    )
+    both = df.groupBy(*keys).agg(F.count("*"), *plain).unionByName(ranked, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in figures])
+
+
+def approximate_quantiles(value: Column | str, probabilities: Mapping[str, float], accuracy: int) -> list[Column]:
+    """One-pass aggregates from a mergeable sketch, each off by about ``1 / accuracy`` in rank at most."""
+    sketch = F.percentile_approx(value, list(probabilities.values()), accuracy)
+    return [sketch[i].alias(name) for i, name in enumerate(probabilities)]
+
+
+def _sortable_rows(spark: SparkSession) -> int:
+    """Lists are sorted in memory, so they get a quarter of the rows that a task could spill."""
+    return max(task_rows(spark) // 4, 1)
+
+
+def _number(column: str) -> str:
+    return f"nanvl(double({quoted(column)}), NULL)"
+
+
+def _sorted(column: str) -> str:
+    """Aggregate. Only for groups known to have at most ``_sortable_rows``."""
+    return f"sort_array(collect_list({_number(column)}))"
+
 
+def _position(probability: float, n: str) -> str:
+    return f"({float(probability)!r}D * ({n} - 1))"
 
-def _interpolate(probability: float) -> Column:
-    position = probability * (F.col("n") - 1)
-    lower, upper = (
-        F.min(F.when(F.col("_upto") > rank, F.col("value"))) for rank in (F.floor(position), F.ceil(position))
+
+def _interpolate(position: str, lower: str, upper: str) -> str:
+    return f"if({lower} = {upper}, {lower}, {lower} + ({position} - floor({position})) * ({upper} - {lower}))"
+
+
+def _pick(values: str, probability: float) -> str:
+    position = _position(probability, f"size({values})")
+    return _interpolate(position, *[f"get({values}, int({rounded}({position})))" for rounded in ("floor", "ceil")])
+
+
+def _narrowed_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], keys: Sequence[str]
+) -> DataFrame:
+    """Sort the small groups whole, and only the brackets of the large ones."""
+    values = melt(df, columns, keys).select(F.struct(*keys, "column_name").alias("_group"), "value")
+    brackets = _narrow(values, list(probabilities.values()))
+    sorted_rows = (
+        join_lookup(values, brackets.table, ["_group"], "left", size=brackets.rows)
+        .where("_low IS NULL OR (_low < _high AND value >= _low AND value <= _high)")
+        .groupBy("_group", "_n", "_below")
+        .agg(F.expr(f"{_sorted('value')} AS _values"), F.count("*").alias("_size"))
+        .selectExpr("_group", "coalesce(_n, _size) AS _n", "coalesce(_below, 0) AS _below", "_size", "_values")
     )
-    return F.when(lower == upper, lower).otherwise(lower + (position - F.floor(position)) * (upper - lower))
+    # A bracket of equal values may be of any size, since its rows need not be read.
+    parts = sorted_rows.unionByName(brackets.table.where("_low = _high"), allowMissingColumns=True)
+
+    def pick(probability: float) -> str:
+        position = _position(probability, "_n")
+        offsets = [f"({rounded}({position}) - _below)" for rounded in ("floor", "ceil")]
+        ends = [f"max(if({i} >= 0 AND {i} < _size, if(_values IS NULL, _low, _values[int({i})]), NULL))" for i in offsets]
+        return _interpolate(position, *ends)
+
+    picks = [F.expr(f"{pick(probability)} AS {name}") for name, probability in probabilities.items()]
+    return parts.groupBy("_group", "_n").agg(*picks).selectExpr("_group.*", "_n AS n", *probabilities)
 
 
 def _narrow(values: DataFrame, probabilities: Sequence[float]) -> Staged:
-    """Brackets of the oversized groups: ``_size`` rows from ``_low`` to ``_high``, with ``_below`` before."""
-    limit = task_rows(values.sparkSession)
+    """Brackets of the oversized groups: ``_size`` rows from ``_low`` to ``_high``, with ``_below`` before them."""
+    limit = _sortable_rows(values.sparkSession)
     value, low, high, below, size = map(F.col, ("value", "_low", "_high", "_below", "_size"))
     contents = [F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
     too_full = (size > limit) & (low < high)
@@ -80,8 +143,8 @@ def _narrow(values: DataFrame, probabilities: Sequence[float]) -> Staged:
         .when(value == high, _CELLS + 1)
         .otherwise(F.floor(_CELLS * F.nanvl(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))))
     )
-    positions = [probability * (F.col("_n") - 1) for probability in probabilities]
-    is_wanted = any_of((F.ceil(position) >= below) & (F.floor(position) < below + size) for position in positions)
+    positions = [_position(probability, "_n") for probability in probabilities]
+    is_wanted = " OR ".join(f"(ceil({p}) >= _below AND floor({p}) < _below + _size)" for p in positions)
 
     brackets = values.groupBy("_group").agg(*contents).where(size > limit)
     brackets = brackets.withColumns({"_n": size, "_below": F.lit(0).cast("long")})
@@ -98,33 +161,3 @@ def _narrow(values: DataFrame, probabilities: Sequence[float]) -> Staged:
         earlier = F.sum(size).over(Window.partitionBy("_group", "_below").orderBy("_cell")) - size
         narrowed = cells.withColumn("_below", below + earlier).where(is_wanted).drop("_cell")
         brackets = staged.table.where(~too_full).unionByName(narrowed)
-
-
-def column_quantile(df: DataFrame, columns: Sequence[str], probability: float) -> dict[str, float | None]:
-    """One quantile of each column over the whole table; None for a column without values."""
-    found = {row.column_name: row.quantile for row in quantiles(df, columns, {"quantile": probability}).collect()}
-    return {name: found.get(name) for name in columns}
-
-
-def summarize(
-    df: DataFrame, keys: Sequence[str], figures: Mapping[str, Column | tuple[str, float]]
-) -> DataFrame:
-    """Group by ``keys``. Each figure is an aggregate, or ``(column, probability)`` for an exact quantile."""
-    wanted = {name: figure for name, figure in figures.items() if isinstance(figure, tuple)}
-    plain = df.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items() if name not in wanted])
-    if not wanted:
-        return plain
-    labels = {probability: f"_q{i}" for i, probability in enumerate(sorted({p for _, p in wanted.values()}))}
-    columns = sorted({column for column, _ in wanted.values()})
-    ranked = quantiles(df, columns, {label: p for p, label in labels.items()}, keys).select(
-        *keys,
-        *[F.when(F.col("column_name") == column, F.col(labels[p])).alias(name) for name, (column, p) in wanted.items()],
-    )
-    both = plain.unionByName(ranked, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in figures])
-
-
-def approximate_quantiles(value: str, probabilities: Mapping[str, float], accuracy: int = 10_000) -> list[Column]:
-    """One-pass aggregates from a mergeable sketch, each off by about ``1 / accuracy`` in rank at most."""
-    sketch = F.percentile_approx(value, list(probabilities.values()), accuracy)
-    return [sketch[i].alias(name) for i, name in enumerate(probabilities)]

@@ -19,7 +19,7 @@ from homeworth.plans.locations import CELLS_PER_DEGREE, IS_NEAR_CITY
 from homeworth.plans.zones import HAS_LOCATION, zone_index
 from homeworth.sources.schemas import COORDINATES
 from homeworth.sources.scratch import materialize, scratch_path
-from homeworth.sources.tables import read_table, spread
+from homeworth.sources.tables import read_table
 from homeworth.sources.versioned import publish_reports, publish_table
 
 __all__ = [
@@ -60,10 +60,10 @@ SLICES = (
 )
 
 
-def _listing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def _listing_zones(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each listing that lies in a zone, with the smallest zone that covers it."""
-    listings = spread(read_table(spark, data_dir, "listings", HAS_LOCATION).select("row_id", *COORDINATES))
-    return zone_index(read_table(spark, data_dir, "zones")).tag(listings, "row_id").where("locationid IS NOT NULL")
+    listings = read_table(spark, data_dir, "listings", HAS_LOCATION)
+    return zone_index(read_table(spark, data_dir, "zones")).first_match(listings, ["row_id", *columns])
 
 
 def _entries_and_support(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -137,7 +137,7 @@ def zone_error_detail(spark: SparkSession, data_dir: str, name_part: str = "Mira
         .selectExpr("locationid", "surface.x AS centroid_easting", "surface.y AS centroid_northing")
     )
     easting, northing = to_utm(*map(F.col, COORDINATES))
-    homes = join_lookup(_listing_zones(spark, data_dir).where(is_chosen), centres, ["locationid"])
+    homes = join_lookup(_listing_zones(spark, data_dir, *COORDINATES).where(is_chosen), centres, ["locationid"])
     homes = homes.withColumns({"easting": easting, "northing": northing}).drop(*COORDINATES)
     return with_errors(join_lookup(usable_valuations(spark, data_dir), homes, ["row_id"])).select(
         "entry_id",

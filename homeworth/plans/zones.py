@@ -15,7 +15,7 @@ from homeworth.operators.ranking import number_rows
 from homeworth.session import run_concurrently
 from homeworth.sources.schemas import COORDINATES
 from homeworth.sources.scratch import materialize
-from homeworth.sources.tables import read_table, spread
+from homeworth.sources.tables import read_table
 
 __all__ = [
     "approx_zone_price_quartiles",
@@ -43,12 +43,12 @@ def section_index(sections: DataFrame) -> PolygonIndex:
 
 
 def _located(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "listings", HAS_LOCATION).select(*columns, *COORDINATES))
+    return read_table(spark, data_dir, "listings", HAS_LOCATION).select("row_id", *columns, *COORDINATES)
 
 
 def _in_zones(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     zones = zone_index(read_table(spark, data_dir, "zones"))
-    return zones.join(_located(spark, data_dir, *columns)).drop(*COORDINATES)
+    return zones.join(_located(spark, data_dir, *columns)).drop("row_id", *COORDINATES)
 
 
 def zone_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def section_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("price", "unitprice"):
         figures |= {f"{name}_median": (name, 0.5), f"{name}_mean": F.avg(name)}
     sections = section_index(read_table(spark, data_dir, "census_sections"))
-    placed = sections.join(_located(spark, data_dir, "price", "unitprice")).drop(*COORDINATES)
+    placed = sections.join(_located(spark, data_dir, "price", "unitprice")).drop("row_id", *COORDINATES)
     return summarize(materialize(placed), ["cusec"], figures)
 
 
@@ -78,7 +78,9 @@ def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: section_index(read_table(spark, data_dir, "census_sections")),
         lambda: zone_index(read_table(spark, data_dir, "zones")),
     )
-    placed = zones.join(sections.join(_located(spark, data_dir, "row_id", "assetid", "price")))
+    listings = _located(spark, data_dir, "assetid", "price")
+    in_sections = sections.join(listings.select("row_id", *COORDINATES)).select("row_id", "cusec")
+    placed = zones.join(listings).join(in_sections, "row_id")
     return placed.select(
         "row_id", "cusec", "locationid", "locationname", "assetid", "price", positive_log("price").alias("logprice")
     )
@@ -86,7 +88,7 @@ def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_listings_within_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing with the neighbourhoods that strictly contain it; one on a border or outside gets nulls."""
-    listings = spread(read_table(spark, data_dir, "listings").select("row_id", "assetid", *COORDINATES))
+    listings = read_table(spark, data_dir, "listings").select("row_id", "assetid", *COORDINATES)
     zones = zone_index(read_table(spark, data_dir, "zones"), "zonelevelid")
     return zones.left_join(listings, "row_id", strict=True).drop(*COORDINATES)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from homeworth.functions.moments import deviation_of, mean_of, moments, pool_moments
 from homeworth.ml.experiments import Experiment
 from homeworth.ml.learners import PREDICTED
 from homeworth.ml.training import predict
@@ -23,6 +24,8 @@ ADVERT_KEY = ["assetid"]
 ZONE_QUARTER_KEY = ["locationid", "period_ym"]
 RUN_DAY_KEY = ["run_name", "scored_on"]
 
+_PRICES = ("price", "unitprice")
+
 
 def track_latest_listings(stream: FileStream) -> StreamingQuery:
     """Hold each advert's highest row, its number of rows, and whether they span quarters."""
@@ -36,15 +39,39 @@ def track_latest_listings(stream: FileStream) -> StreamingQuery:
 
 
 def track_zone_prices(stream: FileStream, zones: DataFrame) -> StreamingQuery:
-    """Hold price figures per neighbourhood and quarter; a late listing counts in its own quarter."""
-    listings = stream.read(LISTINGS).select("row_id", "period_ym", "price", "unitprice", *COORDINATES)
-    prices = zone_index(zones).join(listings).groupBy(*ZONE_QUARTER_KEY).agg(
-        F.count("*").alias("n_listings"),
-        F.avg("price").alias("mean_price"),
-        F.avg("unitprice").alias("mean_unitprice"),
-        F.stddev_samp("unitprice").alias("unitprice_std"),
+    """Hold price moments per neighbourhood and quarter; a late listing counts in its own quarter.
+
+    Each batch is placed and summarised on its own, then pooled with the stored moments. A stored row remembers
+    the last batch that it took in, so a replayed batch changes nothing. Read the result with ``zone_prices``.
+    """
+    index = zone_index(zones)
+
+    def pooled(batch: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
+        fresh = index.join(batch).groupBy(*ZONE_QUARTER_KEY).agg(
+            F.count("*").alias("n_listings"), *[moments(name).alias(name) for name in _PRICES]
+        )
+        if table.exists():
+            stored = table.read().select(*ZONE_QUARTER_KEY, F.struct("n_listings", *_PRICES, "batch_id").alias("old"))
+            unseen = fresh.join(stored, ZONE_QUARTER_KEY, "left").where(f"old IS NULL OR old.batch_id < {batch_id}")
+            fresh = unseen.select(
+                *ZONE_QUARTER_KEY,
+                F.expr("n_listings + coalesce(old.n_listings, 0) AS n_listings"),
+                *[pool_moments(F.col(name), F.col("old")[name]).alias(name) for name in _PRICES],
+            )
+        return fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+    listings = stream.read(LISTINGS).select("row_id", "period_ym", *_PRICES, *COORDINATES)
+    return stream.merge(listings, ZONE_QUARTER_KEY, pooled)
+
+
+def zone_prices(stream: FileStream) -> DataFrame:
+    """The current figures of ``track_zone_prices``."""
+    return stream.keyed_table(ZONE_QUARTER_KEY).read().select(
+        *ZONE_QUARTER_KEY,
+        "n_listings",
+        *[mean_of(F.col(name)).alias(f"mean_{name}") for name in _PRICES],
+        deviation_of(F.col("unitprice")).alias("unitprice_std"),
     )
-    return stream.upsert(prices, ZONE_QUARTER_KEY)
 
 
 def track_run_accuracy(stream: FileStream) -> StreamingQuery:

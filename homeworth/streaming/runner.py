@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,18 @@ class FileStream:
 
     def upsert(self, totals: DataFrame, keys: list[str]) -> StreamingQuery:
         """Keep an aggregate current. Batches write running totals, not increments, so a replay does no harm."""
+        return self.merge(totals, keys, lambda changed, _stored, _batch_id: changed)
+
+    def merge(self, rows: DataFrame, keys: list[str], changes: Callable[[DataFrame, KeyedTable, int], DataFrame]) -> StreamingQuery:
+        """Upsert what ``changes`` makes of each batch, the stored table and the batch's number."""
         table = self.keyed_table(keys)
 
-        def store(changed: DataFrame, _: int) -> None:
-            table.upsert(changed)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            table.upsert(changes(batch, table, batch_id))
             if len(table.live_versions()) > _COMPACT_AFTER:
                 table.compact()
 
-        return self._start(totals.writeStream.outputMode("update").foreachBatch(store))
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(store))
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Add rows to a Parquet table whose own log hides the files of unfinished batches."""
