@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,18 +72,26 @@ def pair_histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> Da
             for i, (name, ends) in enumerate(zip(names, ranges))
         ]
     )
-    # One integer names a pair and its two bins, which keeps the per-row work to arithmetic.
-    codes = ", ".join(
-        f"({(a * len(names) + b) * bins}L + b{a}) * {bins} + b{b}" for a, b in combinations(range(len(names)), 2)
-    )
-    counts = binned.selectExpr(f"explode(array({codes})) AS code").where("code IS NOT NULL").groupBy("code").count()
-    return counts.select(
-        F.lit(names)[F.expr(f"int(code DIV {bins * bins * len(names)})")].alias("column_a"),
-        F.lit(names)[F.expr(f"int(code DIV {bins * bins} % {len(names)})")].alias("column_b"),
-        F.expr(f"int(code DIV {bins} % {bins})").alias("bin_a"),
-        F.expr(f"int(code % {bins})").alias("bin_b"),
-        F.col("count").alias("n"),
-    )
+    pairs = list(combinations(range(len(names)), 2))
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Dense counting spares Spark a row for every listing and pair. The extra last bin takes the nulls."""
+        counts = np.zeros((len(pairs), (bins + 1) ** 2), dtype=np.int64)
+        for batch in batches:
+            numbers = [np.asarray(column.fill_null(bins)) for column in batch.columns]
+            for pair, (a, b) in enumerate(pairs):
+                counts[pair] += np.bincount(numbers[a] * (bins + 1) + numbers[b], minlength=counts.shape[1])
+        filled = counts.reshape(-1, bins + 1, bins + 1)[:, :bins, :bins]
+        cells = np.nonzero(filled)
+        yield pa.record_batch([*map(pa.array, cells), pa.array(filled[cells])], ["pair", "bin_a", "bin_b", "n"])
+
+    partials = binned.mapInArrow(count_partition, "pair long, bin_a long, bin_b long, n long")
+    labels = [
+        F.lit([names[pair[i]] for pair in pairs])[F.col("pair").cast("int")].alias(f"column_{side}")
+        for i, side in enumerate("ab")
+    ]
+    cells = [F.col(name).cast("int").alias(name) for name in ("bin_a", "bin_b")]
+    return partials.groupBy(*labels, *cells).agg(F.sum("n").alias("n"))
 
 
 def kernel_density(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), points: int = 1000) -> DataFrame:

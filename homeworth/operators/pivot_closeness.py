@@ -50,7 +50,8 @@ def global_closeness(edges: DataFrame, nodes: DataFrame, length: str = "length_m
     run = F.floor((rank + 0.5) * runs / F.col("n_reached"))
     pivot = F.when(rank == F.floor((run + 0.5) * F.col("n_reached") / runs), run)
     n_nodes = ordered.count()
-    tile = F.floor(F.col("position") / _tile_size(n_nodes, spark.sparkContext.defaultParallelism, task_rows(spark)))
+    n_tiles = _tile_count(n_nodes, spark.sparkContext.defaultParallelism, task_rows(spark))
+    tile = F.floor(F.col("position") * n_tiles / max(n_nodes, 1)).cast("int")
     layout = materialize(
         join_lookup(ordered, spans, ["component"], size=n_nodes).select(
             "node", "component", "n_reached", tile.alias("tile"), pivot.alias("pivot")
@@ -63,7 +64,9 @@ def global_closeness(edges: DataFrame, nodes: DataFrame, length: str = "length_m
     )
 
     def in_tiles(entries: DataFrame, solve, schema: str) -> DataFrame:
-        return entries.groupBy("tile").cogroup(arcs.groupBy("tile")).applyInArrow(solve, schema)
+        # A tile is small to shuffle but slow to solve, so each gets a partition to itself.
+        left, right = (side.repartitionById(n_tiles, "tile").groupBy("tile") for side in (entries, arcs))
+        return left.cogroup(right).applyInArrow(solve, schema)
 
     def leave_tile(entries: pa.Table, tile_arcs: pa.Table) -> pa.Table:
         names, distances = _settle(entries, tile_arcs, pivots)
@@ -81,7 +84,7 @@ def global_closeness(edges: DataFrame, nodes: DataFrame, length: str = "length_m
 
     known = layout.where("pivot IS NOT NULL").selectExpr("tile", "node", "pivot", "0D AS distance", "true AS is_new")
     while True:
-        offers = in_tiles(known.where("is_new"), leave_tile, "tile long, node long, pivot long, distance double")
+        offers = in_tiles(known.where("is_new"), leave_tile, "tile int, node long, pivot long, distance double")
         both = known.drop("is_new").withColumn("before", F.col("distance")).unionByName(offers, allowMissingColumns=True)
         is_new = F.coalesce(F.min("distance") < F.min("before"), F.lit(True))
         best = both.groupBy("tile", "node", "pivot").agg(F.min("distance").alias("distance"), is_new.alias("is_new"))
@@ -97,10 +100,10 @@ def global_closeness(edges: DataFrame, nodes: DataFrame, length: str = "length_m
     )
 
 
-def _tile_size(n_nodes: int, cores: int, rows_per_task: int) -> int:
+def _tile_count(n_nodes: int, cores: int, rows_per_task: int) -> int:
     """As few tiles as keep the cores busy and fit in a task, since every border costs passes."""
     smallest = max(rows_per_task // _ROWS_PER_NODE, 64)
-    return min(max(n_nodes // cores + 1, smallest), 64 * smallest)
+    return max(min(n_nodes // smallest, cores), n_nodes // (64 * smallest) + 1, 2)
 
 
 def _z_order() -> Column:
@@ -118,6 +121,7 @@ def _settle(entries: pa.Table, arcs: pa.Table, pivots: int) -> tuple[np.ndarray,
     heads, lengths = np.searchsorted(names, np.asarray(arcs["neighbour"])), np.asarray(arcs["length"])
 
     distances = np.full(len(names) * pivots, np.inf)
+    claims = np.zeros(len(distances), dtype=np.int64)
     frontier = np.searchsorted(names, np.asarray(entries["node"])) * pivots + np.asarray(entries["pivot"])
     distances[frontier] = np.asarray(entries["distance"])
     while len(frontier):
@@ -127,6 +131,9 @@ def _settle(entries: pa.Table, arcs: pa.Table, pivots: int) -> tuple[np.ndarray,
         arc = (first_arc[node] + degree - degree.cumsum()).repeat(degree) + np.arange(len(origin))
         target, offer = heads[arc] * pivots + origin % pivots, distances[origin] + lengths[arc]
         shorter = offer < distances[target]
-        np.minimum.at(distances, target[shorter], offer[shorter])
-        frontier = np.unique(target[shorter])
+        target = target[shorter]
+        np.minimum.at(distances, target, offer[shorter])
+        # Of the offers to one entry, only one keeps its claim, which removes repeats without sorting.
+        claims[target] = np.arange(len(target))
+        frontier = target[claims[target] == np.arange(len(target))]
     return names, distances.reshape(-1, pivots)

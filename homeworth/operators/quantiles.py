@@ -109,14 +109,17 @@ def _narrowed_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], keys: Sequence[str]
 ) -> DataFrame:
     """Sort the small groups whole, and only the brackets of the large ones."""
-    values = melt(df, columns, keys).select(F.struct(*keys, "column_name").alias("_group"), "value")
-    brackets = _narrow(values, list(probabilities.values()))
+    # Columns go by number, which hashes fastest, and keys as one struct, so that null keys join too.
+    packed = [f"struct({', '.join(map(quoted, keys))}) AS _keys"] if keys else []
+    values = df.selectExpr(*packed, f"posexplode(array({', '.join(map(_number, columns))})) AS (_column, value)")
+    group, values = values.columns[:-1], values.where("value IS NOT NULL")
+    brackets = _narrow(values, group, list(probabilities.values()))
     sorted_rows = (
-        join_lookup(values, brackets.table, ["_group"], "left", size=brackets.rows)
+        join_lookup(values, brackets.table, group, "left", size=brackets.rows)
         .where("_low IS NULL OR (_low < _high AND value >= _low AND value <= _high)")
-        .groupBy("_group", "_n", "_below")
+        .groupBy(*group, "_n", "_below")
         .agg(F.expr(f"{_sorted('value')} AS _values"), F.count("*").alias("_size"))
-        .selectExpr("_group", "coalesce(_n, _size) AS _n", "coalesce(_below, 0) AS _below", "_size", "_values")
+        .selectExpr(*group, "coalesce(_n, _size) AS _n", "coalesce(_below, 0) AS _below", "_size", "_values")
     )
     # A bracket of equal values may be of any size, since its rows need not be read.
     parts = sorted_rows.unionByName(brackets.table.where("_low = _high"), allowMissingColumns=True)
@@ -128,10 +131,11 @@ def _narrowed_quantiles(
         return _interpolate(position, *ends)
 
     picks = [F.expr(f"{pick(probability)} AS {name}") for name, probability in probabilities.items()]
-    return parts.groupBy("_group", "_n").agg(*picks).selectExpr("_group.*", "_n AS n", *probabilities)
+    labels = [*[F.col("_keys")[key].alias(key) for key in keys], F.lit(list(columns))[F.col("_column")].alias("column_name")]
+    return parts.groupBy(*group, "_n").agg(*picks).select(*labels, F.col("_n").alias("n"), *probabilities)
 
 
-def _narrow(values: DataFrame, probabilities: Sequence[float]) -> Staged:
+def _narrow(values: DataFrame, group: list[str], probabilities: Sequence[float]) -> Staged:
     """Brackets of the oversized groups: ``_size`` rows from ``_low`` to ``_high``, with ``_below`` before them."""
     limit = _sortable_rows(values.sparkSession)
     value, low, high, below, size = map(F.col, ("value", "_low", "_high", "_below", "_size"))
@@ -146,18 +150,18 @@ def _narrow(values: DataFrame, probabilities: Sequence[float]) -> Staged:
     positions = [_position(probability, "_n") for probability in probabilities]
     is_wanted = " OR ".join(f"(ceil({p}) >= _below AND floor({p}) < _below + _size)" for p in positions)
 
-    brackets = values.groupBy("_group").agg(*contents).where(size > limit)
+    brackets = values.groupBy(*group).agg(*contents).where(size > limit)
     brackets = brackets.withColumns({"_n": size, "_below": F.lit(0).cast("long")})
     while True:
         staged = stage(brackets, too_full=F.count_if(too_full))
         if not staged.measures["too_full"]:
             return staged
         cells = (
-            join_lookup(values, staged.table.where(too_full), ["_group"], size=staged.measures["too_full"])
+            join_lookup(values, staged.table.where(too_full), group, size=staged.measures["too_full"])
             .where(value.between(low, high))
-            .groupBy("_group", "_n", "_below", cell.alias("_cell"))
+            .groupBy(*group, "_n", "_below", cell.alias("_cell"))
             .agg(*contents)
         )
-        earlier = F.sum(size).over(Window.partitionBy("_group", "_below").orderBy("_cell")) - size
+        earlier = F.sum(size).over(Window.partitionBy(*group, "_below").orderBy("_cell")) - size
         narrowed = cells.withColumn("_below", below + earlier).where(is_wanted).drop("_cell")
         brackets = staged.table.where(~too_full).unionByName(narrowed)

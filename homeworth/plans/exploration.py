@@ -9,7 +9,7 @@ from homeworth.functions.columns import positive_log, total
 from homeworth.operators import cleaning, correlation, distributions, profiling
 from homeworth.sources.schemas import FLAGS, NUMERIC_COLUMNS, ORIENTATIONS, PRICE_CANDIDATES, TEXT_COLUMNS
 from homeworth.sources.scratch import scratch_path
-from homeworth.sources.tables import read_table, spread
+from homeworth.sources.tables import read_table
 from homeworth.sources.versioned import publish_table
 
 __all__ = [
@@ -128,7 +128,7 @@ def listing_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> Da
 
 def pair_density(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """The joint distribution of every pair of main variables."""
-    return distributions.pair_histograms(spread(_main_variables(spark, data_dir)), MAIN_VARIABLES, bins)
+    return distributions.pair_histograms(_main_variables(spark, data_dir), MAIN_VARIABLES, bins)
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:

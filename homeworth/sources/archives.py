@@ -45,7 +45,7 @@ def read_zipped_csv(
 
     def rows_of(path: str) -> Iterator[pa.RecordBatch]:
         with open_file(path) as stored, zipfile.ZipFile(stored) as archive, archive.open(member) as text:
-            header = next(csv.reader([text.readline().decode(encoding).lstrip("﻿").lower()], delimiter=sep))
+            header = next(csv.reader([text.readline().decode(encoding).lstrip("\ufeff").lower()], delimiter=sep))
             if text.peek(1):
                 yield from arrow_csv.open_csv(
                     text,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from homeworth.plans.registry import reports
 from homeworth.session import BROADCAST_ROWS, TASK_ROWS
 
 TABLES = (
@@ -41,8 +43,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             columns = [
-                f"nullif({field.name}, 'NaN') AS {field.name}" if pa.types.is_floating(field.type) else field.name
-                for field in pq.read_schema(path)
+                f"if(isnan({f.name}), NULL, {f.name}) AS {f.name}" if pa.types.is_floating(f.type) else f.name
+                for f in pq.read_schema(path)
             ]
             database.execute(f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM '{path}'")
         return database.sql(statement).to_arrow_table()
@@ -52,6 +54,13 @@ def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
     return run_sql(statement, data_dir).to_pandas()
 
 
+def run_all(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future[pa.Table]]:
+    """Run reports a few at a time. Each result, or error, is then taken up by that report's own test."""
+    jobs = reports()
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs[name]) for name in names}
+
+
 def altered_copy(data_dir: str, folder: Path, **statements: str) -> str:
     """Copy a data folder, replacing the named tables by the results of SQL statements over the original."""
     folder.mkdir(exist_ok=True)
