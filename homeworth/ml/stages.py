@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.columns import as_column, quoted
@@ -201,8 +202,12 @@ class FeatureVector(_ColumnStage, Transformer):
             )
             names += about["names"]
         attributes = {"num_attrs": len(names), "attrs": {"numeric": [{"idx": i, "name": n} for i, n in enumerate(names)]}}
-        vector: Column = array_to_vector(F.expr(f"concat({', '.join(parts)})"))
-        return df.select("*", vector.alias(FEATURES, metadata={"ml_attr": attributes}))
+        dense = array_to_vector(F.expr(f"concat({', '.join(parts)})"))
+        # The assembler stores a vector sparsely when that is smaller, as it is with indicators.
+        assembled = VectorAssembler(inputCols=["_dense"], outputCol=FEATURES).transform(
+            df.select("*", dense.alias("_dense", metadata={"ml_attr": attributes}))
+        )
+        return assembled.drop("_dense").withMetadata(FEATURES, {"ml_attr": attributes})
 
 
 def feature_names(df: DataFrame) -> list[str]:

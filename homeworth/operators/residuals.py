@@ -11,7 +11,7 @@ from homeworth.functions.binning import right_closed_bin
 from homeworth.functions.columns import varies
 from homeworth.functions.normal import normal_quantile
 from homeworth.operators.accuracy import regression_metrics, with_errors
-from homeworth.operators.distributions import count_in_bins, fences
+from homeworth.operators.distributions import box_stats, count_in_bins, fences
 from homeworth.operators.joins import join_lookup
 from homeworth.operators.quantiles import QUARTILES, quantiles
 from homeworth.operators.ranking import number_within, top_per_group
@@ -59,6 +59,12 @@ def residual_histograms(
     return count_in_bins(values, group, layouts.withColumn("bins", F.lit(bins)))
 
 
+def residual_boxes(df: DataFrame, keys: Sequence[str], probability: float = TRIM_PROBABILITY) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of the errors, whole and trimmed."""
+    subsets = _in_subsets(_with_cutoff(df, keys, probability))
+    return box_stats(subsets, ["error"], [*keys, "subset_name"]).drop("column_name")
+
+
 def qq_points(df: DataFrame, keys: Sequence[str], id_col: str, probability: float = TRIM_PROBABILITY) -> DataFrame:
     """Every residual against its normal quantile and the normal line, whole and trimmed.
 

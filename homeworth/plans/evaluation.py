@@ -16,10 +16,12 @@ __all__ = [
     "over_under_valuation",
     "ratio_report",
     "regression_report",
+    "residual_box_stats",
     "residual_histogram",
     "residual_qq_points",
     "residual_trend",
     "row_errors",
+    "run_scaled_residuals",
     "trimmed_residual_summary",
     "worst_typical_errors",
 ]
@@ -78,6 +80,17 @@ def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
     return residuals.residual_histograms(usable_valuations(spark, data_dir), RUN, bins)
 
 
+def residual_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of each run's residuals, whole and trimmed."""
+    return residuals.residual_boxes(usable_valuations(spark, data_dir), RUN)
+
+
+def run_scaled_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every residual in units of its run's deviation, with its range of fitted value and its log-scaled APE."""
+    scaled = residuals.scaled_residuals(usable_valuations(spark, data_dir), RUN)
+    return scaled.select("entry_id", "run_name", "scaled_residual", "fitted_bin", F.log1p("ape").alias("log_ape"))
+
+
 def residual_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every residual against its normal quantile, whole and trimmed, to judge the tails."""
     return residuals.qq_points(usable_valuations(spark, data_dir), RUN, "entry_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeworth.operators import cleaning, distributions, profiling
 from homeworth.operators.splitting import train_and_test
@@ -13,6 +14,8 @@ from homeworth.sources.versioned import publish_reports, publish_table
 
 __all__ = [
     "bathroom_rule_backtest",
+    "construction_year_check",
+    "deduplicate_listings",
     "duplicate_key_audit",
     "duplicate_listing_rows",
     "extreme_listings",
@@ -50,6 +53,28 @@ def duplicate_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.repeated_rows(listings, "assetid", "row_id", "period_ym")
 
 
+def deduplicate_listings(spark: SparkSession, data_dir: str, keep: str = "last") -> DataFrame:
+    """The listings with one row per advert: the one read ``last`` or ``first``."""
+    return cleaning.deduplicate(read_table(spark, data_dir, "listings"), "assetid", "row_id", keep)
+
+
+def construction_year_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete and credible a home's age is by the advertiser's year, and by the cadastre's."""
+    ages = read_table(spark, data_dir, "listings").select(
+        (cleaning.VALUATION_YEAR - F.col("constructionyear")).alias("advertiser"), cleaning.age().alias("cadastre")
+    )
+    return (
+        ages.unpivot([], None, "source", "age")
+        .groupBy("source")
+        .agg(
+            F.count("age").alias("n_known"),
+            F.count_if(F.col("age") < 0).alias("n_future"),
+            F.min("age").alias("min_age"),
+            F.max("age").alias("max_age"),
+        )
+    )
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing columns that have missing values, and how many."""
     return profiling.null_counts(read_table(spark, data_dir, "listings"))
