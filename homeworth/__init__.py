@@ -1,3 +1,10 @@
 """Property valuation and spatial analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks receive the few functions that they run with their closure, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -43,7 +43,8 @@ def _input_table(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn a tree of raw semicolon-separated files into a data folder."""
-    return ingestion.convert_catalog(spark, args.input, args.output)
+    catalog = load_catalog(spark, args.input, aliases=json.loads(args.aliases), number_rows=args.number_rows)
+    return ingestion.store_catalog(spark, catalog, args.output)
 
 
 def load_addresses(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -132,7 +133,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(folder, required=True, metavar="FOLDER")
         return added
 
-    for plain in (load, ingest, merge, record):
+    loading = command(load)
+    loading.add_argument("--aliases", default="{}", help="other header names and the declared ones, as JSON")
+    loading.add_argument("--number-rows", action="store_true", help="take row_id from the order of files and lines")
+    for plain in (ingest, merge, record):
         command(plain)
     command(load_addresses).add_argument("--member", default=REGISTER_MEMBER, help="the CSV file in each archive")
 

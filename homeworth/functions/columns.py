@@ -19,6 +19,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def long(value: int) -> Column:
+    """A count as a column that is a bigint whatever its size."""
+    return F.lit(value).cast("long")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once; Spark shares no subexpressions inside lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

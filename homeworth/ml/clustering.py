@@ -14,20 +14,27 @@ from homeworth.operators.splitting import SEED
 from homeworth.sources.tables import small_table
 
 
-def kmeans_clusters(df: DataFrame, xy: Sequence[str], k: int, seed: int = SEED, iterations: int = 20) -> DataFrame:
+def kmeans_clusters(
+    df: DataFrame, xy: Sequence[str], k: int, seed: int = SEED, iterations: int = 20, tolerance: float = 1e-5
+) -> DataFrame:
     """Add each row's nearest centre: ``cluster_id``, ``centre_x``, ``centre_y`` and ``cluster_size``.
 
-    Rows at the same point are fitted as one weighted point.
+    Rows at the same point are fitted as one weighted point. The fit ends when no centre moves by ``tolerance``.
     """
     x, y = xy
-    centres = []
     with training_rows(df.groupBy(x, y).count(), xy) as (sites, n_sites):
-        if n_sites:
-            learner = KMeans(k=k, seed=seed, maxIter=iterations, tol=1e-7, weightCol="count")
+        if n_sites > k:
+            learner = KMeans(k=k, seed=seed, maxIter=iterations, tol=tolerance, weightCol="count")
             centres = learner.fit(sites.withColumn("features", array_to_vector(F.array(x, y)))).clusterCenters()
+        else:
+            centres = sites.select(x, y).collect()
     centres = [(float(centre_x), float(centre_y)) for centre_x, centre_y in centres] or [(0.0, 0.0)]
-    squares = F.expr("array(" + ", ".join(f"pow({x} - {cx!r}D, 2) + pow({y} - {cy!r}D, 2)" for cx, cy in centres) + ")")
+    squares = F.array(*[F.expr(f"pow({x} - {cx!r}D, 2) + pow({y} - {cy!r}D, 2)") for cx, cy in centres])
     clustered = df.withColumn("cluster_id", (F.array_position(squares, F.array_min(squares)) - 1).cast("int"))
-    summary = [(cluster, *centres[cluster], size) for cluster, size in clustered.groupBy("cluster_id").count().collect()]
-    clusters = small_table(df.sparkSession, summary, "cluster_id int, centre_x double, centre_y double, cluster_size long")
+    summary = [
+        (cluster, *centres[cluster], size) for cluster, size in clustered.groupBy("cluster_id").count().collect()
+    ]
+    clusters = small_table(
+        df.sparkSession, summary, "cluster_id int, centre_x double, centre_y double, cluster_size long"
+    )
     return clustered.join(F.broadcast(clusters), "cluster_id")

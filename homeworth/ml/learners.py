@@ -13,11 +13,15 @@ from homeworth.operators.splitting import SEED
 
 PREDICTED = "predicted"
 
-# Learner class and default settings. Every boosting step reads the data several times, so ``boost`` takes few,
-# long steps; the presets after it trade time for accuracy.
+# Learner class and default settings. Every level of every tree is a pass over the data, so the three plain
+# presets are kept small; their variants trade time for accuracy.
 PRESETS: dict[str, tuple[type[Estimator], dict[str, Any]]] = {
     "tree": (DecisionTreeRegressor, {"max_depth": 10, "min_leaf": 10, "max_bins": 64}),
     "forest": (RandomForestRegressor, {"n_trees": 100, "max_depth": 7, "min_leaf": 3, "cacheNodeIds": True}),
+    "forest_deep": (
+        RandomForestRegressor,
+        {"n_trees": 100, "max_depth": 14, "min_leaf": 5, "max_features": "all", "max_bins": 64, "cacheNodeIds": True},
+    ),
     "boost": (GBTRegressor, {"n_trees": 15, "max_depth": 5, "min_leaf": 10, "learning_rate": 0.5}),
     "boost_shallow": (GBTRegressor, {"n_trees": 100, "max_depth": 3, "learning_rate": 0.1}),
     "boost_deep": (GBTRegressor, {"n_trees": 100, "max_depth": 6, "learning_rate": 0.3, "max_bins": 256}),
@@ -49,13 +53,13 @@ def _spark_parameter(setting: str, value: Any, boosted: bool) -> tuple[str, Any]
 
 def configure(learner: Estimator, **settings: Any) -> Estimator:
     """A copy of the learner with other settings. Names that are not in the vocabulary are Spark's own."""
-    if "max_features" in settings and isinstance(learner, DecisionTreeRegressor):
-        # Only forests draw features per split; a forest of one tree without bootstrap is that tree.
-        given = {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
-        learner = RandomForestRegressor(numTrees=1, bootstrap=False, **given)
+    kind = type(learner)
     given = {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
-    changes = dict(_spark_parameter(name, value, isinstance(learner, GBTRegressor)) for name, value in settings.items())
-    return type(learner)(**given | changes)
+    if kind is DecisionTreeRegressor and "max_features" in settings:
+        # Only forests draw features per split; a forest of one tree without bootstrap is that tree.
+        kind, given = RandomForestRegressor, given | {"numTrees": 1, "bootstrap": False}
+    changes = dict(_spark_parameter(name, value, kind is GBTRegressor) for name, value in settings.items())
+    return kind(**given | changes)
 
 
 def learner(preset: str, target: str, **settings: Any) -> Estimator:

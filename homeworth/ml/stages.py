@@ -78,7 +78,11 @@ class FillModel(_FittedStage):
         numbers = {name: value for name, value in self.learned.items() if name not in texts}
         filled = _replace(df, {name: f"coalesce({quoted(name)}, {_number(value)})" for name, value in numbers.items()})
         return filled.withColumns(
-            {name: F.coalesce(as_column(name).cast("string"), F.lit(texts[name])) for name in texts if name in df.columns}
+            {
+                name: F.coalesce(as_column(name).cast("string"), F.lit(texts[name]))
+                for name in texts
+                if name in df.columns
+            }
         )
 
 
@@ -174,7 +178,9 @@ class CategoryEncoder(_ColumnStage, Estimator):
         found = _category_counts(df, self.getInputCols()).limit(MAX_CATEGORIES + 1).collect()
         if len(found) > MAX_CATEGORIES:
             raise ValueError(f"{self.getInputCols()} have more than {MAX_CATEGORIES} categories; use label_encode")
-        return CategoryModel({c: sorted(row.value for row in found if row.column_name == c) for c in self.getInputCols()})
+        return CategoryModel(
+            {c: sorted(row.value for row in found if row.column_name == c) for c in self.getInputCols()}
+        )
 
 
 class FeatureVector(_ColumnStage, Transformer):
@@ -192,22 +198,25 @@ class FeatureVector(_ColumnStage, Transformer):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         names, missing = list(self.getInputCols()), _number(self.getOrDefault(self.missing))
-        parts = ["array(" + ", ".join(f"coalesce(double({quoted(name)}), {missing})" for name in names) + ")"]
+        parts = [F.expr(f"coalesce(double({quoted(name)}), {missing})") for name in names]
+        sizes = {}
         for column in self.getOrDefault(self.indicators):
             about = df.schema[column].metadata
-            size, position = len(about["names"]), f"({quoted(column)} - {about['start']})"
-            parts.append(
-                f"coalesce(concat(array_repeat(0D, {position}), array(1D), array_repeat(0D, {size - 1} - {position})),"
-                f" array_repeat(0D, {size}))"
-            )
-            names += about["names"]
-        attributes = {"num_attrs": len(names), "attrs": {"numeric": [{"idx": i, "name": n} for i, n in enumerate(names)]}}
-        dense = array_to_vector(F.expr(f"concat({', '.join(parts)})"))
-        # The assembler stores a vector sparsely when that is smaller, as it is with indicators.
-        assembled = VectorAssembler(inputCols=["_dense"], outputCol=FEATURES).transform(
-            df.select("*", dense.alias("_dense", metadata={"ml_attr": attributes}))
-        )
-        return assembled.drop("_dense").withMetadata(FEATURES, {"ml_attr": attributes})
+            if size := len(about["names"]):
+                sizes[len(parts)] = {"ml_attr": {"num_attrs": size}}
+                parts.append(_one_hot(f"({quoted(column)} - {about['start']})", size))
+                names += about["names"]
+        inputs = df.select("*", *[part.alias(f"_feature{i}", metadata=sizes.get(i)) for i, part in enumerate(parts)])
+        assembler = VectorAssembler(inputCols=inputs.columns[len(df.columns) :], outputCol=FEATURES)
+        entries = [{"idx": i, "name": name} for i, name in enumerate(names)]
+        named = {"ml_attr": {"num_attrs": len(names), "attrs": {"numeric": entries}}}
+        return assembler.transform(inputs).drop(*assembler.getInputCols()).withMetadata(FEATURES, named)
+
+
+def _one_hot(position: str, size: int) -> Column:
+    """A vector with a 1 at the position, or all zeros where that is null."""
+    hot = f"concat(array_repeat(0D, {position}), array(1D), array_repeat(0D, {size - 1} - {position}))"
+    return array_to_vector(F.expr(f"coalesce({hot}, array_repeat(0D, {size}))"))
 
 
 def feature_names(df: DataFrame) -> list[str]:

@@ -21,6 +21,7 @@ from homeworth.ml.stages import (
     StandardScaler,
     feature_names,
 )
+from homeworth.operators.cleaning import numeric_columns, text_columns
 from homeworth.session import concurrent_jobs, map_concurrently, task_rows
 from homeworth.sources.tables import small_table
 
@@ -32,6 +33,12 @@ MISSING = -1e9
 _MIN_PARTITION_ROWS = 10_000
 
 
+def feature_columns(df: DataFrame, leave_out: Sequence[str]) -> tuple[list[str], list[str]]:
+    """A table's numeric and text columns, without ids and targets: any other target would give the answer away."""
+    candidates = df.drop(*leave_out)
+    return numeric_columns(candidates), text_columns(candidates)
+
+
 def feature_stages(
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
@@ -45,9 +52,14 @@ def feature_stages(
 
     Categories become one indicator per training value, or without ``one_hot`` a single number each.
     """
-    optional = [(impute, MedianImputer, numeric), (scale, StandardScaler, numeric), (impute_categories, ModeImputer, categorical)]
     stages = [NumericInputs(numeric)]
-    stages += [default(columns) if choice is True else choice for choice, default, columns in optional if choice and columns]
+    for choice, default, columns in (
+        (impute, MedianImputer, numeric),
+        (scale, StandardScaler, numeric),
+        (impute_categories, ModeImputer, categorical),
+    ):
+        if choice and columns:
+            stages.append(default(columns) if choice is True else choice)
     if categorical:
         stages.append(CategoryEncoder(categorical))
     indexes = [f"{name}_index" for name in categorical]
@@ -83,7 +95,8 @@ def training_rows(
     spark = df.sparkSession
     rows = df.count() if rows is None else rows
     cores = math.ceil(spark.sparkContext.defaultParallelism / min(parallel_fits, concurrent_jobs(spark)))
-    partitions = max(min(cores, rows // _MIN_PARTITION_ROWS), math.ceil(rows / max(task_rows(spark) // 4, _MIN_PARTITION_ROWS)), 1)
+    fewest = rows // max(task_rows(spark) // 4, _MIN_PARTITION_ROWS) + 1
+    partitions = max(min(cores, rows // _MIN_PARTITION_ROWS), fewest)
     cached = df.repartition(partitions, *ids).sortWithinPartitions(*ids).persist()
     try:
         cached.count()
@@ -116,7 +129,9 @@ def predict(model: Transformer, df: DataFrame) -> DataFrame:
     return model.transform(df.withColumn("_input", F.struct("*"))).select("_input.*", PREDICTED)
 
 
-def importances(model: PipelineModel, sample: DataFrame, names: Sequence[str] | None = None, top: int = 20) -> DataFrame:
+def importances(
+    model: PipelineModel, sample: DataFrame, names: Sequence[str] | None = None, top: int = 20
+) -> DataFrame:
     """The features by their share of the model's error reduction. Only the schema of ``sample`` is used."""
     names = feature_names(PipelineModel(model.stages[:-1]).transform(sample)) if names is None else names
     weights = model.stages[-1].featureImportances.toArray().tolist()

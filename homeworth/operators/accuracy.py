@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.errors import AGGREGATES, QUANTILES, error_columns
 from homeworth.operators.quantiles import summarize
 
 FULL_REPORT = (
-    "n", "rmse", "r2", "me", "mae", "mape", "median_error", "median_ae", "median_ape",
-    "within_5", "within_10", "within_25", "error_std", "interval_low", "interval_high",
+    "n",
+    "rmse",
+    "r2",
+    "me",
+    "mae",
+    "mape",
+    "median_error",
+    "median_ae",
+    "median_ape",
+    "within_5",
+    "within_10",
+    "within_25",
+    "error_std",
+    "interval_low",
+    "interval_high",
 )
 
-_MAX_CLASSES = 1000
-
 
 def with_errors(
     df: DataFrame, actual: Column | str = "actual", predicted: str = "predicted", overvaluation: bool = False
@@ -75,7 +86,10 @@ def append_mean_row(metrics: DataFrame, key: str, label: str, totals: Sequence[s
 def in_slices(df: DataFrame, slices: Sequence[tuple[str, float, float]]) -> DataFrame:
     """Each row once per slice ``(column_name, lo, hi)`` that holds it, both ends included."""
     hits = [
-        F.when(F.col(name).between(lo, hi), F.struct(F.lit(name).alias("column_name"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")))
+        F.when(
+            F.col(name).between(lo, hi),
+            F.struct(F.lit(name).alias("column_name"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")),
+        )
         for name, lo, hi in slices
     ]
     return df.select("*", F.inline(F.array(*hits))).where("column_name IS NOT NULL")
@@ -115,15 +129,8 @@ def classification_metrics(cells: DataFrame, keys: Sequence[str], positive: obje
 
 
 def full_confusion_matrix(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``confusion_counts`` with the empty cells too. A square matrix is refused beyond 1,000 classes."""
-    labels = cells.select(*keys, F.explode(F.array("true_class", "predicted_class")).alias("label")).distinct()
-    too_many = F.count("*").over(Window.partitionBy(*keys)) > _MAX_CLASSES
-    refusal = F.raise_error(F.lit(f"More than {_MAX_CLASSES} classes: use the occupied cells instead"))
-    labels = labels.withColumn("label", F.when(too_many, refusal).otherwise(F.col("label")))
-    empty = (
-        labels.groupBy(*keys)
-        .agg(F.collect_list("label").alias("labels"))
-        .withColumn("true_class", F.explode("labels"))
-        .select(*keys, "true_class", F.explode("labels").alias("predicted_class"), F.lit(0).alias("n"))
-    )
+    """``confusion_counts`` with the empty cells too. The matrix is square in the classes, not in the rows."""
+    classes = cells.select(*keys, F.explode(F.array("true_class", "predicted_class"))).distinct()
+    square = classes.toDF(*keys, "true_class").join(classes.toDF(*keys, "predicted_class"), list(keys))
+    empty = square.withColumn("n", F.lit(0))
     return cells.unionByName(empty).groupBy(*keys, "true_class", "predicted_class").agg(F.sum("n").alias("n"))

@@ -221,5 +221,8 @@ def align_schema(df: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     """Exactly the expected columns, in their order and types; an absent column counts as 0."""
     present = set(df.columns)
     return df.select(
-        *[(as_column(name) if name in present else F.lit(0)).try_cast(kind).alias(name) for name, kind in expected.items()]
+        *[
+            (as_column(name) if name in present else F.lit(0)).try_cast(kind).alias(name)
+            for name, kind in expected.items()
+        ]
     )

@@ -31,15 +31,13 @@ def local_closeness(edges: DataFrame, radius: float, length: str | None = None)
 
     Shortest paths grow from all nodes at once, one edge per join, and stop at the radius. Only paths that just
     got shorter are extended, and a source leaves the loop when it has none. Returns ``n_reached`` (the node
-    included), ``sum_distance`` and ``closeness``.
+    included), ``sum_distance`` and ``closeness``. The work is the number of nodes times their reach.
     """
     spark = edges.sparkSession
     step = F.col(length) if length else F.lit(1).cast("long")
     # Every node also gets an arc to itself, which carries known paths through each join.
-    arcs = edges.withColumn("length", step).selectExpr(
-        "stack(4, node_a, node_b, length, node_b, node_a, length, node_a, node_a, 0 * length, node_b, node_b, 0 * length)"
-        " AS (node, neighbour, length)"
-    )
+    nodes = edges.select(F.explode(F.array("node_a", "node_b")).alias("node"))
+    arcs = both_directions(edges, step).unionByName(nodes.selectExpr("node", "node AS neighbour", "0 AS length"))
     stays = F.col("node") == F.col("neighbour")
     arcs = stage(arcs.groupBy("node", "neighbour").agg(F.min("length").alias("length")), nodes=F.count_if(stays))
     n_nodes = arcs.measures["nodes"]

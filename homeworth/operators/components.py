@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +11,6 @@ from homeworth.operators.joins import join_lookup
 from homeworth.session import task_rows
 from homeworth.sources.scratch import materialize, stage
 
-# Tasks receive this code with their closure, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``edges(a, b)`` with its ``component``, its smallest reachable node.

@@ -46,31 +46,34 @@ def dbscan(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples:
     # A core cell is named after its smallest core id, so a component's label is its cluster's smallest.
     outposts = [F.max_by(F.struct("x", "y"), dx * F.col("x") + dy * F.col("y")) for dx, dy in _DIRECTIONS]
     cells = stage(core.table.groupBy(*_CELL).agg(F.min("site").alias("node"), F.array(*outposts).alias("outposts")))
-    pairs = materialize(_neighbouring_cells(cells.table, eps))
+    links, touches = _links_and_touches(sites.table.where("NOT is_core"), core, cells, eps)
+
+    components = connected_components(links)
+    numbers = number_rows(components.where("node = component").select("component"), ["component"], "cluster_id", 0)
+    clusters = join_lookup(components, numbers, ["component"], size=cells.rows)
+    own_cells = join_lookup(core.table, cells.table.drop("outposts"), _CELL, size=cells.rows).select("site", "node")
+    choices = join_lookup(own_cells.unionByName(touches), clusters, ["node"], size=cells.rows)
+    chosen = choices.groupBy("site").agg(F.min("cluster_id").alias("cluster_id"))
+
+    labels = sites.table.join(chosen, "site", "left").selectExpr(
+        f"x AS {x}", f"y AS {y}", "is_core", "coalesce(cluster_id, -1) AS cluster_id"
+    )
+    return join_lookup(df, labels, [x, y], size=sites.rows).select(*df.columns, "is_core", "cluster_id")
 
-    # Only two kinds of site must look into neighbouring cells: border candidates, and those of undecided pairs.
+
+def _links_and_touches(others: DataFrame, core: Staged, cells: Staged, eps: float) -> tuple[DataFrame, DataFrame]:
+    """The linked core cells ``(a, b)``, and the core cells (``node``) that each other ``site`` has a neighbour in."""
+    pairs = materialize(_neighbouring_cells(cells.table, eps))
+    # Where the outposts prove nothing, the first cell's sites look into the second, under their cell's name.
     undecided = pairs.where("NOT is_linked").select(*_CELL, "a", "to_x", "to_y")
     bridges = join_lookup(core.table, undecided, _CELL, size=cells.rows * len(_NEAR) // 2)
-    probes = union_by_name(
-        [
-            _probes(sites.table.where("NOT is_core")),
-            bridges.selectExpr("a AS site", "x", "y", "to_x AS cx", "to_y AS cy"),
-        ]
-    )
+    probes = _probes(others).unionByName(bridges.selectExpr("a AS site", "x", "y", "to_x AS cx", "to_y AS cy"))
     probes = join_lookup(probes, cells.table.drop("outposts"), _CELL, size=cells.rows)
     touches = materialize(_weights_within(probes, core, eps).select("site", "node").distinct())
 
-    bridged = touches.join(cells.table.select(F.col("node").alias("site")), "site", "left_semi").toDF("a", "b")
-    links = [pairs.where("is_linked").select("a", "b"), bridged, cells.table.selectExpr("node AS a", "node AS b")]
-    components = connected_components(union_by_name(links))
-    numbers = number_rows(components.where("node = component").select("component"), ["component"], "cluster_id", 0)
-    clusters = join_lookup(components, numbers, ["component"], size=cells.rows).drop("component")
-
-    own_cells = join_lookup(core.table, cells.table.drop("outposts"), _CELL, size=cells.rows).select("site", "node")
-    labels = join_lookup(own_cells.unionByName(touches), clusters, ["node"], size=cells.rows)
-    labelled = sites.table.join(labels.groupBy("site").agg(F.min("cluster_id").alias("cluster_id")), "site", "left")
-    labelled = labelled.select(F.col("x").alias(x), F.col("y").alias(y), "is_core", "cluster_id").fillna(-1, ["cluster_id"])
-    return join_lookup(df, labelled, [x, y]).select(*df.columns, "is_core", "cluster_id")
+    selves = cells.table.selectExpr("node AS a", "node AS b")
+    bridged = touches.toDF("a", "b").join(selves, "a", "left_semi")
+    return union_by_name([selves, pairs.where("is_linked").select("a", "b"), bridged]), touches
 
 
 def _cell_of(eps: float, cuts: int = 1) -> dict[str, Column]:
@@ -93,7 +96,8 @@ def _mark_core(sites: Staged, eps: float, min_samples: int) -> Staged:
     unsure = join_lookup(finer, proven, _CELL, "left_anti").withColumns(_cell_of(eps))
     counts = _weights_within(_probes(unsure), sites, eps).groupBy("site").agg(F.sum("weight").alias("neighbours"))
     is_core = F.coalesce(F.col("neighbours") >= min_samples, F.lit(True)).alias("is_core")
-    return stage(sites.table.join(counts, "site", "left").select(*sites.table.columns, is_core), core=F.count_if("is_core"))
+    marked = sites.table.join(counts, "site", "left").select(*sites.table.columns, is_core)
+    return stage(marked, core=F.count_if("is_core"))
 
 
 def _probes(sites: DataFrame) -> DataFrame:
@@ -147,5 +151,6 @@ def _weights_within(probes: DataFrame, sites: Staged, eps: float) -> DataFrame:
             break
         probes = remaining.table
         for axis in _CELL:
-            probes = probes.withColumn(axis, F.explode(F.sequence(F.col(axis) * _CUTS, F.col(axis) * _CUTS + _CUTS - 1)))
+            first = F.col(axis) * _CUTS
+            probes = probes.withColumn(axis, F.explode(F.sequence(first, first + _CUTS - 1)))
     return union_by_name(found)

@@ -124,7 +124,9 @@ def kernel_density(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     first = F.greatest(F.floor((value - _KERNEL_REACH * bandwidth - start) / step), F.lit(0)).cast("int")
     last = F.least(F.ceil((value + _KERNEL_REACH * bandwidth - start) / step), F.lit(points - 1)).cast("int")
     mass = F.col("weight") * normal_density((x - value) / bandwidth) / (F.col("n") * bandwidth)
-    reached = cells.withColumn("point_no", F.explode(F.sequence(first, last))).select(*layout, "point_no", mass.alias("mass"))
+    reached = cells.withColumn("point_no", F.explode(F.sequence(first, last))).select(
+        *layout, "point_no", mass.alias("mass")
+    )
     grid = curves.table.select(
         *layout, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"), F.lit(0.0).alias("mass")
     )

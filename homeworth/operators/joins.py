@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from homeworth.session import broadcast_rows, task_rows
 from homeworth.sources.scratch import materialize, stage
+from homeworth.sources.tables import small_table
 
 # Any key beyond the hottest ten thousand has under a ten-thousandth of the rows, and joins unsalted.
 _SALTED_KEYS = 10_000
-_STREAM_SALTS = 16
+_PROBES_PER_TASK = 200
 
 
 def join_lookup(
@@ -20,9 +21,9 @@ def join_lookup(
 ) -> DataFrame:
     """Equi-join that stays balanced when one key holds much of ``facts``.
 
-    ``lookup`` is written and counted first, unless the caller has stored it already and gives its
-    ``size`` in rows. It is broadcast if small enough; otherwise the hot keys are salted. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``lookup`` is written and counted first, unless the caller knows a bound on its rows and gives it as
+    ``size``. It is broadcast if small enough; otherwise the hot keys are salted. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``.
     """
     if size is None:
         staged = stage(lookup)
@@ -32,14 +33,20 @@ def join_lookup(
     return _salted_join(facts, lookup, list(on), how)
 
 
+def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
+    """The keys with rows enough for several tasks, and how many. This estimate affects balance, never results."""
+    limit = task_rows(facts.sparkSession)
+    share = min(_PROBES_PER_TASK / limit, 1.0)
+    loads = facts.select(*on).sample(share, seed=0).groupBy(*on).agg(
+        F.ceil(F.count("*") / share / limit).alias("_salts")
+    )
+    return materialize(loads.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """Scatter each hot key's facts over several salts, and repeat its lookup rows for each of them."""
-    if facts.isStreaming:
-        facts, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (facts, lookup))
-    else:
-        loads = facts.groupBy(*on).agg(F.ceil(F.count("*") / task_rows(facts.sparkSession)).alias("_salts"))
-        hot = materialize(loads.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
-        facts, lookup = (side.join(F.broadcast(hot), on, "left") for side in (facts, lookup))
+    hot = F.broadcast(_hot_keys(facts, on))
+    facts, lookup = (side.join(hot, on, "left") for side in (facts, lookup))
     salts = F.coalesce("_salts", F.lit(1)).cast("long")
     # The salt depends on the row alone, so a retried task sends every row to the same place.
     facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*"), salts)).drop("_salts")
@@ -47,6 +54,13 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def with_every_key(figures: DataFrame, key: str, values: Iterable, counts: Sequence[str] = ()) -> DataFrame:
+    """One row of ``figures`` for each of the given key values; where it had none, ``counts`` are 0."""
+    kind = figures.schema[key].dataType.simpleString()
+    expected = small_table(figures.sparkSession, zip(values), f"{key} {kind}")
+    return expected.join(figures, key, "left").withColumns({name: F.coalesce(name, F.lit(0)) for name in counts})
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     tables = list(tables)

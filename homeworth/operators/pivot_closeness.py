@@ -10,27 +10,23 @@ through Spark between passes.
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.operators.closeness import both_directions, closeness
 from homeworth.operators.components import connected_components
-from homeworth.operators.ranking import number_rows
 from homeworth.operators.joins import join_lookup
+from homeworth.operators.ranking import number_rows
 from homeworth.session import task_rows
 from homeworth.sources.scratch import materialize, stage
 
-# Tasks receive this code with their closure, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _CURVE_BITS = 26
-# A node costs a task one distance per pivot, so a tile holds this many times fewer nodes than a task has rows.
-_ROWS_PER_NODE = 400
+# A node costs a task a distance per pivot. These are the smallest and largest tile, as shares of a task's rows.
+_TILE_SHARES = (1 / 400, 1 / 8)
 
 
 def global_closeness(edges: DataFrame, nodes: DataFrame, length: str = "length_m", pivots: int = 128) -> DataFrame:
@@ -38,81 +34,91 @@ def global_closeness(edges: DataFrame, nodes: DataFrame, length: str = "length_m
 
     ``nodes`` gives ``node_id``, ``longitude`` and ``latitude``; positions affect only speed and sampling.
     """
-    spark = edges.sparkSession
-    components = connected_components(edges.selectExpr("node_a AS a", "node_b AS b"))
-    placed = components.join(nodes.select(F.col("node_id").alias("node"), _z_order().alias("z")), "node")
-    ordered = number_rows(placed, ["component", "z", "node"], "position", start=0)
-    spans = ordered.groupBy("component").agg(F.min("position").alias("first"), F.count("*").alias("n_reached"))
+    layout, n_nodes, n_tiles = _lay_out(edges, nodes, pivots)
+    arcs = both_directions(edges, F.col(length).cast("double"))
+    arcs = join_lookup(arcs, layout.select("node", "tile"), ["node"], size=n_nodes)
+    arcs = join_lookup(arcs, layout.selectExpr("node AS neighbour", "tile AS next_tile"), ["neighbour"], size=n_nodes)
+    arcs = materialize(arcs)
 
-    # Each component is cut into equal runs along the curve; the middle node of a run is its pivot.
-    runs = F.least("n_reached", F.lit(pivots))
-    rank = F.col("position") - F.col("first")
-    run = F.floor((rank + 0.5) * runs / F.col("n_reached"))
-    pivot = F.when(rank == F.floor((run + 0.5) * F.col("n_reached") / runs), run)
-    n_nodes = ordered.count()
-    n_tiles = _tile_count(n_nodes, spark.sparkContext.defaultParallelism, task_rows(spark))
-    tile = F.floor(F.col("position") * n_tiles / max(n_nodes, 1)).cast("int")
-    layout = materialize(
-        join_lookup(ordered, spans, ["component"], size=n_nodes).select(
-            "node", "component", "n_reached", tile.alias("tile"), pivot.alias("pivot")
-        )
-    )
-    arcs = materialize(
-        both_directions(edges, F.col(length).cast("double"))
-        .join(layout.select("node", "tile"), "node")
-        .join(layout.selectExpr("node AS neighbour", "tile AS next_tile"), "neighbour")
-    )
-
-    def in_tiles(entries: DataFrame, solve, schema: str) -> DataFrame:
+    def in_tiles(entries: DataFrame, solve: Callable[..., pa.Table], schema: str) -> DataFrame:
         # A tile is small to shuffle but slow to solve, so each gets a partition to itself.
         left, right = (side.repartitionById(n_tiles, "tile").groupBy("tile") for side in (entries, arcs))
-        return left.cogroup(right).applyInArrow(solve, schema)
-
-    def leave_tile(entries: pa.Table, tile_arcs: pa.Table) -> pa.Table:
-        names, distances = _settle(entries, tile_arcs, pivots)
-        crossing = tile_arcs.filter(np.asarray(tile_arcs["tile"]) != np.asarray(tile_arcs["next_tile"]))
-        exits, first = np.unique(np.asarray(crossing["neighbour"]), return_index=True)
-        distances = distances[np.searchsorted(names, exits)]
-        row, column = np.nonzero(np.isfinite(distances))
-        next_tiles = np.asarray(crossing["next_tile"])[first]
-        return pa.table({"tile": next_tiles[row], "node": exits[row], "pivot": column, "distance": distances[row, column]})
-
-    def sum_up(entries: pa.Table, tile_arcs: pa.Table) -> pa.Table:
-        names, distances = _settle(entries, tile_arcs, pivots)
-        own = np.isin(names, np.asarray(tile_arcs["node"]))
-        return pa.table({"node": names[own], "to_pivots": np.where(np.isfinite(distances), distances, 0).sum(axis=1)[own]})
+        return left.cogroup(right).applyInArrow(lambda a, b: solve(a, b, pivots), schema)
 
     known = layout.where("pivot IS NOT NULL").selectExpr("tile", "node", "pivot", "0D AS distance", "true AS is_new")
+    is_new = F.coalesce(F.min("distance") < F.min("before"), F.lit(True))
     while True:
-        offers = in_tiles(known.where("is_new"), leave_tile, "tile int, node long, pivot long, distance double")
-        both = known.drop("is_new").withColumn("before", F.col("distance")).unionByName(offers, allowMissingColumns=True)
-        is_new = F.coalesce(F.min("distance") < F.min("before"), F.lit(True))
+        offers = in_tiles(known.where("is_new"), _leave_tile, "tile int, node long, pivot long, distance double")
+        both = known.withColumn("before", F.col("distance")).unionByName(offers, allowMissingColumns=True)
         best = both.groupBy("tile", "node", "pivot").agg(F.min("distance").alias("distance"), is_new.alias("is_new"))
         written = stage(best, improved=F.count_if("is_new"))
         known = written.table
         if not written.measures["improved"]:
             break
 
-    sums = layout.join(in_tiles(known, sum_up, "node long, to_pivots double"), "node", "left")
-    estimate = closeness(F.col("n_reached"), F.col("to_pivots") * F.col("n_reached") / runs, n_nodes)
+    sums = layout.join(in_tiles(known, _sum_over_pivots, "node long, to_pivots double"), "node", "left")
+    total = F.col("to_pivots") * F.col("n_reached") / F.least("n_reached", F.lit(pivots))
     return sums.select(
-        F.col("node").alias("node_id"), F.col("component").alias("component_id"), "n_reached", estimate.alias("closeness")
+        F.col("node").alias("node_id"),
+        F.col("component").alias("component_id"),
+        "n_reached",
+        closeness(F.col("n_reached"), total, n_nodes).alias("closeness"),
     )
 
 
+def _lay_out(edges: DataFrame, nodes: DataFrame, pivots: int) -> tuple[DataFrame, int, int]:
+    """Each ``node`` with its ``component``, ``n_reached``, ``tile`` and any ``pivot`` number; and both counts."""
+    spark = edges.sparkSession
+    components = connected_components(edges.selectExpr("node_a AS a", "node_b AS b"))
+    placed = components.join(nodes.select(F.col("node_id").alias("node"), _z_order().alias("z")), "node")
+    ordered = number_rows(placed, ["component", "z", "node"], "position", start=0)
+    n_nodes = ordered.count()
+    n_tiles = _tile_count(n_nodes, spark.sparkContext.defaultParallelism, task_rows(spark))
+    tile = F.floor(F.col("position") * n_tiles / max(n_nodes, 1)).cast("int")
+
+    # Each component is cut into equal runs along the curve, and one node of each run is drawn as its pivot.
+    spans = ordered.groupBy("component").agg(F.min("position").alias("first"), F.count("*").alias("n_reached"))
+    rank, runs = F.col("position") - F.col("first"), F.least("n_reached", F.lit(pivots))
+    run = F.floor(rank * runs / F.col("n_reached"))
+    start, end = (F.ceil(number * F.col("n_reached") / runs) for number in (run, run + 1))
+    pivot = F.when(rank == start + F.pmod(F.xxhash64("component", run), end - start), run)
+
+    layout = join_lookup(ordered, spans, ["component"], size=n_nodes).withColumns({"tile": tile, "pivot": pivot})
+    return materialize(layout.select("node", "component", "n_reached", "tile", "pivot")), n_nodes, n_tiles
+
+
 def _tile_count(n_nodes: int, cores: int, rows_per_task: int) -> int:
     """As few tiles as keep the cores busy and fit in a task, since every border costs passes."""
-    smallest = max(rows_per_task // _ROWS_PER_NODE, 64)
-    return max(min(n_nodes // smallest, cores), n_nodes // (64 * smallest) + 1, 2)
+    smallest, largest = (max(int(share * rows_per_task), 64) for share in _TILE_SHARES)
+    return max(min(n_nodes // smallest, cores), n_nodes // largest + 1, 2)
 
 
 def _z_order() -> Column:
     """A position along the Z-order curve: the bits of longitude and latitude, interleaved."""
-    axes = [f"bigint(least(greatest({name} + 180, 0), 359.9) / 360 * {2**_CURVE_BITS})" for name in ("longitude", "latitude")]
+    axes = [
+        f"bigint(least(greatest({name} + 180, 0), 359.9) / 360 * {2**_CURVE_BITS})"
+        for name in ("longitude", "latitude")
+    ]
     bits = [f"shiftleft({axis} & {1 << bit}, {bit + i})" for i, axis in enumerate(axes) for bit in range(_CURVE_BITS)]
     return F.expr(" | ".join(bits))
 
 
+def _leave_tile(entries: pa.Table, arcs: pa.Table, pivots: int) -> pa.Table:
+    """The distances at which paths from the entries step into other tiles."""
+    names, distances = _settle(entries, arcs, pivots)
+    crossing = arcs.filter(np.asarray(arcs["tile"]) != np.asarray(arcs["next_tile"]))
+    exits, first = np.unique(np.asarray(crossing["neighbour"]), return_index=True)
+    tiles, distances = np.asarray(crossing["next_tile"])[first], distances[np.searchsorted(names, exits)]
+    row, pivot = np.nonzero(np.isfinite(distances))
+    return pa.table({"tile": tiles[row], "node": exits[row], "pivot": pivot, "distance": distances[row, pivot]})
+
+
+def _sum_over_pivots(entries: pa.Table, arcs: pa.Table, pivots: int) -> pa.Table:
+    names, distances = _settle(entries, arcs, pivots)
+    is_own = np.isin(names, np.asarray(arcs["node"]))
+    return pa.table({"node": names[is_own], "to_pivots": distances.sum(axis=1, where=np.isfinite(distances))[is_own]})
+
+
 def _settle(entries: pa.Table, arcs: pa.Table, pivots: int) -> tuple[np.ndarray, np.ndarray]:
     """Extend the entries' distances along one tile's arcs. Returns sorted nodes and a node-by-pivot matrix."""
     arcs = arcs.sort_by("node")

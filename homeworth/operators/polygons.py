@@ -87,7 +87,9 @@ class PolygonIndex:
             .selectExpr(*keys, f"{x} AS _x", f"{y} AS _y", f"explode(sequence(0, {len(self._sides) - 1})) AS _level")
             .selectExpr("*", f"{self._cell('_x')} AS _column", f"{self._cell('_y')} AS _row")
         )
-        met = join_lookup(located, self._index, _CELL, size=self._size).where(f"{_IS_LEVEL} AND ({_CROSSES} OR {_TOUCHES})")
+        met = join_lookup(located, self._index, _CELL, size=self._size).where(
+            f"{_IS_LEVEL} AND ({_CROSSES} OR {_TOUCHES})"
+        )
         # Crossing a ring twice cancels its code, so 1 remains exactly inside the shell and outside all holes.
         parts = met.repartition(*keys).groupBy(*keys, *self._attributes, "_part").agg(
             F.expr(f"bit_xor(if({_CROSSES}, _ring_code, 0)) = 1 AS _inside"), F.expr(f"max({_TOUCHES}) AS _on_border")
@@ -99,7 +101,9 @@ class PolygonIndex:
 
         The rows of ``points`` must differ from each other. All their columns are shuffled, so select first.
         """
-        return self._parts_holding(points, points.columns, xy, strict).select(*points.columns, *self._attributes).distinct()
+        return self._parts_holding(points, points.columns, xy, strict).select(
+            *points.columns, *self._attributes
+        ).distinct()
 
     def left_join(
         self, points: DataFrame, id_col: str, xy: Sequence[str] = COORDINATES, strict: bool = False
@@ -118,26 +122,20 @@ class PolygonIndex:
 
 def _edges(shapes: DataFrame, attributes: list[str], wkt: str) -> DataFrame:
     """Every edge of every readable shape, with its ring's western limit, extent and code (1 for a shell)."""
-    return (
+    width, height = (f"array_max(_points.{axis}) - array_min(_points.{axis})" for axis in "xy")
+    rings = (
         shapes.select(*attributes, F.posexplode(parse_shape(wkt)).alias("_part", "_rings"))
         .selectExpr(*attributes, "_part", "posexplode(_rings) AS (_ring, _points)")
-        .selectExpr(
-            "*",
-            "if(_ring = 0, 1L, xxhash64(_ring) & -2L) AS _ring_code",
-            "array_min(_points.x) AS _west",
-            "greatest(array_max(_points.x) - array_min(_points.x), array_max(_points.y) - array_min(_points.y)) AS _extent",
-        )
+        .selectExpr("*", "array_min(_points.x) AS _west", f"greatest({width}, {height}) AS _extent")
         .where(is_finite("_extent"))
-        .selectExpr(
-            "*", "posexplode(arrays_zip(slice(_points, 1, size(_points) - 1), slice(_points, 2, size(_points)))) AS (_i, _ends)"
-        )
-        .selectExpr(
-            *attributes,
-            "_part",
-            "_ring_code",
-            "_west",
-            "_extent",
-            "_i = 0 AS _is_first",
-            *[f"_ends.`{end}`.{axis} AS _{axis}{end + 1}" for end in (0, 1) for axis in "xy"],
-        )
+    )
+    ends = "arrays_zip(slice(_points, 1, size(_points) - 1), slice(_points, 2, size(_points)))"
+    return rings.selectExpr("*", f"posexplode({ends}) AS (_i, _ends)").selectExpr(
+        *attributes,
+        "_part",
+        "if(_ring = 0, 1L, xxhash64(_ring) & -2L) AS _ring_code",
+        "_west",
+        "_extent",
+        "_i = 0 AS _is_first",
+        *[f"_ends.`{end}`.{axis} AS _{axis}{end + 1}" for end in (0, 1) for axis in "xy"],
     )

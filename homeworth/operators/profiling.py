@@ -1,4 +1,4 @@
-"""Whole-table profiles, frequency tables and sanity checks. Each reads all of its columns in one scan."""
+"""Whole-table profiles, frequency tables and sanity checks. All columns share each scan."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.columns import any_of, as_column, quoted, total, varies
 from homeworth.operators.cleaning import numeric_columns
+from homeworth.operators.joins import with_every_key
 from homeworth.operators.quantiles import approximate_quantiles, melt, quantiles
 from homeworth.sources.tables import small_table
 
@@ -19,12 +20,6 @@ def _stack(df: DataFrame, values: Mapping[str, Column], label: str, value: str,
     return df.unpivot(list(keep), [column.alias(name) for name, column in values.items()], label, value)
 
 
-def _for_every(names: Sequence[str], label: str, figures: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Complete ``figures`` with a row for each name that has none; its ``counts`` are 0."""
-    expected = small_table(figures.sparkSession, [(name,) for name in names], f"{label} string")
-    return expected.join(figures, label, "left").fillna(0, list(counts))
-
-
 def null_counts(df: DataFrame, only_incomplete: bool = True) -> DataFrame:
     """Each column's number and percentage of nulls."""
     counts = df.selectExpr("count(*) AS _rows", *[f"count(*) - count({c}) AS {c}" for c in map(quoted, df.columns)])
@@ -42,7 +37,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS n_filled"),
         F.count("value").alias("n_distinct"),
     )
-    return _for_every(df.columns, "column_name", figures, ["n_rows", "n_filled", "n_distinct"])
+    return with_every_key(figures, "column_name", df.columns, ["n_rows", "n_filled", "n_distinct"])
 
 
 def describe(df: DataFrame, columns: Sequence[str], percentiles: Mapping[str, float] = PERCENTILES) -> DataFrame:
@@ -52,7 +47,9 @@ def describe(df: DataFrame, columns: Sequence[str], percentiles: Mapping[str, fl
     )
     ranks = {"min_value": 0.0, **percentiles, "max_value": 1.0}
     figures = quantiles(df, columns, ranks).join(moments, "column_name")
-    return _for_every(columns, "column_name", figures, ["n"]).select("column_name", "n", "mean_value", "std_value", *ranks)
+    return with_every_key(figures, "column_name", columns, ["n"]).select(
+        "column_name", "n", "mean_value", "std_value", *ranks
+    )
 
 
 def approximate_profile(df: DataFrame, percentiles: Mapping[str, float] = PERCENTILES) -> DataFrame:
@@ -69,6 +66,19 @@ def approximate_profile(df: DataFrame, percentiles: Mapping[str, float] = PERCEN
     return df.agg(F.array(*map(figures, df.columns)).alias("columns")).select(F.inline("columns"))
 
 
+def _shapes(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Mean, median, skew and excess kurtosis of each numeric column that has values."""
+    if not numbers:
+        figures = "mean_value double, median_value double, skew double, excess_kurtosis double"
+        return small_table(df.sparkSession, [], f"column_name string, {figures}")
+    moments = melt(df, numbers).groupBy("column_name").agg(
+        F.avg("value").alias("mean_value"),
+        F.when(varies("value"), F.skewness("value")).alias("skew"),
+        F.when(varies("value"), F.kurtosis("value")).alias("excess_kurtosis"),
+    )
+    return moments.join(quantiles(df, numbers, {"median_value": 0.5}), "column_name")
+
+
 def profile(df: DataFrame) -> DataFrame:
     """Per column: kind, nulls, distinct and most frequent values, alerts and, for numbers, moments."""
     numbers = numeric_columns(df)
@@ -89,16 +99,9 @@ def profile(df: DataFrame) -> DataFrame:
         F.expr(f"max(count) FILTER (WHERE {is_filled}) AS top_count"),
         F.expr("sum(count) FILTER (WHERE number = 0) AS n_zero"),
     )
-    measured = df if numbers else df.select(F.lit(None).cast("double").alias("_none"))
-    moments = melt(measured, numbers or ["_none"]).groupBy("column_name").agg(
-        F.avg("value").alias("mean_value"),
-        F.when(varies("value"), F.skewness("value")).alias("skew"),
-        F.when(varies("value"), F.kurtosis("value")).alias("excess_kurtosis"),
-    )
-    medians = quantiles(measured, numbers or ["_none"], {"median_value": 0.5})
-    figures = figures.join(moments, "column_name", "left").join(medians, "column_name", "left")
+    figures = figures.join(_shapes(df, numbers), "column_name", "left")
     is_number = F.col("column_name").isin(numbers)
-    return _for_every(df.columns, "column_name", figures, ["n_null", "n_distinct", "top_count", "n_zero"]).select(
+    return with_every_key(figures, "column_name", df.columns, ["n_null", "n_distinct", "top_count", "n_zero"]).select(
         "column_name",
         F.when(is_number, "number").otherwise("text").alias("kind"),
         "n_null",
@@ -118,7 +121,9 @@ def profile(df: DataFrame) -> DataFrame:
 
 def frequencies(df: DataFrame, values: Mapping[str, Column], label: str, value: str) -> DataFrame:
     """How often each non-null value of each named expression occurs. The expressions share one type."""
-    return _stack(df, values, label, value).dropna(subset=[value]).groupBy(label, value).agg(F.count("*").alias("n_rows"))
+    return _stack(df, values, label, value).dropna(subset=[value]).groupBy(label, value).agg(
+        F.count("*").alias("n_rows")
+    )
 
 
 def flag_percentages(df: DataFrame, flags: Sequence[str]) -> DataFrame:
@@ -149,7 +154,7 @@ def count_offences(offences: DataFrame, rules: Sequence[str], key: str, id_col:
     figures = offences.groupBy("rule_name").agg(
         F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_adverts"), F.min(id_col).alias(f"first_{id_col}")
     )
-    return _for_every(rules, "rule_name", figures, ["n_rows", "n_adverts"])
+    return with_every_key(figures, "rule_name", rules, ["n_rows", "n_adverts"])
 
 
 def segment_means(df: DataFrame, flags: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -176,7 +181,10 @@ def extreme_rows(df: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFrame:
     extremes = df.agg(*[{"min": F.min, "max": F.max}[end](name) for name, end in checks]).first()
     meets = [F.col(name) == F.lit(extreme) for (name, _), extreme in zip(checks, extremes)]
     findings = [
-        F.when(met, F.struct(F.lit(name).alias("column_name"), F.lit(end).alias("extreme"), F.col(name).alias("extreme_value")))
+        F.when(
+            met,
+            F.struct(F.lit(name).alias("column_name"), F.lit(end).alias("extreme"), F.col(name).alias("extreme_value")),
+        )
         for (name, end), met in zip(checks, meets)
     ]
     return df.where(any_of(meets)).select(F.inline(F.array_compact(F.array(*findings))), "*")

@@ -127,11 +127,16 @@ def _narrowed_quantiles(
     def pick(probability: float) -> str:
         position = _position(probability, "_n")
         offsets = [f"({rounded}({position}) - _below)" for rounded in ("floor", "ceil")]
-        ends = [f"max(if({i} >= 0 AND {i} < _size, if(_values IS NULL, _low, _values[int({i})]), NULL))" for i in offsets]
+        ends = [
+            f"max(if({i} >= 0 AND {i} < _size, if(_values IS NULL, _low, _values[int({i})]), NULL))" for i in offsets
+        ]
         return _interpolate(position, *ends)
 
     picks = [F.expr(f"{pick(probability)} AS {name}") for name, probability in probabilities.items()]
-    labels = [*[F.col("_keys")[key].alias(key) for key in keys], F.lit(list(columns))[F.col("_column")].alias("column_name")]
+    labels = [
+        *[F.col("_keys")[key].alias(key) for key in keys],
+        F.lit(list(columns))[F.col("_column")].alias("column_name"),
+    ]
     return parts.groupBy(*group, "_n").agg(*picks).select(*labels, F.col("_n").alias("n"), *probabilities)
 
 

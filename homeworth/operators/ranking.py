@@ -27,7 +27,9 @@ def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataF
     ordered = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)})
+        .withColumns(
+            {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
+        )
     )
     offsets = []
     for partition, size in sorted(ordered.groupBy("_range").count().collect()):

@@ -21,7 +21,9 @@ TRIM_PROBABILITY = 0.975
 
 def _with_cutoff(df: DataFrame, keys: Sequence[str], probability: float) -> DataFrame:
     errors = with_errors(df)
-    return join_lookup(errors, quantiles(errors, ["error"], {"cutoff": probability}, keys).select(*keys, "cutoff"), keys)
+    return join_lookup(
+        errors, quantiles(errors, ["error"], {"cutoff": probability}, keys).select(*keys, "cutoff"), keys
+    )
 
 
 def _in_subsets(errors: DataFrame) -> DataFrame:
@@ -36,7 +38,13 @@ def trimmed_summary(df: DataFrame, keys: Sequence[str], probability: float = TRI
     The trimmed ``mpe`` sets the trimmed mean error against the mean actual value of all rows.
     """
     def means(rows: str) -> str:
-        figures = {"n": "count(error)", "cutoff": "max(cutoff)", "me": "avg(error)", "mae": "avg(absolute_error)", "mape": "avg(ape)"}
+        figures = {
+            "n": "count(error)",
+            "cutoff": "max(cutoff)",
+            "me": "avg(error)",
+            "mae": "avg(absolute_error)",
+            "mape": "avg(ape)",
+        }
         return ", ".join(f"{figure} FILTER (WHERE {rows}) AS {name}" for name, figure in figures.items())
 
     subsets = F.expr(
@@ -78,7 +86,9 @@ def qq_points(df: DataFrame, keys: Sequence[str], id_col: str, probability: floa
         )
 
     errors = _with_cutoff(df, keys, probability).select(*keys, id_col, "error", "cutoff")
-    ranked = number_within(errors, keys, ["error", id_col], "place", whole=moments("true"), trimmed=moments("error <= cutoff"))
+    ranked = number_within(
+        errors, keys, ["error", id_col], "place", whole=moments("true"), trimmed=moments("error <= cutoff")
+    )
     subset = F.when(F.col("subset_name") == "all", F.col("whole")).otherwise(F.col("trimmed"))
     return (
         _in_subsets(ranked)
@@ -120,19 +130,25 @@ def worst_typical(
 def calibration(df: DataFrame, keys: Sequence[str], bins: int = 6) -> DataFrame:
     """Bias and spread in equal ranges of the predicted value, and again of the actual value."""
     group = [*keys, "axis"]
-    rows = df.selectExpr(*keys, "actual", "predicted", "stack(2, 'predicted', predicted, 'actual', actual) AS (axis, value)")
+    rows = df.selectExpr(
+        *keys, "actual", "predicted", "stack(2, 'predicted', predicted, 'actual', actual) AS (axis, value)"
+    )
     ranges = rows.groupBy(*group).agg(F.min("value").alias("low"), F.max("value").alias("high"))
     binned = join_lookup(rows, ranges, group).withColumn(
         "bin_no", right_closed_bin(F.col("value"), F.col("low"), F.col("high"), bins)
     )
-    figures = regression_metrics(binned, [*group, "bin_no"], ["n", "mean_actual", "mean_predicted", "me", "error_std_sample"])
+    figures = regression_metrics(
+        binned, [*group, "bin_no"], ["n", "mean_actual", "mean_predicted", "me", "error_std_sample"]
+    )
     return figures.withColumnsRenamed({"me": "mean_error", "error_std_sample": "error_std"})
 
 
 def error_trend(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The least-squares line of the prediction on the overvaluation, and its ``r2``."""
     covariance = F.covar_pop("predicted", "error")
-    slope = F.when(varies("error"), F.when(varies("predicted"), F.try_divide(covariance, F.var_pop("error"))).otherwise(0.0))
+    slope = F.when(
+        varies("error"), F.when(varies("predicted"), F.try_divide(covariance, F.var_pop("error"))).otherwise(0.0)
+    )
     r2 = F.when(varies("predicted"), F.try_divide(slope * covariance, F.var_pop("predicted")))
     return (
         with_errors(df, overvaluation=True)

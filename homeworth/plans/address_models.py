@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeworth.functions.columns import long
 from homeworth.ml.learners import PREDICTED, learner
 from homeworth.ml.training import feature_stages, fit_learners, predict
 from homeworth.operators.accuracy import ratio_metrics, regression_metrics, with_errors
@@ -69,5 +70,7 @@ def compare_address_models(
     """The accuracy of several learners on the same address-enriched train and test rows."""
     train, test = _addressed_tables(spark, data_dir)
     metrics = ["rmse", "mae", "me", "wape", "r2", "under_5", "under_10", "under_25"]
-    counts = {"n_train": F.lit(train.count()).cast("long"), "n_test": F.count("*"), "mean_price": F.avg("price")}
-    return regression_metrics(_test_predictions(train, test, models), ["model_name"], metrics, actual="price", extra=counts)
+    counts = {"n_train": long(train.count()), "n_test": F.count("*"), "mean_price": F.avg("price")}
+    return regression_metrics(
+        _test_predictions(train, test, models), ["model_name"], metrics, actual="price", extra=counts
+    )

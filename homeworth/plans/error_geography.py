@@ -14,10 +14,10 @@ from homeworth.operators.accuracy import in_slices, regression_metrics, with_err
 from homeworth.operators.joins import join_lookup, union_by_name
 from homeworth.operators.ranking import top_per_group
 from homeworth.operators.residuals import scaled_residuals
-from homeworth.plans.evaluation import IS_USABLE, RUN, usable_valuations
-from homeworth.plans.locations import CELLS_PER_DEGREE, IS_NEAR_CITY
-from homeworth.plans.zones import HAS_LOCATION, zone_index
-from homeworth.sources.schemas import COORDINATES
+from homeworth.plans.evaluation import RUN, usable_valuations
+from homeworth.plans.locations import CELLS_PER_DEGREE
+from homeworth.plans.zones import zone_index
+from homeworth.sources.schemas import COORDINATES, HAS_LOCATION, IS_NEAR_CITY, IS_USABLE
 from homeworth.sources.scratch import materialize, scratch_path
 from homeworth.sources.tables import read_table
 from homeworth.sources.versioned import publish_reports, publish_table
@@ -81,7 +81,10 @@ def _graded_zones(entries: DataFrame, support: DataFrame) -> DataFrame:
     zones = metrics.join(support, RUN_AND_ZONE).selectExpr(
         *RUN_AND_ZONE, "n AS n_test", "n_train", "mape_fraction AS mape", "rmse", "r2"
     )
-    grades = {"mape_band": band(F.col("mape"), MAPE_EDGES, GRADES), "r2_band": band(F.col("r2"), R2_EDGES, GRADES[::-1])}
+    grades = {
+        "mape_band": band(F.col("mape"), MAPE_EDGES, GRADES),
+        "r2_band": band(F.col("r2"), R2_EDGES, GRADES[::-1]),
+    }
     return zones.withColumns(grades)
 
 
@@ -155,12 +158,16 @@ def zone_error_detail(spark: SparkSession, data_dir: str, name_part: str = "Mira
 
 def error_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mean percentage error on a grid, with its entries counted by band of error."""
-    cells = read_table(spark, data_dir, "listings", IS_NEAR_CITY).select("row_id", *grid_cell(*COORDINATES, CELLS_PER_DEGREE))
+    cells = read_table(spark, data_dir, "listings", IS_NEAR_CITY).select(
+        "row_id", *grid_cell(*COORDINATES, CELLS_PER_DEGREE)
+    )
     entries = with_errors(join_lookup(usable_valuations(spark, data_dir), cells, ["row_id"], size=cells.count()))
     ape = F.col("ape")
     bands = [F.count_if((ape >= low) & (ape < high)).alias(f"n_{low}_{high}") for low, high in pairwise(APE_EDGES)]
     beyond = F.count_if(ape >= APE_EDGES[-1]).alias(f"n_{APE_EDGES[-1]}_up")
-    return entries.groupBy("run_name", "cell_x", "cell_y").agg(F.count("*").alias("n"), F.avg(ape).alias("mape"), *bands, beyond)
+    return entries.groupBy("run_name", "cell_x", "cell_y").agg(
+        F.count("*").alias("n"), F.avg(ape).alias("mape"), *bands, beyond
+    )
 
 
 def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homeworth.operators import accuracy, residuals
 from homeworth.operators.accuracy import regression_metrics
+from homeworth.sources.schemas import IS_USABLE
 from homeworth.sources.tables import read_table
 
 __all__ = [
@@ -27,11 +28,9 @@ __all__ = [
 ]
 
 RUN = ["run_name"]
-IS_USABLE = "actual > 0 AND predicted IS NOT NULL"
 
 
 def usable_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged predictions that can be judged: they have a value, and the true one is positive."""
     return read_table(spark, data_dir, "valuations", IS_USABLE)
 
 
@@ -60,13 +59,17 @@ def ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def over_under_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each run's percentage error comes from overvaluing, and how much from undervaluing."""
-    parts = regression_metrics(usable_valuations(spark, data_dir), RUN, ["n", "n_over", "n_under", "over_ape", "under_ape"])
+    parts = regression_metrics(
+        usable_valuations(spark, data_dir), RUN, ["n", "n_over", "n_under", "over_ape", "under_ape"]
+    )
     return parts.withColumn("mean_of_both", (F.col("over_ape") + F.col("under_ape")) / 2)
 
 
 def classification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier run's confusion matrix, with its scores repeated on every cell."""
-    cells = accuracy.confusion_counts(read_table(spark, data_dir, "class_predictions"), RUN, "true_class", "predicted_class")
+    cells = accuracy.confusion_counts(
+        read_table(spark, data_dir, "class_predictions"), RUN, "true_class", "predicted_class"
+    )
     return accuracy.full_confusion_matrix(cells, RUN).join(accuracy.classification_metrics(cells, RUN), RUN)
 
 

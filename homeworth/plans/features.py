@@ -37,7 +37,9 @@ SCALED_COLUMNS = (
 
 def split_train_test(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Assign each listing to train or test at random, the same way on every run."""
-    return random_split(read_table(spark, data_dir, "listings").select("row_id", "period_ym"), "row_id", test_share, seed)
+    return random_split(
+        read_table(spark, data_dir, "listings").select("row_id", "period_ym"), "row_id", test_share, seed
+    )
 
 
 def impute_and_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +56,9 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, unit price and area, each mapped onto the range 0 to 1."""
     columns = ["price", "unitprice", "constructedarea"]
     listings = read_table(spark, data_dir, "listings").select("row_id", *columns)
-    return RangeScaler(columns).fit(listings).transform(listings).toDF("row_id", *[f"{name}_scaled" for name in columns])
+    return RangeScaler(columns).fit(listings).transform(listings).toDF(
+        "row_id", *[f"{name}_scaled" for name in columns]
+    )
 
 
 def one_hot_address_features(
@@ -79,4 +83,6 @@ def one_hot_address_features(
 
 def label_encode_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address with a dense integer code for its street name, in sorted order of the names."""
-    return label_encode(read_table(spark, data_dir, "addresses").select("cod_ndp", "via_nombre"), "via_nombre", "street_label")
+    return label_encode(
+        read_table(spark, data_dir, "addresses").select("cod_ndp", "via_nombre"), "via_nombre", "street_label"
+    )

@@ -11,21 +11,22 @@ from homeworth.ml.ledgers import Ledgers
 from homeworth.operators.cleaning import deduplicate
 from homeworth.operators.joins import union_by_name
 from homeworth.operators.profiling import distinct_counts
-from homeworth.plans.evaluation import IS_USABLE
 from homeworth.session import map_concurrently
-from homeworth.sources.catalog import DATASETS, load_catalog
+from homeworth.sources.catalog import DATASETS
+from homeworth.sources.schemas import IS_USABLE
 from homeworth.sources.scratch import materialize
 from homeworth.sources.versioned import KeyedTable, publish_table
 
 
 def account_for(catalog: Mapping[str, DataFrame]) -> DataFrame:
     """What was loaded: the rows, non-null values and distinct values of each dataset's columns."""
-    return union_by_name(distinct_counts(table).select(F.lit(name).alias("dataset"), "*") for name, table in catalog.items())
+    return union_by_name(
+        distinct_counts(table).select(F.lit(name).alias("dataset"), "*") for name, table in catalog.items()
+    )
 
 
-def convert_catalog(spark: SparkSession, root: str, data_dir: str) -> DataFrame:
-    """Turn a raw input tree into the Parquet tables of a new data folder, and account for them."""
-    catalog = load_catalog(spark, root)
+def store_catalog(spark: SparkSession, catalog: Mapping[str, DataFrame], data_dir: str) -> DataFrame:
+    """Write loaded raw datasets as the Parquet tables of a new data folder, and account for them."""
 
     def store(name: str) -> DataFrame:
         path = f"{data_dir}/{DATASETS[name].table}.parquet"
@@ -82,7 +83,9 @@ def logged_runs(valuations: DataFrame) -> dict[str, DataFrame]:
     latest = deduplicate(valuations.withColumn("_key", F.struct("run_name", "row_id")), "_key", "entry_id").drop("_key")
     rows = materialize(latest.where(IS_USABLE).sortWithinPartitions("run_name"))
     starts = rows.groupBy("run_name").agg(F.min("scored_at").alias("start")).collect()
-    return {name: rows.where(F.col("run_name") == name) for _, name in sorted((row.start, row.run_name) for row in starts)}
+    return {
+        name: rows.where(F.col("run_name") == name) for _, name in sorted((row.start, row.run_name) for row in starts)
+    }
 
 
 def record_logged_runs(valuations: DataFrame, ledger_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from homeworth.functions.coordinates import DEGREES_PER_KM
 from homeworth.functions.projection import DEFAULT_ZONE, in_zone, to_utm
 from homeworth.ml.clustering import kmeans_clusters
 from homeworth.ml.stages import StandardScaler
+from homeworth.operators.cleaning import require_columns
 from homeworth.operators.dbscan import dbscan
 from homeworth.operators.joins import join_lookup
-from homeworth.operators.nearest import Location, nearest_join, nearest_to, within_radius
+from homeworth.operators.nearest import nearest_join
 from homeworth.operators.splitting import train_and_test
-from homeworth.plans.zones import HAS_LOCATION
-from homeworth.sources.schemas import COORDINATES
+from homeworth.operators.vicinity import Location, nearest_to, within_radius
+from homeworth.sources.schemas import COORDINATES, HAS_LOCATION, IS_NEAR_CITY
 from homeworth.sources.tables import read_table
 
 __all__ = [
@@ -30,8 +31,6 @@ __all__ = [
     "project_listings",
 ]
 
-# Leaves out swapped, zeroed and far southern coordinates, which would stretch a map.
-IS_NEAR_CITY = "longitude IS NOT NULL AND latitude > 40"
 CELLS_PER_DEGREE = 200
 STUDY_LOCATION = Location(longitude=-3.659439, latitude=40.409554)
 
@@ -69,8 +68,8 @@ def listings_within_radius(
 ) -> DataFrame:
     """The listings within a distance of a location, with their count and their share of all listings."""
     listings = read_table(spark, data_dir, "listings")
-    nearby = read_table(spark, data_dir, "listings", centre.box(km)) if set(COORDINATES) <= set(listings.columns) else listings
-    selected = within_radius(nearby, centre, km, n_all=listings.count())
+    require_columns(listings, COORDINATES)
+    selected = within_radius(read_table(spark, data_dir, "listings", centre.box(km)), centre, km, listings.count())
     return selected.select("row_id", "assetid", "price", "distance_km", "n_selected", "selected_share")
 
 
@@ -98,7 +97,9 @@ def kmeans_locations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     """Group the listings into ``k`` compact clusters by their coordinates."""
     points = read_table(spark, data_dir, "listings", IS_NEAR_CITY).select("row_id", *COORDINATES)
     clustered = kmeans_clusters(points, COORDINATES, k)
-    return clustered.selectExpr("row_id", "cluster_id", "centre_x AS centre_lon", "centre_y AS centre_lat", "cluster_size")
+    return clustered.selectExpr(
+        "row_id", "cluster_id", "centre_x AS centre_lon", "centre_y AS centre_lat", "cluster_size"
+    )
 
 
 def dbscan_locations(spark: SparkSession, data_dir: str, eps: float = 0.2, min_samples: int = 500) -> DataFrame:

@@ -82,7 +82,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screening_report(spark: SparkSession, screen: cleaning.ColumnScreen, columns: list[str]) -> DataFrame:
     findings = [(c, c in screen.with_nulls, c in screen.constant, c in screen.categorical) for c in columns]
-    return small_table(spark, findings, "column_name string, has_null boolean, is_constant boolean, is_categorical boolean")
+    return small_table(
+        spark, findings, "column_name string, has_null boolean, is_constant boolean, is_categorical boolean"
+    )
 
 
 def screen_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

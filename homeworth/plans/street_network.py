@@ -13,9 +13,8 @@ from homeworth.operators.pivot_closeness import global_closeness
 from homeworth.operators.quantiles import summarize
 from homeworth.operators.ranking import quantile_classes
 from homeworth.operators.streets import readable_lines, street_edges, street_nodes
-from homeworth.plans.zones import HAS_LOCATION
 from homeworth.session import run_concurrently
-from homeworth.sources.schemas import COORDINATES
+from homeworth.sources.schemas import COORDINATES, HAS_LOCATION
 from homeworth.sources.scratch import materialize, scratch_path
 from homeworth.sources.tables import read_table, spread
 from homeworth.sources.versioned import publish_table
@@ -77,7 +76,9 @@ def price_by_street_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     junctions = street_nodes(_lines(spark, data_dir)).select("node_id", *COORDINATES)
 
     def nearest_junctions() -> DataFrame:
-        matched = nearest_join(homes, junctions, "row_id", "node_id", max_distance=WALKING_METRES / 1000 * DEGREES_PER_KM)
+        matched = nearest_join(
+            homes, junctions, "row_id", "node_id", max_distance=WALKING_METRES / 1000 * DEGREES_PER_KM
+        )
         return materialize(matched.select("row_id", "node_id", "unitprice"))
 
     matched, grades = run_concurrently(spark, nearest_junctions, lambda: street_closeness_map(spark, data_dir))
@@ -87,4 +88,6 @@ def price_by_street_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_unitprice": F.avg("unitprice"),
         "median_unitprice": ("unitprice", 0.5),
     }
-    return summarize(join_lookup(matched, grades.select("node_id", "quantile_class"), ["node_id"]), ["quantile_class"], figures)
+    return summarize(
+        join_lookup(matched, grades.select("node_id", "quantile_class"), ["node_id"]), ["quantile_class"], figures
+    )

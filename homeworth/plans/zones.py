@@ -13,7 +13,7 @@ from homeworth.operators.polygons import PolygonIndex, describe_shapes
 from homeworth.operators.quantiles import QUARTILES, approximate_quantiles, summarize
 from homeworth.operators.ranking import number_rows
 from homeworth.session import run_concurrently
-from homeworth.sources.schemas import COORDINATES
+from homeworth.sources.schemas import COORDINATES, HAS_LOCATION
 from homeworth.sources.scratch import materialize
 from homeworth.sources.tables import read_table
 
@@ -29,8 +29,6 @@ __all__ = [
     "zone_price_stats",
 ]
 
-HAS_LOCATION = "longitude IS NOT NULL AND latitude IS NOT NULL"
-
 
 def zone_index(zones: DataFrame, *extra: str) -> PolygonIndex:
     """Index the neighbourhoods, to give points a ``locationid``, a ``locationname`` and any ``extra`` columns."""

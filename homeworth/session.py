@@ -26,7 +26,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -43,7 +42,7 @@ def task_rows(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have and still be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
 def concurrent_jobs(spark: SparkSession) -> int:
@@ -51,12 +50,15 @@ def concurrent_jobs(spark: SparkSession) -> int:
     return int(spark.conf.get(CONCURRENT_JOBS, "8"))
 
 
-def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``work`` on each item from a thread pool, so that their Spark jobs overlap. Keeps the order."""
-    with ThreadPoolExecutor(concurrent_jobs(spark)) as pool:
+def map_concurrently(spark: SparkSession, work: Callable[..., Result], *arguments: Iterable) -> list[Result]:
+    """Like ``map``, but from a thread pool, so that the calls' Spark jobs overlap."""
+    pool = ThreadPoolExecutor(concurrent_jobs(spark))
+    try:
         # Each call gets its own copy of the job group and scheduler properties.
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(inheritable_thread_target(spark)(work), *call) for call in zip(*arguments, strict=True)]
         return [future.result() for future in pending]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import csv
-import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,9 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from homeworth.sources.schemas import ADDRESSES
 from homeworth.sources.task_files import list_files, open_file
 
-# Tasks receive this code with their closure, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 REGISTER_MEMBER = "register/addresses.csv"
 REGISTER_ENCODING = "ISO-8859-1"
 REGISTER_COLUMNS = ("cod_ndp", "via_clase", "via_nombre", "numero", "distrito", "barrio", "latitud", "longitud")

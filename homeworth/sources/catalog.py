@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,18 +36,30 @@ DATASETS = {
 }
 
 
-def load_catalog(spark: SparkSession, root: str, names: Iterable[str] = DATASETS) -> dict[str, DataFrame]:
-    """Load each dataset from all folders of its name under ``root``, skipping files of the wrong compression."""
+def load_catalog(
+    spark: SparkSession,
+    root: str,
+    names: Iterable[str] = DATASETS,
+    aliases: Mapping[str, str] | None = None,
+    number_rows: bool = False,
+) -> dict[str, DataFrame]:
+    """Load each dataset from all folders of its name under ``root``, skipping files of the wrong compression.
+
+    ``aliases`` maps other lower-case header names to the declared ones. For extracts that have no ``row_id``,
+    ``number_rows`` takes it from the order of files and lines.
+    """
     wanted = {name: DATASETS[name] for name in names}
     folder, is_gzip = F.split_part("path", F.lit("/"), F.lit(-2)), F.col("path").endswith(GZIP_SUFFIX)
     is_wanted = any_of((folder == name) & (is_gzip == dataset.is_gzip) for name, dataset in wanted.items())
     headers = read_headers(list_files(spark, root).where(is_wanted), SEPARATOR)
+    declared = {header: tuple((aliases or {}).get(c, c) for c in header) for header in set(headers.values())}
 
     catalog = {}
     for name, dataset in wanted.items():
-        own = {path: header for path, header in headers.items() if path.split("/")[-2] == name}
+        own = {path: declared[header] for path, header in headers.items() if path.split("/")[-2] == name}
         if not own:
             kind = "gzip" if dataset.is_gzip else "plain"
             raise FileNotFoundError(f"No folder named {name!r} under {root} holds a {kind} file")
-        catalog[name] = nan_to_null(read_by_name(spark, own, dataset.schema, SEPARATOR))
+        numbered = "row_id" if number_rows and "row_id" in dataset.schema.names else None
+        catalog[name] = nan_to_null(read_by_name(spark, own, dataset.schema, SEPARATOR, numbered))
     return catalog

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, and the groups of listing columns that jobs work with."""
+"""Declared schemas of the input tables, and the column groups and row conditions that jobs share."""
 
 from __future__ import annotations
 
@@ -106,6 +106,12 @@ ORIENTATIONS = tuple(name for name in FLAGS if name.endswith("orientation"))
 CONDITIONS = ("builttypeid_1", "builttypeid_2", "builttypeid_3")
 COORDINATES = ("longitude", "latitude")
 
+HAS_LOCATION = "longitude IS NOT NULL AND latitude IS NOT NULL"
+# Leaves out swapped, zeroed and far southern coordinates, which would stretch a map.
+IS_NEAR_CITY = "longitude IS NOT NULL AND latitude > 40"
+# A logged prediction can be judged if it has a value and the true one is positive.
+IS_USABLE = "actual > 0 AND predicted IS NOT NULL"
+
 # What describes the home itself, as opposed to its price or the date of the advert.
 ATTRIBUTES = tuple(name for name in NUMERIC_COLUMNS if name not in ("period_ym", "price", "unitprice"))
 # Every number that may explain the price; the "included" flag merely repeats hasparkingspace.

@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 import re
-import sys
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.sources import files
 
-# Tasks receive this code with their closure, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def list_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
     """The ``path`` of every file under ``root`` whose name matches, partitioned by size. No content is read."""

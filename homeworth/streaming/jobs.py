@@ -15,9 +15,8 @@ from homeworth.ml.experiments import Experiment
 from homeworth.ml.learners import PREDICTED
 from homeworth.ml.training import predict
 from homeworth.operators.accuracy import regression_metrics
-from homeworth.plans.evaluation import IS_USABLE
 from homeworth.plans.zones import zone_index
-from homeworth.sources.schemas import COORDINATES, LISTINGS, VALUATIONS
+from homeworth.sources.schemas import COORDINATES, IS_USABLE, LISTINGS, VALUATIONS
 from homeworth.streaming.runner import FileStream
 
 ADVERT_KEY = ["assetid"]

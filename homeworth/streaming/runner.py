@@ -13,6 +13,7 @@ from homeworth.sources.tables import nan_to_null
 from homeworth.sources.versioned import KeyedTable
 
 _COMPACT_AFTER = 32
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,7 @@ class FileStream:
     """Where a job reads and writes. Starting it again on the same ``output_dir`` resumes where it stopped.
 
     Without an ``interval`` such as ``"1 minute"``, the job works through the files that are there and ends.
+    ``partitions`` overrides the session's shuffle partitions, which a stream fixes for good when it first starts.
     """
 
     spark: SparkSession
@@ -27,6 +29,7 @@ class FileStream:
     output_dir: str
     files_per_batch: int = 1000
     interval: str | None = None
+    partitions: int | None = None
 
     @property
     def table_dir(self) -> str:
@@ -43,7 +46,9 @@ class FileStream:
         """Keep an aggregate current. Batches write running totals, not increments, so a replay does no harm."""
         return self.merge(totals, keys, lambda changed, _stored, _batch_id: changed)
 
-    def merge(self, rows: DataFrame, keys: list[str], changes: Callable[[DataFrame, KeyedTable, int], DataFrame]) -> StreamingQuery:
+    def merge(
+        self, rows: DataFrame, keys: list[str], changes: Callable[[DataFrame, KeyedTable, int], DataFrame]
+    ) -> StreamingQuery:
         """Upsert what ``changes`` makes of each batch, the stored table and the batch's number."""
         table = self.keyed_table(keys)
 
@@ -60,4 +65,9 @@ class FileStream:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress").start()
+        session_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.partitions or session_partitions)
+        try:
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress").start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)

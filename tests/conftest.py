@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from contextlib import nullcontext
+from contextlib import chdir, nullcontext
 
 import pytest
 
@@ -10,8 +10,10 @@ from tests.support import altered_copy, as_if_huge, data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     clear_scratch(session)
@@ -51,16 +53,18 @@ def damaged_data(medium_data, tmp_path_factory):
                 if(isduplex = 1, NULL, 0) AS hasgarden,
                 3 AS amenityid,
                 NULL::INT AS constructionyear,
-                CASE WHEN row_id % 73 = 0 THEN 'NaN' WHEN row_id % 4 = 2 THEN -3.69873412 ELSE longitude END AS longitude,
+                CASE WHEN row_id % 73 = 0 THEN 'NaN' WHEN row_id % 4 = 2 THEN -3.69873412
+                     ELSE longitude END AS longitude,
                 CASE WHEN row_id % 79 = 0 THEN NULL WHEN row_id % 4 = 2 THEN 40.42315837 ELSE latitude END AS latitude,
                 CASE row_id % 83 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE cityname END AS cityname
             ) FROM listings""",
         zones="""
             SELECT * REPLACE (
-                CASE right(locationid, 1) WHEN '3' THEN e' two\\nlines, "quoted" ' WHEN '7' THEN '' ELSE locationname END
-                AS locationname
+                CASE right(locationid, 1) WHEN '3' THEN e' two\\nlines, "quoted" ' WHEN '7' THEN ''
+                     ELSE locationname END AS locationname
             ) FROM zones
-            UNION ALL SELECT 'copy of ' || locationid, 'Mirador bis', NULL, wkt FROM zones WHERE right(locationid, 1) = '4'""",
+            UNION ALL SELECT 'copy of ' || locationid, 'Mirador bis', NULL, wkt
+            FROM zones WHERE right(locationid, 1) = '4'""",
         addresses="""
             SELECT * REPLACE (
                 if(cod_ndp % 31 = 0, NULL, via_clase) AS via_clase,
@@ -68,8 +72,10 @@ def damaged_data(medium_data, tmp_path_factory):
                 if(cod_ndp % 41 = 0, 'NaN', barrio) AS barrio
             ) FROM addresses""",
         valuations="""
-            SELECT * REPLACE (if(entry_id % 43 = 0, 'NaN', actual) AS actual, if(entry_id % 47 = 0, 'NaN', predicted) AS predicted)
-            FROM valuations
+            SELECT * REPLACE (
+                if(entry_id % 43 = 0, 'NaN', actual) AS actual, if(entry_id % 47 = 0, 'NaN', predicted) AS predicted
+            ) FROM valuations
             UNION ALL SELECT -1, 'one entry', 'price', 1, 100, 90, TIMESTAMP '2019-02-01'
-            UNION ALL SELECT -2 - i, 'constant error', 'price', i + 1, 100 + i, 90 + i, TIMESTAMP '2019-02-02' FROM range(300) t (i)""",
+            UNION ALL SELECT -2 - i, 'constant error', 'price', i + 1, 100 + i, 90 + i, TIMESTAMP '2019-02-02'
+            FROM range(300) t (i)""",
     )

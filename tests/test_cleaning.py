@@ -15,9 +15,14 @@ def rows_of(df) -> list[tuple]:
 
 
 def test_deduplicate_keeps_first_or_last_and_can_refuse_conflicts(spark):
-    adverts = small_table(spark, [(1, "a", 3), (2, "a", 3), (3, "b", 3), (4, "b", 6)], "row int, advert string, period int")
+    adverts = small_table(
+        spark, [(1, "a", 3), (2, "a", 3), (3, "b", 3), (4, "b", 6)], "row int, advert string, period int"
+    )
     assert rows_of(cleaning.deduplicate(adverts, "advert", "row")) == [(2, "a", 3), (4, "b", 6)]
-    assert rows_of(cleaning.deduplicate(adverts.where("row < 4"), "advert", "row", "first", "period")) == [(1, "a", 3), (3, "b", 3)]
+    assert rows_of(cleaning.deduplicate(adverts.where("row < 4"), "advert", "row", "first", "period")) == [
+        (1, "a", 3),
+        (3, "b", 3),
+    ]
     with pytest.raises(ValueError, match="'b' occurs in 2 periods"):
         cleaning.deduplicate(adverts, "advert", "row", single_period="period")
 
@@ -54,14 +59,22 @@ def test_the_ratio_rule_rounds_half_to_even_and_gives_at_least_one(spark):
 
 
 def test_schemas_are_compared_and_aligned_by_name(spark):
-    table, expected = small_table(spark, [("x", "7", 1.5)], "extra string, b string, a double"), {"a": "double", "b": "int", "c": "int"}
-    assert cleaning.compare_schema(table, expected) == cleaning.SchemaDifference(["c"], ["extra"], {"b": ("string", "int")})
+    table, expected = small_table(spark, [("x", "7", 1.5)], "extra string, b string, a double"), {
+        "a": "double",
+        "b": "int",
+        "c": "int",
+    }
+    assert cleaning.compare_schema(table, expected) == cleaning.SchemaDifference(
+        ["c"], ["extra"], {"b": ("string", "int")}
+    )
     aligned = cleaning.align_schema(table, expected)
     assert rows_of(aligned) == [(1.5, 7, 0)] and not cleaning.compare_schema(aligned, expected)
 
 
 def test_mean_encoding_drops_unseen_keys_unless_given_a_fallback(spark):
-    means = group_means(small_table(spark, [("a", 1.0), ("a", 3.0)], "zone string, price double"), "zone", ["price"], "mean_")
+    means = group_means(
+        small_table(spark, [("a", 1.0), ("a", 3.0)], "zone string, price double"), "zone", ["price"], "mean_"
+    )
     test = small_table(spark, zip("ab"), "zone string")
     assert rows_of(mean_encode(test, means, "zone")) == [("a", 2.0)]
     assert rows_of(mean_encode(test, means, "zone", {"mean_price": 9.0})) == [("a", 2.0), ("b", 9.0)]
@@ -83,7 +96,14 @@ def test_correlations_equal_pandas_despite_gaps_and_large_offsets(spark):
 
 def test_a_table_without_numbers_can_be_profiled(spark):
     [row] = profiling.profile(small_table(spark, zip(["b", "a", "", None]), "word string")).collect()
-    assert (row.kind, row.n_null, row.n_distinct, row.top_text, row.is_unique, row.mean_value) == ("text", 1, 3, "", True, None)
+    assert (row.kind, row.n_null, row.n_distinct, row.top_text, row.is_unique, row.mean_value) == (
+        "text",
+        1,
+        3,
+        "",
+        True,
+        None,
+    )
 
 
 def test_metrics_of_a_worked_example(spark):
@@ -101,5 +121,7 @@ def test_formatted_metrics(spark):
 
 
 def test_binary_scores_are_zero_when_class_one_is_absent(spark):
-    cells = small_table(spark, [("run", 2, 2, 3), ("run", 3, 2, 1)], "run string, true_class int, predicted_class int, n long")
+    cells = small_table(
+        spark, [("run", 2, 2, 3), ("run", 3, 2, 1)], "run string, true_class int, predicted_class int, n long"
+    )
     assert rows_of(accuracy.classification_metrics(cells, ["run"])) == [("run", "binary", 0.75, 0.0, 0.0, 0.0)]

@@ -69,5 +69,6 @@ def test_train_then_score_then_tune(spark, small_data, tmp_path, capsys):
 
 
 def test_a_report_takes_options(spark, small_data, tmp_path):
-    run(spark, ["report", "nearest_listings", "--input", small_data, "--output", str(tmp_path), "--options", '{"k": 7}', "--csv"])
+    folders = ["--input", small_data, "--output", str(tmp_path)]
+    run(spark, ["report", "nearest_listings", *folders, "--options", '{"k": 7}', "--csv"])
     assert csv_rows(spark, tmp_path / "nearest_listings") == 7

@@ -50,7 +50,9 @@ def test_density_is_near_the_direct_sum(spark, damaged_data, tmp_path, largest_p
     change = f"SELECT * REPLACE (if(row_id = 2, {largest_price}, price) AS price) FROM listings"
     data = altered_copy(damaged_data, tmp_path, listings=change)
     listings = sql_frame("SELECT *, CASE WHEN price > 0 THEN ln(price) END AS logprice FROM listings", data)
-    curves = exploration.price_density(spark, data).toPandas().sort_values("point_no").groupby(["cityname", "column_name"])
+    curves = exploration.price_density(spark, data).toPandas().sort_values("point_no").groupby(
+        ["cityname", "column_name"]
+    )
     assert len(curves) == 6
     for (city, column), curve in curves:
         values = listings[listings.cityname == city][column].dropna().to_numpy()
@@ -64,7 +66,9 @@ def test_density_is_near_the_direct_sum(spark, damaged_data, tmp_path, largest_p
 
 def test_qq_points_equal_a_direct_sort(spark, damaged_data, either_route):
     subsets = sql_frame(sql_definition("residual_subsets"), damaged_data).groupby(["run_name", "subset_name"]).e
-    found = evaluation.residual_qq_points(spark, damaged_data).toPandas().sort_values("place").groupby(["run_name", "subset_name"])
+    found = evaluation.residual_qq_points(spark, damaged_data).toPandas().sort_values("place").groupby(
+        ["run_name", "subset_name"]
+    )
     assert len(found) == len(subsets)
     for key, errors in subsets:
         points, n = found.get_group(key), len(errors)

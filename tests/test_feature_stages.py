@@ -32,7 +32,11 @@ def test_median_is_exact_and_the_mode_takes_the_smallest_tie(homes):
 
 def test_scalers_use_the_population_deviation_and_send_constants_to_zero(homes):
     columns = ["x", "flat", "empty"]
-    assert StandardScaler(columns).fit(homes).transform(homes).first()[:3] == (pytest.approx(-1.5 / math.sqrt(1.25)), 0, None)
+    assert StandardScaler(columns).fit(homes).transform(homes).first()[:3] == (
+        pytest.approx(-1.5 / math.sqrt(1.25)),
+        0,
+        None,
+    )
     scaled = RangeScaler(columns).fit(homes).transform(homes)
     assert column(scaled, "x") == [0, 1 / 3, 2 / 3, 1, None] and column(scaled, "flat") == [0, 0, 0, 0, None]
 

@@ -117,7 +117,11 @@ def test_bin_and_band_edges(spark):
     assert evaluate(spark, values, "double", lambda v: right_closed_bin(v, low, high, 6)) == [0, 0, 1, 5, None]
     assert evaluate(spark, values, "double", lambda v: left_closed_bin(v, low, high, 6)) == [0, 1, 2, 5, None]
     assert evaluate(spark, [0.0], "double", lambda v: left_closed_bin(v, low, low, 6)) == [0]
-    assert evaluate(spark, [1.0, 0.8, -0.3], "double", lambda v: band(v, R2_EDGES, GRADES[::-1])) == [None, "Green", None]
+    assert evaluate(spark, [1.0, 0.8, -0.3], "double", lambda v: band(v, R2_EDGES, GRADES[::-1])) == [
+        None,
+        "Green",
+        None,
+    ]
     assert evaluate(spark, [0.05, None], "double", lambda v: band(v, MAPE_EDGES, GRADES)) == ["Yellow", None]
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from homeworth.operators import dbscan as dbscan_module
 from homeworth.operators.dbscan import dbscan
-from homeworth.operators.nearest import Location, nearest_join, nearest_to, within_radius
+from homeworth.operators.nearest import nearest_join
+from homeworth.operators.vicinity import Location, nearest_to, within_radius
 from homeworth.plans import locations
 from homeworth.sources.tables import small_table
 from tests.support import sql_frame
@@ -53,7 +54,9 @@ def test_nearest_join_equals_brute_force(spark, either_route, k, limit, differ_i
 
 def test_nearest_join_with_few_or_no_candidates(spark):
     left = small_table(spark, [(1, 0.0, 0.0), (2, None, 0.0), (3, math.nan, 0.0)], POINT)
-    right = small_table(spark, [(8, 3.0, 4.0), (7, -3.0, 4.0), (6, None, None)], "ID long, longitude double, latitude double")
+    right = small_table(
+        spark, [(8, 3.0, 4.0), (7, -3.0, 4.0), (6, None, None)], "ID long, longitude double, latitude double"
+    )
     found = nearest_join(left, right, "id", "ID", k=5).select("id", "place", "ID_right", "distance")
     assert sorted(map(tuple, found.collect())) == [(1, 1, 7, 5.0), (1, 2, 8, 5.0)]
     assert nearest_join(left, right.where("ID = 6"), "id", "ID").count() == 0
@@ -114,11 +117,17 @@ def test_dbscan_cuts_up_crowded_cells(spark, monkeypatch):
 
 
 def test_market_clusters_equal_brute_force(spark, medium_data):
-    used = sql_frame("SELECT * FROM listings WHERE longitude IS NOT NULL AND latitude > 40 ORDER BY row_id", medium_data)
+    used = sql_frame(
+        "SELECT * FROM listings WHERE longitude IS NOT NULL AND latitude > 40 ORDER BY row_id", medium_data
+    )
     xy = used[["longitude", "latitude"]].to_numpy()
     core, labels = brute_force_dbscan((xy - xy.mean(axis=0)) / xy.std(axis=0), 0.2, 500)
     found = locations.dbscan_locations(spark, medium_data).toPandas().sort_values("row_id")
-    assert (list(found.row_id), list(found.is_core), list(found.cluster_id)) == (list(used.row_id), list(core), list(labels))
+    assert (list(found.row_id), list(found.is_core), list(found.cluster_id)) == (
+        list(used.row_id),
+        list(core),
+        list(labels),
+    )
 
 
 def test_kmeans_clusters_are_compact_and_settled(spark, damaged_data):

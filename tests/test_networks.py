@@ -55,23 +55,32 @@ def awkward_network() -> list[tuple[int, int, float]]:
 
 
 def test_components_of_long_paths_stars_and_loops(spark, either_route):
-    edges = [(i, i + 1, 1) for i in range(300)] + [(1000, i, 1) for i in range(700, 900)] + [(5000, 5000, 1), (-7, 6000, 1)]
+    edges = [(i, i + 1, 1) for i in range(300)] + [(1000, i, 1) for i in range(700, 900)] + [
+        (5000, 5000, 1),
+        (-7, 6000, 1),
+    ]
     found = connected_components(small_table(spark, edges, "a long, b long, length int")).collect()
-    assert sorted(map(tuple, found)) == sorted((node, min(reached)) for node, reached in all_shortest_paths(edges).items())
+    assert sorted(map(tuple, found)) == sorted(
+        (node, min(reached)) for node, reached in all_shortest_paths(edges).items()
+    )
 
 
 def test_local_closeness_equals_dijkstra(spark, either_route):
     edges = awkward_network()
     paths = all_shortest_paths(edges, radius=400)
     found = local_closeness(small_table(spark, edges, EDGE), 400, "length_m").collect()
-    assert {r.node_id: (r.n_reached, r.sum_distance) for r in found} == {n: (len(p), sum(p.values())) for n, p in paths.items()}
+    assert {r.node_id: (r.n_reached, r.sum_distance) for r in found} == {
+        n: (len(p), sum(p.values())) for n, p in paths.items()
+    }
     assert {r.node_id: r.closeness for r in found} == pytest.approx(true_closeness(paths))
 
 
 def test_global_closeness_is_exact_with_a_pivot_per_node(spark):
     edges = awkward_network()
     paths = all_shortest_paths(edges)
-    nodes = small_table(spark, [(node, node / 1000, 40.0) for node in paths], "node_id long, longitude double, latitude double")
+    nodes = small_table(
+        spark, [(node, node / 1000, 40.0) for node in paths], "node_id long, longitude double, latitude double"
+    )
     found = global_closeness(small_table(spark, edges, EDGE), nodes).collect()
     assert {r.node_id: (r.component_id, r.n_reached) for r in found} == {n: (min(p), len(p)) for n, p in paths.items()}
     assert {r.node_id: r.closeness for r in found} == pytest.approx(true_closeness(paths))

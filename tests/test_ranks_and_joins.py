@@ -49,13 +49,19 @@ def test_quantiles_equal_numpy(skewed, either_route):
 def test_narrowing_is_exact_for_any_values(spark, values, probability):
     with as_if_huge(spark, task_rows=24):
         found = column_quantile(small_table(spark, zip(values), "x double"), ["x"], probability)["x"]
-    assert np.quantile(values, probability, method="lower") <= found <= np.quantile(values, probability, method="higher")
+    assert np.quantile(values, probability, method="lower") <= found <= np.quantile(
+        values, probability, method="higher"
+    )
     assert found == column_quantile(small_table(spark, zip(values), "x double"), ["x"], probability)["x"]
 
 
 def test_quantiles_skip_missing_values_and_keep_null_groups(spark, either_route):
-    rows = [(None, float(x)) for x in range(99)] + [(None, x) for x in (math.inf, -math.inf, math.nan)] + [("empty", None)]
-    summary = summarize(small_table(spark, rows, "key string, x double"), ["key"], {"n": F.count("*"), "mid": ("x", 0.5)})
+    rows = [(None, float(x)) for x in range(99)] + [
+        (None, x) for x in (math.inf, -math.inf, math.nan)
+    ] + [("empty", None)]
+    summary = summarize(
+        small_table(spark, rows, "key string, x double"), ["key"], {"n": F.count("*"), "mid": ("x", 0.5)}
+    )
     assert {tuple(row) for row in summary.collect()} == {(None, 102, 49.0), ("empty", 1, None)}
 
 
@@ -79,7 +85,15 @@ def test_top_per_group_below_and_beyond_the_window_limit(skewed, k):
 
 def test_equal_scores_share_a_quantile_class(spark):
     scores = small_table(spark, enumerate([0.0, 0.0, 0.0, 0.0, 1.0, 2.0, 3.0]), "id int, score double")
-    assert [row.quantile_class for row in sorted(quantile_classes(scores, "score", "id", 3).collect())] == [0, 0, 0, 0, 1, 2, 2]
+    assert [row.quantile_class for row in sorted(quantile_classes(scores, "score", "id", 3).collect())] == [
+        0,
+        0,
+        0,
+        0,
+        1,
+        2,
+        2,
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

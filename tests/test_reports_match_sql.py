@@ -60,7 +60,12 @@ def test_routes_for_huge_tables_give_the_same_rows(name, by_huge_routes, damaged
 
 
 @pytest.mark.parametrize(
-    "other", [{"k": [1, 2], "x": [2.0, 1.0]}, {"k": [1, 2], "x": [1.0, None]}, {"k": [1], "x": [1.0]}, {"k": [1, 2], "x": [1, 2]}]
+    "other", [
+        {"k": [1, 2], "x": [2.0, 1.0]},
+        {"k": [1, 2], "x": [1.0, None]},
+        {"k": [1], "x": [1.0]},
+        {"k": [1, 2], "x": [1, 2]},
+    ]
 )
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):

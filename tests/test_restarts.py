@@ -65,9 +65,14 @@ def test_streamed_predictions_equal_batch_predictions(spark, damaged_data, tmp_p
     earlier = read_table(spark, damaged_data, "listings", "unitprice > 0 AND period_ym < 201812")
     definition = model_pipeline(learner("tree", "unitprice", max_depth=4), ["longitude", "latitude", "constructedarea"])
     saved = fit_and_save(definition, earlier, earlier, str(tmp_path), save_data=False)
-    stream = replay(spark, damaged_data, "listings", tmp_path, lambda stream: jobs.score_arrivals(stream, saved.folder, 201812))
+    stream = replay(
+        spark, damaged_data, "listings", tmp_path, lambda stream: jobs.score_arrivals(stream, saved.folder, 201812)
+    )
     streamed = spark.read.parquet(stream.table_dir)
-    assert_same_table(streamed, saved.score(read_table(spark, damaged_data, "listings", "period_ym >= 201812")).select(streamed.columns))
+    assert_same_table(
+        streamed,
+        saved.score(read_table(spark, damaged_data, "listings", "period_ym >= 201812")).select(streamed.columns),
+    )
 
 
 @pytest.mark.parametrize("order", [(3, 6), (6, 3, 6, 3)])

@@ -23,8 +23,26 @@ def write_text(path: Path, text: str) -> None:
 
 
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = [None, "", " ", " padded ", 'say "hi"', '"', '""', "a,b;c", "two\nlines", "cr\r\nlf", "back\\", "#1", "NaN", "null", "ñ𝔸"]
-    table = small_table(spark, [(text, i / 7, i or None) for i, text in enumerate(texts)], "text string, x double, n int")
+    texts = [
+        None,
+        "",
+        " ",
+        " padded ",
+        'say "hi"',
+        '"',
+        '""',
+        "a,b;c",
+        "two\nlines",
+        "cr\r\nlf",
+        "back\\",
+        "#1",
+        "NaN",
+        "null",
+        "ñ𝔸",
+    ]
+    table = small_table(
+        spark, [(text, i / 7, i or None) for i, text in enumerate(texts)], "text string, x double, n int"
+    )
     assert_same_table(publish_csv(table, str(tmp_path)), table)
 
 
@@ -55,6 +73,13 @@ def test_the_catalog_stacks_files_by_column_name_from_any_depth(spark, tmp_path)
         load_catalog(spark, str(tmp_path))
 
 
+def test_extracts_without_row_ids_are_numbered_in_file_order(spark, tmp_path):
+    write_text(tmp_path / "assets/2.csv.gz", "QUARTER;ASSETID\n201806;c\n201806;a\n")
+    write_text(tmp_path / "assets/1.csv.gz", "ASSETID;QUARTER\nz;201803\n")
+    listings = load_catalog(spark, str(tmp_path), ["assets"], {"quarter": "period_ym"}, number_rows=True)["assets"]
+    assert sorted(row[:3] for row in listings.collect()) == [(1, "z", 201803), (2, "c", 201806), (3, "a", 201806)]
+
+
 def test_a_reloaded_extract_replaces_only_its_own_rows(spark, small_data, tmp_path):
     listings, table = read_table(spark, small_data, "listings"), str(tmp_path / "table")
 
