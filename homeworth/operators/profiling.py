@@ -31,7 +31,9 @@ def null_counts(df: DataFrame, only_incomplete: bool = True) -> DataFrame:
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's number of rows, of non-null values and of distinct values."""
-    texts = _stack(df, {name: F.expr(f"string({quoted(name)})") for name in df.columns}, "column_name", "value")
+    # Adding zero makes -0.0 and 0.0 the same text.
+    values = {c: F.expr(f"string({quoted(c)}{' + 0' if kind in ('double', 'float') else ''})") for c, kind in df.dtypes}
+    texts = _stack(df, values, "column_name", "value")
     figures = texts.groupBy("column_name", "value").count().groupBy("column_name").agg(
         F.sum("count").alias("n_rows"),
         F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS n_filled"),
