@@ -21,7 +21,7 @@ from homeworth.sources.archives import REGISTER_MEMBER, read_address_archives
 from homeworth.sources.catalog import DATASETS, load_catalog
 from homeworth.sources.delimited import publish_csv, read_csv
 from homeworth.sources.extracts import ingest_extracts
-from homeworth.sources.scratch import clear_scratch
+from homeworth.sources.scratch import clear_scratch, materialize
 from homeworth.sources.tables import nan_to_null, read_table
 from homeworth.sources.versioned import publish_table
 from homeworth.streaming import jobs
@@ -34,7 +34,8 @@ def _inputs(spark: SparkSession, args: Arguments, *tables: str) -> list[DataFram
     if not args.raw:
         return [read_table(spark, args.input, name) for name in tables]
     folders = {dataset.table: name for name, dataset in DATASETS.items()}
-    return list(load_catalog(spark, args.input, [folders[name] for name in tables]).values())
+    # The jobs read their inputs several times, and text is slow to parse.
+    return [materialize(raw) for raw in load_catalog(spark, args.input, [folders[name] for name in tables]).values()]
 
 
 def _input_table(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -43,7 +44,8 @@ def _input_table(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn a tree of raw semicolon-separated files into a data folder."""
-    catalog = load_catalog(spark, args.input, aliases=json.loads(args.aliases), number_rows=args.number_rows)
+    aliases, options = json.loads(args.aliases), json.loads(args.csv_options)
+    catalog = load_catalog(spark, args.input, aliases=aliases, number_rows=args.number_rows, **options)
     return ingestion.store_catalog(spark, catalog, args.output)
 
 
@@ -135,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = command(load)
     loading.add_argument("--aliases", default="{}", help="other header names and the declared ones, as JSON")
+    loading.add_argument("--csv-options", default="{}", help='for the CSV reader, such as {"nullValue": "NA"}')
     loading.add_argument("--number-rows", action="store_true", help="take row_id from the order of files and lines")
     for plain in (ingest, merge, record):
         command(plain)

@@ -6,7 +6,9 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,17 +131,26 @@ def predict(model: Transformer, df: DataFrame) -> DataFrame:
     return model.transform(df.withColumn("_input", F.struct("*"))).select("_input.*", PREDICTED)
 
 
-def importances(
-    model: PipelineModel, sample: DataFrame, names: Sequence[str] | None = None, top: int = 20
-) -> DataFrame:
-    """The features by their share of the model's error reduction. Only the schema of ``sample`` is used."""
-    names = feature_names(PipelineModel(model.stages[:-1]).transform(sample)) if names is None else names
-    weights = model.stages[-1].featureImportances.toArray().tolist()
-    if len(names) != len(weights):
-        raise ValueError(f"There are {len(names)} feature names for {len(weights)} importances")
+def _error_reductions(fitted: Transformer, features: DataFrame) -> np.ndarray:
+    """Per feature, in any unit: how much its splits lower the training error."""
+    if not isinstance(fitted, GBTRegressionModel):
+        return fitted.featureImportances.toArray()
+    # Spark's own figure ignores that all trees but the first are shrunk, so weigh each by what it achieves.
+    start = features.agg(F.var_pop(fitted.getLabelCol())).first()[0]
+    gains = -np.diff([start, *fitted.evaluateEachIteration(features, "squared")])
+    return sum(max(gain, 0.0) * tree.featureImportances.toArray() for gain, tree in zip(gains, fitted.trees))
+
+
+def importances(model: PipelineModel, train: DataFrame, names: Sequence[str] | None = None, top: int = 20) -> DataFrame:
+    """The features in order of their share of the model's error reduction on its training rows."""
+    features = PipelineModel(model.stages[:-1]).transform(train)
+    names = feature_names(features) if names is None else names
+    reductions = _error_reductions(model.stages[-1], features)
+    if len(names) != len(reductions):
+        raise ValueError(f"There are {len(names)} feature names for {len(reductions)} importances")
     # A model without any split has no reason to prefer a feature.
-    weights = weights if any(weights) else [1 / len(weights)] * len(weights)
-    ordered = sorted(zip(names, weights), key=lambda pair: (-pair[1], pair[0]))
-    ranked = [(name, weight, rank, rank <= top) for rank, (name, weight) in enumerate(ordered, start=1)]
+    shares = reductions / reductions.sum() if reductions.any() else np.full(len(names), 1 / len(names))
+    ordered = sorted(zip(names, shares.tolist()), key=lambda pair: (-pair[1], pair[0]))
+    ranked = [(name, share, rank, rank <= top) for rank, (name, share) in enumerate(ordered, start=1)]
     schema = f"feature string, importance double, importance_rank int, in_top_{top} boolean"
-    return small_table(sample.sparkSession, ranked, schema)
+    return small_table(train.sparkSession, ranked, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from homeworth.functions.columns import is_finite
 from homeworth.functions.geometry import parse_shape
 from homeworth.operators.joins import join_lookup
+from homeworth.operators.ranking import first_per_group
 from homeworth.sources.schemas import COORDINATES
 from homeworth.sources.scratch import stage
 
@@ -120,6 +121,14 @@ class PolygonIndex:
         return parts.groupBy(*keys).agg(F.min(F.struct(*self._attributes)).alias("_first")).select(*keys, "_first.*")
 
 
+def first_covering(
+    points: DataFrame, keys: Sequence[str], shapes: DataFrame, attributes: Sequence[str], strict: bool = False
+) -> DataFrame:
+    """``PolygonIndex.first_match`` for one table. Of identical shapes only the first can win, so only it is indexed."""
+    distinct = first_per_group(shapes.select(*attributes, "wkt"), ["wkt"], attributes[:1])
+    return PolygonIndex(distinct, attributes).first_match(points, keys, strict=strict)
+
+
 def _edges(shapes: DataFrame, attributes: list[str], wkt: str) -> DataFrame:
     """Every edge of every readable shape, with its ring's western limit, extent and code (1 for a shell)."""
     width, height = (f"array_max(_points.{axis}) - array_min(_points.{axis})" for axis in "xy")

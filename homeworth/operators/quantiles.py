@@ -8,7 +8,7 @@ are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,11 +111,18 @@ def _narrowed_quantiles(
     """Sort the small groups whole, and only the brackets of the large ones."""
     # Columns go by number, which hashes fastest, and keys as one struct, so that null keys join too.
     packed = [f"struct({', '.join(map(quoted, keys))}) AS _keys"] if keys else []
-    values = df.selectExpr(*packed, f"posexplode(array({', '.join(map(_number, columns))})) AS (_column, value)")
-    group, values = values.columns[:-1], values.where("value IS NOT NULL")
-    brackets = _narrow(values, group, list(probabilities.values()))
+    group, every_column = ["_keys", "_column"] if keys else ["_column"], range(len(columns))
+
+    def values(numbers: Iterable[int]) -> DataFrame:
+        cells = ", ".join(f"struct({i} AS _column, {_number(columns[i])} AS value)" for i in numbers)
+        return df.selectExpr(*packed, f"inline(array({cells}))").where("value IS NOT NULL")
+
+    brackets = _narrow(values, every_column, group, list(probabilities.values()))
+    # A whole column whose brackets all hold equal values, as with flags and counts, is not read again.
+    settled = set() if keys else {*brackets.measures["narrowed"]} - {*brackets.measures["mixed"]}
+    unsettled = values([i for i in every_column if i not in settled] or [0])
     sorted_rows = (
-        join_lookup(values, brackets.table, group, "left", size=brackets.rows)
+        join_lookup(unsettled, brackets.table, group, "left", size=brackets.rows)
         .where("_low IS NULL OR (_low < _high AND value >= _low AND value <= _high)")
         .groupBy(*group, "_n", "_below")
         .agg(F.expr(f"{_sorted('value')} AS _values"), F.count("*").alias("_size"))
@@ -140,9 +147,12 @@ def _narrowed_quantiles(
     return parts.groupBy(*group, "_n").agg(*picks).select(*labels, F.col("_n").alias("n"), *probabilities)
 
 
-def _narrow(values: DataFrame, group: list[str], probabilities: Sequence[float]) -> Staged:
+def _narrow(
+    values: Callable[[Iterable[int]], DataFrame], columns: range, group: list[str], probabilities: Sequence[float]
+) -> Staged:
     """Brackets of the oversized groups: ``_size`` rows from ``_low`` to ``_high``, with ``_below`` before them."""
-    limit = _sortable_rows(values.sparkSession)
+    all_values = values(columns)
+    limit = _sortable_rows(all_values.sparkSession)
     value, low, high, below, size = map(F.col, ("value", "_low", "_high", "_below", "_size"))
     contents = [F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
     too_full = (size > limit) & (low < high)
@@ -155,14 +165,19 @@ def _narrow(values: DataFrame, group: list[str], probabilities: Sequence[float])
     positions = [_position(probability, "_n") for probability in probabilities]
     is_wanted = " OR ".join(f"(ceil({p}) >= _below AND floor({p}) < _below + _size)" for p in positions)
 
-    brackets = values.groupBy(*group).agg(*contents).where(size > limit)
+    brackets = all_values.groupBy(*group).agg(*contents).where(size > limit)
     brackets = brackets.withColumns({"_n": size, "_below": F.lit(0).cast("long")})
     while True:
-        staged = stage(brackets, too_full=F.count_if(too_full))
+        staged = stage(
+            brackets,
+            narrowed=F.collect_set("_column"),
+            mixed=F.collect_set(F.when(low < high, F.col("_column"))),
+            too_full=F.collect_set(F.when(too_full, F.col("_column"))),
+        )
         if not staged.measures["too_full"]:
             return staged
         cells = (
-            join_lookup(values, staged.table.where(too_full), group, size=staged.measures["too_full"])
+            join_lookup(values(staged.measures["too_full"]), staged.table.where(too_full), group, size=staged.rows)
             .where(value.between(low, high))
             .groupBy(*group, "_n", "_below", cell.alias("_cell"))
             .agg(*contents)

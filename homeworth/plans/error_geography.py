@@ -12,11 +12,12 @@ from homeworth.functions.geometry import parse_shape, surface
 from homeworth.functions.projection import shape_to_utm, to_utm
 from homeworth.operators.accuracy import in_slices, regression_metrics, with_errors
 from homeworth.operators.joins import join_lookup, union_by_name
+from homeworth.operators.polygons import first_covering
 from homeworth.operators.ranking import top_per_group
 from homeworth.operators.residuals import scaled_residuals
 from homeworth.plans.evaluation import RUN, usable_valuations
 from homeworth.plans.locations import CELLS_PER_DEGREE
-from homeworth.plans.zones import zone_index
+from homeworth.plans.zones import ZONE
 from homeworth.sources.schemas import COORDINATES, HAS_LOCATION, IS_NEAR_CITY, IS_USABLE
 from homeworth.sources.scratch import materialize, scratch_path
 from homeworth.sources.tables import read_table
@@ -63,7 +64,7 @@ SLICES = (
 def _listing_zones(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each listing that lies in a zone, with the smallest zone that covers it."""
     listings = read_table(spark, data_dir, "listings", HAS_LOCATION)
-    return zone_index(read_table(spark, data_dir, "zones")).first_match(listings, ["row_id", *columns])
+    return first_covering(listings, ["row_id", *columns], read_table(spark, data_dir, "zones"), ZONE)
 
 
 def _entries_and_support(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -80,13 +80,6 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_counts(read_table(spark, data_dir, "listings"))
 
 
-def screening_report(spark: SparkSession, screen: cleaning.ColumnScreen, columns: list[str]) -> DataFrame:
-    findings = [(c, c in screen.with_nulls, c in screen.constant, c in screen.categorical) for c in columns]
-    return small_table(
-        spark, findings, "column_name string, has_null boolean, is_constant boolean, is_categorical boolean"
-    )
-
-
 def screen_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report which columns are constant on the train rows and which flags are two-valued.
 
@@ -97,7 +90,9 @@ def screen_columns(spark: SparkSession, data_dir: str, output_dir: str | None =
     screen = cleaning.screen(screened, FLAGS)
     sides = {"train": lambda: screen.apply(train), "test": lambda: screen.apply(test)}
     publish_reports(spark, output_dir or scratch_path(spark, "screened"), sides)
-    return screening_report(spark, screen, screened.columns)
+    findings = [(c, c in screen.with_nulls, c in screen.constant, c in screen.categorical) for c in screened.columns]
+    schema = "column_name string, has_null boolean, is_constant boolean, is_categorical boolean"
+    return small_table(spark, findings, schema)
 
 
 def rule_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

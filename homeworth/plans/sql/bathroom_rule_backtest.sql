@@ -1,5 +1,6 @@
 WITH homes AS (
-    SELECT *, median(bathnumber / constructedarea) FILTER (bathnumber > 0) OVER () AS r FROM listings WHERE constructedarea > 0
+    SELECT *, median(bathnumber / constructedarea) FILTER (bathnumber > 0) OVER () AS r FROM listings
+    WHERE constructedarea > 0
 ), estimates AS (
     SELECT *, CASE WHEN r IS NOT NULL THEN round_even(greatest(r * constructedarea, 1), 0) END AS estimate FROM homes
 )

@@ -1,7 +1,8 @@
 -- Every value of the main variables with its bin out of 30.
 WITH variables AS (
     SELECT row_id, price, unitprice, constructedarea, roomnumber, bathnumber, amenityid, parkingspaceprice, floorclean,
-           cadmaxbuildingfloor, caddwellingcount, cadastralqualityid, COLUMNS('^distance_to'), 2018 - cadconstructionyear AS age
+           cadmaxbuildingfloor, caddwellingcount, cadastralqualityid, COLUMNS('^distance_to'),
+           2018 - cadconstructionyear AS age
     FROM listings
 ), ranged AS (
     SELECT *, min(x) OVER (PARTITION BY column_name) AS a, max(x) OVER (PARTITION BY column_name) - a AS r

@@ -1,6 +1,7 @@
 WITH pieces AS (
     SELECT *, [
-        regexp_extract(t, '^ *(\d+) *° *(\d+) *'' *(?:(\d+(?:\.\d+)?) *(?:''''|") *)?([NESWO]) *\z', ['d', 'm', 's', 'h'])
+        regexp_extract(t, '^ *(\d+) *° *(\d+) *'' *(?:(\d+(?:\.\d+)?) *(?:''''|") *)?([NESWO]) *\z',
+            ['d', 'm', 's', 'h'])
         FOR t IN [latitud, longitud]
     ] AS dms
     FROM addresses
@@ -12,7 +13,8 @@ WITH pieces AS (
     ] AS point
     FROM pieces
 )
-SELECT cod_ndp, via_clase, via_nombre, numero, nomdis AS district, coalesce(nombre, barrio::BIGINT::VARCHAR) AS neighbourhood,
+SELECT cod_ndp, via_clase, via_nombre, numero, nomdis AS district,
+       coalesce(nombre, barrio::BIGINT::VARCHAR) AS neighbourhood,
        point[1] AS latitude, point[2] AS longitude
 FROM decoded
 LEFT JOIN districts d ON d.coddis = distrito

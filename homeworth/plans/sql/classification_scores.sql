@@ -1,4 +1,5 @@
-WITH used AS (SELECT run_name, true_class AS t, predicted_class AS p FROM class_predictions WHERE t IS NOT NULL AND p IS NOT NULL),
+WITH used AS (SELECT run_name, true_class AS t, predicted_class AS p FROM class_predictions
+    WHERE t IS NOT NULL AND p IS NOT NULL),
 classes AS (SELECT DISTINCT run_name, unnest([t, p]) AS c FROM used),
 per_class AS (
     SELECT run_name, c, count(*) FILTER (t = c AND p = c) AS tp, count(*) FILTER (t <> c AND p = c) AS fp,
@@ -13,5 +14,6 @@ per_class AS (
     FROM weighted GROUP BY ALL
 )
 SELECT run_name, a.c AS true_class, b.c AS predicted_class,
-       (SELECT count(*) FROM used u WHERE u.run_name = a.run_name AND t = a.c AND p = b.c) AS n, scores.* EXCLUDE (run_name)
+       (SELECT count(*) FROM used u WHERE u.run_name = a.run_name AND t = a.c AND p = b.c) AS n,
+       scores.* EXCLUDE (run_name)
 FROM classes a JOIN classes b USING (run_name) JOIN scores USING (run_name)

@@ -3,4 +3,5 @@ WITH sums AS (
            hasnorthorientation + hassouthorientation + haseastorientation + haswestorientation AS orientation
     FROM listings
 )
-SELECT flag_group, flag_sum, count(*) AS n_rows FROM sums UNPIVOT (flag_sum FOR flag_group IN (condition, orientation)) GROUP BY ALL
+SELECT flag_group, flag_sum, count(*) AS n_rows FROM sums UNPIVOT (flag_sum FOR flag_group IN (condition, orientation))
+GROUP BY ALL

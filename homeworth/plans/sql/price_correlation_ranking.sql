@@ -3,6 +3,7 @@ WITH pairs AS (
     FROM $listing_numbers JOIN listings USING (row_id)
     WHERE column_name NOT IN ('price', 'unitprice', 'isparkingspaceincludedinprice')
 ), scores AS (
-    SELECT feature, count(x) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r FROM pairs GROUP BY feature
+    SELECT feature, count(x) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r FROM pairs
+    GROUP BY feature
 )
 SELECT *, row_number() OVER (ORDER BY r DESC NULLS LAST, feature)::INT AS place FROM scores

@@ -17,6 +17,7 @@ WITH points AS (
     FROM conformal
 )
 SELECT x, y,
-       500000 + radius * (eta + list_sum([alpha[j] * cos(2 * j * xi) * sinh(2 * j * eta) FOR j IN [1, 2, 3, 4]])) AS easting,
+       500000 + radius * (eta + list_sum([alpha[j] * cos(2 * j * xi) * sinh(2 * j * eta) FOR j IN [1, 2, 3, 4]]))
+           AS easting,
        radius * (xi + list_sum([alpha[j] * sin(2 * j * xi) * cosh(2 * j * eta) FOR j IN [1, 2, 3, 4]])) AS northing
 FROM series

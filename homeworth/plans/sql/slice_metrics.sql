@@ -6,5 +6,6 @@ WITH slices (column_name, lo, hi) AS (
 )
 SELECT run_name, column_name, lo::BIGINT AS lo, hi::BIGINT AS hi, count(*) AS n, avg(price) AS mean_price, avg(e) AS me,
        avg(abs(e)) AS mae, avg(100 * e / actual) AS mpe, avg(ape) AS mape
-FROM $usable_valuations JOIN listings USING (row_id) JOIN $listing_numbers USING (row_id) JOIN slices USING (column_name)
+FROM $usable_valuations JOIN listings USING (row_id) JOIN $listing_numbers USING (row_id)
+JOIN slices USING (column_name)
 WHERE x BETWEEN lo AND hi GROUP BY ALL

@@ -13,10 +13,12 @@ WITH marked AS (
            bathnumber > quantile_cont(bathnumber, 0.995::DOUBLE) FILTER (passed = 5) OVER ()
            OR roomnumber > quantile_cont(roomnumber, 0.995::DOUBLE) FILTER (passed = 5) OVER ()
            OR constructedarea > quantile_cont(constructedarea, 0.995::DOUBLE) FILTER (passed = 5) OVER ()
-           OR distance_to_avenue > quantile_cont(distance_to_avenue, 0.995::DOUBLE) FILTER (passed = 5) OVER () AS is_extreme
+           OR distance_to_avenue > quantile_cont(distance_to_avenue, 0.995::DOUBLE) FILTER (passed = 5) OVER ()
+               AS is_extreme
     FROM marked WINDOW by_name AS (PARTITION BY locationname)
 )
-SELECT row_id, price, unitprice, logprice, locationid, locationname, constructedarea, roomnumber, bathnumber, hasterrace,
+SELECT row_id, price, unitprice, logprice, locationid, locationname, constructedarea, roomnumber, bathnumber,
+       hasterrace,
        haslift, hasairconditioning, amenityid, hasparkingspace, parkingspaceprice, COLUMNS('orientation'), hasboxroom,
        haswardrobe, hasswimmingpool, hasdoorman, hasgarden, isduplex, isstudio, isintopfloor, floorclean,
        cadmaxbuildingfloor, caddwellingcount, cadastralqualityid, builttypeid_3, COLUMNS('^distance_to'), longitude,

@@ -7,7 +7,8 @@ WITH tails AS (
            quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS i
     FROM tails GROUP BY ALL
 ), layouts AS (
-    SELECT *, if(r = 0, 1, ceil(greatest(log2(m) + 1, least(r * cbrt(m) / nullif(2 * i, 0), 2 * sqrt(m)))))::INT AS k FROM shapes
+    SELECT *, if(r = 0, 1, ceil(greatest(log2(m) + 1, least(r * cbrt(m) / nullif(2 * i, 0), 2 * sqrt(m)))))::INT AS k
+    FROM shapes
 )
 SELECT column_name, bin_no, cutoff, a + bin_no * r / k AS lo, lo + r / k AS hi,
        len([x FOR x IN xs IF if(r = 0, 0, least(floor(k * (x - a) / r), k - 1)) = bin_no]) AS n

@@ -7,5 +7,6 @@ WITH rest AS (
     SELECT *, quantile_cont(scaled_residual, 0.25) OVER run AS q1, quantile_cont(scaled_residual, 0.75) OVER run AS q3
     FROM rest WINDOW run AS (PARTITION BY run_name)
 )
-SELECT run_name, row_number() OVER (PARTITION BY run_name ORDER BY position)::INT AS place, entry_id, row_id, predicted, scaled_residual
+SELECT run_name, row_number() OVER (PARTITION BY run_name ORDER BY position)::INT AS place, entry_id, row_id,
+       predicted, scaled_residual
 FROM fenced WHERE scaled_residual BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) QUALIFY place <= 5

@@ -29,10 +29,12 @@ __all__ = [
     "zone_price_stats",
 ]
 
+ZONE = ("locationid", "locationname")
+
 
 def zone_index(zones: DataFrame, *extra: str) -> PolygonIndex:
     """Index the neighbourhoods, to give points a ``locationid``, a ``locationname`` and any ``extra`` columns."""
-    return PolygonIndex(zones, ["locationid", "locationname", *extra])
+    return PolygonIndex(zones, [*ZONE, *extra])
 
 
 def section_index(sections: DataFrame) -> PolygonIndex:
@@ -55,7 +57,7 @@ def zone_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("price", "unitprice"):
         figures |= {f"{name}_median": (name, 0.5), f"{name}_mean": F.avg(name), f"{name}_std": F.stddev_samp(name)}
     placed = materialize(_in_zones(spark, data_dir, "price", "unitprice"))
-    stats = summarize(placed, ["locationid", "locationname"], figures)
+    stats = summarize(placed, ZONE, figures)
     return number_rows(stats, [F.desc_nulls_last("price_mean"), "locationid"], "price_rank")
 
 

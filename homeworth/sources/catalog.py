@@ -42,11 +42,12 @@ def load_catalog(
     names: Iterable[str] = DATASETS,
     aliases: Mapping[str, str] | None = None,
     number_rows: bool = False,
+    **csv_options: object,
 ) -> dict[str, DataFrame]:
     """Load each dataset from all folders of its name under ``root``, skipping files of the wrong compression.
 
     ``aliases`` maps other lower-case header names to the declared ones. For extracts that have no ``row_id``,
-    ``number_rows`` takes it from the order of files and lines.
+    ``number_rows`` takes it from the order of files and lines. ``csv_options`` go to Spark's reader.
     """
     wanted = {name: DATASETS[name] for name in names}
     folder, is_gzip = F.split_part("path", F.lit("/"), F.lit(-2)), F.col("path").endswith(GZIP_SUFFIX)
@@ -61,5 +62,5 @@ def load_catalog(
             kind = "gzip" if dataset.is_gzip else "plain"
             raise FileNotFoundError(f"No folder named {name!r} under {root} holds a {kind} file")
         numbered = "row_id" if number_rows and "row_id" in dataset.schema.names else None
-        catalog[name] = nan_to_null(read_by_name(spark, own, dataset.schema, SEPARATOR, numbered))
+        catalog[name] = nan_to_null(read_by_name(spark, own, dataset.schema, SEPARATOR, numbered, **csv_options))
     return catalog
