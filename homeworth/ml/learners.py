@@ -41,7 +41,7 @@ def _spark_parameter(setting: str, value: Any, boosted: bool) -> tuple[str, Any]
         case "min_leaf":
             return "minInstancesPerNode", value
         case "min_split":
-            # Spark limits the children: each must get half of the rows that a split needs.
+            # Spark limits only the children, so each must get half the rows. ``pruning`` has the exact rule.
             return "minInstancesPerNode", math.ceil(value / 2)
         case "max_features":
             return "featureSubsetStrategy", str(value)
@@ -51,15 +51,24 @@ def _spark_parameter(setting: str, value: Any, boosted: bool) -> tuple[str, Any]
     return setting, value
 
 
+def _given(learner: Estimator) -> dict[str, Any]:
+    return {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
+
+
+def as_forest(learner: Estimator) -> Estimator:
+    """A regression tree as a forest of one tree without bootstrap, which grows alike but has more settings."""
+    if isinstance(learner, DecisionTreeRegressor):
+        return RandomForestRegressor(**_given(learner), numTrees=1, bootstrap=False)
+    return learner
+
+
 def configure(learner: Estimator, **settings: Any) -> Estimator:
     """A copy of the learner with other settings. Names that are not in the vocabulary are Spark's own."""
-    kind = type(learner)
-    given = {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
-    if kind is DecisionTreeRegressor and "max_features" in settings:
-        # Only forests draw features per split; a forest of one tree without bootstrap is that tree.
-        kind, given = RandomForestRegressor, given | {"numTrees": 1, "bootstrap": False}
-    changes = dict(_spark_parameter(name, value, kind is GBTRegressor) for name, value in settings.items())
-    return kind(**given | changes)
+    if "max_features" in settings:
+        learner = as_forest(learner)
+    is_boosted = isinstance(learner, GBTRegressor)
+    changes = dict(_spark_parameter(name, value, is_boosted) for name, value in settings.items())
+    return type(learner)(**_given(learner) | changes)
 
 
 def learner(preset: str, target: str, **settings: Any) -> Estimator:

@@ -1,0 +1,92 @@
+"""Smaller trees and forests, read off a large one instead of being fitted.
+
+A tree grows greedily, so limiting its depth, or the rows that a node needs to split, gives the top of the
+unlimited tree. A forest's trees are independent, so its first trees are a smaller forest. One fit therefore
+serves a whole grid of these settings. It is also the only way to get ``min_split``, which Spark ML lacks.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from typing import Any
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from homeworth.ml.learners import PREDICTED, as_forest, configure
+from homeworth.ml.stages import FittedStage
+from homeworth.sources.scratch import scratch_path
+
+PRUNABLE_LEARNERS = (DecisionTreeRegressor, RandomForestRegressor)
+PRUNING_SETTINGS = ("n_trees", "max_depth", "min_split")
+
+_LEAVES = "_leaves"
+
+
+class PrunedTrees(FittedStage):
+    """Follows the model of a ``GrownTrees`` in a pipeline, and turns the leaves that it finds into ``predicted``."""
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        return DenseVector(self.learned["importances"])
+
+    def prediction(self) -> Column:
+        trees = [np.array(values) for values in self.learned["leaf_values"]]
+
+        def mean_over_trees(leaves: pa.Array) -> pa.Array:
+            numbers = np.asarray(leaves.flatten()).astype(np.int64).reshape(len(leaves), -1)
+            return pa.array(np.mean([values[numbers[:, i]] for i, values in enumerate(trees)], axis=0))
+
+        return F.arrow_udf(mean_over_trees, "double")(vector_to_array(F.col(_LEAVES)))
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(PREDICTED, self.prediction()).drop(_LEAVES)
+
+
+class GrownTrees:
+    """A tree or forest that Spark ML has fitted large enough to hold each of the wanted ``variants``."""
+
+    def __init__(self, learner: Estimator, variants: Sequence[dict[str, Any]], train: DataFrame):
+        limits = {name: max(variant[name] for variant in variants) for name in variants[0] if name != "min_split"}
+        self.model = configure(as_forest(learner), **limits, leafCol=_LEAVES).fit(train)
+
+        # A saved model lists its nodes in pre-order, which is also the order in which it numbers its leaves.
+        path = scratch_path(train.sparkSession, "trees")
+        self.model.save(path)
+        nodes = train.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        columns = ["treeID", "id", "prediction", "rawCount", "gain", "leftChild", "rightChild", "split.featureIndex"]
+        table = nodes.select(*columns).toArrow().to_pandas()
+        self._trees = [tree.sort_values("id") for _, tree in table.groupby("treeID")]
+
+    def pruned(self, n_trees: int | None = None, max_depth: float = math.inf, min_split: int = 2) -> PrunedTrees:
+        leaf_values, importances = [], np.zeros(self.model.numFeatures)
+        for tree in self._trees[:n_trees]:
+            ends_in, is_split = _prune(tree, max_depth, min_split)
+            leaf_values.append(tree.prediction.to_numpy()[ends_in[tree.leftChild < 0]].tolist())
+            splits = tree[is_split]
+            gains = np.bincount(splits.featureIndex, splits.gain * splits.rawCount, len(importances))
+            importances += gains / (gains.sum() or 1.0)
+        importances /= importances.sum() or 1.0
+        return PrunedTrees({"leaf_values": leaf_values, "importances": importances.tolist()})
+
+
+def _prune(tree: pd.DataFrame, max_depth: float, min_split: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each node: the nearest node that remains of it and its ancestors, and whether it is still split."""
+    children = tree[["leftChild", "rightChild"]].to_numpy()
+    is_large = tree.rawCount.to_numpy() >= min_split
+    ends_in, is_split = np.arange(len(tree)), np.zeros(len(tree), dtype=bool)
+    level, depth = np.array([0]), 0
+    while len(parents := level[children[level, 0] >= 0]):
+        is_split[parents] = is_large[parents] & (depth < max_depth)
+        cut = parents[~is_split[parents]]
+        ends_in[children[cut]] = ends_in[cut, None]
+        level, depth = children[parents].ravel(), depth + 1
+    return ends_in, is_split

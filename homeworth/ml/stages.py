@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.columns import as_column, quoted
@@ -34,8 +34,10 @@ class _ColumnStage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
         self._set(inputCols=list(columns))
 
 
-class _FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
-    state = Param(Params._dummy(), "state", "what was learned for each column, as JSON", TypeConverters.toString)
+class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage whose ``learned`` values are one JSON parameter, so that Spark ML saves them with the pipeline."""
+
+    state = Param(Params._dummy(), "state", "what was learned, as JSON", TypeConverters.toString)
 
     def __init__(self, learned: dict[str, Any] | None = None):
         super().__init__()
@@ -70,7 +72,7 @@ class NumericInputs(_ColumnStage, Transformer):
         return _replace(df, {c: as_double.format(quoted(c)) if c in present else "0D" for c in self.getInputCols()})
 
 
-class FillModel(_FittedStage):
+class FillModel(FittedStage):
     """Replaces nulls by a learned value per column; a column that had no training values is left as it is."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ class ModeImputer(_ColumnStage, Estimator):
         return FillModel({row.column_name: row.value for row in modes.collect()})
 
 
-class ScaleModel(_FittedStage):
+class ScaleModel(FittedStage):
     """Replaces each column by ``(value - offset) / divisor``."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ class RangeScaler(_Scaler):
     offset, divisor = "min(value)", "max(value) - min(value)"
 
 
-class CategoryModel(_FittedStage):
+class CategoryModel(FittedStage):
     """Adds ``{column}_index``: the number of the row's category among all learned ones, null if it has none.
 
     Numbers run on from one column to the next, so they are also positions in the list of indicators.

@@ -107,16 +107,25 @@ def training_rows(
         cached.unpersist()
 
 
-def fit_learners(
-    stages: Sequence[Stage], learners: Sequence[Estimator], train: DataFrame, id_col: str = "row_id"
-) -> list[PipelineModel]:
-    """Fit several learners side by side on features that are prepared once."""
+@contextmanager
+def training_matrix(
+    stages: Sequence[Stage], train: DataFrame, labels: Sequence[str], id_col: str = "row_id"
+) -> Iterator[tuple[PipelineModel, DataFrame]]:
+    """Fit the feature stages, and give them with the cached feature vectors and labels of the training rows."""
     rows = train.count()
     if not rows:
         raise ValueError("There are no rows to train on")
     features = Pipeline(stages=list(stages)).fit(train)
-    labels = dict.fromkeys(learner.getLabelCol() for learner in learners)
-    with training_rows(features.transform(train).select(id_col, FEATURES, *labels), [id_col], rows) as (matrix, _):
+    vectors = features.transform(train).select(id_col, FEATURES, *dict.fromkeys(labels))
+    with training_rows(vectors, [id_col], rows) as (matrix, _):
+        yield features, matrix
+
+
+def fit_learners(
+    stages: Sequence[Stage], learners: Sequence[Estimator], train: DataFrame, id_col: str = "row_id"
+) -> list[PipelineModel]:
+    """Fit several learners side by side on features that are prepared once."""
+    with training_matrix(stages, train, [learner.getLabelCol() for learner in learners], id_col) as (features, matrix):
         fitted = map_concurrently(train.sparkSession, lambda learner: learner.fit(matrix), learners)
     return [PipelineModel([*features.stages, model]) for model in fitted]
 

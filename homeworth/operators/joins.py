@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.session import broadcast_rows, task_rows
@@ -17,20 +17,34 @@ _PROBES_PER_TASK = 200
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Equi-join that stays balanced when one key holds much of ``facts``.
 
     ``lookup`` is written and counted first, unless the caller knows a bound on its rows and gives it as
     ``size``. It is broadcast if small enough; otherwise the hot keys are salted. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+    ``left``, ``left_semi`` or ``left_anti``. A pair of rows must also meet ``condition``, if there is one.
     """
     if size is None:
         staged = stage(lookup)
         lookup, size = staged.table, staged.rows
     if size <= broadcast_rows(facts.sparkSession):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, list(on), how)
+        return _join(facts, F.broadcast(lookup), list(on), how, condition)
+    facts, lookup = _salted(facts, lookup, list(on))
+    return _join(facts, lookup.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
+
+
+def _join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return facts.join(lookup, on, how)
+    renamed = {name: f"_lookup_{name}" for name in on}
+    same_keys = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    return facts.join(lookup.withColumnsRenamed(renamed), [*same_keys, condition], how).drop(*renamed.values())
 
 
 def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
@@ -43,7 +57,7 @@ def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
     return materialize(loads.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted(facts: DataFrame, lookup: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
     """Scatter each hot key's facts over several salts, and repeat its lookup rows for each of them."""
     hot = F.broadcast(_hot_keys(facts, on))
     facts, lookup = (side.join(hot, on, "left") for side in (facts, lookup))
@@ -51,7 +65,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     # The salt depends on the row alone, so a retried task sends every row to the same place.
     facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*"), salts)).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return facts, lookup
 
 
 def with_every_key(figures: DataFrame, key: str, values: Iterable, counts: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Point-in-polygon joins, written as an equi-join on grid cells and an aggregation.
+"""Point-in-polygon joins, written as a single equi-join on grid cells.
 
-A point is inside a ring when a ray from it towards +x crosses the ring an odd number of times. The index
-lists, for each cell, only the edges that such a ray can meet. A point joins its one cell, keeps the two or
-three edges that its ray does meet, and counts them. Every step runs in generated code.
+A point is inside a ring when a ray from it towards +x crosses the ring an odd number of times. Such a ray meets
+only edges at its own height, so every shape is cut into horizontal *strips* of a few edges each. One strip
+decides a point on its own, and nothing is aggregated per point: where the strips can be broadcast, the points
+are not shuffled at all.
+
+Strip heights and cell sides are powers of two, so dividing by them is exact and no point falls between strips.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.functions.columns import is_finite
@@ -19,16 +22,12 @@ from homeworth.operators.joins import join_lookup
 from homeworth.operators.ranking import first_per_group
 from homeworth.sources.schemas import COORDINATES
 from homeworth.sources.scratch import stage
+from homeworth.sources.tables import busy_partitions
 
-# A ring wider than this many cells goes to a grid that is coarser by the same factor.
-_MAX_SPAN = 128
+# A strip that is longer than this many cells goes to a grid that is coarser by the same factor.
+_MAX_SPAN = 64
 _CELL = ["_level", "_column", "_row"]
-
-# Positive when the point lies left of the edge, and zero when it lies on the edge's line.
-_TURN = "((_x2 - _x1) * (_y - _y1) - (_y2 - _y1) * (_x - _x1))"
-_IS_LEVEL = "_y >= least(_y1, _y2) AND _y <= greatest(_y1, _y2) AND _x >= _west"
-_TOUCHES = f"({_TURN} = 0 AND _x >= least(_x1, _x2) AND _x <= greatest(_x1, _x2))"
-_CROSSES = f"if(_y2 > _y, {_TURN} > 0, _y1 > _y AND {_TURN} < 0)"
+_SHELL_CODE = 1
 
 
 def describe_shapes(shapes: DataFrame, wkt: str = "wkt") -> DataFrame:
@@ -52,99 +51,149 @@ class PolygonIndex:
     """A boundary layer, parsed once and then joined to any number of point tables.
 
     ``attributes`` are the shape columns that matched points receive; the first must identify the shape.
-    Unreadable shapes match nothing. ``cell_size`` affects speed only, and defaults to half a typical ring.
+    Unreadable shapes match nothing. Where only first matches are wanted, ``skip_copies`` leaves out each shape
+    that repeats one with a smaller id. ``cell_size`` affects speed only, and by default follows a typical strip.
     """
 
-    def __init__(self, shapes: DataFrame, attributes: Sequence[str], wkt: str = "wkt", cell_size: float | None = None):
+    def __init__(
+        self,
+        shapes: DataFrame,
+        attributes: Sequence[str],
+        wkt: str = "wkt",
+        cell_size: float | None = None,
+        skip_copies: bool = False,
+    ):
         self._attributes = list(attributes)
-        edges = stage(
-            _edges(shapes, self._attributes, wkt),
-            typical=F.expr("percentile_approx(_extent, 0.5, 100) FILTER (WHERE _is_first AND _extent > 0)"),
-            largest=F.max("_extent"),
+        shape_id, partitions = attributes[0], busy_partitions(shapes)
+        shapes = shapes.select(*attributes, wkt)
+        if skip_copies:
+            shapes = first_per_group(shapes, [wkt], [shape_id])
+        # Shapes are shuffled as text, which is far smaller than their edges.
+        edges = _edges(shapes.repartition(partitions, shape_id), self._attributes, wkt)
+        width, height = F.col("_east") - F.col("_west"), F.col("_north") - F.col("_south")
+        strips = stage(
+            _strips(edges, self._attributes),
+            width=F.percentile_approx(width, 0.5, 100),
+            height=F.percentile_approx(height, 0.5, 100),
         )
-        finest = cell_size or (edges.measures["typical"] or 2.0) / 2
-        span = max((edges.measures["largest"] or 0.0) / finest, 2.0)
-        self._sides = [float(finest * _MAX_SPAN**level) for level in range(math.ceil(math.log(span, _MAX_SPAN)))]
-
-        level = " + ".join(["0", *[f"int(_extent > {side!r}D)" for side in self._sides[1:]]])
+        self._width, self._height = (
+            2.0 ** round(math.log2(cell_size or strips.measures[side] or 1.0)) for side in ("width", "height")
+        )
+        span = F.greatest(width / self._width, height / self._height, F.lit(1.0))
+        rows = F.sequence(F.floor(self._in_rows("_south")), F.ceil(self._in_rows("_north")) - 1)
+        columns = F.sequence(F.floor(self._in_columns("_west")), F.floor(self._in_columns("_east")))
         self._index = (
-            edges.table.selectExpr("*", f"{level} AS _level")
-            .selectExpr("*", f"{self._cells('least(_y1, _y2)', 'greatest(_y1, _y2)')} AS _row")
-            .selectExpr("*", f"{self._cells('_west', 'greatest(_x1, _x2)')} AS _column")
+            strips.table.withColumn("_level", F.floor(F.log(float(_MAX_SPAN), span)).cast("int"))
+            .withColumn("_row", F.explode(rows))
+            .withColumn("_column", F.explode(columns))
         )
-        self._size = self._index.count()
+        # The index is sized by its edges, since one row can hold many.
+        n_edges, levels = self._index.agg(F.sum("_n_edges"), F.collect_set("_level")).collect()[0]
+        self._size, self._levels = n_edges or 0, sorted(levels) or [0]
 
-    def _cell(self, coordinate: str) -> str:
-        return f"floor({coordinate} / array({', '.join(f'{side!r}D' for side in self._sides)})[_level])"
+    def _in_columns(self, x: str) -> Column:
+        return F.col(x) / (self._width * F.pow(F.lit(_MAX_SPAN), "_level"))
 
-    def _cells(self, low: str, high: str) -> str:
-        return f"explode(sequence({self._cell(low)}, {self._cell(high)}))"
+    def _in_rows(self, y: str) -> Column:
+        return F.col(y) / (self._height * F.pow(F.lit(_MAX_SPAN), "_level"))
 
-    def _parts_holding(self, points: DataFrame, keys: Sequence[str], xy: Sequence[str], strict: bool) -> DataFrame:
-        """One row per point and polygon that holds it, with the ``keys`` and the shape's attributes."""
+    def _match(self, points: DataFrame, xy: Sequence[str], strict: bool, how: str) -> DataFrame:
         x, y = xy
-        located = (
-            points.where(is_finite(x, y))
-            .selectExpr(*keys, f"{x} AS _x", f"{y} AS _y", f"explode(sequence(0, {len(self._sides) - 1})) AS _level")
-            .selectExpr("*", f"{self._cell('_x')} AS _column", f"{self._cell('_y')} AS _row")
-        )
-        met = join_lookup(located, self._index, _CELL, size=self._size).where(
-            f"{_IS_LEVEL} AND ({_CROSSES} OR {_TOUCHES})"
-        )
-        # Crossing a ring twice cancels its code, so 1 remains exactly inside the shell and outside all holes.
-        parts = met.repartition(*keys).groupBy(*keys, *self._attributes, "_part").agg(
-            F.expr(f"bit_xor(if({_CROSSES}, _ring_code, 0)) = 1 AS _inside"), F.expr(f"max({_TOUCHES}) AS _on_border")
-        )
-        return parts.where("_inside AND NOT _on_border" if strict else "_inside OR _on_border")
+        cell = {"_column": F.floor(self._in_columns(x)), "_row": F.floor(self._in_rows(y))}
+        located = points.withColumn("_level", F.explode(F.lit(self._levels))).withColumns(cell)
+        matched = join_lookup(located, self._index, _CELL, how, self._size, _strip_holds(F.col(x), F.col(y), strict))
+        return matched.select(*points.columns, *self._attributes)
 
     def join(self, points: DataFrame, xy: Sequence[str] = COORDINATES, strict: bool = False) -> DataFrame:
-        """One row per point and shape that covers it. With ``strict``, borders do not count.
-
-        The rows of ``points`` must differ from each other. All their columns are shuffled, so select first.
-        """
-        return self._parts_holding(points, points.columns, xy, strict).select(
-            *points.columns, *self._attributes
-        ).distinct()
+        """One row per point and shape that covers it. With ``strict``, borders do not count."""
+        return self._match(points, xy, strict, "inner")
 
     def left_join(
         self, points: DataFrame, id_col: str, xy: Sequence[str] = COORDINATES, strict: bool = False
     ) -> DataFrame:
         """As ``join``, but a point in no shape stays, with null attributes. ``id_col`` must be unique."""
-        matches = self._parts_holding(points, [id_col], xy, strict).select(id_col, *self._attributes).distinct()
-        return points.join(matches, id_col, "left").select(*points.columns, *self._attributes)
+        if len(self._levels) == 1:
+            return self._match(points, xy, strict, "left")
+        # A point is looked up once per grid, so an outer join would repeat it for each grid that it misses.
+        return points.join(self.join(points.select(id_col, *xy), xy, strict).drop(*xy), id_col, "left")
 
     def first_match(
         self, points: DataFrame, keys: Sequence[str], xy: Sequence[str] = COORDINATES, strict: bool = False
     ) -> DataFrame:
-        """The identifying ``keys`` of each covered point, with the attributes of the smallest shape id there."""
-        parts = self._parts_holding(points, keys, xy, strict)
-        return parts.groupBy(*keys).agg(F.min(F.struct(*self._attributes)).alias("_first")).select(*keys, "_first.*")
-
-
-def first_covering(
-    points: DataFrame, keys: Sequence[str], shapes: DataFrame, attributes: Sequence[str], strict: bool = False
-) -> DataFrame:
-    """``PolygonIndex.first_match`` for one table. Of identical shapes only the first can win, so only it is indexed."""
-    distinct = first_per_group(shapes.select(*attributes, "wkt"), ["wkt"], attributes[:1])
-    return PolygonIndex(distinct, attributes).first_match(points, keys, strict=strict)
+        """The ``keys`` of each covered point, the first identifying it, and the shape with the smallest id there."""
+        matches = self.join(points, xy, strict).select(*keys, *self._attributes)
+        return first_per_group(matches, keys[:1], self._attributes[:1])
 
 
 def _edges(shapes: DataFrame, attributes: list[str], wkt: str) -> DataFrame:
-    """Every edge of every readable shape, with its ring's western limit, extent and code (1 for a shell)."""
-    width, height = (f"array_max(_points.{axis}) - array_min(_points.{axis})" for axis in "xy")
-    rings = (
+    """Every edge of every readable shape, pointing north, with its polygon ``_part`` and its ring's ``code``."""
+    points, ring = F.col("_points"), F.col("_ring")
+    extremes = [end(axis) for end in (F.array_min, F.array_max) for axis in (points.x, points.y)]
+    pieces = F.arrays_zip(
+        F.slice(points, 1, F.size(points) - 1).alias("_from"), F.slice(points, 2, F.size(points)).alias("_to")
+    )
+    start, end = F.col("_from"), F.col("_to")
+    lower, upper = F.when(start.y <= end.y, start).otherwise(end), F.when(start.y <= end.y, end).otherwise(start)
+    code = F.when(ring == 0, _SHELL_CODE).otherwise(F.xxhash64(ring).bitwiseAND(~_SHELL_CODE))
+    edge = F.struct(
+        lower.x.alias("x1"), lower.y.alias("y1"), upper.x.alias("x2"), upper.y.alias("y2"), code.alias("code")
+    )
+    return (
         shapes.select(*attributes, F.posexplode(parse_shape(wkt)).alias("_part", "_rings"))
-        .selectExpr(*attributes, "_part", "posexplode(_rings) AS (_ring, _points)")
-        .selectExpr("*", "array_min(_points.x) AS _west", f"greatest({width}, {height}) AS _extent")
-        .where(is_finite("_extent"))
+        .select(*attributes, "_part", F.posexplode("_rings").alias("_ring", "_points"))
+        .where(is_finite(*extremes))
+        .select(*attributes, "_part", "_ring", F.inline(pieces))
+        .select(*attributes, "_part", edge.alias("_edge"))
     )
-    ends = "arrays_zip(slice(_points, 1, size(_points) - 1), slice(_points, 2, size(_points)))"
-    return rings.selectExpr("*", f"posexplode({ends}) AS (_i, _ends)").selectExpr(
-        *attributes,
-        "_part",
-        "if(_ring = 0, 1L, xxhash64(_ring) & -2L) AS _ring_code",
-        "_west",
-        "_extent",
-        "_i = 0 AS _is_first",
-        *[f"_ends.`{end}`.{axis} AS _{axis}{end + 1}" for end in (0, 1) for axis in "xy"],
+
+
+def _strips(edges: DataFrame, attributes: list[str]) -> DataFrame:
+    """Each strip's box and ``_polygons``: for every polygon that it passes through, the edges that reach it.
+
+    A strip is about twice as high as its shape's mean edge. So however jagged a shape is, its strips together
+    list fewer than three times its edges.
+    """
+    edge, height, number = F.col("_edge"), F.col("_height"), F.col("_number")
+    shape = Window.partitionBy(attributes[0])
+    finest = 1e-12 * F.max(F.abs(edge.y1) + F.abs(edge.y2) + 1).over(shape)
+    wanted = F.greatest(2 * F.avg(edge.y2 - edge.y1).over(shape), finest)
+    strip = [*attributes, "_height", "_number"]
+    return (
+        edges.withColumn("_height", F.pow(F.lit(2), F.rint(F.log2(wanted))))
+        .withColumn("_number", F.explode(F.sequence(F.floor(edge.y1 / height), F.floor(edge.y2 / height))))
+        .groupBy(*strip, "_part")
+        .agg(
+            F.collect_list(edge).alias("_edges"),
+            F.min(F.least(edge.x1, edge.x2)).alias("_west"),
+            F.max(F.greatest(edge.x1, edge.x2)).alias("_east"),
+        )
+        .groupBy(*strip)
+        .agg(
+            F.collect_list("_edges").alias("_polygons"),
+            F.sum(F.size("_edges")).alias("_n_edges"),
+            F.min("_west").alias("_west"),
+            F.max("_east").alias("_east"),
+        )
+        .withColumns({"_south": number * height, "_north": (number + 1) * height})
+        .drop("_height", "_number")
     )
+
+
+def _strip_holds(x: Column, y: Column, strict: bool) -> Column:
+    """Whether a point lies in the strip and in one of its polygons."""
+
+    def cross(codes: Column, edge: Column) -> Column:
+        """Toggle the ring's code if the ray crosses the edge. Null, for good, if the point lies on the edge."""
+        turn = (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
+        return (
+            F.when((y < edge.y1) | (y > edge.y2), codes)
+            .when(turn > 0, F.when(y < edge.y2, codes.bitwiseXOR(edge.code)).otherwise(codes))
+            .when((turn < 0) | (x < F.least(edge.x1, edge.x2)) | (x > F.greatest(edge.x1, edge.x2)), codes)
+        )
+
+    def holds(edges: Column) -> Column:
+        # Crossing a ring twice cancels its code, so the shell's remains exactly inside it and outside all holes.
+        return F.coalesce(F.aggregate(edges, F.lit(0).cast("long"), cross) == _SHELL_CODE, F.lit(not strict))
+
+    in_box = (y >= F.col("_south")) & (y < F.col("_north")) & x.between(F.col("_west"), F.col("_east"))
+    return in_box & F.exists("_polygons", holds)

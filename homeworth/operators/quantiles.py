@@ -40,8 +40,9 @@ def quantiles(
     """
     if df.count() > _sortable_rows(df.sparkSession):
         return _narrowed_quantiles(df, columns, probabilities, keys)
-    lists = df.groupBy(*keys).agg(*[F.expr(f"{_sorted(name)} AS {quoted(name)}") for name in columns])
-    values = lists.unpivot(list(keys), None, "column_name", "_values").where("size(_values) > 0")
+    lists = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({', '.join(map(_sorted, columns))})"))
+    by_column = df.groupBy(*keys).agg(lists.alias("_lists"))
+    values = by_column.select(*keys, F.explode("_lists").alias("column_name", "_values")).where("size(_values) > 0")
     picks = [f"{_pick('_values', probability)} AS {name}" for name, probability in probabilities.items()]
     return values.selectExpr(*keys, "column_name", "bigint(size(_values)) AS n", *picks)
 

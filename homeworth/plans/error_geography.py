@@ -12,7 +12,7 @@ from homeworth.functions.geometry import parse_shape, surface
 from homeworth.functions.projection import shape_to_utm, to_utm
 from homeworth.operators.accuracy import in_slices, regression_metrics, with_errors
 from homeworth.operators.joins import join_lookup, union_by_name
-from homeworth.operators.polygons import first_covering
+from homeworth.operators.polygons import PolygonIndex
 from homeworth.operators.ranking import top_per_group
 from homeworth.operators.residuals import scaled_residuals
 from homeworth.plans.evaluation import RUN, usable_valuations
@@ -64,7 +64,8 @@ SLICES = (
 def _listing_zones(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each listing that lies in a zone, with the smallest zone that covers it."""
     listings = read_table(spark, data_dir, "listings", HAS_LOCATION)
-    return first_covering(listings, ["row_id", *columns], read_table(spark, data_dir, "zones"), ZONE)
+    zones = PolygonIndex(read_table(spark, data_dir, "zones"), ZONE, skip_copies=True)
+    return zones.first_match(listings, ["row_id", *columns])
 
 
 def _entries_and_support(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

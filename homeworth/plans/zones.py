@@ -78,9 +78,7 @@ def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: section_index(read_table(spark, data_dir, "census_sections")),
         lambda: zone_index(read_table(spark, data_dir, "zones")),
     )
-    listings = _located(spark, data_dir, "assetid", "price")
-    in_sections = sections.join(listings.select("row_id", *COORDINATES)).select("row_id", "cusec")
-    placed = zones.join(listings).join(in_sections, "row_id")
+    placed = zones.join(sections.join(_located(spark, data_dir, "assetid", "price")))
     return placed.select(
         "row_id", "cusec", "locationid", "locationname", "assetid", "price", positive_log("price").alias("logprice")
     )
@@ -111,13 +109,9 @@ def approx_zone_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 def map_points_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many points of interest of each kind a neighbourhood has, in all and per square kilometre."""
     zones = read_table(spark, data_dir, "zones")
-    sites = read_table(spark, data_dir, "map_points", "code IS NOT NULL").groupBy("code", "lng", "lat").count()
-    counts = (
-        zone_index(zones)
-        .join(sites, ("lng", "lat"))
-        .groupBy("locationid", "code", "locationname")
-        .agg(F.sum("count").alias("n_points"))
-    )
+    points = read_table(spark, data_dir, "map_points", "code IS NOT NULL")
+    placed = zone_index(zones).join(points, ("lng", "lat"))
+    counts = placed.groupBy("locationid", "code", "locationname").agg(F.count("*").alias("n_points"))
     areas = zones.select("locationid", (surface(shape_to_utm(parse_shape("wkt"))).area / 1e6).alias("area_km2"))
     return counts.join(areas, "locationid").withColumn("per_km2", F.try_divide("n_points", "area_km2"))
 

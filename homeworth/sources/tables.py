@@ -39,6 +39,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def busy_partitions(scan: DataFrame) -> int:
+    """How many partitions CPU-heavy work on a scanned table should have: its own, but at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan too small to occupy the cores one partition per core, ahead of CPU-heavy work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
