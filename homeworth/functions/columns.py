@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,6 +19,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def long(value: int) -> Column:
     """A count as a column that is a bigint whatever its size."""
     return F.lit(value).cast("long")

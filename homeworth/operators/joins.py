@@ -7,13 +7,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.session import broadcast_rows, task_rows
+from homeworth.session import broadcast_rows, fair_share, task_rows
 from homeworth.sources.scratch import materialize, stage
 from homeworth.sources.tables import small_table
 
 # Any key beyond the hottest ten thousand has under a ten-thousandth of the rows, and joins unsalted.
 _SALTED_KEYS = 10_000
-_PROBES_PER_TASK = 200
+_PROBES_PER_TASK = 500
 
 
 def join_lookup(
@@ -21,21 +21,35 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    *,
     size: int | None = None,
     condition: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join that stays balanced when one key holds much of ``facts``.
 
-    ``lookup`` is written and counted first, unless the caller knows a bound on its rows and gives it as
-    ``size``. It is broadcast if small enough; otherwise the hot keys are salted. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``. A pair of rows must also meet ``condition``, if there is one.
+    ``lookup`` is broadcast if it is small enough. Otherwise a sample of the facts shows the hot keys, and these
+    are salted.
+
+    :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    :param size: a known bound on the rows of ``lookup``. Without it, the lookup is written and counted first.
+    :param condition: what a pair of rows must meet besides having equal keys.
+    :param skewed_like: a table with about the same keys as ``facts`` that is cheaper to sample.
     """
+    on = list(on)
     if size is None:
         staged = stage(lookup)
         lookup, size = staged.table, staged.rows
     if size <= broadcast_rows(facts.sparkSession):
-        return _join(facts, F.broadcast(lookup), list(on), how, condition)
-    facts, lookup = _salted(facts, lookup, list(on))
+        return _join(facts, F.broadcast(lookup), on, how, condition)
+
+    # Each hot key's facts are scattered over several salts, and its lookup rows are repeated for each of them.
+    hot = F.broadcast(_hot_keys(facts if skewed_like is None else skewed_like, on))
+    facts, lookup = (side.join(hot, on, "left") for side in (facts, lookup))
+    salts = F.coalesce("_salts", F.lit(1)).cast("long")
+    # The salt depends on the row alone, so a retried task sends every row to the same place.
+    facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*"), salts)).drop("_salts")
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return _join(facts, lookup.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
@@ -49,23 +63,13 @@ def _join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, conditio
 
 def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
     """The keys with rows enough for several tasks, and how many. This estimate affects balance, never results."""
-    limit = task_rows(facts.sparkSession)
-    share = min(_PROBES_PER_TASK / limit, 1.0)
-    loads = facts.select(*on).sample(share, seed=0).groupBy(*on).agg(
-        F.ceil(F.count("*") / share / limit).alias("_salts")
-    )
-    return materialize(loads.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
-
-
-def _salted(facts: DataFrame, lookup: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Scatter each hot key's facts over several salts, and repeat its lookup rows for each of them."""
-    hot = F.broadcast(_hot_keys(facts, on))
-    facts, lookup = (side.join(hot, on, "left") for side in (facts, lookup))
-    salts = F.coalesce("_salts", F.lit(1)).cast("long")
-    # The salt depends on the row alone, so a retried task sends every row to the same place.
-    facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*"), salts)).drop("_salts")
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return facts, lookup
+    spark = facts.sparkSession
+    share = min(_PROBES_PER_TASK / task_rows(spark), 1.0)
+    sampled = facts.select(*on).sample(share, seed=0).groupBy(*on).agg((F.count("*") / share).alias("_load"))
+    loads = stage(sampled, total=F.sum("_load"))
+    per_task = fair_share(spark, loads.measures["total"] or 0, task_rows(spark))
+    hottest = loads.table.where(F.col("_load") > per_task).orderBy(F.desc("_load")).limit(_SALTED_KEYS)
+    return materialize(hottest.select(*on, F.ceil(F.col("_load") / per_task).alias("_salts")))
 
 
 def with_every_key(figures: DataFrame, key: str, values: Iterable, counts: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeworth.functions.columns import is_finite
+from homeworth.functions.columns import aliased, is_finite
 from homeworth.functions.geometry import parse_shape
 from homeworth.operators.joins import join_lookup
 from homeworth.operators.ranking import first_per_group
@@ -97,23 +97,42 @@ class PolygonIndex:
     def _in_rows(self, y: str) -> Column:
         return F.col(y) / (self._height * F.pow(F.lit(_MAX_SPAN), "_level"))
 
-    def _match(self, points: DataFrame, xy: Sequence[str], strict: bool, how: str) -> DataFrame:
-        x, y = xy
-        cell = {"_column": F.floor(self._in_columns(x)), "_row": F.floor(self._in_rows(y))}
-        located = points.withColumn("_level", F.explode(F.lit(self._levels))).withColumns(cell)
-        matched = join_lookup(located, self._index, _CELL, how, self._size, _strip_holds(F.col(x), F.col(y), strict))
+    def _in_cells(self, points: DataFrame, xy: Sequence[str]) -> DataFrame:
+        cell = {"_column": F.floor(self._in_columns(xy[0])), "_row": F.floor(self._in_rows(xy[1]))}
+        return points.withColumn("_level", F.explode(F.lit(self._levels))).withColumns(cell)
+
+    def _match(self, points: DataFrame, xy: Sequence[str], strict: bool, how: str, sampled: DataFrame) -> DataFrame:
+        matched = join_lookup(
+            self._in_cells(points, xy),
+            self._index,
+            _CELL,
+            how,
+            size=self._size,
+            condition=_strip_holds(*map(F.col, xy), strict),
+            skewed_like=self._in_cells(sampled, xy),
+        )
         return matched.select(*points.columns, *self._attributes)
 
-    def join(self, points: DataFrame, xy: Sequence[str] = COORDINATES, strict: bool = False) -> DataFrame:
-        """One row per point and shape that covers it. With ``strict``, borders do not count."""
-        return self._match(points, xy, strict, "inner")
+    def join(
+        self,
+        points: DataFrame,
+        xy: Sequence[str] = COORDINATES,
+        strict: bool = False,
+        skewed_like: DataFrame | None = None,
+    ) -> DataFrame:
+        """One row per point and shape that covers it. With ``strict``, borders do not count.
+
+        If ``points`` comes out of another join, give that join's input as ``skewed_like``: crowded cells are
+        then found without running it twice.
+        """
+        return self._match(points, xy, strict, "inner", points if skewed_like is None else skewed_like)
 
     def left_join(
         self, points: DataFrame, id_col: str, xy: Sequence[str] = COORDINATES, strict: bool = False
     ) -> DataFrame:
         """As ``join``, but a point in no shape stays, with null attributes. ``id_col`` must be unique."""
         if len(self._levels) == 1:
-            return self._match(points, xy, strict, "left")
+            return self._match(points, xy, strict, "left", points)
         # A point is looked up once per grid, so an outer join would repeat it for each grid that it misses.
         return points.join(self.join(points.select(id_col, *xy), xy, strict).drop(*xy), id_col, "left")
 
@@ -126,7 +145,7 @@ class PolygonIndex:
 
 
 def _edges(shapes: DataFrame, attributes: list[str], wkt: str) -> DataFrame:
-    """Every edge of every readable shape, pointing north, with its polygon ``_part`` and its ring's ``code``."""
+    """Every edge of every readable shape, pointing north, with its polygon's number ``part`` and its ring's ``code``."""
     points, ring = F.col("_points"), F.col("_ring")
     extremes = [end(axis) for end in (F.array_min, F.array_max) for axis in (points.x, points.y)]
     pieces = F.arrays_zip(
@@ -135,15 +154,13 @@ def _edges(shapes: DataFrame, attributes: list[str], wkt: str) -> DataFrame:
     start, end = F.col("_from"), F.col("_to")
     lower, upper = F.when(start.y <= end.y, start).otherwise(end), F.when(start.y <= end.y, end).otherwise(start)
     code = F.when(ring == 0, _SHELL_CODE).otherwise(F.xxhash64(ring).bitwiseAND(~_SHELL_CODE))
-    edge = F.struct(
-        lower.x.alias("x1"), lower.y.alias("y1"), upper.x.alias("x2"), upper.y.alias("y2"), code.alias("code")
-    )
+    fields = {"x1": lower.x, "y1": lower.y, "x2": upper.x, "y2": upper.y, "part": F.col("_part"), "code": code}
     return (
         shapes.select(*attributes, F.posexplode(parse_shape(wkt)).alias("_part", "_rings"))
         .select(*attributes, "_part", F.posexplode("_rings").alias("_ring", "_points"))
         .where(is_finite(*extremes))
         .select(*attributes, "_part", "_ring", F.inline(pieces))
-        .select(*attributes, "_part", edge.alias("_edge"))
+        .select(*attributes, F.struct(*aliased(fields)).alias("_edge"))
     )
 
 
@@ -157,25 +174,19 @@ def _strips(edges: DataFrame, attributes: list[str]) -> DataFrame:
     shape = Window.partitionBy(attributes[0])
     finest = 1e-12 * F.max(F.abs(edge.y1) + F.abs(edge.y2) + 1).over(shape)
     wanted = F.greatest(2 * F.avg(edge.y2 - edge.y1).over(shape), finest)
-    strip = [*attributes, "_height", "_number"]
+    by_polygon = F.transform(F.array_distinct("_edges.part"), lambda part: F.filter("_edges", lambda e: e.part == part))
     return (
         edges.withColumn("_height", F.pow(F.lit(2), F.rint(F.log2(wanted))))
         .withColumn("_number", F.explode(F.sequence(F.floor(edge.y1 / height), F.floor(edge.y2 / height))))
-        .groupBy(*strip, "_part")
+        .groupBy(*attributes, height, number)
         .agg(
             F.collect_list(edge).alias("_edges"),
+            F.count("*").alias("_n_edges"),
             F.min(F.least(edge.x1, edge.x2)).alias("_west"),
             F.max(F.greatest(edge.x1, edge.x2)).alias("_east"),
         )
-        .groupBy(*strip)
-        .agg(
-            F.collect_list("_edges").alias("_polygons"),
-            F.sum(F.size("_edges")).alias("_n_edges"),
-            F.min("_west").alias("_west"),
-            F.max("_east").alias("_east"),
-        )
-        .withColumns({"_south": number * height, "_north": (number + 1) * height})
-        .drop("_height", "_number")
+        .withColumns({"_polygons": by_polygon, "_south": number * height, "_north": (number + 1) * height})
+        .drop("_edges", "_height", "_number")
     )
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.functions.columns import quoted
 from homeworth.operators.joins import join_lookup
-from homeworth.session import task_rows
+from homeworth.session import in_memory_rows
 from homeworth.sources.scratch import Staged, stage
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -38,7 +38,7 @@ def quantiles(
     skipped, and a column without values has no row. ``df`` is read several times, so materialize it
     first if it is costly.
     """
-    if df.count() > _sortable_rows(df.sparkSession):
+    if df.count() > in_memory_rows(df.sparkSession):
         return _narrowed_quantiles(df, columns, probabilities, keys)
     lists = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({', '.join(map(_sorted, columns))})"))
     by_column = df.groupBy(*keys).agg(lists.alias("_lists"))
@@ -58,7 +58,7 @@ def summarize(df: DataFrame, keys: Sequence[str], figures: Mapping[str, Column |
     wanted = {name: figure for name, figure in figures.items() if isinstance(figure, tuple)}
     plain = [figure.alias(name) for name, figure in figures.items() if name not in wanted]
     columns = sorted({column for column, _ in wanted.values()})
-    if not wanted or df.count() <= _sortable_rows(df.sparkSession):
+    if not wanted or df.count() <= in_memory_rows(df.sparkSession):
         lists = {column: f"_values{i}" for i, column in enumerate(columns)}
         picks = {name: f"{_pick(lists[column], p)} AS {name}" for name, (column, p) in wanted.items()}
         grouped = df.groupBy(*keys).agg(*plain, *[F.expr(f"{_sorted(c)} AS {name}") for c, name in lists.items()])
@@ -79,17 +79,12 @@ def approximate_quantiles(value: Column | str, probabilities: Mapping[str, float
     return [sketch[i].alias(name) for i, name in enumerate(probabilities)]
 
 
-def _sortable_rows(spark: SparkSession) -> int:
-    """Lists are sorted in memory, so they get a quarter of the rows that a task could spill."""
-    return max(task_rows(spark) // 4, 1)
-
-
 def _number(column: str) -> str:
     return f"nanvl(double({quoted(column)}), NULL)"
 
 
 def _sorted(column: str) -> str:
-    """Aggregate. Only for groups known to have at most ``_sortable_rows``."""
+    """Aggregate. Only for groups known to have at most ``in_memory_rows``."""
     return f"sort_array(collect_list({_number(column)}))"
 
 
@@ -153,7 +148,7 @@ def _narrow(
 ) -> Staged:
     """Brackets of the oversized groups: ``_size`` rows from ``_low`` to ``_high``, with ``_below`` before them."""
     all_values = values(columns)
-    limit = _sortable_rows(all_values.sparkSession)
+    limit = in_memory_rows(all_values.sparkSession)
     value, low, high, below, size = map(F.col, ("value", "_low", "_high", "_below", "_size"))
     contents = [F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")]
     too_full = (size > limit) & (low < high)

@@ -78,7 +78,8 @@ def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: section_index(read_table(spark, data_dir, "census_sections")),
         lambda: zone_index(read_table(spark, data_dir, "zones")),
     )
-    placed = zones.join(sections.join(_located(spark, data_dir, "assetid", "price")))
+    listings = _located(spark, data_dir, "assetid", "price")
+    placed = zones.join(sections.join(listings), skewed_like=listings)
     return placed.select(
         "row_id", "cusec", "locationid", "locationname", "assetid", "price", positive_log("price").alias("logprice")
     )

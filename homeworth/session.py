@@ -26,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_TASKS_PER_CORE = 4
+# Below this, starting a task costs more than its rows do.
+_SMALLEST_SHARE = 25_000
+
 Result = TypeVar("Result")
 
 
@@ -40,6 +44,17 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
+def in_memory_rows(spark: SparkSession) -> int:
+    """The most rows that a task may hold in memory at once: a quarter of those that it could spill."""
+    return max(task_rows(spark) // 4, 1)
+
+
+def fair_share(spark: SparkSession, rows: float, limit: int) -> int:
+    """How many of ``rows`` one task should get so that no core waits long for another; at most ``limit``."""
+    even = int(rows) // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(max(even, _SMALLEST_SHARE), limit)
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have and still be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
