@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -14,6 +15,7 @@ from homeworth.ml.experiments import Experiment
 from homeworth.ml.learners import PRESETS
 from homeworth.ml.tuning import FULL_GRIDS, tune_experiment
 from homeworth.operators.accuracy import format_metrics
+from homeworth.operators.vicinity import Location
 from homeworth.plans import ingestion, modelling, preparation
 from homeworth.plans.registry import reports
 from homeworth.session import build_session
@@ -23,7 +25,7 @@ from homeworth.sources.delimited import publish_csv, read_csv
 from homeworth.sources.extracts import ingest_extracts
 from homeworth.sources.scratch import clear_scratch, materialize
 from homeworth.sources.tables import nan_to_null, read_table
-from homeworth.sources.versioned import publish_table
+from homeworth.sources.versioned import publish_table, versions
 from homeworth.streaming import jobs
 from homeworth.streaming.runner import FileStream
 
@@ -39,7 +41,9 @@ def _inputs(spark: SparkSession, args: Arguments, *tables: str) -> list[DataFram
 
 
 def _input_table(spark: SparkSession, args: Arguments) -> DataFrame:
-    return nan_to_null(read_csv(spark, args.input) if args.csv else spark.read.parquet(args.input))
+    """The table at ``--input``; of another command's output, its current version."""
+    path = max(versions(spark, args.input), default=args.input)
+    return nan_to_null(read_csv(spark, path) if args.csv else spark.read.parquet(path))
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -75,6 +79,12 @@ def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     return prepared.funnel()
 
 
+def prepare_new(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Prepare later listings with what an earlier preparation learned, ready for scoring."""
+    tables = _inputs(spark, args, "listings", "zones", "census_sections")
+    return publish_table(preparation.prepare_new_listings(*tables, args.prepared), args.output)
+
+
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export all listings, cleaned, as one CSV table for dashboards."""
     listings, zones = _inputs(spark, args, "listings", "zones")
@@ -93,7 +103,7 @@ def record(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Value a table with a saved model."""
-    return modelling.score_table(args.experiment, _input_table(spark, args), args.output)
+    return modelling.score_table(args.experiment, _input_table(spark, args), args.output, args.tuned)
 
 
 def tune(spark: SparkSession, args: Arguments) -> None:
@@ -107,7 +117,10 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
     job, options = reports()[args.name], json.loads(args.options)
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = args.output
-    return (publish_csv if args.csv else publish_table)(job(spark, args.input, **options), f"{args.output}/{args.name}")
+    if options.get("centre"):
+        options["centre"] = Location(**options["centre"])
+    write = publish_csv if args.csv else publish_table
+    return write(job(spark, args.input, **options), f"{args.output}/{args.name}")
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -143,8 +156,9 @@ def _parser() -> argparse.ArgumentParser:
         command(plain)
     command(load_addresses).add_argument("--member", default=REGISTER_MEMBER, help="the CSV file in each archive")
 
-    preparing, cleaning = command(prepare), command(clean)
-    for added in (preparing, cleaning):
+    preparing, preparing_new = command(prepare), command(prepare_new, ["--input", "--prepared", "--output"])
+    cleaning = command(clean)
+    for added in (preparing, preparing_new, cleaning):
         added.add_argument("--raw", action="store_true", help="the input is a raw tree, not a data folder")
     cleaning.add_argument("--profile", action="store_true", help="also profile every column")
     cleaning.add_argument("--histograms", action="store_true", help="also write distribution tables")
@@ -156,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     scoring = command(score, ["--experiment", "--input", "--output"])
     scoring.add_argument("--csv", action="store_true", help="the input is CSV, not Parquet")
+    scoring.add_argument("--tuned", action="store_true", help="use the best model of the latest grid search")
     tuning = command(tune, ["--experiment"])
     tuning.add_argument("--grid", required=True, help=f"one of {list(FULL_GRIDS)}, or JSON lists by setting")
 
@@ -186,6 +201,8 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 
 def main() -> None:
     args = _parser().parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     try:
         _execute(spark, args)

@@ -31,10 +31,7 @@ def kmeans_clusters(
     centres = [(float(centre_x), float(centre_y)) for centre_x, centre_y in centres] or [(0.0, 0.0)]
     squares = F.array(*[F.expr(f"pow({x} - {cx!r}D, 2) + pow({y} - {cy!r}D, 2)") for cx, cy in centres])
     clustered = df.withColumn("cluster_id", (F.array_position(squares, F.array_min(squares)) - 1).cast("int"))
-    summary = [
-        (cluster, *centres[cluster], size) for cluster, size in clustered.groupBy("cluster_id").count().collect()
-    ]
-    clusters = small_table(
-        df.sparkSession, summary, "cluster_id int, centre_x double, centre_y double, cluster_size long"
-    )
-    return clustered.join(F.broadcast(clusters), "cluster_id")
+    sizes = clustered.groupBy("cluster_id").count().collect()
+    summary = [(cluster, *centres[cluster], size) for cluster, size in sizes]
+    schema = "cluster_id int, centre_x double, centre_y double, cluster_size long"
+    return clustered.join(F.broadcast(small_table(df.sparkSession, summary, schema)), "cluster_id")

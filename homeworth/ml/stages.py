@@ -79,13 +79,8 @@ class FillModel(FittedStage):
         texts = {name: value for name, value in self.learned.items() if isinstance(value, str)}
         numbers = {name: value for name, value in self.learned.items() if name not in texts}
         filled = _replace(df, {name: f"coalesce({quoted(name)}, {_number(value)})" for name, value in numbers.items()})
-        return filled.withColumns(
-            {
-                name: F.coalesce(as_column(name).cast("string"), F.lit(texts[name]))
-                for name in texts
-                if name in df.columns
-            }
-        )
+        present = [name for name in texts if name in df.columns]
+        return filled.withColumns({c: F.coalesce(as_column(c).cast("string"), F.lit(texts[c])) for c in present})
 
 
 class MedianImputer(_ColumnStage, Estimator):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.errors import AGGREGATES, QUANTILES, error_columns
-from homeworth.operators.quantiles import summarize
+from homeworth.operators.quantiles import Quantile, summarize
 
 FULL_REPORT = (
     "n",
@@ -44,7 +44,7 @@ def regression_metrics(
     actual: str = "actual",
     predicted: str = "predicted",
     overvaluation: bool = False,
-    extra: Mapping[str, Column | tuple[str, float]] | None = None,
+    extra: Mapping[str, Column | Quantile] | None = None,
 ) -> DataFrame:
     """The named metrics of ``homeworth.functions.errors`` per group, over its rows that have both values.
 

@@ -54,9 +54,8 @@ def upper_tail_histograms(df: DataFrame, columns: Sequence[str], probability: fl
     cutoffs = {name: F.lit(cutoff).cast("double") for name, cutoff in column_quantile(df, columns, probability).items()}
     tails = df.select(*[F.when(F.col(name) > cutoff, F.col(name)).alias(name) for name, cutoff in cutoffs.items()])
     tails = materialize(tails.dropna(how="all"))
-    layouts = quantiles(tails, columns, {"low": 0.0, "q1": 0.25, "q3": 0.75, "high": 1.0}).withColumn(
-        "bins", automatic_bin_count(F.col("n"), F.col("high") - F.col("low"), F.col("q3") - F.col("q1"))
-    )
+    bins = automatic_bin_count(F.col("n"), F.col("high") - F.col("low"), F.col("q3") - F.col("q1"))
+    layouts = quantiles(tails, columns, {"low": 0.0, "q1": 0.25, "q3": 0.75, "high": 1.0}).withColumn("bins", bins)
     cutoff = F.map_from_arrays(F.lit(list(cutoffs)), F.array(*cutoffs.values()))[F.col("column_name")]
     counts = count_in_bins(melt(tails, columns), ["column_name"], layouts)
     return counts.select("column_name", "bin_no", cutoff.alias("cutoff"), "lo", "hi", "n")
@@ -124,13 +123,12 @@ def kernel_density(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     first = F.greatest(F.floor((value - _KERNEL_REACH * bandwidth - start) / step), F.lit(0)).cast("int")
     last = F.least(F.ceil((value + _KERNEL_REACH * bandwidth - start) / step), F.lit(points - 1)).cast("int")
     mass = F.col("weight") * normal_density((x - value) / bandwidth) / (F.col("n") * bandwidth)
-    reached = cells.withColumn("point_no", F.explode(F.sequence(first, last))).select(
-        *layout, "point_no", mass.alias("mass")
-    )
-    grid = curves.table.select(
-        *layout, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"), F.lit(0.0).alias("mass")
-    )
-    summed = reached.unionByName(grid).groupBy(*layout, "point_no").agg(F.sum("mass").alias("density"))
+    # Each cell adds to the points that its kernel reaches, and a zero for every point keeps the curve whole.
+    reached = cells.withColumn("point_no", F.explode(F.sequence(first, last)))
+    masses = reached.select(*layout, "point_no", mass.alias("mass"))
+    every_point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no")
+    zeros = curves.table.select(*layout, every_point, F.lit(0.0).alias("mass"))
+    summed = masses.unionByName(zeros).groupBy(*layout, "point_no").agg(F.sum("mass").alias("density"))
     return summed.select(*curve, "point_no", x.alias("x"), "n", "bandwidth", "density")
 
 

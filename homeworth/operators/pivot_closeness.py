@@ -45,6 +45,7 @@ def global_closeness(edges: DataFrame, nodes: DataFrame, length: str = "length_m
         left, right = (side.repartitionById(n_tiles, "tile").groupBy("tile") for side in (entries, arcs))
         return left.cogroup(right).applyInArrow(lambda a, b: solve(a, b, pivots), schema)
 
+    # Paths enter a tile at a pivot or over its border. Passes repeat until no entry gets shorter.
     known = layout.where("pivot IS NOT NULL").selectExpr("tile", "node", "pivot", "0D AS distance", "true AS is_new")
     is_new = F.coalesce(F.min("distance") < F.min("before"), F.lit(True))
     while True:
@@ -114,6 +115,7 @@ def _leave_tile(entries: pa.Table, arcs: pa.Table, pivots: int) -> pa.Table:
 
 
 def _sum_over_pivots(entries: pa.Table, arcs: pa.Table, pivots: int) -> pa.Table:
+    """Each of the tile's own nodes with its summed distance to the pivots that it can reach."""
     names, distances = _settle(entries, arcs, pivots)
     is_own = np.isin(names, np.asarray(arcs["node"]))
     return pa.table({"node": names[is_own], "to_pivots": distances.sum(axis=1, where=np.isfinite(distances))[is_own]})
@@ -126,6 +128,7 @@ def _settle(entries: pa.Table, arcs: pa.Table, pivots: int) -> tuple[np.ndarray,
     first_arc = np.append(np.searchsorted(np.asarray(arcs["node"]), names), arcs.num_rows)
     heads, lengths = np.searchsorted(names, np.asarray(arcs["neighbour"])), np.asarray(arcs["length"])
 
+    # The matrix is kept flat, and the frontier holds the positions in it that have just got shorter.
     distances = np.full(len(names) * pivots, np.inf)
     claims = np.zeros(len(distances), dtype=np.int64)
     frontier = np.searchsorted(names, np.asarray(entries["node"])) * pivots + np.asarray(entries["pivot"])

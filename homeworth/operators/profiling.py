@@ -34,7 +34,8 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     # Adding zero makes -0.0 and 0.0 the same text.
     values = {c: F.expr(f"string({quoted(c)}{' + 0' if kind in ('double', 'float') else ''})") for c, kind in df.dtypes}
     texts = _stack(df, values, "column_name", "value")
-    figures = texts.groupBy("column_name", "value").count().groupBy("column_name").agg(
+    tally = texts.groupBy("column_name", "value").count()
+    figures = tally.groupBy("column_name").agg(
         F.sum("count").alias("n_rows"),
         F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS n_filled"),
         F.count("value").alias("n_distinct"),
@@ -44,9 +45,8 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str], percentiles: Mapping[str, float] = PERCENTILES) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles of numeric columns."""
-    moments = melt(df, columns).groupBy("column_name").agg(
-        F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_value")
-    )
+    by_column = melt(df, columns).groupBy("column_name")
+    moments = by_column.agg(F.avg("value").alias("mean_value"), F.stddev_samp("value").alias("std_value"))
     ranks = {"min_value": 0.0, **percentiles, "max_value": 1.0}
     figures = quantiles(df, columns, ranks).join(moments, "column_name")
     return with_every_key(figures, "column_name", columns, ["n"]).select(
@@ -73,7 +73,8 @@ def _shapes(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
     if not numbers:
         figures = "mean_value double, median_value double, skew double, excess_kurtosis double"
         return small_table(df.sparkSession, [], f"column_name string, {figures}")
-    moments = melt(df, numbers).groupBy("column_name").agg(
+    values = melt(df, numbers)
+    moments = values.groupBy("column_name").agg(
         F.avg("value").alias("mean_value"),
         F.when(varies("value"), F.skewness("value")).alias("skew"),
         F.when(varies("value"), F.kurtosis("value")).alias("excess_kurtosis"),
@@ -123,9 +124,8 @@ def profile(df: DataFrame) -> DataFrame:
 
 def frequencies(df: DataFrame, values: Mapping[str, Column], label: str, value: str) -> DataFrame:
     """How often each non-null value of each named expression occurs. The expressions share one type."""
-    return _stack(df, values, label, value).dropna(subset=[value]).groupBy(label, value).agg(
-        F.count("*").alias("n_rows")
-    )
+    filled = _stack(df, values, label, value).dropna(subset=[value])
+    return filled.groupBy(label, value).agg(F.count("*").alias("n_rows"))
 
 
 def flag_percentages(df: DataFrame, flags: Sequence[str]) -> DataFrame:

@@ -13,13 +13,17 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeworth.functions.columns import quoted
+from homeworth.functions.columns import aliased, quoted
 from homeworth.operators.joins import join_lookup
 from homeworth.session import in_memory_rows
 from homeworth.sources.scratch import Staged, stage
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
+# A column and a probability, such as ("price", 0.5) for the median price.
+Quantile = tuple[str, float]
+
+# Each narrowing pass cuts a bracket into this many cells, so evenly spread values need a pass per 4096-fold excess.
 _CELLS = 4096
 
 
@@ -53,8 +57,8 @@ def column_quantile(df: DataFrame, columns: Sequence[str], probability: float) -
     return {name: found.get(name) for name in columns}
 
 
-def summarize(df: DataFrame, keys: Sequence[str], figures: Mapping[str, Column | tuple[str, float]]) -> DataFrame:
-    """Group by ``keys``. Each figure is an aggregate, or ``(column, probability)`` for an exact quantile."""
+def summarize(df: DataFrame, keys: Sequence[str], figures: Mapping[str, Column | Quantile]) -> DataFrame:
+    """Group by ``keys``. Each figure is an ordinary aggregate or an exact ``Quantile``."""
     wanted = {name: figure for name, figure in figures.items() if isinstance(figure, tuple)}
     plain = [figure.alias(name) for name, figure in figures.items() if name not in wanted]
     columns = sorted({column for column, _ in wanted.values()})
@@ -64,12 +68,11 @@ def summarize(df: DataFrame, keys: Sequence[str], figures: Mapping[str, Column |
         grouped = df.groupBy(*keys).agg(*plain, *[F.expr(f"{_sorted(c)} AS {name}") for c, name in lists.items()])
         return grouped.selectExpr(*keys, *[picks.get(name, name) for name in figures])
 
-    labels = {probability: f"_q{i}" for i, probability in enumerate(sorted({p for _, p in wanted.values()}))}
-    ranked = _narrowed_quantiles(df, columns, {label: p for p, label in labels.items()}, keys).select(
-        *keys,
-        *[F.when(F.col("column_name") == column, F.col(labels[p])).alias(name) for name, (column, p) in wanted.items()],
-    )
-    both = df.groupBy(*keys).agg(F.count("*"), *plain).unionByName(ranked, allowMissingColumns=True)
+    by_column = _narrowed_quantiles(df, columns, {name: p for name, (_, p) in wanted.items()}, keys)
+    own = {name: F.when(F.col("column_name") == column, F.col(name)) for name, (column, _) in wanted.items()}
+    # Stacking and regrouping puts the two kinds of figure side by side, and unlike a join it keeps null keys.
+    aggregates = df.groupBy(*keys).agg(F.count("*"), *plain)
+    both = aggregates.unionByName(by_column.select(*keys, *aliased(own)), allowMissingColumns=True)
     return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in figures])
 
 
@@ -80,6 +83,7 @@ def approximate_quantiles(value: Column | str, probabilities: Mapping[str, float
 
 
 def _number(column: str) -> str:
+    """Where a quantile lies among ``n`` sorted values, counted from 0; usually between two of them."""
     return f"nanvl(double({quoted(column)}), NULL)"
 
 
@@ -97,6 +101,7 @@ def _interpolate(position: str, lower: str, upper: str) -> str:
 
 
 def _pick(values: str, probability: float) -> str:
+    """The quantile of a sorted array."""
     position = _position(probability, f"size({values})")
     return _interpolate(position, *[f"get({values}, int({rounded}({position})))" for rounded in ("floor", "ceil")])
 
@@ -126,16 +131,7 @@ def _narrowed_quantiles(
     )
     # A bracket of equal values may be of any size, since its rows need not be read.
     parts = sorted_rows.unionByName(brackets.table.where("_low = _high"), allowMissingColumns=True)
-
-    def pick(probability: float) -> str:
-        position = _position(probability, "_n")
-        offsets = [f"({rounded}({position}) - _below)" for rounded in ("floor", "ceil")]
-        ends = [
-            f"max(if({i} >= 0 AND {i} < _size, if(_values IS NULL, _low, _values[int({i})]), NULL))" for i in offsets
-        ]
-        return _interpolate(position, *ends)
-
-    picks = [F.expr(f"{pick(probability)} AS {name}") for name, probability in probabilities.items()]
+    picks = [F.expr(f"{_pick_from_brackets(p)} AS {name}") for name, p in probabilities.items()]
     labels = [
         *[F.col("_keys")[key].alias(key) for key in keys],
         F.lit(list(columns))[F.col("_column")].alias("column_name"),
@@ -143,10 +139,26 @@ def _narrowed_quantiles(
     return parts.groupBy(*group, "_n").agg(*picks).select(*labels, F.col("_n").alias("n"), *probabilities)
 
 
+def _pick_from_brackets(probability: float) -> str:
+    """Aggregate over a group's brackets: the quantile, from whichever of them hold its two neighbouring ranks."""
+
+    def value_at(rank: str) -> str:
+        offset = f"({rank} - _below)"
+        value = f"if(_values IS NULL, _low, _values[int({offset})])"
+        return f"max(if({offset} >= 0 AND {offset} < _size, {value}, NULL))"
+
+    position = _position(probability, "_n")
+    return _interpolate(position, value_at(f"floor({position})"), value_at(f"ceil({position})"))
+
+
 def _narrow(
     values: Callable[[Iterable[int]], DataFrame], columns: range, group: list[str], probabilities: Sequence[float]
 ) -> Staged:
-    """Brackets of the oversized groups: ``_size`` rows from ``_low`` to ``_high``, with ``_below`` before them."""
+    """Brackets of the oversized groups: ``_size`` rows from ``_low`` to ``_high``, with ``_below`` before them.
+
+    A group starts as one bracket of all its ``_n`` rows. Each pass counts the rows of the brackets that are
+    still too full in equal cells, and keeps the cells with a wanted rank as the new brackets.
+    """
     all_values = values(columns)
     limit = in_memory_rows(all_values.sparkSession)
     value, low, high, below, size = map(F.col, ("value", "_low", "_high", "_below", "_size"))

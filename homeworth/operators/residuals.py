@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.binning import right_closed_bin
@@ -21,9 +21,8 @@ TRIM_PROBABILITY = 0.975
 
 def _with_cutoff(df: DataFrame, keys: Sequence[str], probability: float) -> DataFrame:
     errors = with_errors(df)
-    return join_lookup(
-        errors, quantiles(errors, ["error"], {"cutoff": probability}, keys).select(*keys, "cutoff"), keys
-    )
+    cutoffs = quantiles(errors, ["error"], {"cutoff": probability}, keys)
+    return join_lookup(errors, cutoffs.select(*keys, "cutoff"), keys)
 
 
 def _in_subsets(errors: DataFrame) -> DataFrame:
@@ -37,6 +36,7 @@ def trimmed_summary(df: DataFrame, keys: Sequence[str], probability: float = TRI
 
     The trimmed ``mpe`` sets the trimmed mean error against the mean actual value of all rows.
     """
+
     def means(rows: str) -> str:
         figures = {
             "n": "count(error)",
@@ -79,7 +79,7 @@ def qq_points(df: DataFrame, keys: Sequence[str], id_col: str, probability: floa
     Trimming removes only the last places, so one sort serves both subsets.
     """
 
-    def moments(rows: str):
+    def moments(rows: str) -> Column:
         return F.expr(
             f"struct(count_if({rows}) AS n, avg(error) FILTER (WHERE {rows}) AS mean,"
             f" stddev_pop(error) FILTER (WHERE {rows}) AS deviation)"
@@ -134,9 +134,8 @@ def calibration(df: DataFrame, keys: Sequence[str], bins: int = 6) -> DataFrame:
         *keys, "actual", "predicted", "stack(2, 'predicted', predicted, 'actual', actual) AS (axis, value)"
     )
     ranges = rows.groupBy(*group).agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    binned = join_lookup(rows, ranges, group).withColumn(
-        "bin_no", right_closed_bin(F.col("value"), F.col("low"), F.col("high"), bins)
-    )
+    bin_no = right_closed_bin(F.col("value"), F.col("low"), F.col("high"), bins)
+    binned = join_lookup(rows, ranges, group).withColumn("bin_no", bin_no)
     figures = regression_metrics(
         binned, [*group, "bin_no"], ["n", "mean_actual", "mean_predicted", "me", "error_std_sample"]
     )

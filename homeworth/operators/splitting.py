@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEED = 42
@@ -15,6 +15,7 @@ def uniform_draw(id_col: str, seed: int = SEED) -> Column:
 
 
 def random_fold(id_col: str, folds: int, seed: int = SEED) -> Column:
+    """A fold number from 0; the folds are about equally large."""
     return F.floor(uniform_draw(id_col, seed) * folds).cast("int")
 
 
@@ -28,6 +29,7 @@ def split_label(is_test: Column) -> Column:
 
 
 def train_and_test(df: DataFrame, is_test: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a table, by the standard holdout unless ``is_test`` is given."""
     is_test = is_held_out() if is_test is None else is_test
     return df.where(~is_test), df.where(is_test)
 
@@ -35,3 +37,15 @@ def train_and_test(df: DataFrame, is_test: Column | None = None) -> tuple[DataFr
 def random_split(df: DataFrame, id_col: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``. Rows with the same id land on the same side, so an advert id keeps its copies together."""
     return df.withColumn("split", split_label(uniform_draw(id_col, seed) < test_share))
+
+
+def leakage(df: DataFrame, key: str, is_test: Column, period: str) -> DataFrame:
+    """Per period: its test rows, and how many of them share their ``key`` with a train row of any period."""
+    counts = df.groupBy(key, period).agg(F.count_if(is_test).alias("n_test"), F.bool_or(~is_test).alias("trains"))
+    # After counting, a key has at most one row per period, however often it repeats.
+    marked = counts.withColumn("is_known", F.bool_or("trains").over(Window.partitionBy(key)))
+    totals = marked.groupBy(period).agg(
+        F.sum("n_test").alias("n_test"),
+        F.sum(F.when(F.col("is_known"), F.col("n_test")).otherwise(0)).alias("n_leaked"),
+    )
+    return totals.withColumn("leaked_share", F.try_divide("n_leaked", "n_test"))

@@ -46,9 +46,8 @@ class Location:
 def within_radius(listings: DataFrame, centre: Location, km: float, n_all: int | None = None) -> DataFrame:
     """The listings at most ``km`` from a location, with their number and their share of ``n_all`` rows."""
     require_columns(listings, [*COORDINATES, "price"])
-    selected = listings.where(centre.box(km)).withColumn("distance_km", centre.km_to()).where(
-        F.col("distance_km") <= km
-    )
+    measured = listings.where(centre.box(km)).withColumn("distance_km", centre.km_to())
+    selected = measured.where(F.col("distance_km") <= km)
     n_selected = selected.count()
     share = n_selected / max(listings.count() if n_all is None else n_all, 1)
     return selected.withColumns({"n_selected": long(n_selected), "selected_share": F.lit(share)})

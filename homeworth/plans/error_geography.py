@@ -12,13 +12,12 @@ from homeworth.functions.geometry import parse_shape, surface
 from homeworth.functions.projection import shape_to_utm, to_utm
 from homeworth.operators.accuracy import in_slices, regression_metrics, with_errors
 from homeworth.operators.joins import join_lookup, union_by_name
-from homeworth.operators.polygons import PolygonIndex
 from homeworth.operators.ranking import top_per_group
 from homeworth.operators.residuals import scaled_residuals
 from homeworth.plans.evaluation import RUN, usable_valuations
 from homeworth.plans.locations import CELLS_PER_DEGREE
-from homeworth.plans.zones import ZONE
-from homeworth.sources.schemas import COORDINATES, HAS_LOCATION, IS_NEAR_CITY, IS_USABLE
+from homeworth.plans.zones import first_zones
+from homeworth.sources.schemas import COORDINATES, IS_NEAR_CITY, IS_USABLE
 from homeworth.sources.scratch import materialize, scratch_path
 from homeworth.sources.tables import read_table
 from homeworth.sources.versioned import publish_reports, publish_table
@@ -61,16 +60,9 @@ SLICES = (
 )
 
 
-def _listing_zones(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each listing that lies in a zone, with the smallest zone that covers it."""
-    listings = read_table(spark, data_dir, "listings", HAS_LOCATION)
-    zones = PolygonIndex(read_table(spark, data_dir, "zones"), ZONE, skip_copies=True)
-    return zones.first_match(listings, ["row_id", *columns])
-
-
 def _entries_and_support(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The usable entries with their zone, and per run and zone ``n_train``: the listings the run never scored."""
-    placed = materialize(_listing_zones(spark, data_dir).select("row_id", "locationname"))
+    placed = materialize(first_zones(spark, data_dir).select("row_id", "locationname"))
     logged = read_table(spark, data_dir, "valuations").select("entry_id", "run_name", "row_id", "actual", "predicted")
     entries = materialize(join_lookup(logged, placed, ["row_id"], size=placed.count()))
     held_out = entries.groupBy(*RUN_AND_ZONE).agg(F.count_distinct("row_id").alias("n_held_out"))
@@ -142,7 +134,7 @@ def zone_error_detail(spark: SparkSession, data_dir: str, name_part: str = "Mira
         .selectExpr("locationid", "surface.x AS centroid_easting", "surface.y AS centroid_northing")
     )
     easting, northing = to_utm(*map(F.col, COORDINATES))
-    homes = join_lookup(_listing_zones(spark, data_dir, *COORDINATES).where(is_chosen), centres, ["locationid"])
+    homes = join_lookup(first_zones(spark, data_dir, *COORDINATES).where(is_chosen), centres, ["locationid"])
     homes = homes.withColumns({"easting": easting, "northing": northing}).drop(*COORDINATES)
     return with_errors(join_lookup(usable_valuations(spark, data_dir), homes, ["row_id"])).select(
         "entry_id",
@@ -160,9 +152,8 @@ def zone_error_detail(spark: SparkSession, data_dir: str, name_part: str = "Mira
 
 def error_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mean percentage error on a grid, with its entries counted by band of error."""
-    cells = read_table(spark, data_dir, "listings", IS_NEAR_CITY).select(
-        "row_id", *grid_cell(*COORDINATES, CELLS_PER_DEGREE)
-    )
+    listings = read_table(spark, data_dir, "listings", IS_NEAR_CITY)
+    cells = listings.select("row_id", *grid_cell(*COORDINATES, CELLS_PER_DEGREE))
     entries = with_errors(join_lookup(usable_valuations(spark, data_dir), cells, ["row_id"], size=cells.count()))
     ape = F.col("ape")
     bands = [F.count_if((ape >= low) & (ape < high)).alias(f"n_{low}_{high}") for low, high in pairwise(APE_EDGES)]

@@ -15,12 +15,14 @@ from homeworth.sources.versioned import publish_table
 __all__ = [
     "approx_listing_profile",
     "area_per_room",
+    "correlated_pairs",
     "correlation_matrix",
     "describe_listings",
     "flag_shares",
     "listing_histograms",
     "orientation_crosstab",
     "pair_density",
+    "price_box_stats",
     "price_correlation_ranking",
     "price_density",
     "profile_listings",
@@ -116,6 +118,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.flag_redundant(correlation.correlations(_listings(spark, data_dir), NUMERIC_COLUMNS))
 
 
+def correlated_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """The pairs of numeric columns so closely correlated, either way, that a model needs only one of them."""
+    pairs = correlation.correlations(_listings(spark, data_dir), NUMERIC_COLUMNS)
+    return pairs.where(F.abs("r") > threshold)
+
+
 def price_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate features in order of their signed correlation with price."""
     return correlation.rank_by_correlation(_listings(spark, data_dir), "price", PRICE_CANDIDATES)
@@ -131,6 +139,11 @@ def pair_density(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFram
     return distributions.pair_histograms(_main_variables(spark, data_dir), MAIN_VARIABLES, bins)
 
 
+def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of price and unit price over the whole market."""
+    return distributions.box_stats(_listings(spark, data_dir), ["price", "unitprice"])
+
+
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth curves of price, unit price and log price for each city."""
     prices = _listings(spark, data_dir, "cityname IS NOT NULL").withColumn("logprice", positive_log("price"))

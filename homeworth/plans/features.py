@@ -1,4 +1,4 @@
-"""The splitting, scaling and encoding steps as jobs of their own, to inspect what a model will be given."""
+"""The cleaning, splitting, scaling and encoding steps as jobs of their own, to inspect what a model is given."""
 
 from __future__ import annotations
 
@@ -6,15 +6,31 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeworth.functions.columns import positive_log
 from homeworth.ml.stages import CategoryEncoder, MedianImputer, ModeImputer, RangeScaler, StandardScaler
-from homeworth.operators.encoding import label_encode
-from homeworth.operators.splitting import SEED, is_held_out, random_split, split_label
+from homeworth.operators import cleaning
+from homeworth.operators.encoding import group_means, label_encode, mean_encode
+from homeworth.operators.splitting import SEED, is_held_out, leakage, random_split, split_label
 from homeworth.plans.addresses import ADDRESS_CATEGORIES, address_features
-from homeworth.sources.scratch import materialize, scratch_path
+from homeworth.plans.preparation import IS_COMPLETE
+from homeworth.plans.quality import TRIMMED_COLUMNS
+from homeworth.plans.zones import first_zones
+from homeworth.sources.scratch import materialize, scratch_path, stage
 from homeworth.sources.tables import read_table
 from homeworth.sources.versioned import publish, publish_table
 
-__all__ = ["impute_and_scale", "label_encode_streets", "minmax_scale", "one_hot_address_features", "split_train_test"]
+__all__ = [
+    "encode_zone_means",
+    "engineer_features",
+    "impute_and_scale",
+    "impute_bathrooms",
+    "label_encode_streets",
+    "minmax_scale",
+    "one_hot_address_features",
+    "split_leakage",
+    "split_train_test",
+    "trim_upper_tails",
+]
 
 SCALED_COLUMNS = (
     "constructedarea",
@@ -37,8 +53,53 @@ SCALED_COLUMNS = (
 
 def split_train_test(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Assign each listing to train or test at random, the same way on every run."""
-    return random_split(
-        read_table(spark, data_dir, "listings").select("row_id", "period_ym"), "row_id", test_share, seed
+    listings = read_table(spark, data_dir, "listings").select("row_id", "period_ym")
+    return random_split(listings, "row_id", test_share, seed)
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how many held-out rows have a copy of their advert among the train rows.
+
+    A model has in effect seen those homes, so its test scores are too good in proportion to their share.
+    """
+    return leakage(read_table(spark, data_dir, "listings"), "assetid", is_held_out(), "period_ym")
+
+
+def engineer_features(spark: SparkSession, data_dir: str, year: int = cleaning.VALUATION_YEAR) -> DataFrame:
+    """The complete resale listings, with ``interior``, ``age`` and ``logprice`` derived from the raw columns."""
+    complete = read_table(spark, data_dir, "listings", IS_COMPLETE)
+    return cleaning.resale_features(complete, year).withColumn("logprice", positive_log("price"))
+
+
+def trim_upper_tails(spark: SparkSession, data_dir: str, probability: float = 0.995) -> DataFrame:
+    """The listings that do not exceed the given quantile in bathrooms, rooms, area or distance to the avenue."""
+    trimmed, _ = cleaning.trim_upper_tail(read_table(spark, data_dir, "listings"), TRIMMED_COLUMNS, probability)
+    return trimmed
+
+
+def impute_bathrooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's bathrooms, estimated from its floor area where the advert does not state them."""
+    listings = read_table(spark, data_dir, "listings").select(
+        "row_id", "constructedarea", "bathnumber", F.col("bathnumber").eqNullSafe(0).alias("is_estimated")
+    )
+    return cleaning.RatioRule.learn(listings, "bathnumber", "constructedarea").apply(listings)
+
+
+def encode_zone_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing in a zone with that zone's train mean prices, and the logarithm of the mean price.
+
+    Unlike in the prepared tables, a home in a zone without train prices stays, and gets the overall train mean.
+    """
+    prices = ["price", "unitprice"]
+    overall = {f"zone_mean_{name}": F.avg(F.when(~is_held_out(), F.col(name))) for name in prices}
+    placed = stage(first_zones(spark, data_dir, *prices), **overall)
+    means = group_means(placed.table.where(~is_held_out()), "locationname", prices, "zone_mean_")
+    return mean_encode(placed.table, means, "locationname", fallback=placed.measures).select(
+        "row_id",
+        split_label(is_held_out()).alias("split"),
+        "locationname",
+        *overall,
+        F.log1p("zone_mean_price").alias("log_zone_mean_price"),
     )
 
 
@@ -56,9 +117,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, unit price and area, each mapped onto the range 0 to 1."""
     columns = ["price", "unitprice", "constructedarea"]
     listings = read_table(spark, data_dir, "listings").select("row_id", *columns)
-    return RangeScaler(columns).fit(listings).transform(listings).toDF(
-        "row_id", *[f"{name}_scaled" for name in columns]
-    )
+    scaled = RangeScaler(columns).fit(listings).transform(listings)
+    return scaled.withColumnsRenamed({name: f"{name}_scaled" for name in columns})
 
 
 def one_hot_address_features(
@@ -83,6 +143,5 @@ def one_hot_address_features(
 
 def label_encode_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address with a dense integer code for its street name, in sorted order of the names."""
-    return label_encode(
-        read_table(spark, data_dir, "addresses").select("cod_ndp", "via_nombre"), "via_nombre", "street_label"
-    )
+    addresses = read_table(spark, data_dir, "addresses").select("cod_ndp", "via_nombre")
+    return label_encode(addresses, "via_nombre", "street_label")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeworth.ml.ledgers import Ledgers
-from homeworth.operators.cleaning import deduplicate
 from homeworth.operators.joins import union_by_name
 from homeworth.operators.profiling import distinct_counts
+from homeworth.operators.ranking import first_per_group
 from homeworth.session import map_concurrently
 from homeworth.sources.catalog import DATASETS
 from homeworth.sources.schemas import IS_USABLE
@@ -80,12 +80,10 @@ class AdvertTable:
 
 def logged_runs(valuations: DataFrame) -> dict[str, DataFrame]:
     """Each run's latest usable prediction per listing, by run name, oldest run first."""
-    latest = deduplicate(valuations.withColumn("_key", F.struct("run_name", "row_id")), "_key", "entry_id").drop("_key")
+    latest = first_per_group(valuations, ["run_name", "row_id"], [F.desc("entry_id")])
     rows = materialize(latest.where(IS_USABLE).sortWithinPartitions("run_name"))
-    starts = rows.groupBy("run_name").agg(F.min("scored_at").alias("start")).collect()
-    return {
-        name: rows.where(F.col("run_name") == name) for _, name in sorted((row.start, row.run_name) for row in starts)
-    }
+    starts = rows.groupBy("run_name").agg(F.min("scored_at").alias("start")).select("start", "run_name")
+    return {name: rows.where(F.col("run_name") == name) for _, name in sorted(starts.collect())}
 
 
 def record_logged_runs(valuations: DataFrame, ledger_dir: str) -> DataFrame:

@@ -2,23 +2,45 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from homeworth import plans
+from homeworth.plans import (
+    address_models,
+    addresses,
+    error_geography,
+    evaluation,
+    exploration,
+    features,
+    locations,
+    model_tuning,
+    modelling,
+    preparation,
+    quality,
+    spatial_validation,
+    street_network,
+    zones,
+)
+
+_MODULES = (
+    quality,
+    exploration,
+    zones,
+    addresses,
+    locations,
+    street_network,
+    preparation,
+    features,
+    modelling,
+    address_models,
+    model_tuning,
+    spatial_validation,
+    evaluation,
+    error_geography,
+)
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
-    """Every function that a module of this package exports and that needs only ``(spark, data_dir)``."""
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        namespace = importlib.import_module(module.name)
-        for name in getattr(namespace, "__all__", ()):
-            member = getattr(namespace, name)
-            if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = member
-    return dict(sorted(found.items()))
+    """The functions of ``(spark, data_dir)`` that the report modules list in their ``__all__``."""
+    return dict(sorted((name, getattr(module, name)) for module in _MODULES for name in module.__all__))

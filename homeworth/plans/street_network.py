@@ -76,9 +76,8 @@ def price_by_street_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     junctions = street_nodes(_lines(spark, data_dir)).select("node_id", *COORDINATES)
 
     def nearest_junctions() -> DataFrame:
-        matched = nearest_join(
-            homes, junctions, "row_id", "node_id", max_distance=WALKING_METRES / 1000 * DEGREES_PER_KM
-        )
+        reach = WALKING_METRES / 1000 * DEGREES_PER_KM
+        matched = nearest_join(homes, junctions, "row_id", "node_id", max_distance=reach)
         return materialize(matched.select("row_id", "node_id", "unitprice"))
 
     matched, grades = run_concurrently(spark, nearest_junctions, lambda: street_closeness_map(spark, data_dir))
@@ -88,6 +87,5 @@ def price_by_street_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_unitprice": F.avg("unitprice"),
         "median_unitprice": ("unitprice", 0.5),
     }
-    return summarize(
-        join_lookup(matched, grades.select("node_id", "quantile_class"), ["node_id"]), ["quantile_class"], figures
-    )
+    graded = join_lookup(matched, grades.select("node_id", "quantile_class"), ["node_id"])
+    return summarize(graded, ["quantile_class"], figures)

@@ -51,6 +51,12 @@ def _in_zones(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return zones.join(_located(spark, data_dir, *columns)).drop("row_id", *COORDINATES)
 
 
+def first_zones(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``row_id`` and the given columns of each listing in a zone, with the smallest zone id that covers it."""
+    zones = PolygonIndex(read_table(spark, data_dir, "zones"), ZONE, skip_copies=True)
+    return zones.first_match(read_table(spark, data_dir, "listings", HAS_LOCATION), ["row_id", *columns])
+
+
 def zone_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What homes cost in each neighbourhood, ranked from the dearest mean price down."""
     figures = {"n_listings": F.count("*"), "n_unitprice": F.count("unitprice")}

@@ -7,6 +7,7 @@ Each output has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -18,6 +19,8 @@ from homeworth.operators.ranking import first_per_group
 from homeworth.session import map_concurrently
 from homeworth.sources import files
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _WHOLE_MARKER = "_WHOLE"
 
@@ -44,6 +47,7 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], object]) ->
     path = f"{folder}/version={max(taken, default=0) + 1:08d}"
     write(path)
     files.write_json(spark, f"{path}/{_MARKER}", {})
+    log.info("Published %s", path)
     return path
 
 

@@ -29,7 +29,8 @@ _PRICES = ("price", "unitprice")
 
 def track_latest_listings(stream: FileStream) -> StreamingQuery:
     """Hold each advert's highest row, its number of rows, and whether they span quarters."""
-    adverts = stream.read(LISTINGS).groupBy(*ADVERT_KEY).agg(
+    listings = stream.read(LISTINGS)
+    adverts = listings.groupBy(*ADVERT_KEY).agg(
         F.max("row_id").alias("row_id"),
         *[F.max_by(name, "row_id").alias(name) for name in ("period_ym", "price", "unitprice")],
         F.count("*").alias("n_rows"),
@@ -47,7 +48,8 @@ def track_zone_prices(stream: FileStream, zones: DataFrame) -> StreamingQuery:
     index = zone_index(zones)
 
     def pooled(batch: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
-        fresh = index.join(batch).groupBy(*ZONE_QUARTER_KEY).agg(
+        placed = index.join(batch)
+        fresh = placed.groupBy(*ZONE_QUARTER_KEY).agg(
             F.count("*").alias("n_listings"), *[moments(name).alias(name) for name in _PRICES]
         )
         if table.exists():
@@ -60,13 +62,14 @@ def track_zone_prices(stream: FileStream, zones: DataFrame) -> StreamingQuery:
             )
         return fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-    listings = stream.read(LISTINGS).select("row_id", "period_ym", *_PRICES, *COORDINATES)
+    listings = stream.read(LISTINGS).select("period_ym", *_PRICES, *COORDINATES)
     return stream.merge(listings, ZONE_QUARTER_KEY, pooled)
 
 
 def zone_prices(stream: FileStream) -> DataFrame:
     """The current figures of ``track_zone_prices``."""
-    return stream.keyed_table(ZONE_QUARTER_KEY).read().select(
+    stored = stream.keyed_table(ZONE_QUARTER_KEY).read()
+    return stored.select(
         *ZONE_QUARTER_KEY,
         "n_listings",
         *[mean_of(F.col(name)).alias(f"mean_{name}") for name in _PRICES],

@@ -10,7 +10,7 @@ from homeworth.plans.definitions import sql_definition
 from homeworth.sources.catalog import DATASETS
 from homeworth.sources.delimited import read_csv, write_csv
 from homeworth.sources.tables import read_table
-from homeworth.sources.versioned import current_version, read_published
+from homeworth.sources.versioned import current_version, publish_table, read_published
 from tests.support import assert_same_table, run_sql
 
 
@@ -43,6 +43,10 @@ def test_prepare_writes_both_tables_and_its_reports(spark, small_data, raw_tree,
     assert (len(reports["cutoffs"]), len(reports["funnel"])) == (4, 6)
     assert reports["zone_means"] and reports["null_shares"] and reports["adverts_in_several_quarters"]
 
+    run(spark, ["prepare-new", "--input", small_data, "--prepared", str(tmp_path), "--output", f"{tmp_path}/new"])
+    held_out = read_published(spark, f"{tmp_path}/new").where("row_id % 5 = 0")
+    assert_same_table(held_out, run_sql(sql_definition("prepare_test_table"), small_data))
+
 
 def test_a_second_clean_export_replaces_the_first(spark, small_data, medium_data, tmp_path):
     run(spark, ["clean", "--input", medium_data, "--output", str(tmp_path)])
@@ -67,8 +71,15 @@ def test_train_then_score_then_tune(spark, small_data, tmp_path, capsys):
     run(spark, ["tune", "--experiment", experiment, "--grid", '{"max_depth": [1, 4]}'])
     assert json.loads(capsys.readouterr().out)["settings"] == {"max_depth": 4}
 
+    publish_table(spark.read.parquet(f"{experiment}/data/test"), f"{tmp_path}/homes")
+    folders = ["--input", f"{tmp_path}/homes", "--output", str(tmp_path)]
+    run(spark, ["tune", "--experiment", experiment, "--grid", '{"max_depth": [1]}'])
+    run(spark, ["score", "--tuned", "--experiment", experiment, *folders])
+    assert read_published(spark, f"{tmp_path}/scored").select("predicted").distinct().count() == 2
+
 
 def test_a_report_takes_options(spark, small_data, tmp_path):
     folders = ["--input", small_data, "--output", str(tmp_path)]
-    run(spark, ["report", "nearest_listings", *folders, "--options", '{"k": 7}', "--csv"])
+    options = json.dumps({"k": 7, "centre": {"longitude": -3.7, "latitude": 40.42}})
+    run(spark, ["report", "nearest_listings", *folders, "--options", options, "--csv"])
     assert csv_rows(spark, tmp_path / "nearest_listings") == 7

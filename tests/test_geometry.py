@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
+from itertools import pairwise, product
 from statistics import NormalDist
 
 import numpy as np
@@ -117,11 +119,8 @@ def test_bin_and_band_edges(spark):
     assert evaluate(spark, values, "double", lambda v: right_closed_bin(v, low, high, 6)) == [0, 0, 1, 5, None]
     assert evaluate(spark, values, "double", lambda v: left_closed_bin(v, low, high, 6)) == [0, 1, 2, 5, None]
     assert evaluate(spark, [0.0], "double", lambda v: left_closed_bin(v, low, low, 6)) == [0]
-    assert evaluate(spark, [1.0, 0.8, -0.3], "double", lambda v: band(v, R2_EDGES, GRADES[::-1])) == [
-        None,
-        "Green",
-        None,
-    ]
+    r2_grades = evaluate(spark, [1.0, 0.8, -0.3], "double", lambda v: band(v, R2_EDGES, GRADES[::-1]))
+    assert r2_grades == [None, "Green", None]
     assert evaluate(spark, [0.05, None], "double", lambda v: band(v, MAPE_EDGES, GRADES)) == ["Yellow", None]
 
 
@@ -173,3 +172,40 @@ def test_borders_holes_and_overlaps_at_any_cell_size(spark, either_route, cell_s
 def test_a_layer_without_readable_shapes_matches_nothing(spark):
     index = PolygonIndex(small_table(spark, [("a", None)], "name string, wkt string"), ["name"])
     assert index.join(small_table(spark, [(1.0, 1.0)], "longitude double, latitude double")).count() == 0
+
+
+def relation(point, ring) -> str:
+    """By exact arithmetic, and with a ray that runs north rather than east."""
+    (x, y), crossings = point, 0
+    for (x1, y1), (x2, y2) in pairwise(ring):
+        if x1 == x2 == x and min(y1, y2) <= y <= max(y1, y2):
+            return "border"
+        if x1 != x2 and min(x1, x2) <= x <= max(x1, x2):
+            height = y1 + Fraction((y2 - y1) * (x - x1), x2 - x1)
+            if height == y:
+                return "border"
+            crossings += height > y and x < max(x1, x2)
+    return "inside" if crossings % 2 else "outside"
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_tangled_rings_of_very_different_sizes_against_brute_force(spark, either_route, strict):
+    # Random vertices make rings that cross themselves; the last one is vast beside the others.
+    random = np.random.default_rng(11)
+    corners = [random.integers(-8, 9, (n, 2)).tolist() for n in (3, 4, 6, 9, 15, 40)]
+    corners.append([[-(10**6), -(10**6)], [10**6, 10**6], [10**6, -(10**6)]])
+    rings = [[*ring, ring[0]] for ring in corners]
+    texts = ["POLYGON ((" + ", ".join(f"{x} {y}" for x, y in ring) + "))" for ring in rings]
+    points = [*product(range(-9, 10), repeat=2), (0, 0)]
+
+    index = PolygonIndex(small_table(spark, enumerate(texts), "shape int, wkt string"), ["shape"])
+    found = index.join(small_table(spark, points, "longitude double, latitude double"), strict=strict)
+    accepted = {"inside"} if strict else {"inside", "border"}
+    expected = [(*point, i) for point in points for i, ring in enumerate(rings) if relation(point, ring) in accepted]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_skipping_copies_keeps_the_smallest_id(spark):
+    shapes = small_table(spark, [(name, SHAPES["a"]) for name in "cab"], "name string, wkt string")
+    point = small_table(spark, [(1.0, 1.0)], "longitude double, latitude double")
+    assert [row.name for row in PolygonIndex(shapes, ["name"], skip_copies=True).join(point).collect()] == ["a"]

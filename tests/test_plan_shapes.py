@@ -47,6 +47,11 @@ def test_beyond_the_limit_only_bounded_helpers_are_broadcast(spark, plans, name)
         assert "_salts" in broadcast or "_offset" in broadcast
 
 
+@pytest.mark.parametrize("name", ["assign_zones", "tag_listings_within_zone"])
+def test_listings_are_placed_without_a_shuffle_when_the_boundaries_are_small(spark, small_data, name):
+    assert not re.findall(r"\bExchange|Aggregate", plan_of(reports()[name](spark, small_data)))
+
+
 def test_a_hot_advert_is_cut_down_before_the_shuffle(plans):
     assert re.search(
         r"Exchange hashpartitioning\(assetid.*\n.*WindowGroupLimit.*Partial", plans("deduplicate_listings")

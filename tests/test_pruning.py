@@ -1,0 +1,74 @@
+"""Models read off a larger fit, against models fitted directly."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import DenseVector
+
+from homeworth.ml.learners import PREDICTED, learner
+from homeworth.ml.pruning import GrownTrees
+from homeworth.ml.stages import FeatureVector
+from homeworth.ml.training import model_pipeline, predict
+from homeworth.ml.tuning import fit_candidate, grid_search
+from homeworth.operators.splitting import random_fold
+
+
+@pytest.fixture(scope="module")
+def frame():
+    random = np.random.default_rng(3)
+    homes = pd.DataFrame({"row_id": range(60), "x": random.permutation(60), "z": random.permutation(60)})
+    return homes.assign(y=np.sin(homes.x / 9) + homes.z / 60 + random.normal(0, 0.3, 60))
+
+
+@pytest.fixture(scope="module")
+def matrix(spark, frame):
+    return FeatureVector(["x", "z"]).transform(spark.createDataFrame(frame).repartition(1))
+
+
+def predictions(model, matrix) -> list[float]:
+    return [row[1] for row in sorted(model.transform(matrix).select("row_id", PREDICTED).collect())]
+
+
+def exhaustive_tree(rows: pd.DataFrame, max_depth: int, min_split: int) -> pd.Series:
+    """Each row's leaf mean in the tree that tries every possible split."""
+    if max_depth == 0 or len(rows) < min_split:
+        return pd.Series(rows.y.mean(), rows.index)
+    cuts = [rows[name] <= value for name in "xz" for value in sorted(rows[name])[:-1]]
+    best = min(cuts, key=lambda left: sum(rows.y[side].var(ddof=0) * side.sum() for side in (left, ~left)))
+    return pd.concat([exhaustive_tree(rows[side], max_depth - 1, min_split) for side in (best, ~best)]).sort_index()
+
+
+def test_every_pruning_equals_a_tree_grown_with_those_limits(frame, matrix):
+    variants = [{"max_depth": depth, "min_split": rows} for depth, rows in ((2, 2), (12, 2), (12, 7), (4, 10), (3, 61))]
+    grown = GrownTrees(learner("tree", "y", min_leaf=1), variants, matrix)
+    for variant in variants:
+        found = predictions(PipelineModel([grown.model, grown.pruned(**variant)]), matrix)
+        assert found == pytest.approx(exhaustive_tree(frame, **variant).tolist())
+
+
+def test_importances_count_only_the_remaining_splits(matrix):
+    pruned = GrownTrees(learner("tree", "y", min_leaf=1), [{"max_depth": 8}], matrix).pruned(max_depth=2)
+    direct = learner("tree", "y", min_leaf=1, max_depth=2).fit(matrix)
+    assert pruned.featureImportances.toArray() == pytest.approx(direct.featureImportances.toArray())
+
+
+def test_a_smaller_forest_is_the_mean_of_the_first_trees(frame, matrix):
+    grown = GrownTrees(learner("forest", "y"), [{"n_trees": 2}, {"n_trees": 5}], matrix)
+    first, second, *others = grown.model.trees
+    vectors = [DenseVector(point) for point in frame[["x", "z"]].to_numpy()]
+    expected = [(first.predict(vector) + second.predict(vector)) / 2 for vector in vectors]
+    assert len(others) == 3
+    assert predictions(PipelineModel([grown.model, grown.pruned(n_trees=2)]), matrix) == pytest.approx(expected)
+
+
+def test_a_refitted_and_reloaded_candidate_has_the_score_of_the_search(spark, frame, tmp_path):
+    rows, fold = spark.createDataFrame(frame), random_fold("row_id", 2)
+    pipeline = model_pipeline(learner("tree", "y"), ["x"])
+    *_, candidate = grid_search(pipeline, rows, {"max_depth": [6, 3], "min_split": [2, 9]}, folds=2)
+    fit_candidate(pipeline, rows.where(fold != 0), candidate.settings).save(f"{tmp_path}/model")
+    scored = predict(PipelineModel.load(f"{tmp_path}/model"), rows.where(fold == 0)).toPandas()
+    assert candidate.settings == {"max_depth": 3, "min_split": 9}
+    assert candidate.fold_rmse[0] == pytest.approx(np.sqrt(((scored.y - scored.predicted) ** 2).mean()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from homeworth.operators.joins import join_lookup, union_by_name
 from homeworth.operators.quantiles import column_quantile, quantiles, summarize
 from homeworth.operators.ranking import number_rows, number_within, quantile_classes, top_per_group
+from homeworth.session import BROADCAST_ROWS
 from homeworth.sources.tables import small_table
 from tests import support
 from tests.support import as_if_huge, assert_same_table
@@ -85,15 +86,8 @@ def test_top_per_group_below_and_beyond_the_window_limit(skewed, k):
 
 def test_equal_scores_share_a_quantile_class(spark):
     scores = small_table(spark, enumerate([0.0, 0.0, 0.0, 0.0, 1.0, 2.0, 3.0]), "id int, score double")
-    assert [row.quantile_class for row in sorted(quantile_classes(scores, "score", "id", 3).collect())] == [
-        0,
-        0,
-        0,
-        0,
-        1,
-        2,
-        2,
-    ]
+    graded = sorted(quantile_classes(scores, "score", "id", 3).collect())
+    assert [row.quantile_class for row in graded] == [0, 0, 0, 0, 1, 2, 2]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -103,6 +97,23 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, either_route, how):
     assert_same_table(join_lookup(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_condition_is_part_of_the_join(spark, either_route, how):
+    facts = small_table(spark, [("a", 1), ("a", 5), ("b", 5)], "key string, x int")
+    lookup = small_table(spark, [("a", 2), ("a", 9)], "key string, low int")
+    joined = join_lookup(facts, lookup, ["key"], how, condition=F.col("x") > F.col("low"))
+    unmatched = {("a", 1, None), ("b", 5, None)} if how == "left" else set()
+    assert sorted(map(tuple, joined.collect())) == sorted({("a", 5, 2)} | unmatched)
+
+
+def test_a_key_below_the_task_limit_is_salted_if_it_would_hold_up_the_others(spark):
+    facts = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    with support.settings(spark, {BROADCAST_ROWS: 0, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_lookup(facts, spark.range(1).toDF("key"), ["key"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and len(sizes) > 1
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed):
     lookup = small_table(spark, [("hot", 1)], "key string, value int")
     with as_if_huge(spark), support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
