@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeworth.ml.stages import FEATURES
 from homeworth.ml.training import training_rows
 from homeworth.operators.splitting import SEED
 from homeworth.sources.tables import small_table
@@ -21,17 +22,22 @@ def kmeans_clusters(
 
     Rows at the same point are fitted as one weighted point. The fit ends when no centre moves by ``tolerance``.
     """
-    x, y = xy
-    with training_rows(df.groupBy(x, y).count(), xy) as (sites, n_sites):
-        if n_sites > k:
-            learner = KMeans(k=k, seed=seed, maxIter=iterations, tol=tolerance, weightCol="count")
-            centres = learner.fit(sites.withColumn("features", array_to_vector(F.array(x, y)))).clusterCenters()
-        else:
-            centres = sites.select(x, y).collect()
-    centres = [(float(centre_x), float(centre_y)) for centre_x, centre_y in centres] or [(0.0, 0.0)]
-    squares = F.array(*[F.expr(f"pow({x} - {cx!r}D, 2) + pow({y} - {cy!r}D, 2)") for cx, cy in centres])
-    clustered = df.withColumn("cluster_id", (F.array_position(squares, F.array_min(squares)) - 1).cast("int"))
-    sizes = clustered.groupBy("cluster_id").count().collect()
-    summary = [(cluster, *centres[cluster], size) for cluster, size in sizes]
-    schema = "cluster_id int, centre_x double, centre_y double, cluster_size long"
-    return clustered.join(F.broadcast(small_table(df.sparkSession, summary, schema)), "cluster_id")
+    point = array_to_vector(F.array(*xy))
+    with training_rows(df.groupBy(*xy).count(), xy) as (sites, n_sites):
+        if n_sites <= k:
+            own_clusters = _clusters(df.sparkSession, [(i, *site) for i, site in enumerate(sites.collect())])
+            return df.join(own_clusters, [F.col(xy[0]) == F.col("centre_x"), F.col(xy[1]) == F.col("centre_y")])
+        learner = KMeans(
+            k=k, seed=seed, maxIter=iterations, tol=tolerance, weightCol="count", predictionCol="cluster_id"
+        )
+        sites = sites.withColumn(FEATURES, point)
+        model = learner.fit(sites)
+        sizes = model.transform(sites).groupBy("cluster_id").sum("count").collect()
+    centres = model.clusterCenters()
+    clusters = _clusters(df.sparkSession, [(cluster, *centres[cluster].tolist(), size) for cluster, size in sizes])
+    return model.transform(df.withColumn(FEATURES, point)).drop(FEATURES).join(clusters, "cluster_id")
+
+
+def _clusters(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """The table of the at most ``k`` clusters."""
+    return F.broadcast(small_table(spark, rows, "cluster_id int, centre_x double, centre_y double, cluster_size long"))

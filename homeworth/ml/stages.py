@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.columns import as_column, quoted
@@ -195,25 +195,35 @@ class FeatureVector(_ColumnStage, Transformer):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         names, missing = list(self.getInputCols()), _number(self.getOrDefault(self.missing))
-        parts = [F.expr(f"coalesce(double({quoted(name)}), {missing})") for name in names]
-        sizes = {}
-        for column in self.getOrDefault(self.indicators):
-            about = df.schema[column].metadata
-            if size := len(about["names"]):
-                sizes[len(parts)] = {"ml_attr": {"num_attrs": size}}
-                parts.append(_one_hot(f"({quoted(column)} - {about['start']})", size))
-                names += about["names"]
-        inputs = df.select("*", *[part.alias(f"_feature{i}", metadata=sizes.get(i)) for i, part in enumerate(parts)])
-        assembler = VectorAssembler(inputCols=inputs.columns[len(df.columns) :], outputCol=FEATURES)
-        entries = [{"idx": i, "name": name} for i, name in enumerate(names)]
-        named = {"ml_attr": {"num_attrs": len(names), "attrs": {"numeric": entries}}}
-        return assembler.transform(inputs).drop(*assembler.getInputCols()).withMetadata(FEATURES, named)
-
-
-def _one_hot(position: str, size: int) -> Column:
-    """A vector with a 1 at the position, or all zeros where that is null."""
-    hot = f"concat(array_repeat(0D, {position}), array(1D), array_repeat(0D, {size - 1} - {position}))"
-    return array_to_vector(F.expr(f"coalesce({hot}, array_repeat(0D, {size}))"))
+        numbers = f"cast(array({', '.join(map(quoted, names))}) AS array<double>)"
+        vector = array_to_vector(F.expr(f"transform({numbers}, number -> coalesce(number, {missing}))"))
+        indexes = [name for name in self.getOrDefault(self.indicators) if df.schema[name].metadata["names"]]
+        if not indexes:
+            return df.select("*", vector.alias(FEATURES, metadata=_vector_metadata(names)))
+
+        inputs, parts = df.select("*", vector.alias("_numbers", metadata=_vector_metadata(names))), ["_numbers"]
+        for index in indexes:
+            parts.append(f"_indicators{len(parts)}")
+            inputs = _one_hot(inputs, index, parts[-1])
+            names += df.schema[index].metadata["names"]
+        assembler = VectorAssembler(inputCols=parts if self.getInputCols() else parts[1:], outputCol=FEATURES)
+        return assembler.transform(inputs).drop(*parts).withMetadata(FEATURES, _vector_metadata(names))
+
+
+def _vector_metadata(names: Sequence[str]) -> dict[str, Any]:
+    entries = [{"idx": i, "name": name} for i, name in enumerate(names)]
+    return {"ml_attr": {"num_attrs": len(names), "attrs": {"numeric": entries}}}
+
+
+def _one_hot(df: DataFrame, index: str, name: str) -> DataFrame:
+    """Add a category index as a sparse vector. Null is a last category, which the encoder leaves all zero."""
+    about = df.schema[index].metadata
+    size = len(about["names"])
+    # Told the number of categories, the encoder has no need to read the table.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+    position = F.coalesce(as_column(index) - about["start"], F.lit(size)).cast("double")
+    placed = df.select("*", position.alias("_position", metadata=nominal))
+    return OneHotEncoder(inputCol="_position", outputCol=name).fit(placed).transform(placed).drop("_position")
 
 
 def feature_names(df: DataFrame) -> list[str]:

@@ -145,7 +145,7 @@ class PolygonIndex:
 
 
 def _edges(shapes: DataFrame, attributes: list[str], wkt: str) -> DataFrame:
-    """Every edge of every readable shape, pointing north, with its polygon's number ``part`` and its ring's ``code``."""
+    """Every edge of every readable shape, pointing north, with its polygon (``part``) and its ring's ``code``."""
     points, ring = F.col("_points"), F.col("_ring")
     extremes = [end(axis) for end in (F.array_min, F.array_max) for axis in (points.x, points.y)]
     pieces = F.arrays_zip(
@@ -174,7 +174,8 @@ def _strips(edges: DataFrame, attributes: list[str]) -> DataFrame:
     shape = Window.partitionBy(attributes[0])
     finest = 1e-12 * F.max(F.abs(edge.y1) + F.abs(edge.y2) + 1).over(shape)
     wanted = F.greatest(2 * F.avg(edge.y2 - edge.y1).over(shape), finest)
-    by_polygon = F.transform(F.array_distinct("_edges.part"), lambda part: F.filter("_edges", lambda e: e.part == part))
+    parts = F.array_distinct("_edges.part")
+    by_polygon = F.transform(parts, lambda part: F.filter("_edges", lambda member: member.part == part))
     return (
         edges.withColumn("_height", F.pow(F.lit(2), F.rint(F.log2(wanted))))
         .withColumn("_number", F.explode(F.sequence(F.floor(edge.y1 / height), F.floor(edge.y2 / height))))
