@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             merged = join_lookup(merged, merge.table.withColumnRenamed("node", end), [end], size=merge.rows)
             merged = merged.drop(end).withColumnRenamed("leader", end)
-        links = stage(merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        contracted = merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        superseded, links = links, stage(contracted)
+        superseded.discard()
         merges.append(merge)
 
     labels = materialize(links.table.groupBy().applyInArrow(_label_small_graph, "node long, component long"))

@@ -41,7 +41,7 @@ def dbscan(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples:
     points = df.select(id_col, F.col(x).alias("x"), F.col(y).alias("y"))
     sites = points.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min(id_col).cast("long").alias("site"))
     sites = _mark_core(stage(sites.withColumns(_cell_of(eps))), eps, min_samples)
-    core = Staged(sites.table.where("is_core"), sites.measures["core"], {})
+    core = Staged(sites.table.where("is_core"), sites.measures["core"])
 
     # A core cell is named after its smallest core id, so a component's label is its cluster's smallest.
     outposts = [F.max_by(F.struct("x", "y"), dx * F.col("x") + dy * F.col("y")) for dx, dy in _DIRECTIONS]

@@ -46,18 +46,18 @@ def global_closeness(edges: DataFrame, nodes: DataFrame, length: str = "length_m
         return left.cogroup(right).applyInArrow(lambda a, b: solve(a, b, pivots), schema)
 
     # Paths enter a tile at a pivot or over its border. Passes repeat until no entry gets shorter.
-    known = layout.where("pivot IS NOT NULL").selectExpr("tile", "node", "pivot", "0D AS distance", "true AS is_new")
+    starts = layout.where("pivot IS NOT NULL").selectExpr("tile", "node", "pivot", "0D AS distance", "true AS is_new")
+    entries = stage(starts, improved=F.count("*"))
     is_new = F.coalesce(F.min("distance") < F.min("before"), F.lit(True))
-    while True:
+    while entries.measures["improved"]:
+        known = entries.table
         offers = in_tiles(known.where("is_new"), _leave_tile, "tile int, node long, pivot long, distance double")
         both = known.withColumn("before", F.col("distance")).unionByName(offers, allowMissingColumns=True)
         best = both.groupBy("tile", "node", "pivot").agg(F.min("distance").alias("distance"), is_new.alias("is_new"))
-        written = stage(best, improved=F.count_if("is_new"))
-        known = written.table
-        if not written.measures["improved"]:
-            break
+        superseded, entries = entries, stage(best, improved=F.count_if("is_new"))
+        superseded.discard()
 
-    sums = layout.join(in_tiles(known, _sum_over_pivots, "node long, to_pivots double"), "node", "left")
+    sums = layout.join(in_tiles(entries.table, _sum_over_pivots, "node long, to_pivots double"), "node", "left")
     total = F.col("to_pivots") * F.col("n_reached") / F.least("n_reached", F.lit(pivots))
     return sums.select(
         F.col("node").alias("node_id"),

@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.homeworth.taskRows"
 BROADCAST_ROWS = "spark.homeworth.broadcastRows"
 CONCURRENT_JOBS = "spark.homeworth.concurrentJobs"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# These give way to anything set with ``spark-submit --conf`` or in the cluster's defaults.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,6 +23,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The streams keep state for every key that they have seen, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# These cannot be changed once a session runs.
+_START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -35,8 +45,20 @@ Result = TypeVar("Result")
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("homeworth").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("homeworth").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    chosen = {*dict(spark.sparkContext.getConf().getAll()), *(settings or {})}
+    for name in defaults.keys() - chosen:
+        spark.conf.set(name, defaults[name])
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this machine's one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_rows(spark: SparkSession) -> int:

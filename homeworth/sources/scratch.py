@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeworth.session import is_local
 from homeworth.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_made_here: list[str] = []
+_made_here: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,13 @@ class Staged:
 
     table: DataFrame
     rows: int
-    measures: dict[str, Any]
+    measures: dict[str, Any] = field(default_factory=dict)
+    path: str | None = None
+
+    def discard(self) -> None:
+        """Free the table's files. Loops call this once the next pass is written, to hold two passes at most."""
+        if self.path in _made_here:
+            _remove(self.table.sparkSession, self.path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -35,7 +42,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="homeworth-"))
     return context.getCheckpointDir()
@@ -44,30 +51,39 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     path = f"{_shared_folder(spark).rstrip('/')}/homeworth-{purpose}-{uuid.uuid4().hex}"
-    _made_here.append(path)
+    _made_here.add(path)
     return path
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    _made_here.remove(path)
+    system, location = files.locate(spark, path)
+    system.delete(location, True)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames built on them stop working."""
-    while _made_here:
-        system, location = files.locate(spark, _made_here.pop())
-        system.delete(location, True)
+    for path in list(_made_here):
+        _remove(spark, path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it as a stored table."""
-    path = scratch_path(df.sparkSession, "table")
+def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return it as a stored table."""
+    return _write(df, scratch_path(df.sparkSession, "table"))
+
+
 def stage(df: DataFrame, **measures: Column) -> Staged:
     """Materialize ``df``, then count its rows and take the given aggregates from the stored table.
 
     ``Observation`` would save that scan, but in Spark 4.1 using it makes the session unserialisable, which
     breaks every Spark ML model that carries a training summary.
     """
-    table = materialize(df)
+    path = scratch_path(df.sparkSession, "table")
+    table = _write(df, path)
     rows, *values = table.agg(F.count("*"), *measures.values()).collect()[0]
-    return Staged(table, rows, dict(zip(measures, values)))
+    return Staged(table, rows, dict(zip(measures, values)), path)

@@ -1,7 +1,7 @@
 """The streaming jobs.
 
 None sets a watermark: listings turn up quarters late and predictions are logged twice days apart, and all of
-them must count. State therefore lives as long as the job; give it the RocksDB state store on a cluster.
+them must count. State therefore lives as long as the job, which is why ``build_session`` keeps it in RocksDB.
 """
 
 from __future__ import annotations

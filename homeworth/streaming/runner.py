@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from homeworth.session import SHUFFLE_PARTITIONS
 from homeworth.sources.tables import nan_to_null
 from homeworth.sources.versioned import KeyedTable
 
 _COMPACT_AFTER = 32
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -65,9 +65,9 @@ class FileStream:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        session_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.partitions or session_partitions)
+        session_partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or session_partitions)
         try:
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress").start()
         finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, session_partitions)

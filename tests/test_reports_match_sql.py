@@ -7,7 +7,7 @@ import pytest
 
 from homeworth.plans.definitions import has_sql_definition, sql_definition
 from homeworth.plans.registry import reports
-from tests.support import as_if_huge, assert_same_table, run_all, run_sql
+from tests.support import TABLES, altered_copy, as_if_huge, assert_same_table, run_all, run_sql
 
 EXACT = [name for name in reports() if has_sql_definition(name)]
 # Between them, these use every operator that changes its method with the size of the data.
@@ -24,6 +24,16 @@ SIZE_DEPENDENT = [
     "supported_zone_residuals",
     "zone_box_stats",
 ]
+# These keep a row per column, pair or rule even without data. Their SQL, which finds those in the data, does not.
+FIXED_ROW_COUNTS = {
+    "correlation_matrix": 780,
+    "describe_listings": 40,
+    "price_correlation_ranking": 37,
+    "profile_listings": 46,
+    "rule_violations": 7,
+    "screen_columns": 46,
+    "segment_premium": 4,
+}
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +46,16 @@ def on_damaged(spark, damaged_data):
     return run_all(spark, EXACT, damaged_data)
 
 
+@pytest.fixture(scope="module")
+def empty_data(small_data, tmp_path_factory):
+    return altered_copy(small_data, tmp_path_factory.mktemp("empty"), **{t: f"FROM {t} LIMIT 0" for t in TABLES})
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty_data):
+    return run_all(spark, EXACT, empty_data)
+
+
 @pytest.fixture(scope="module")
 def by_huge_routes(spark, damaged_data):
     with as_if_huge(spark, task_rows=400):
@@ -54,18 +74,27 @@ def test_on_damaged_and_skewed_tables(name, on_damaged, damaged_data):
     assert_same_table(on_damaged[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_on_empty_tables(name, on_empty, empty_data):
+    if name in FIXED_ROW_COUNTS:
+        assert on_empty[name].result().num_rows == FIXED_ROW_COUNTS[name]
+    else:
+        assert_same_table(on_empty[name].result(), run_sql(sql_definition(name), empty_data))
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_routes_for_huge_tables_give_the_same_rows(name, by_huge_routes, damaged_data):
     assert_same_table(by_huge_routes[name].result(), run_sql(sql_definition(name), damaged_data))
 
 
 @pytest.mark.parametrize(
-    "other", [
+    "other",
+    [
         {"k": [1, 2], "x": [2.0, 1.0]},
         {"k": [1, 2], "x": [1.0, None]},
         {"k": [1], "x": [1.0]},
         {"k": [1, 2], "x": [1, 2]},
-    ]
+    ],
 )
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
