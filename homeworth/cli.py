@@ -11,8 +11,9 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homeworth.functions.columns import as_column
 from homeworth.ml.experiments import Experiment
-from homeworth.ml.learners import PRESETS
+from homeworth.ml.learners import PREDICTED, PRESETS
 from homeworth.ml.tuning import FULL_GRIDS, tune_experiment
 from homeworth.operators.accuracy import format_metrics
 from homeworth.operators.vicinity import Location
@@ -103,7 +104,8 @@ def record(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Value a table with a saved model."""
-    return modelling.score_table(args.experiment, _input_table(spark, args), args.output, args.tuned)
+    scored = modelling.score_table(args.experiment, _input_table(spark, args), args.output, args.tuned)
+    return scored.select(PREDICTED, *map(as_column, scored.drop(PREDICTED).columns))
 
 
 def tune(spark: SparkSession, args: Arguments) -> None:
@@ -191,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
 def _execute(spark: SparkSession, args: Arguments) -> None:
     result = args.action(spark, args)
     if result is not None:
-        result.select(result.columns[:10]).show(10)
+        result.select(*map(as_column, result.columns[:10])).show(10)
 
 
 def run(spark: SparkSession, argv: Sequence[str]) -> None:

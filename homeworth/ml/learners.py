@@ -17,7 +17,7 @@ PREDICTED = "predicted"
 # presets are kept small; their variants trade time for accuracy.
 PRESETS: dict[str, tuple[type[Estimator], dict[str, Any]]] = {
     "tree": (DecisionTreeRegressor, {"max_depth": 10, "min_leaf": 10, "max_bins": 64}),
-    "forest": (RandomForestRegressor, {"n_trees": 100, "max_depth": 7, "min_leaf": 3, "cacheNodeIds": True}),
+    "forest": (RandomForestRegressor, {"n_trees": 100, "max_depth": 8, "min_leaf": 3, "cacheNodeIds": True}),
     "forest_deep": (
         RandomForestRegressor,
         {"n_trees": 100, "max_depth": 14, "min_leaf": 5, "max_features": "all", "max_bins": 64, "cacheNodeIds": True},

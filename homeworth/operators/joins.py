@@ -47,8 +47,8 @@ def join_lookup(
     hot = F.broadcast(_hot_keys(facts if skewed_like is None else skewed_like, on))
     facts, lookup = (side.join(hot, on, "left") for side in (facts, lookup))
     salts = F.coalesce("_salts", F.lit(1)).cast("long")
-    # The salt depends on the row alone, so a retried task sends every row to the same place.
-    facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*"), salts)).drop("_salts")
+    # The partition number tells identical rows apart. Unlike a random salt, it is the same when a task is retried.
+    facts = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts)).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return _join(facts, lookup.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 

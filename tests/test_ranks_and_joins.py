@@ -114,6 +114,14 @@ def test_a_key_below_the_task_limit_is_salted_if_it_would_hold_up_the_others(spa
     assert sum(sizes) == 100_000 and len(sizes) > 1
 
 
+def test_salting_spreads_identical_rows(spark):
+    copies = spark.range(0, 3200, numPartitions=32).select(F.lit(0).alias("key"))
+    with as_if_huge(spark), support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_lookup(copies, small_table(spark, [(0,)], "key int"), ["key"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3200 and max(sizes) < 1600
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed):
     lookup = small_table(spark, [("hot", 1)], "key string, value int")
     with as_if_huge(spark), support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -148,9 +148,17 @@ def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_only_they_are_cleared(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "_made_here", [])
+    monkeypatch.setattr(scratch, "_made_here", set())
     stored = scratch.materialize(spark.range(3)).inputFiles()[0]
     shared = spark.conf.get(scratch.SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in stored
     scratch.clear_scratch(spark)
     assert files.exists(spark, shared) and not files.exists(spark, stored)
+
+
+def test_discarding_frees_one_staged_table_and_never_another_folder(spark, tmp_path):
+    superseded, current = (scratch.stage(spark.range(n)) for n in (2, 3))
+    superseded.discard()
+    scratch.Staged(current.table, current.rows, path=str(tmp_path)).discard()
+    assert not files.exists(spark, superseded.path)
+    assert current.table.count() == 3 and tmp_path.exists()
