@@ -15,26 +15,47 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWriter, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.functions.columns import as_column, quoted
 from homeworth.operators.quantiles import column_quantile, melt
 from homeworth.operators.ranking import first_per_group
+from homeworth.sources import files
 
 FEATURES = "features"
 # Fitted categories travel inside the model. Use ``label_encode`` for columns with more values.
 MAX_CATEGORIES = 20_000
 
 
-class _ColumnStage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+class _StageWriter(DefaultParamsWriter):
+    """Writes a stage's one line of metadata directly. Spark's own writer makes a Python call per core for it."""
+
+    def saveImpl(self, path: str) -> None:
+        stage, spark = self.instance, self.sparkSession
+        metadata = {
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
+            "uid": stage.uid,
+            "sparkVersion": spark.version,
+            "paramMap": {param.name: value for param, value in stage.extractParamMap().items()},
+            "defaultParamMap": {},
+        }
+        files.write_json(spark, f"{path}/metadata/stage.json", metadata, indent=None)
+
+
+class _SavedStage(DefaultParamsReadable, MLWritable):
+    def write(self) -> _StageWriter:
+        return _StageWriter(self)
+
+
+class _ColumnStage(HasInputCols, _SavedStage):
     def __init__(self, columns: Sequence[str] = ()):
         super().__init__()
         self._set(inputCols=list(columns))
 
 
-class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
+class FittedStage(Model, _SavedStage):
     """A stage whose ``learned`` values are one JSON parameter, so that Spark ML saves them with the pipeline."""
 
     state = Param(Params._dummy(), "state", "what was learned, as JSON", TypeConverters.toString)

@@ -101,7 +101,9 @@ class PolygonIndex:
         cell = {"_column": F.floor(self._in_columns(xy[0])), "_row": F.floor(self._in_rows(xy[1]))}
         return points.withColumn("_level", F.explode(F.lit(self._levels))).withColumns(cell)
 
-    def _match(self, points: DataFrame, xy: Sequence[str], strict: bool, how: str, sampled: DataFrame) -> DataFrame:
+    def _match(
+        self, points: DataFrame, xy: Sequence[str], strict: bool, how: str, skewed_like: DataFrame | None = None
+    ) -> DataFrame:
         matched = join_lookup(
             self._in_cells(points, xy),
             self._index,
@@ -109,7 +111,7 @@ class PolygonIndex:
             how,
             size=self._size,
             condition=_strip_holds(*map(F.col, xy), strict),
-            skewed_like=self._in_cells(sampled, xy),
+            skewed_like=None if skewed_like is None else self._in_cells(skewed_like, xy),
         )
         return matched.select(*points.columns, *self._attributes)
 
@@ -125,14 +127,14 @@ class PolygonIndex:
         If ``points`` comes out of another join, give that join's input as ``skewed_like``: crowded cells are
         then found without running it twice.
         """
-        return self._match(points, xy, strict, "inner", points if skewed_like is None else skewed_like)
+        return self._match(points, xy, strict, "inner", skewed_like)
 
     def left_join(
         self, points: DataFrame, id_col: str, xy: Sequence[str] = COORDINATES, strict: bool = False
     ) -> DataFrame:
         """As ``join``, but a point in no shape stays, with null attributes. ``id_col`` must be unique."""
         if len(self._levels) == 1:
-            return self._match(points, xy, strict, "left", points)
+            return self._match(points, xy, strict, "left")
         # A point is looked up once per grid, so an outer join would repeat it for each grid that it misses.
         return points.join(self.join(points.select(id_col, *xy), xy, strict).drop(*xy), id_col, "left")
 

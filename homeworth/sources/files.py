@@ -31,12 +31,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write a new JSON file; an existing file is an error."""
     system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+        stream.write(json.dumps(document, indent=indent, ensure_ascii=False).encode())
     finally:
         stream.close()
 
