@@ -25,6 +25,7 @@ def join_lookup(
     size: int | None = None,
     condition: Column | None = None,
     skewed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Equi-join that stays balanced when one key holds much of ``facts``.
 
@@ -35,6 +36,7 @@ def join_lookup(
     :param size: a known bound on the rows of ``lookup``. Without it, the lookup is written and counted first.
     :param condition: what a pair of rows must meet besides having equal keys.
     :param skewed_like: a table with about the same keys as ``facts`` that is cheaper to sample.
+    :param spread_by: id columns that scatter a hot key's rows. Without any, rows scatter by their input partition.
     """
     on = list(on)
     if size is None:
@@ -47,8 +49,9 @@ def join_lookup(
     hot = F.broadcast(_hot_keys(facts if skewed_like is None else skewed_like, on))
     facts, lookup = (side.join(hot, on, "left") for side in (facts, lookup))
     salts = F.coalesce("_salts", F.lit(1)).cast("long")
-    # The partition number tells identical rows apart. Unlike a random salt, it is the same when a task is retried.
-    facts = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts)).drop("_salts")
+    # Unlike a random salt, this one is the same when a task is retried, and it keeps no other column from being pruned.
+    scatter = F.xxhash64(F.spark_partition_id(), *spread_by) if spread_by else F.spark_partition_id()
+    facts = facts.withColumn("_salt", F.pmod(scatter, salts)).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return _join(facts, lookup.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
