@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -20,6 +23,7 @@ from homeworth.sources import files
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _made_here: set[str] = set()
+_temporary: ContextVar[set[str] | None] = ContextVar("temporary_scratch", default=None)
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     path = f"{_shared_folder(spark).rstrip('/')}/homeworth-{purpose}-{uuid.uuid4().hex}"
     _made_here.add(path)
+    if (scope := _temporary.get()) is not None:
+        scope.add(path)
     return path
 
 
@@ -67,6 +73,29 @@ def clear_scratch(spark: SparkSession) -> None:
         _remove(spark, path)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[Staged], Staged]]:
+    """Remove the scratch folders that the block makes when it ends, except tables passed to the yielded function.
+
+    Folders that other threads make meanwhile are left alone.
+    """
+    outer, scope = _temporary.get(), set()
+
+    def keep(staged: Staged) -> Staged:
+        scope.remove(staged.path)
+        if outer is not None:
+            outer.add(staged.path)
+        return staged
+
+    token = _temporary.set(scope)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        for path in scope & _made_here:
+            _remove(spark, path)
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
