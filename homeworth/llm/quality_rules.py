@@ -31,15 +31,16 @@ _CHARACTER_CLASSES = {
     "n_punctuation": string.punctuation,
 }
 STATISTICS = ("n_words", "word_chars", "n_short_words", "n_repeat_words", "n_lines", "n_dup_lines", *_CHARACTER_CLASSES)
-# The forest sees ratios, so that length alone makes no document unusual.
+# The forest sees ratios (part, whole, allowance), so that length alone makes no document unusual. Ratios below their
+# allowance all look alike: good pages repeat a heading or a footer too.
 _RATIOS = (
-    ("word_chars", "n_words"),
-    ("n_short_words", "n_words"),
-    ("n_repeat_words", "n_words"),
-    ("n_symbols", "n_words"),
-    ("n_dup_lines", "n_lines"),
-    ("n_capitals", "word_chars"),
-    ("n_punctuation", "word_chars"),
+    ("word_chars", "n_words", 0.0),
+    ("n_short_words", "n_words", 0.0),
+    ("n_symbols", "n_words", 0.0),
+    ("n_capitals", "word_chars", 0.0),
+    ("n_punctuation", "word_chars", 0.0),
+    ("n_repeat_words", "n_words", 0.2),
+    ("n_dup_lines", "n_lines", 0.3),
 )
 
 
@@ -141,7 +142,8 @@ def _count(texts: Texts) -> pa.Array:
 
 def _ratios(statistics: pa.StructArray) -> np.ndarray:
     counts = {name: statistics.field(name).to_numpy() for name in STATISTICS}
-    return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in _RATIOS])
+    ratios = [np.maximum(counts[part] / np.maximum(counts[whole], 1), allowance) for part, whole, allowance in _RATIOS]
+    return np.column_stack(ratios)
 
 
 def _anomaly(forest: IsolationForest, statistics: Column) -> Column:
