@@ -21,6 +21,9 @@ from homeworth.operators.joins import join_lookup
 from homeworth.operators.ranking import number_rows
 from homeworth.sources.scratch import Staged, stage
 
+# The weights of the standard mix, dealt to the sources in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -32,10 +35,13 @@ class Mix:
     def _planned(self) -> DataFrame:
         return join_lookup(self.documents, self.plan.table, ["serial"], size=self.plan.rows)
 
-    def sequence(self) -> DataFrame:
-        """One row per reading of a document, range-sorted by ``position`` from 0 to 1; ``epoch`` counts from 0."""
+    def sequence(self, annotated: bool = True) -> DataFrame:
+        """One row per reading of a document, range-sorted into training order.
+
+        If ``annotated``, a row has its ``position`` from 0 to 1, and as ``epoch`` how often it was read before.
+        """
         readings = self._planned().select("row", "rank", F.posexplode("positions").alias("epoch", "position"))
-        return unpacked(readings.orderBy("position", "rank"), "epoch", "position")
+        return unpacked(readings.orderBy("position", "rank"), *(("epoch", "position") if annotated else ()))
 
     def usage(self) -> DataFrame:
         """One row per input row, range-sorted by its first reading, with the unread ones last.
