@@ -1,4 +1,8 @@
-"""Isolation forest (Liu, Ting and Zhou 2008): unusual points are cut off by few random splits."""
+"""Isolation forest (Liu, Ting and Zhou 2008): unusual points are cut off by few random splits.
+
+A node picks its feature in proportion to that feature's range (Guha, Mishra, Roy and Schrijvers 2016), so features
+must share a unit, and few splits are wasted on those that hold only noise.
+"""
 
 from __future__ import annotations
 
@@ -38,11 +42,11 @@ class IsolationForest:
             pending = [(1, 0, points[random.choice(len(points), rows, replace=False)])]
             while pending:
                 node, depth, held = pending.pop()
-                varying = np.flatnonzero((held != held[:1]).any(axis=0))
-                if depth == height or not len(varying):
+                if depth == height or (held == held[:1]).all():
                     path_lengths[tree, (node << (height - depth)) - (1 << height)] = depth + expected_path(len(held))
                     continue
-                features[tree, node] = varying[random.integers(len(varying))]
+                ranges = np.ptp(held, axis=0)
+                features[tree, node] = random.choice(len(ranges), p=ranges / ranges.sum())
                 values = held[:, features[tree, node]]
                 cuts[tree, node] = random.uniform(values.min(), values.max())
                 above = values > cuts[tree, node]

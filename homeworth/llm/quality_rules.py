@@ -34,7 +34,7 @@ STATISTICS = ("n_words", "word_chars", "n_short_words", "n_repeat_words", "n_lin
 # The forest sees ratios (part, whole, allowance), so that length alone makes no document unusual. Ratios below their
 # allowance all look alike: good pages repeat a heading or a footer too.
 _RATIOS = (
-    ("word_chars", "n_words", 0.0),
+    ("n_words", "word_chars", 0.0),
     ("n_short_words", "n_words", 0.0),
     ("n_symbols", "n_words", 0.0),
     ("n_capitals", "word_chars", 0.0),
@@ -69,13 +69,13 @@ class QualityRules:
 
     @classmethod
     def fit(
-        cls, measured: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256, seed: int = 0
+        cls, measured: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 64, seed: int = 0
     ) -> QualityRules:
         """Learn from ``measured(doc_id, statistics)`` and ``labels(doc_id, quality)``, where 0 marks junk.
 
-        Each tree is grown on ``tree_rows`` documents drawn from all that pass the fixed rules. The threshold is the
-        one that errs on the fewest of all labelled documents that pass them. Unless both labels occur, it is
-        ``UNCALIBRATED_THRESHOLD``.
+        Each tree is grown on ``tree_rows`` documents drawn from all that pass the fixed rules: few enough that a common
+        kind of junk forms no crowd to hide in. The threshold is the one that errs on the fewest of all labelled
+        documents that pass. Unless both labels occur, it is ``UNCALIBRATED_THRESHOLD``.
         """
         passing = measured.where(~fails_fixed_rules(F.col("statistics")))
         draw = F.xxhash64(F.lit(seed), "doc_id", "statistics")
