@@ -63,6 +63,7 @@ class Similarity:
         inverted_lists = np.zeros((len(values), len(sketches)), np.float32)
         inverted_lists[column, owners[listed]] = 1
         overlaps = (inverted_lists.T @ inverted_lists).astype(np.int64)
+        np.fill_diagonal(overlaps, np.bincount(owners))
 
         lasts = [sketch[-1] if len(sketch) == self.sketch_size else np.iinfo(np.int64).max for sketch in sketches]
         within = np.array([sketch.searchsorted(lasts, side="right") for sketch in sketches])
