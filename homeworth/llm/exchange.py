@@ -8,7 +8,6 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homeworth.llm.text import as_lists, run_starts, scramble
 from homeworth.session import SHUFFLE_PARTITIONS
@@ -17,6 +16,7 @@ from homeworth.session import SHUFFLE_PARTITIONS
 Entries = tuple[np.ndarray, np.ndarray]
 
 _ENTRIES_IN_MEMORY = 1 << 20
+_BUCKET = "bucket long, owners array<long>, keys array<long>"
 _LEAN_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -37,22 +37,30 @@ def lean_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def shared_keys(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Iterable[Entries]], expected: int) -> DataFrame:
-    """For each ``owner``, those of its ``keys`` that another owner holds too. A key may be listed more than once.
+    """For each ``owner``, those of its ``keys`` that another owner holds too, sorted and distinct.
 
-    Entries travel as arrays, one per bucket of keys, which costs a fraction of a row for each. A key that repeats
-    within a task sends only one entry to its own bucket, so no bucket is hot however common a key is.
+    Entries travel to their key and back to their owner as arrays, one per bucket, which costs a fraction of a row for
+    each. A key that repeats within a task sends only one entry to its own bucket, so no bucket is hot however common
+    a key is.
 
     :param expected: about how many entries there are; it only sets the number of buckets.
     """
     buckets = max(expected // _ENTRIES_IN_MEMORY, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owners, keys in _in_chunks(entries for batch in batches for entries in entries_of(batch)):
-            yield _by_bucket(owners, keys, buckets)
+            firsts, shared = map(np.flatnonzero, _compare(owners, keys))
+            # Entries that already show their key to be shared go together to a bucket that differs between chunks.
+            sent, routes = np.concatenate([firsts, shared]), np.concatenate([keys[firsts], keys[shared] ^ owners.sum()])
+            yield _by_bucket(owners[sent], keys[sent], routes, buckets)
 
-    dealt = rows.mapInArrow(deal, "bucket long, owners array<long>, keys array<long>")
-    found = dealt.groupBy("bucket").applyInArrow(_shared_in_bucket, "owner long, keys array<long>")
-    return found.groupBy("owner").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    def to_owners(bucket: pa.Table) -> pa.Table:
+        owners, keys = _entries(bucket)
+        _, shared = _compare(owners, keys)
+        return pa.table(_by_bucket(owners[shared], keys[shared], owners[shared], buckets))
+
+    returned = rows.mapInArrow(to_keys, _BUCKET).groupBy("bucket").applyInArrow(to_owners, _BUCKET)
+    return returned.groupBy("bucket").applyInArrow(_keys_by_owner, "owner long, keys array<long>")
 
 
 def _in_chunks(entries: Iterable[Entries]) -> Iterator[np.ndarray]:
@@ -79,21 +87,22 @@ def _compare(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return is_first, is_shared
 
 
-def _by_bucket(owners: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Entries that already show their key to be shared go together to a bucket that differs from chunk to chunk."""
-    firsts, shared = map(np.flatnonzero, _compare(owners, keys))
-    routes = np.concatenate([keys[firsts], keys[shared] ^ owners.sum()])
+def _by_bucket(owners: np.ndarray, keys: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket = (scramble(routes.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(run_starts(bucket[order]))
-    sizes, sent = np.diff(starts, append=len(order)), np.concatenate([firsts, shared])[order]
-    columns = [bucket[order[starts]].astype(np.int64), as_lists(owners[sent], sizes), as_lists(keys[sent], sizes)]
+    sizes = np.diff(starts, append=len(order))
+    columns = [bucket[order[starts]].astype(np.int64), as_lists(owners[order], sizes), as_lists(keys[order], sizes)]
     return pa.record_batch(columns, ["bucket", "owners", "keys"])
 
 
-def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
-    owners, keys = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("owners", "keys"))
-    shared = np.flatnonzero(_compare(owners, keys)[1])
-    shared = shared[np.argsort(owners[shared])]
-    holders, sizes = np.unique_counts(owners[shared])
-    return pa.table({"owner": holders, "keys": as_lists(keys[shared], sizes)})
+def _entries(bucket: pa.Table) -> Entries:
+    return tuple(bucket[name].combine_chunks().flatten().to_numpy() for name in ("owners", "keys"))
+
+
+def _keys_by_owner(bucket: pa.Table) -> pa.Table:
+    owners, keys = _entries(bucket)
+    order = np.lexsort((keys, owners))
+    order = order[run_starts(owners[order]) | run_starts(keys[order])]
+    holders, sizes = np.unique_counts(owners[order])
+    return pa.table({"owner": holders, "keys": as_lists(keys[order], sizes)})

@@ -112,7 +112,7 @@ def _postings(stored: Staged, rows: DataFrame, similarity: Similarity) -> DataFr
     needed = F.least(F.ceil(F.col("n_shingles") * similarity.percent / 100), F.lit(similarity.least_overlap))
     overlapping = materialize(
         shared.join(rows, shared["owner"] == rows["serial"])
-        .select("node", "n_shingles", needed.alias("needed"), F.array_distinct("keys").alias("values"))
+        .select("node", "n_shingles", needed.alias("needed"), F.col("keys").alias("values"))
         .where("size(values) >= needed")
     )
     postings = overlapping.withColumn("value", F.explode("values")).drop("values")

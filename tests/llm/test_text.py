@@ -56,11 +56,11 @@ def test_shared_keys_are_those_of_several_owners(spark):
         for keys in (owners + 1000, owners + 1000, np.where(owners % 3 == 0, -1, owners + 1000), owners % 150):
             yield owners, keys
 
-    found = {row.owner: set(row["keys"]) for row in shared_keys(spark.range(0, 200, 1, 5), entries, 800).collect()}
+    found = {row.owner: row["keys"] for row in shared_keys(spark.range(0, 200, 1, 5), entries, 800).collect()}
     expected = {n: {-1} if n % 3 == 0 else set() for n in range(200)}
     for owner in (*range(50), *range(150, 200)):
         expected[owner].add(owner % 150)
-    assert found == {owner: keys for owner, keys in expected.items() if keys}
+    assert found == {owner: sorted(keys) for owner, keys in expected.items() if keys}
 
 
 def test_lean_disk_restores_the_settings(spark):
