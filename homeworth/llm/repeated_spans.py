@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from homeworth.llm.burrows_wheeler import CollectionIndex
 from homeworth.llm.exchange import Entries, lean_disk, shared_keys
 from homeworth.llm.rows import identity, packed, unpacked
-from homeworth.llm.text import Texts, eights, enumerate_groups, parts, run_starts, scramble, sliding_minimum
+from homeworth.llm.text import Texts, distinct, eights, enumerate_groups, parts, run_starts, scramble, sliding_minimum
 from homeworth.operators.joins import join_lookup
 from homeworth.sources import files
 from homeworth.sources.scratch import Staged, scratch_path, stage
@@ -85,7 +85,7 @@ class _Pieces(NamedTuple):
 def _cut(texts: Texts, window: int) -> _Pieces:
     """Cut texts into pieces such that each window starts in exactly one."""
     joined, bounds = texts.joined()
-    gram = max(window * 2 // 5, SHORTEST_WINDOW)
+    gram = max(window // 2, SHORTEST_WINDOW)
     blocks = eights(np.frombuffer(joined + bytes(window), np.uint8)).copy()
     grams = np.zeros(len(blocks) - gram, np.uint64)
     for at in [*range(0, gram - 8, 8), gram - 8]:
@@ -130,7 +130,7 @@ def _shared_pieces(docs: DataFrame, window: int) -> Staged:
 
     texts = docs.where(F.octet_length("text") >= window).select(identity(), "text")
     texts = texts.withColumn("owner", F.xxhash64("identity"))
-    expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 3 // window
+    expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 4 // window
     anchors = shared_keys(texts.select("owner", "text"), partial(_anchor_entries, window=window), expected)
     shared = stage(anchors, keys=F.sum(F.size("keys")))
     matched = join_lookup(texts, shared.table, ["owner"], size=shared.measures["keys"] or 0)
@@ -161,6 +161,17 @@ def _verdicts(pieces: DataFrame, window: int, folder: str | None, crowded_pieces
 
 
 def _judge_collection(pieces: pa.Table, window: int, folder: str | None) -> pa.Table:
+    # A piece whose anchor is shared only by its own copies has nothing to be sorted against.
+    _, anchor = distinct(pieces["anchor"].to_numpy())
+    has_rival = np.bincount(anchor)[anchor] > 1
+    seen = np.zeros((2, len(pieces)), np.int32)
+    if has_rival.any():
+        seen[:, has_rival] = _seen_spans(pieces.filter(has_rival), window, folder)
+    known = {name: pieces[name] for name in ("anchor", "digest", "first")}
+    return pa.table({**known, "seen_from": seen[0], "seen_to": seen[1]})
+
+
+def _seen_spans(pieces: pa.Table, window: int, folder: str | None) -> tuple[np.ndarray, np.ndarray]:
     lengths, firsts = pc.binary_length(pieces["piece"]).to_numpy(), pieces["first"].to_numpy()
     index = CollectionIndex.build(np.frombuffer(b"".join(pieces["piece"].to_pylist()), np.uint8), lengths, folder)
     runs = np.cumsum(index.common_prefixes < window, dtype=np.int32)
@@ -174,8 +185,7 @@ def _judge_collection(pieces: pa.Table, window: int, folder: str | None) -> pa.T
     seen_from, seen_to = lengths.astype(np.int32), np.zeros(len(lengths), np.int32)
     np.minimum.at(seen_from, piece[seen], offset[seen])
     np.maximum.at(seen_to, piece[seen], offset[seen] + window)
-    known = {name: pieces[name] for name in ("anchor", "digest", "first")}
-    return pa.table({**known, "seen_from": seen_from, "seen_to": seen_to})
+    return seen_from, seen_to
 
 
 def _judge_windows(pieces: DataFrame, window: int) -> DataFrame:
