@@ -34,7 +34,7 @@ class PassFiles:
         self._last: str | pa.Buffer = pa.py_buffer(b"")
 
     def read(self) -> pa.NativeFile:
-        return self._system.open_input_stream(self._last) if isinstance(self._last, str) else pa.BufferReader(self._last)
+        return (self._system.open_input_stream if isinstance(self._last, str) else pa.BufferReader)(self._last)
 
     @contextmanager
     def rewrite(self) -> Iterator[tuple[pa.NativeFile, pa.NativeFile]]:

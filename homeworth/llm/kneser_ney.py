@@ -78,9 +78,9 @@ class CharacterModel:
     leftovers: HashTable
 
     @classmethod
-    def from_counts(cls, grams: Sequence[str], counts: np.ndarray, context_totals: np.ndarray) -> CharacterModel:
+    def from_counts(cls, grams: np.ndarray, counts: np.ndarray, context_totals: np.ndarray) -> CharacterModel:
         """Build a model from n-grams of all lengths. The share of any that were pruned goes to the shorter context."""
-        spelled = np.array(grams)
+        spelled = grams.astype(str)
         codes = spelled.view(np.uint32).reshape(len(grams), -1).astype(np.uint64)
         lengths = np.strings.str_len(spelled)
         keys, contexts = np.empty((2, len(grams)), np.uint64)

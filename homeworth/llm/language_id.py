@@ -50,14 +50,16 @@ class LanguageIdentifier:
             shortest and commonest n-grams, with counts that still come from all texts.
         """
         known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        drawn = known.select(F.col("lang").cast("string"), "text", (uniform("text") < _CALIBRATION_SHARE).alias("drawn"))
+        is_drawn = uniform("text") < _CALIBRATION_SHARE
+        drawn = known.select(F.col("lang").cast("string"), "text", is_drawn.alias("drawn"))
         enough = F.least(F.count_if("drawn"), F.count_if(~F.col("drawn"))) >= _FEWEST_CALIBRATION_TEXTS
         texts = join_lookup(drawn, drawn.groupBy("lang").agg(enough.alias("enough")), ["lang"])
 
         identifier = cls(order, _models(texts.where("NOT (drawn AND enough)"), order, max_grams))
         scored = identifier.identify(texts.where("drawn AND enough")).where("best_language = lang")
-        limits = scored.groupBy("lang").agg(F.percentile(F.ceil("bits_per_char", 3).cast("double"), 1 - false_rejections))
-        return replace(identifier, limits=dict(limits.collect()))
+        # Rounded, the scores have a few thousand distinct values, which bounds what the percentile gathers.
+        limit = F.percentile(F.ceil("bits_per_char", 3).cast("double"), 1 - false_rejections)
+        return replace(identifier, limits=dict(scored.groupBy("lang").agg(limit).collect()))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``best_language``, its ``bits_per_char`` and ``confidence``, and the ``language`` after rejection.
@@ -107,7 +109,8 @@ def _models(texts: DataFrame, order: int, max_grams: int) -> dict[str, Character
     levels = [materialize(tallies.groupBy("lang", "gram").agg(F.sum("n").alias("n")))]
     # A shorter n-gram counts not its occurrences but the different characters that it follows.
     while len(levels) < order:
-        levels.append(levels[-1].groupBy("lang", F.substring("gram", 2, order).alias("gram")).agg(F.count("*").alias("n")))
+        by_ending = levels[-1].groupBy("lang", F.substring("gram", 2, order).alias("gram"))
+        levels.append(by_ending.agg(F.count("*").alias("n")))
     context = Window.partitionBy("lang", F.expr("left(gram, length(gram) - 1)"))
     counts = stage(union_by_name(levels).withColumn("total", F.sum("n").over(context)), langs=F.count_distinct("lang"))
 
@@ -118,5 +121,5 @@ def _models(texts: DataFrame, order: int, max_grams: int) -> dict[str, Character
     entries, models = kept.toArrow().sort_by("gram"), {}
     for language in sorted(entries["lang"].unique().to_pylist()):
         own = entries.filter(pc.equal(entries["lang"], language))
-        models[language] = CharacterModel.from_counts(own["gram"].to_pylist(), own["n"].to_numpy(), own["total"].to_numpy())
+        models[language] = CharacterModel.from_counts(*[own[name].to_numpy() for name in ("gram", "n", "total")])
     return models

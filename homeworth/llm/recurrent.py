@@ -20,7 +20,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class Step(NamedTuple):
-    """What one step computed. The first three are kept for the way back."""
+    """The new ``state`` after one step, and what the gradients need to know of how it came about."""
 
     previous: np.ndarray
     gates: np.ndarray
@@ -100,7 +100,8 @@ class Network:
             d_state = d_state * update + (d_recalled @ self.from_state.mT).sum(axis=1)
 
         loss = float(np.mean(np.logaddexp(0, logits) - labels * logits))
-        return loss, [d_from_input, d_from_state, d_heads, d_logits.sum(keepdims=True)], _one_way(np.array(d_inputs[::-1]))
+        d_weights = [d_from_input, d_from_state, d_heads, d_logits.sum(keepdims=True)]
+        return loss, d_weights, _one_way(np.array(d_inputs[::-1]))
 
 
 class Adam:

@@ -59,7 +59,8 @@ class _Features:
         counts = 1 + len(_GRAM_BYTES) * np.maximum(lengths - min(_GRAM_BYTES) + 1, 1)
         form, place = enumerate_groups(counts)
         offset, size = np.divmod(np.maximum(place - 1, 0), len(_GRAM_BYTES))
-        keys = leading_bytes(data, starts[form] + offset, np.minimum(np.take(_GRAM_BYTES, size), lengths[form] - offset))
+        gram_bytes = np.minimum(np.take(_GRAM_BYTES, size), lengths[form] - offset)
+        keys = leading_bytes(data, starts[form] + offset, gram_bytes)
         keys[place == 0] = words.hashes[examples]
         return cls(forms, counts, (scramble(keys) >> 64 - _SLOT_BITS).view(np.int64), 2 * form + (place > 0))
 
@@ -113,7 +114,8 @@ class ToxicityModel:
         ranked = np.lexsort((-weights.max(axis=0), owners))
         top, focus = ranked[run_starts(owners)], np.zeros(len(texts), np.int64)
         focus[owners[top]] = places[weights[:, top].argmax(axis=0), top] - words.bounds[owners[top]]
-        return as_structs(score=sigmoid(logits) * (words.counts > 0), focus_word=pa.array(focus, mask=words.counts == 0))
+        wordless = words.counts == 0
+        return as_structs(score=np.where(wordless, 0, sigmoid(logits)), focus_word=pa.array(focus, mask=wordless))
 
     def _embed(self, features: _Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The input of each distinct word followed by that of an empty place, and the known features' rows and bags."""

@@ -14,7 +14,7 @@ from homeworth.llm.text import Texts
 from homeworth.sources.tables import small_table
 
 # Names that the operators use for their own working columns and results.
-CLASHING = ("row", "serial", "identity", "size", "group", "node", "key", "range", "best", "bytes", "rank", "kept", "a.b")
+CLASHING = "row serial identity size group node key range best bytes rank kept a.b".split()
 
 ODD_TEXTS = (None, "", " \t\r\n", "one", "\x00", "née naïve 𝔸𝔹 中文 x", "a " * 300, "x" * 5000)
 

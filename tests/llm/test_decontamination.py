@@ -50,7 +50,8 @@ def test_every_shared_window_is_found(spark, either_route):
         [
             *[f"{prose(at, 5)} {'-'.join(question.split()[at : at + 9 + at % 3])}." for at in range(33)],
             *[babble(60) for _ in range(20)],
-            *[f"{prose('long', 40_000)} {question}", "just three", "words", "JUST\nthree words", prose("anonymous", 12)],
+            f"{prose('long', 40_000)} {question}",
+            *["just three", "words", "JUST\nthree words", prose("anonymous", 12)],
         ]
     )
     found = find_contamination(documents(spark, rows), benchmark(spark, items)).collect()

@@ -21,7 +21,8 @@ def test_a_weight_is_the_ratio_of_the_two_models(spark):
         in_raw = (raw[feature] + 1) / (raw.total() + buckets)
         return math.log((target[feature] + buckets * in_raw) / (target.total() + buckets) / in_raw)
 
-    rows, buckets = list(enumerate(["good plain words " * 900, "BUY!! now " * 700, "plain now", "good", None, ""])), 4096
+    texts = ["good plain words " * 900, "BUY!! now " * 700, "plain now", "good", None, ""]
+    rows, buckets = list(enumerate(texts)), 4096
     raw, target = Counter(feature for _, text in rows for feature in features(text)), Counter(features(rows[0][1]))
     docs = documents(spark, rows)
     model = ImportanceModel.fit(docs.where("doc_id = 0"), docs, buckets)

@@ -13,7 +13,12 @@ from homeworth.llm.kneser_ney import DISCOUNT, UNIFORM, cross_entropies, probabi
 from homeworth.llm.language_id import LanguageIdentifier
 from tests.llm.support import documents, texts_of
 
-SYLLABLES = {"aa": "ka lo mi ne tu sa", "bb": "ak ol im en ut as", "cc": "жи ло ра ни ту ше", "unknown": "wy xe qo zu vi"}
+SYLLABLES = {
+    "aa": "ka lo mi ne tu sa",
+    "bb": "ak ol im en ut as",
+    "cc": "жи ло ра ни ту ше",
+    "unknown": "wy xe qo zu vi",
+}
 
 
 def speech(language, seed, words=40):

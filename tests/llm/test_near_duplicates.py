@@ -46,13 +46,14 @@ def test_groups_equal_those_of_all_pairs(spark, either_route):
         *[long, edited(long, 700, 1), edited(long, 2500, 2), "Two  Words", "two\nwords", "words two", "É", "é"],
     ]
     rows = with_odd_rows(texts)
-    found = near_duplicate_groups(documents(spark, rows), block_docs=8)
-    assert in_order(found.select("doc_id", "n_shingles", "component_id", "kept").collect()) == in_order(by_all_pairs(rows))
+    groups = near_duplicate_groups(documents(spark, rows), block_docs=8)
+    found = groups.select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert in_order(found) == in_order(by_all_pairs(rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose("copied", 120)
-    docs = documents(spark, [(5, text), (3, edited(text, 1, 0)), (3, edited(text, 1, 0)), (None, text), (7, None), (8, "")])
+    docs = documents(spark, [(5, text), *[(3, edited(text, 1, 0))] * 2, (None, text), (7, None), (8, "")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == [3, 7, 8]

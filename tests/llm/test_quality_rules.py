@@ -31,8 +31,8 @@ def labels(spark, rows):
 
 
 def test_statistics_equal_plain_counts(spark):
-    texts = ["a a a", "a a a a", "a b c", "a b c", "A b c a b c", "x\n\n \n \nx\nx \nx\r\nx", "<#> é|é", prose(0, 9000) * 25]
-    rows = with_odd_rows(texts)
+    texts = ["a a a", "a a a a", "a b c", "a b c", "A b c a b c", "x\n\n \n \nx\nx \nx\r\nx", "<#> é|é"]
+    rows = with_odd_rows([*texts, prose(0, 9000) * 25])
     measured = documents(spark, rows).select("doc_id", rule_statistics("text").alias("statistics"))
     found = measured.select("doc_id", *[f"statistics.{name}" for name in COUNTED]).collect()
     assert in_order(found) == in_order((doc_id, *by_counting(text)) for doc_id, text in rows)
@@ -47,7 +47,8 @@ def test_a_lone_point_is_isolated_by_the_first_split():
 def test_unlabelled_junk_goes_and_clean_documents_stay(spark):
     spoilers = [str.upper, lambda text: text.replace(" ", "### "), lambda text: text.replace(" ", " | ")]
     texts = [prose(n, 80 + n % 200) if n % 10 else spoilers[n % 3](prose(n, 150)) for n in range(600)]
-    rows = [*enumerate(texts), (1, texts[1]), (None, texts[2]), (600, prose(0, 49)), (601, prose(1, 30) * 4), (602, None)]
+    rows = [*enumerate(texts), (1, texts[1]), (None, texts[2])]
+    rows += [(600, prose(0, 49)), (601, prose(1, 30) * 4), (602, None)]
     docs = documents(spark, rows)
     kept = drop_low_quality(docs, labels(spark, [(n, int(n % 10 > 0)) for n in range(300)] + [(7, None), (None, 0)]))
     assert kept.dtypes == docs.dtypes

@@ -31,8 +31,9 @@ def by_all_windows(rows, window):
 
 
 def assert_indexed(strings, folder=None):
-    index = CollectionIndex.build(np.frombuffer(b"".join(strings), np.uint8), np.array([*map(len, strings)], int), folder)
-    suffixes = sorted((string[at:], number, at) for number, string in enumerate(strings) for at in range(len(string) + 1))
+    lengths = np.array([*map(len, strings)], int)
+    index = CollectionIndex.build(np.frombuffer(b"".join(strings), np.uint8), lengths, folder)
+    suffixes = sorted((text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1))
     spelled = [suffix for suffix, _, _ in suffixes]
     assert index.transform.tolist() == [strings[number][at - 1] if at else STRING_START for _, number, at in suffixes]
     assert index.common_prefixes.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *spelled], spelled)]

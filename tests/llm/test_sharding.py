@@ -38,7 +38,7 @@ def test_a_sorted_table_keeps_its_order_through_the_written_shards(spark, tmp_pa
     assert assert_balanced(sharded, 5).doc_id.tolist() == expected
 
     write_shards(sharded, str(tmp_path / "shards"))
-    written = spark.read.parquet(str(tmp_path / "shards")).orderBy("shard", "_metadata.file_name", "_metadata.row_index")
+    written = spark.read.parquet(f"{tmp_path}/shards").orderBy("shard", "_metadata.file_name", "_metadata.row_index")
     assert [row.doc_id for row in written.collect()] == expected
 
 

@@ -52,7 +52,8 @@ def test_unseen_forms_are_caught_anywhere_in_a_text(spark):
 
     rows = [(n, remark(-n, 2 * (n % 2), endings=("ly", "ian")), "toxic" if n % 2 else "clean") for n in range(1, 100)]
     rows += [(None, text, "wordless") for text in (None, "", "...", "...")]
-    rows += [(200, f"{remark(-200, words=1000)} {remark(0, 8, 8)}", "toxic"), (201, remark(-201, words=60_000), "clean")]
+    rows += [(200, f"{remark(-200, words=1000)} {remark(0, 8, 8)}", "toxic")]
+    rows += [(201, remark(-201, words=60_000), "clean")]
     scored = score_toxicity(documents(spark, rows, "truth string"), model).select("doc_id", "truth", "toxicity.*")
     found = scored.toPandas()
     scores = found.groupby("truth").score
