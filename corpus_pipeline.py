@@ -8,14 +8,17 @@ each operator states.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homeworth.llm.decontamination import drop_contaminated
 from homeworth.llm.mixing import SOURCE_WEIGHTS, mix_sources, ramped_schedules
 from homeworth.llm.near_duplicates import drop_near_duplicates
 from homeworth.llm.quality_rules import drop_low_quality
-from homeworth.llm.sharding import shard_in_stored_order
-from homeworth.sources.scratch import stage, temporary_scratch
+from homeworth.llm.sharding import shard_in_stored_order, write_shards
+from homeworth.session import build_session
+from homeworth.sources.scratch import clear_scratch, stage, temporary_scratch
 from homeworth.sources.tables import read_table, spread
 
 
@@ -63,3 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.table, written
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the shards")
+    args, spark = parser.parse_args(), build_session()
+    try:
+        write_shards(run(spark, args.input).repartitionByRange("shard", "slot"), args.output)
+    finally:
+        clear_scratch(spark)
+        spark.stop()
+
+
+if __name__ == "__main__":
+    main()
