@@ -17,7 +17,7 @@ from homeworth.functions.coordinates import norm
 from homeworth.operators.components import connected_components
 from homeworth.operators.joins import join_lookup, union_by_name
 from homeworth.operators.ranking import number_rows
-from homeworth.sources.scratch import Staged, materialize, stage
+from homeworth.sources.scratch import Staged, materialize, stage, temporary_scratch
 
 _CELLS_PER_EPS = 1.5
 _CELL = ["cx", "cy"]
@@ -40,6 +40,12 @@ def dbscan(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples:
     """
     points = df.select(id_col, F.col(x).alias("x"), F.col(y).alias("y"))
     sites = points.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min(id_col).cast("long").alias("site"))
+    with temporary_scratch(df.sparkSession) as keep:
+        labels = keep(stage(_label_sites(sites, eps, min_samples).toDF(x, y, "is_core", "cluster_id")))
+    return join_lookup(df, labels.table, [x, y], size=labels.rows).select(*df.columns, "is_core", "cluster_id")
+
+
+def _label_sites(sites: DataFrame, eps: float, min_samples: int) -> DataFrame:
     sites = _mark_core(stage(sites.withColumns(_cell_of(eps))), eps, min_samples)
     core = Staged(sites.table.where("is_core"), sites.measures["core"])
 
@@ -55,10 +61,7 @@ def dbscan(df: DataFrame, id_col: str, x: str, y: str, eps: float, min_samples:
     choices = join_lookup(own_cells.unionByName(touches), clusters, ["node"], size=cells.rows)
     chosen = choices.groupBy("site").agg(F.min("cluster_id").alias("cluster_id"))
 
-    labels = sites.table.join(chosen, "site", "left").selectExpr(
-        f"x AS {x}", f"y AS {y}", "is_core", "coalesce(cluster_id, -1) AS cluster_id"
-    )
-    return join_lookup(df, labels, [x, y], size=sites.rows).select(*df.columns, "is_core", "cluster_id")
+    return sites.table.join(chosen, "site", "left").selectExpr("x", "y", "is_core", "coalesce(cluster_id, -1)")
 
 
 def _links_and_touches(others: DataFrame, core: Staged, cells: Staged, eps: float) -> tuple[DataFrame, DataFrame]:

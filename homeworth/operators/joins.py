@@ -72,7 +72,9 @@ def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
     loads = stage(sampled, total=F.sum("_load"))
     per_task = fair_share(spark, loads.measures["total"] or 0, task_rows(spark))
     hottest = loads.table.where(F.col("_load") > per_task).orderBy(F.desc("_load")).limit(_SALTED_KEYS)
-    return materialize(hottest.select(*on, F.ceil(F.col("_load") / per_task).alias("_salts")))
+    hot = materialize(hottest.select(*on, F.ceil(F.col("_load") / per_task).alias("_salts")))
+    loads.discard()
+    return hot
 
 
 def with_every_key(figures: DataFrame, key: str, values: Iterable, counts: Sequence[str] = ()) -> DataFrame:

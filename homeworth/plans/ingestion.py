@@ -44,9 +44,11 @@ class AdvertTable:
     """
 
     DETAILS = ("period_ym", "price", "unitprice", "constructedarea", "longitude", "latitude")
+    # Every merge reads the table, so it is compacted after a few deliveries.
+    MAX_VERSIONS = 3
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder, self._table = folder, KeyedTable(spark, f"{folder}/adverts", ["assetid"])
+        self._folder, self._table = folder, KeyedTable(spark, f"{folder}/adverts", ["assetid"], self.MAX_VERSIONS)
 
     def merge(self, delivery: DataFrame) -> None:
         quarters = delivery.groupBy("assetid", "period_ym").agg(
@@ -88,9 +90,8 @@ def logged_runs(valuations: DataFrame) -> dict[str, DataFrame]:
 
 def record_logged_runs(valuations: DataFrame, ledger_dir: str) -> DataFrame:
     """Record every run of a prediction log in the ledgers, and return the audited metric ledger."""
-    ledgers = Ledgers(valuations.sparkSession, ledger_dir)
-    for name, rows in logged_runs(valuations).items():
-        ledgers.record(name, rows)
+    ledgers, runs = Ledgers(valuations.sparkSession, ledger_dir), logged_runs(valuations)
+    map_concurrently(valuations.sparkSession, ledgers.record, runs, runs.values())
     return audit_ledgers(ledgers)
 
 

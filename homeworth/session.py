@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.homeworth.taskRows"
 BROADCAST_ROWS = "spark.homeworth.broadcastRows"
 CONCURRENT_JOBS = "spark.homeworth.concurrentJobs"
+FIT_PARTITIONS = "spark.homeworth.fitPartitions"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # These give way to anything set with ``spark-submit --conf`` or in the cluster's defaults.
@@ -87,12 +89,20 @@ def concurrent_jobs(spark: SparkSession) -> int:
     return int(spark.conf.get(CONCURRENT_JOBS, "8"))
 
 
+def fit_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a table of moderate size is spread for fitting. Seeded fits depend on it."""
+    return int(spark.conf.get(FIT_PARTITIONS, "8"))
+
+
 def map_concurrently(spark: SparkSession, work: Callable[..., Result], *arguments: Iterable) -> list[Result]:
     """Like ``map``, but from a thread pool, so that the calls' Spark jobs overlap."""
     pool = ThreadPoolExecutor(concurrent_jobs(spark))
     try:
-        # Each call gets its own copy of the job group and scheduler properties.
-        pending = [pool.submit(inheritable_thread_target(spark)(work), *call) for call in zip(*arguments, strict=True)]
+        # Each call gets its own copy of the context variables, the job group and the scheduler properties.
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), *call)
+            for call in zip(*arguments, strict=True)
+        ]
         return [future.result() for future in pending]
     finally:
         pool.shutdown(cancel_futures=True)

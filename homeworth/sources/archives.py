@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -56,8 +57,9 @@ def read_zipped_csv(
             for path in batch["path"].to_pylist():
                 yield from rows_of(path)
 
-    if faulty := archives.mapInArrow(incomplete, "path string").collect():
-        raise FileNotFoundError(f"{len(faulty)} archives lack the member {member}, such as {faulty[0].path}")
+    faulty, example = archives.mapInArrow(incomplete, "path string").agg(F.count("*"), F.min("path")).first()
+    if faulty:
+        raise FileNotFoundError(f"{faulty} archives lack the member {member}, such as {example}")
     return archives.mapInArrow(rows, schema)
 
 

@@ -55,7 +55,8 @@ def load_catalog(
     headers = read_headers(list_files(spark, root).where(is_wanted), SEPARATOR)
     declared = {header: tuple((aliases or {}).get(c, c) for c in header) for header in set(headers.values())}
 
-    catalog = {}
+    # Allowing line breaks in values costs nothing here: the only plain files are the few small ones of landmarks.
+    catalog, csv_options = {}, {"multiLine": True, **csv_options}
     for name, dataset in wanted.items():
         own = {path: declared[header] for path, header in headers.items() if path.split("/")[-2] == name}
         if not own:

@@ -52,6 +52,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML cut the lineage of long fits in the shared folder; it only does so once told where."""
+    folder = _shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     path = f"{_shared_folder(spark).rstrip('/')}/homeworth-{purpose}-{uuid.uuid4().hex}"
@@ -77,7 +84,7 @@ def clear_scratch(spark: SparkSession) -> None:
 def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[Staged], Staged]]:
     """Remove the scratch folders that the block makes when it ends, except tables passed to the yielded function.
 
-    Folders that other threads make meanwhile are left alone.
+    Work started with ``map_concurrently`` belongs to the block. Folders that unrelated threads make are left alone.
     """
     outer, scope = _temporary.get(), set()
 

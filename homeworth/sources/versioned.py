@@ -88,17 +88,23 @@ class PartitionedTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. An upsert writes only its own rows; the newest row of a key wins."""
+    """A table with one row per key. An upsert writes only its own rows; the newest row of a key wins.
+
+    The table is compacted whenever a reader would have to merge more than ``max_versions``.
+    """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    max_versions: int = 32
 
     def exists(self) -> bool:
         return bool(versions(self.spark, self.folder))
 
     def upsert(self, changed: DataFrame) -> None:
         publish(self.spark, self.folder, changed.write.parquet)
+        if len(self.live_versions()) > self.max_versions:
+            self.compact()
 
     def live_versions(self) -> list[str]:
         """The versions that a reader must merge: the last compacted one and all after it."""

@@ -10,11 +10,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from homeworth.session import SHUFFLE_PARTITIONS
+from homeworth.sources.scratch import temporary_scratch
 from homeworth.sources.tables import nan_to_null
 from homeworth.sources.versioned import KeyedTable
 
-_COMPACT_AFTER = 32
-
 
 @dataclass(frozen=True)
 class FileStream:
@@ -53,9 +52,8 @@ class FileStream:
         table = self.keyed_table(keys)
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            table.upsert(changes(batch, table, batch_id))
-            if len(table.live_versions()) > _COMPACT_AFTER:
-                table.compact()
+            with temporary_scratch(self.spark):
+                table.upsert(changes(batch, table, batch_id))
 
         return self._start(rows.writeStream.outputMode("update").foreachBatch(store))
 

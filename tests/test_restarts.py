@@ -14,10 +14,12 @@ from homeworth.plans.definitions import expand
 from homeworth.plans.ingestion import AdvertTable, audit_ledgers
 from homeworth.plans.modelling import fit_and_save
 from homeworth.sources import files
+from homeworth.sources.scratch import scratch_path
 from homeworth.sources.tables import read_table, small_table
+from homeworth.sources.versioned import KeyedTable
 from homeworth.streaming import jobs
 from homeworth.streaming.runner import FileStream
-from tests.support import assert_same_table, run_sql
+from tests.support import as_if_huge, assert_same_table, run_sql
 
 
 def replay(spark, data_dir: str, table: str, folder: Path, start) -> FileStream:
@@ -52,6 +54,19 @@ def test_zone_prices(spark, damaged_data, tmp_path):
     assert_same_table(jobs.zone_prices(stream), run_sql(expand(expected), damaged_data))
 
 
+def test_batches_leave_no_scratch_tables_behind(spark, small_data, tmp_path):
+    def scratch_tables() -> list[str]:
+        return files.find(spark, scratch_path(spark, "probe").rpartition("/")[0], "homeworth-table-*")
+
+    spark.read.parquet(f"{small_data}/listings.parquet").repartition(4).write.parquet(f"{tmp_path}/inbox")
+    stream, before = FileStream(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", files_per_batch=1), scratch_tables()
+    with as_if_huge(spark):
+        jobs.track_zone_prices(stream, read_table(spark, small_data, "zones")).awaitTermination()
+    assert len(stream.keyed_table(jobs.ZONE_QUARTER_KEY).live_versions()) == 4
+    # Only the index of the zones outlives the batches.
+    assert len(scratch_tables()) == len(before) + 1
+
+
 def test_run_accuracy(spark, damaged_data, tmp_path):
     stream = replay(spark, damaged_data, "valuations", tmp_path, jobs.track_run_accuracy)
     expected = """
@@ -75,7 +90,7 @@ def test_streamed_predictions_equal_batch_predictions(spark, damaged_data, tmp_p
     )
 
 
-@pytest.mark.parametrize("order", [(3, 6), (6, 3, 6, 3)])
+@pytest.mark.parametrize("order", [(3, 6), (6, 3, 6, 3), (3, 6) * 4])
 def test_deliveries_merge_alike_in_any_order_and_however_often(spark, tmp_path, order):
     rows = [("late", 9, 3, None), ("late", 2, 6, 2.0), ("late", 1, 3, 1.0), ("new", 5, 6, 5.0)]
     listings = small_table(spark, rows, "assetid string, row_id long, period_ym int, price double")
@@ -86,6 +101,7 @@ def test_deliveries_merge_alike_in_any_order_and_however_often(spark, tmp_path,
     merged = table.read().drop(*AdvertTable.DETAILS[2:])
     assert sorted(map(tuple, merged.collect())) == [("late", 9, 3, None, 3, 2, 3), ("new", 5, 6, 5.0, 1, 1, 6)]
     assert [row.assetid for row in table.publish_repeats().collect()] == ["late"]
+    assert len(KeyedTable(spark, f"{tmp_path}/adverts", ["assetid"]).live_versions()) <= AdvertTable.MAX_VERSIONS
 
 
 def test_ledgers_survive_a_stop_a_rerun_and_new_metrics(spark, tmp_path):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from homeworth.session import map_concurrently
 from homeworth.sources import files, scratch
 from homeworth.sources.archives import REGISTER_MEMBER, read_address_archives
 from homeworth.sources.catalog import load_catalog
@@ -14,7 +15,7 @@ from homeworth.sources.delimited import publish_csv, read_csv, write_csv
 from homeworth.sources.extracts import ingest_extracts, with_working_names
 from homeworth.sources.tables import read_table, small_table
 from homeworth.sources.versioned import KeyedTable, PartitionedTable, publish, publish_table, read_published
-from tests.support import assert_same_table
+from tests.support import assert_same_table, settings
 
 
 def write_text(path: Path, text: str) -> None:
@@ -58,6 +59,21 @@ def test_types_are_inferred_and_a_saved_index_is_dropped(spark, tmp_path):
     assert list(map(tuple, table.collect())) == [(2, 1.5, "a"), (None, 2.5, None)]
 
 
+def test_a_plain_file_is_read_by_several_tasks(spark, tmp_path):
+    write_text(tmp_path / "homes.csv", "rooms\n" + "".join(f"{number}\n" for number in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        table = read_csv(spark, str(tmp_path))
+        assert table.rdd.getNumPartitions() > 1 and sorted(row.rooms for row in table.collect()) == list(range(5000))
+
+
+def test_a_scratch_scope_frees_all_that_it_made_but_what_is_kept(spark):
+    earlier = scratch.stage(spark.range(1))
+    with scratch.temporary_scratch(spark) as keep:
+        kept, freed = map_concurrently(spark, scratch.stage, [spark.range(2), spark.range(3)])
+        keep(kept)
+    assert [files.exists(spark, staged.path) for staged in (earlier, kept, freed)] == [True, True, False]
+
+
 def test_the_catalog_stacks_files_by_column_name_from_any_depth(spark, tmp_path):
     write_text(tmp_path / "osm/a.csv.gz", 'CODE;LNG;LAT\nSHOP;1;2\n"";3;4\n')
     write_text(tmp_path / "osm/b.csv.gz", "lat;note;code\n6;unused;BANK\n")
