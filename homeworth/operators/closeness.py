@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeworth.operators.joins import union_by_name
-from homeworth.session import task_rows
-from homeworth.sources.scratch import stage
+from homeworth.operators.joins import join_lookup
+from homeworth.sources.scratch import Staged, stage
 
-_STEPS_PER_WRITE = 6
-# Sizing of the partitions assumes that a junction reaches about this many others.
-_TYPICAL_REACH = 64
+_ARCS_PER_PART = 32
 
 
 def closeness(n_reached: Column, total_distance: Column, n_nodes: int) -> Column:
@@ -29,42 +26,76 @@ def both_directions(edges: DataFrame, length: Column) -> DataFrame:
 def local_closeness(edges: DataFrame, radius: float, length: str | None = None) -> DataFrame:
     """Score each ``node_id`` over the nodes at most ``radius`` away, in ``length`` units or else in steps.
 
-    Shortest paths grow from all nodes at once, one edge per join, and stop at the radius. Only paths that just
-    got shorter are extended, and a source leaves the loop when it has none. Returns ``n_reached`` (the node
-    included), ``sum_distance`` and ``closeness``. The work is the number of nodes times their reach.
+    Shortest paths grow from all nodes at once, one edge per pass, and stop at the radius. Only the frontier, the paths
+    that just got shorter, is joined to the arcs. A source without one shrinks to a single row of sums, which no later
+    pass shuffles. Returns ``n_reached`` (the node included), ``sum_distance`` and ``closeness``. The work is the number
+    of nodes times their reach.
     """
-    spark = edges.sparkSession
     step = F.col(length) if length else F.lit(1).cast("long")
-    # Every node also gets an arc to itself, which carries known paths through each join.
-    nodes = edges.select(F.explode(F.array("node_a", "node_b")).alias("node"))
-    arcs = both_directions(edges, step).unionByName(nodes.selectExpr("node", "node AS neighbour", "0 AS length"))
-    stays = F.col("node") == F.col("neighbour")
-    arcs = stage(arcs.groupBy("node", "neighbour").agg(F.min("length").alias("length")), nodes=F.count_if(stays))
-    n_nodes = arcs.measures["nodes"]
-    partitions = max(spark.sparkContext.defaultParallelism, n_nodes * _TYPICAL_REACH // max(task_rows(spark), 10_000))
-
-    paths = arcs.table.where(stays).selectExpr("node AS node_id", "node", "length AS distance", "true AS is_new")
-    reach = F.col("distance") + F.col("length")
-    is_new = F.coalesce(F.min(reach) < F.min(F.when(stays, F.col("distance"))), F.lit(True))
-    settled = []
+    arcs = stage(_split_arcs(edges, step, radius), nodes=F.expr("count_if(node = neighbour)"))
+    # An arc, or a node's empty one to itself, is the first path between its ends.
+    live = arcs.table.selectExpr(
+        "node AS node_id", "neighbour AS node", "parts", "length AS distance", "node <> neighbour AS is_new"
+    )
+    previous = None
     while True:
-        paths = paths.repartition(partitions, "node_id")
-        for _ in range(_STEPS_PER_WRITE):
-            paths = (
-                paths.join(arcs.table, "node")
-                .where((F.col("is_new") | stays) & (reach <= radius))
-                .groupBy("node_id", "neighbour")
-                .agg(F.min(reach).alias("distance"), is_new.alias("is_new"))
-                .withColumnRenamed("neighbour", "node")
-            )
-        paths = paths.withColumn("is_growing", F.max("is_new").over(Window.partitionBy("node_id")))
-        written = stage(paths, growing=F.count_if("is_growing"))
-        settled.append(written.table.where("NOT is_growing"))
-        if not written.measures["growing"]:
+        paths = _sum_up_finished(_extend(live, arcs, radius))
+        if previous:
+            paths = paths.unionByName(previous.table.where("node IS NULL"))
+        written = stage(paths, frontier=F.count_if("is_new"))
+        if previous:
+            previous.discard()
+        if not written.measures["frontier"]:
             break
-        paths = written.table.where("is_growing").drop("is_growing")
+        previous, live = written, written.table.where("node IS NOT NULL").select(live.columns)
 
-    # A decimal sum does not depend on the order of its terms, so equally placed nodes get equal scores.
-    total = F.sum(F.col("distance").cast("decimal(28, 9)")).cast("double" if length else "long")
-    sums = union_by_name(settled).groupBy("node_id").agg(F.count("*").alias("n_reached"), total.alias("sum_distance"))
-    return sums.withColumn("closeness", closeness(F.col("n_reached"), F.col("sum_distance"), n_nodes))
+    arcs.discard()
+    total = F.col("sum_distance").cast("double" if length else "long")
+    score = closeness(F.col("n_reached"), total, arcs.measures["nodes"])
+    return written.table.select("node_id", "n_reached", total.alias("sum_distance"), score.alias("closeness"))
+
+
+def _split_arcs(edges: DataFrame, length: Column, radius: float) -> DataFrame:
+    """The shortest usable arc between each two nodes, with its ``part`` of its node's and its neighbour's ``parts``.
+
+    Every path that reaches a hub meets all of its arcs. In parts, that work goes to many tasks.
+    """
+    selves = edges.select(F.explode(F.array("node_a", "node_b")).alias("node")).selectExpr("node", "node", "0")
+    usable = both_directions(edges, length).where(F.col("length") <= radius).union(selves)
+    arcs = usable.groupBy("node", "neighbour").agg(F.min("length").alias("length"))
+    hubs = stage(arcs.groupBy("node").agg(F.ceil(F.count("*") / _ARCS_PER_PART).alias("parts")).where("parts > 1"))
+
+    def with_parts(df: DataFrame, end: str) -> DataFrame:
+        joined = join_lookup(df, hubs.table.withColumnRenamed("node", end), [end], "left", size=hubs.rows)
+        return joined.fillna(1, ["parts"])
+
+    parted = with_parts(arcs, "node").withColumn("part", F.pmod(F.xxhash64("neighbour"), "parts"))
+    return with_parts(parted.drop("parts"), "neighbour")
+
+
+def _extend(live: DataFrame, arcs: Staged, radius: float) -> DataFrame:
+    """The ``live`` paths merged with those that lead one arc beyond their frontier."""
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    frontier = live.where("is_new").select("node_id", "node", "distance", each_part)
+    longer = join_lookup(frontier, arcs.table, ["node", "part"], size=arcs.rows, spread_by=["node_id"])
+    candidates = longer.where("node <> neighbour").selectExpr(
+        "node_id", "neighbour AS node", "parts", "distance + length AS distance"
+    )
+    both = live.withColumn("known", F.col("distance")).unionByName(
+        candidates.where(F.col("distance") <= radius), allowMissingColumns=True
+    )
+    is_new = F.coalesce(F.min("distance") < F.min("known"), F.lit(True))
+    by_path = both.repartition("node_id").groupBy("node_id", "node", "parts")
+    return by_path.agg(F.min("distance").alias("distance"), is_new.alias("is_new"))
+
+
+def _sum_up_finished(paths: DataFrame) -> DataFrame:
+    """Fold the paths of each source that has no frontier into one row, whose ``node`` is null."""
+    is_growing = F.max("is_new").over(Window.partitionBy("node_id"))
+    grouped = paths.withColumn("node", F.when(is_growing, F.col("node"))).groupBy("node_id", "node")
+    return grouped.agg(
+        *[F.max(name).alias(name) for name in ("parts", "distance", "is_new")],
+        F.count("*").alias("n_reached"),
+        # A decimal sum does not depend on the order of its terms, so equally placed nodes get equal scores.
+        F.sum(F.col("distance").cast("decimal(28, 9)")).alias("sum_distance"),
+    )

@@ -17,7 +17,7 @@ from homeworth.plans import street_network
 from homeworth.plans.definitions import sql_definition
 from homeworth.sources.tables import small_table
 from homeworth.sources.versioned import read_published
-from tests.support import sql_frame
+from tests.support import as_if_huge, sql_frame
 
 EDGE = "node_a long, node_b long, length_m double"
 
@@ -75,6 +75,15 @@ def test_local_closeness_equals_dijkstra(spark, either_route):
     assert {r.node_id: r.closeness for r in found} == pytest.approx(true_closeness(paths))
 
 
+def test_hubs_are_split_without_losing_a_path(spark):
+    edges = [(0, leaf, float(leaf)) for leaf in range(1, 200)] + [(-1, leaf, 30.0) for leaf in range(150, 200)]
+    with as_if_huge(spark, task_rows=500):
+        found = local_closeness(small_table(spark, edges, EDGE), 190, "length_m").collect()
+    assert {r.node_id: (r.n_reached, r.sum_distance) for r in found} == {
+        n: (len(p), sum(p.values())) for n, p in all_shortest_paths(edges, radius=190).items()
+    }
+
+
 def test_global_closeness_is_exact_with_a_pivot_per_node(spark):
     edges = awkward_network()
     paths = all_shortest_paths(edges)
