@@ -44,8 +44,6 @@ QUANTILES = {
     "median_error": ("error", 0.5),
     "median_ae": ("absolute_error", 0.5),
     "median_ape": ("ape", 0.5),
-    "interval_low": ("error", 0.025),
-    "interval_high": ("error", 0.975),
 }
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from homeworth.functions.errors import AGGREGATES, QUANTILES, error_columns
 from homeworth.operators.quantiles import Quantile, summarize
 
+# A column and the two ends of a range of its values.
+Slice = tuple[str, float, float]
+
 FULL_REPORT = (
     "n",
     "rmse",
@@ -45,15 +48,20 @@ def regression_metrics(
     predicted: str = "predicted",
     overvaluation: bool = False,
     extra: Mapping[str, Column | Quantile] | None = None,
+    level: float = 0.95,
 ) -> DataFrame:
     """The named metrics of ``homeworth.functions.errors`` per group, over its rows that have both values.
 
     ``extra`` adds aggregates over all of the group's rows, or further quantiles as ``(column, probability)``.
+    ``interval_low`` and ``interval_high`` enclose the central share ``level`` of the errors.
     """
+    if not 0 < level <= 1:
+        raise ValueError(f"The level of an interval lies above 0 and at most at 1, not at {level}")
+    quantiles = QUANTILES | {"interval_low": ("error", (1 - level) / 2), "interval_high": ("error", (1 + level) / 2)}
     is_scored = F.col(actual).isNotNull() & F.col(predicted).isNotNull()
     values = {"actual": F.when(is_scored, F.col(actual)), "predicted": F.when(is_scored, F.col(predicted))}
     rows = with_errors(df.withColumns(values), overvaluation=overvaluation)
-    figures = {name: QUANTILES.get(name) or F.expr(AGGREGATES[name]) for name in metrics}
+    figures = {name: quantiles.get(name) or F.expr(AGGREGATES[name]) for name in metrics}
     return summarize(rows, keys, {**(extra or {}), **figures})
 
 
@@ -83,14 +91,15 @@ def append_mean_row(metrics: DataFrame, key: str, label: str, totals: Sequence[s
     return with_pooled_group(metrics, key, label).groupBy(key).agg(*figures)
 
 
-def in_slices(df: DataFrame, slices: Sequence[tuple[str, float, float]]) -> DataFrame:
-    """Each row once per slice ``(column_name, lo, hi)`` that holds it, both ends included."""
+def in_slices(df: DataFrame, slices: Sequence[Slice]) -> DataFrame:
+    """Each row once per distinct slice ``(column_name, lo, hi)`` that holds it, both ends included."""
+    kind = "long" if all(isinstance(end, int) for _, *ends in slices for end in ends) else "double"
     hits = [
         F.when(
             F.col(name).between(lo, hi),
-            F.struct(F.lit(name).alias("column_name"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")),
+            F.struct(F.lit(name), F.lit(lo), F.lit(hi)).cast(f"struct<column_name: string, lo: {kind}, hi: {kind}>"),
         )
-        for name, lo, hi in slices
+        for name, lo, hi in dict.fromkeys(map(tuple, slices))
     ]
     return df.select("*", F.inline(F.array(*hits))).where("column_name IS NOT NULL")
 
@@ -101,11 +110,14 @@ def confusion_counts(df: DataFrame, keys: Sequence[str], true: str, predicted: s
     return df.dropna(subset=[true, predicted]).groupBy(*keys, *classes).agg(F.count("*").alias("n"))
 
 
-def classification_metrics(cells: DataFrame, keys: Sequence[str], positive: object = 1) -> DataFrame:
+def classification_metrics(
+    cells: DataFrame, keys: Sequence[str], positive: object = 1, binary: bool | None = None
+) -> DataFrame:
     """Accuracy, precision, recall and F1 per group, from ``confusion_counts``.
 
-    With exactly two true classes the scores are those of the positive class. Otherwise they are plain means
-    over all classes that are true or predicted. A score without a denominator is 0.
+    If ``binary``, the scores are those of the positive class. Otherwise they are plain means over all classes that
+    are true or predicted. By default a group is binary if it has exactly two true classes. A score without a
+    denominator is 0.
     """
     roles = cells.selectExpr(
         *keys,
@@ -113,7 +125,7 @@ def classification_metrics(cells: DataFrame, keys: Sequence[str], positive: obje
         " AS (label, truths, guesses, hits)",
     )
     classes = roles.groupBy(*keys, "label").agg(*[F.sum(c).alias(c) for c in ("truths", "guesses", "hits")])
-    is_binary = F.count_if(F.col("truths") > 0) == 2
+    is_binary = F.count_if(F.col("truths") > 0) == 2 if binary is None else F.lit(binary)
 
     def averaged(numerator: str, denominator: str) -> Column:
         score = F.expr(f"coalesce(try_divide({numerator}, {denominator}), 0)")

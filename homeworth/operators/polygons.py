@@ -142,7 +142,7 @@ class PolygonIndex:
         self, points: DataFrame, keys: Sequence[str], xy: Sequence[str] = COORDINATES, strict: bool = False
     ) -> DataFrame:
         """The ``keys`` of each covered point, the first identifying it, and the shape with the smallest id there."""
-        matches = self.join(points, xy, strict).select(*keys, *self._attributes)
+        matches = self.join(points.select(*dict.fromkeys([*keys, *xy])), xy, strict).select(*keys, *self._attributes)
         return first_per_group(matches, keys[:1], self._attributes[:1])
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.columns import any_of, as_column, quoted, total, varies
 from homeworth.operators.cleaning import numeric_columns
-from homeworth.operators.joins import with_every_key
-from homeworth.operators.quantiles import approximate_quantiles, melt, quantiles
-from homeworth.sources.tables import small_table
+from homeworth.operators.joins import join_lookup, with_every_key
+from homeworth.operators.quantiles import approximate_quantiles, melt, quantiles, tally_medians
+from homeworth.sources.scratch import materialize
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p97": 0.97, "p995": 0.995}
 
@@ -68,22 +68,26 @@ def approximate_profile(df: DataFrame, percentiles: Mapping[str, float] = PERCEN
     return df.agg(F.array(*map(figures, df.columns)).alias("columns")).select(F.inline("columns"))
 
 
-def _shapes(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Mean, median, skew and excess kurtosis of each numeric column that has values."""
-    if not numbers:
-        figures = "mean_value double, median_value double, skew double, excess_kurtosis double"
-        return small_table(df.sparkSession, [], f"column_name string, {figures}")
-    values = melt(df, numbers)
-    moments = values.groupBy("column_name").agg(
-        F.avg("value").alias("mean_value"),
-        F.when(varies("value"), F.skewness("value")).alias("skew"),
-        F.when(varies("value"), F.kurtosis("value")).alias("excess_kurtosis"),
+def _shapes(tally: DataFrame, n_columns: int) -> DataFrame:
+    """Mean, median, skew and excess kurtosis of each column, from the ``count`` of each of its numeric values."""
+    means = tally.groupBy("column_name").agg(F.expr("sum(count * value) / sum(count) AS mean_value"))
+
+    def moment(power: int) -> Column:
+        return F.expr(f"sum(count * pow(value - mean_value, {power})) / sum(count)")
+
+    centred = join_lookup(tally, means, ["column_name"], size=n_columns)
+    moments = centred.groupBy("column_name", "mean_value").agg(
+        F.when(varies("value"), F.try_divide(moment(3), moment(2) ** 1.5)).alias("skew"),
+        F.when(varies("value"), F.try_divide(moment(4), moment(2) ** 2) - 3).alias("excess_kurtosis"),
     )
-    return moments.join(quantiles(df, numbers, {"median_value": 0.5}), "column_name")
+    return moments.join(tally_medians(tally, "column_name"), "column_name")
 
 
 def profile(df: DataFrame) -> DataFrame:
-    """Per column: kind, nulls, distinct and most frequent values, alerts and, for numbers, moments."""
+    """Per column: kind, nulls, distinct and most frequent values, alerts and, for numbers, moments.
+
+    The table is read once, into a tally of its values from which every figure is derived.
+    """
     numbers = numeric_columns(df)
     cells = {
         name: F.expr(
@@ -93,7 +97,8 @@ def profile(df: DataFrame) -> DataFrame:
         )
         for name in df.columns
     }
-    tally = _stack(df, cells, "column_name", "cell").groupBy("column_name", "cell.number", "cell.text").count()
+    stacked = _stack(df, cells, "column_name", "cell")
+    tally = materialize(stacked.groupBy("column_name", "cell.number", "cell.text").count())
     is_filled = "number IS NOT NULL OR text IS NOT NULL"
     figures = tally.groupBy("column_name").agg(
         F.expr(f"sum(count) FILTER (WHERE NOT ({is_filled})) AS n_null"),
@@ -102,7 +107,8 @@ def profile(df: DataFrame) -> DataFrame:
         F.expr(f"max(count) FILTER (WHERE {is_filled}) AS top_count"),
         F.expr("sum(count) FILTER (WHERE number = 0) AS n_zero"),
     )
-    figures = figures.join(_shapes(df, numbers), "column_name", "left")
+    values = tally.where("number IS NOT NULL").selectExpr("column_name", "number AS value", "count")
+    figures = figures.join(_shapes(values, len(numbers)), "column_name", "left")
     is_number = F.col("column_name").isin(numbers)
     return with_every_key(figures, "column_name", df.columns, ["n_null", "n_distinct", "top_count", "n_zero"]).select(
         "column_name",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from homeworth.functions.columns import aliased, quoted
 from homeworth.operators.joins import join_lookup
 from homeworth.session import in_memory_rows
-from homeworth.sources.scratch import Staged, stage
+from homeworth.sources.scratch import Staged, materialize, stage
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -44,9 +44,7 @@ def quantiles(
     """
     if df.count() > in_memory_rows(df.sparkSession):
         return _narrowed_quantiles(df, columns, probabilities, keys)
-    lists = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({', '.join(map(_sorted, columns))})"))
-    by_column = df.groupBy(*keys).agg(lists.alias("_lists"))
-    values = by_column.select(*keys, F.explode("_lists").alias("column_name", "_values")).where("size(_values) > 0")
+    values = melt(df, columns, keys).groupBy(*keys, "column_name").agg(F.expr(f"{_sorted('value')} AS _values"))
     picks = [f"{_pick('_values', probability)} AS {name}" for name, probability in probabilities.items()]
     return values.selectExpr(*keys, "column_name", "bigint(size(_values)) AS n", *picks)
 
@@ -76,6 +74,25 @@ def summarize(df: DataFrame, keys: Sequence[str], figures: Mapping[str, Column |
     return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in figures])
 
 
+def tally_medians(tally: DataFrame, key: str) -> DataFrame:
+    """The exact ``median_value`` per key of a tally, which has each distinct ``value`` once with its ``count``.
+
+    The values are stored in sorted ranges. Only the ranges whose counts reach the middle are then walked through.
+    """
+    ranged = materialize(tally.repartitionByRange(key, "value").withColumn("_range", F.spark_partition_id()))
+    of_key, size = Window.partitionBy(key), F.sum("count")
+    ranges = ranged.groupBy(key, "_range").agg(
+        size.alias("_size"),
+        F.sum(size).over(of_key.orderBy("_range")).alias("_end"),
+        (F.sum(size).over(of_key) / 2).alias("_half"),
+    )
+    # At most two ranges per key touch its middle, and likewise two values.
+    middles = ranges.where("_half BETWEEN _end - _size AND _end")
+    walked = F.sum("count").over(Window.partitionBy(key, "_range").orderBy("value"))
+    values = join_lookup(ranged, middles, [key, "_range"]).withColumn("_end", F.expr("_end - _size") + walked)
+    return values.where("_half BETWEEN _end - count AND _end").groupBy(key).agg(F.avg("value").alias("median_value"))
+
+
 def approximate_quantiles(value: Column | str, probabilities: Mapping[str, float], accuracy: int) -> list[Column]:
     """One-pass aggregates from a mergeable sketch, each off by about ``1 / accuracy`` in rank at most."""
     sketch = F.percentile_approx(value, list(probabilities.values()), accuracy)

@@ -15,6 +15,7 @@ from homeworth.operators.distributions import box_stats, count_in_bins, fences
 from homeworth.operators.joins import join_lookup
 from homeworth.operators.quantiles import QUARTILES, quantiles
 from homeworth.operators.ranking import number_within, top_per_group
+from homeworth.sources.scratch import materialize
 
 TRIM_PROBABILITY = 0.975
 
@@ -121,7 +122,7 @@ def worst_typical(
     order = [F.desc("absolute_error"), F.asc(id_col)]
     scaled = scaled_residuals(df, keys).where("scaled_residual IS NOT NULL")
     skipped = top_per_group(with_errors(df), keys, order, skip).select(id_col)
-    rest = join_lookup(scaled, skipped, [id_col], "left_anti")
+    rest = materialize(join_lookup(scaled, skipped, [id_col], "left_anti").drop("error", "percentage_error", "ape"))
     quartiles = quantiles(rest, ["scaled_residual"], QUARTILES, keys).select(*keys, "q1", "q3")
     typical = join_lookup(rest, quartiles, keys).where(F.col("scaled_residual").between(*fences(reach)))
     return top_per_group(typical.drop("q1", "q3"), keys, order, k)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from homeworth.functions.binning import band, grid_cell
 from homeworth.functions.geometry import parse_shape, surface
 from homeworth.functions.projection import shape_to_utm, to_utm
-from homeworth.operators.accuracy import in_slices, regression_metrics, with_errors
+from homeworth.operators.accuracy import Slice, in_slices, regression_metrics, with_errors
 from homeworth.operators.joins import join_lookup, union_by_name
+from homeworth.operators.polygons import PolygonIndex
 from homeworth.operators.ranking import top_per_group
 from homeworth.operators.residuals import scaled_residuals
 from homeworth.plans.evaluation import RUN, usable_valuations
 from homeworth.plans.locations import CELLS_PER_DEGREE
-from homeworth.plans.zones import first_zones
-from homeworth.sources.schemas import COORDINATES, IS_NEAR_CITY, IS_USABLE
+from homeworth.plans.zones import ZONE, first_zones
+from homeworth.session import map_concurrently
+from homeworth.sources.schemas import COORDINATES, HAS_LOCATION, IS_NEAR_CITY, IS_USABLE
 from homeworth.sources.scratch import materialize, scratch_path
 from homeworth.sources.tables import read_table
 from homeworth.sources.versioned import publish_reports, publish_table
@@ -70,7 +73,8 @@ def _entries_and_support(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return entries.where(IS_USABLE), support.selectExpr(*RUN_AND_ZONE, "count - n_held_out AS n_train")
 
 
-def _graded_zones(entries: DataFrame, support: DataFrame) -> DataFrame:
+def graded_zones(entries: DataFrame, support: DataFrame) -> DataFrame:
+    """Accuracy and colour grades per run and zone, with the ``n_train`` that ``support`` gives for each."""
     metrics = regression_metrics(entries, RUN_AND_ZONE, ["n", "mape_fraction", "rmse", "r2"])
     zones = metrics.join(support, RUN_AND_ZONE).selectExpr(
         *RUN_AND_ZONE, "n AS n_test", "n_train", "mape_fraction AS mape", "rmse", "r2"
@@ -89,7 +93,7 @@ def zone_error_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_dir or scratch_path(spark, "evaluation")
     entries, support = _entries_and_support(spark, data_dir)
-    report = publish_table(_graded_zones(entries, support), f"{output_dir}/zones")
+    report = publish_table(graded_zones(entries, support), f"{output_dir}/zones")
     grades = report.select(*RUN_AND_ZONE, "mape_band", "r2_band")
     side_reports = {
         "overall": lambda: regression_metrics(entries, RUN, ["n", "mape_fraction", "r2", "mse"]),
@@ -101,7 +105,7 @@ def zone_error_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def zone_metric_averages(spark: SparkSession, data_dir: str, min_train_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Each run's average neighbourhood accuracy, over all zones and over the well-supported ones."""
-    zones = _graded_zones(*_entries_and_support(spark, data_dir))
+    zones = graded_zones(*_entries_and_support(spark, data_dir))
     belongs = (F.col("zone_set") == "all") | (F.col("n_train") >= min_train_rows)
     means = [F.avg(F.when(belongs, F.col(name))).alias(f"mean_{name}") for name in ("n_train", "mape", "rmse", "r2")]
     sets = zones.withColumn("zone_set", F.explode(F.lit(["all", "supported"])))
@@ -110,7 +114,7 @@ def zone_metric_averages(spark: SparkSession, data_dir: str, min_train_rows: int
 
 def weakest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's five worst-valued neighbourhoods, and the ten with the least training data."""
-    zones = _graded_zones(*_entries_and_support(spark, data_dir))
+    zones = graded_zones(*_entries_and_support(spark, data_dir))
     lists = [
         top_per_group(zones, RUN, [order, "locationname"], k).withColumn("list_name", F.lit(name))
         for name, order, k in (("worst_mape", F.desc("mape"), 5), ("fewest_train", F.asc("n_train"), 10))
@@ -127,14 +131,20 @@ def supported_zone_residuals(spark: SparkSession, data_dir: str, more_than: int
 
 def zone_error_detail(spark: SparkSession, data_dir: str, name_part: str = "Mirador") -> DataFrame:
     """A map in metres of the errors in the neighbourhoods whose name contains ``name_part``."""
-    is_chosen = F.col("locationname").contains(name_part)
+    is_chosen, located = F.col("locationname").contains(name_part), ["row_id", *COORDINATES]
+    zones = read_table(spark, data_dir, "zones")
     centres = (
-        read_table(spark, data_dir, "zones", is_chosen)
+        zones.where(is_chosen)
         .withColumn("surface", surface(shape_to_utm(parse_shape("wkt"))))
         .selectExpr("locationid", "surface.x AS centroid_easting", "surface.y AS centroid_northing")
     )
+    chosen_zones, all_zones = map_concurrently(
+        spark, lambda shapes: PolygonIndex(shapes, ZONE, skip_copies=True), [zones.where(is_chosen), zones]
+    )
+    # Only the homes that a chosen zone covers are placed among all zones, where one with a smaller id may claim them.
+    covered = materialize(chosen_zones.first_match(read_table(spark, data_dir, "listings", HAS_LOCATION), located))
     easting, northing = to_utm(*map(F.col, COORDINATES))
-    homes = join_lookup(first_zones(spark, data_dir, *COORDINATES).where(is_chosen), centres, ["locationid"])
+    homes = join_lookup(all_zones.first_match(covered, located).where(is_chosen), centres, ["locationid"])
     homes = homes.withColumns({"easting": easting, "northing": northing}).drop(*COORDINATES)
     return with_errors(join_lookup(usable_valuations(spark, data_dir), homes, ["row_id"])).select(
         "entry_id",
@@ -163,11 +173,16 @@ def error_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's accuracy on ranges of area, price, rooms and distance from the centre."""
-    homes = read_table(spark, data_dir, "listings").select("row_id", *dict.fromkeys(name for name, _, _ in SLICES))
-    entries = join_lookup(usable_valuations(spark, data_dir), homes, ["row_id"], size=homes.count())
-    sliced = in_slices(entries, SLICES).withColumns({end: F.col(end).cast("long") for end in ("lo", "hi")})
+def slice_metrics(spark: SparkSession, data_dir: str, slices: Sequence[Slice] = SLICES) -> DataFrame:
+    """Each run's accuracy on ranges ``(column, lo, hi)`` of the listings: by default of size, price and distance."""
+    return accuracy_by_slice(usable_valuations(spark, data_dir), read_table(spark, data_dir, "listings"), slices)
+
+
+def accuracy_by_slice(entries: DataFrame, listings: DataFrame, slices: Sequence[Slice]) -> DataFrame:
+    """The accuracy of each run's ``entries`` whose listing lies in a slice, both ends included."""
+    homes = listings.select(*dict.fromkeys(["row_id", "price", *[name for name, _, _ in slices]]))
+    scored = entries.select("run_name", "row_id", "actual", "predicted")
+    sliced = in_slices(join_lookup(scored, homes, ["row_id"], size=homes.count()), slices)
     keys, errors = ["run_name", "column_name", "lo", "hi"], ["me", "mae", "mpe", "mape"]
     metrics = regression_metrics(sliced, keys, ["n", *errors], extra={"mean_price": F.avg("price")})
     return metrics.select(*keys, "n", "mean_price", *errors)

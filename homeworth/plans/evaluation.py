@@ -40,9 +40,9 @@ def row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.with_errors(entries, overvaluation=True).drop("actual", "predicted")
 
 
-def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's full accuracy report: mean and median errors, hit rates and a 95% error interval."""
-    return regression_metrics(usable_valuations(spark, data_dir), RUN, accuracy.FULL_REPORT)
+def regression_report(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Each run's full accuracy report: mean and median errors, hit rates and an error interval at ``level``."""
+    return regression_metrics(usable_valuations(spark, data_dir), RUN, accuracy.FULL_REPORT, level=level)
 
 
 def macro_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,6 @@ def residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_typical_errors(spark: SparkSession, data_dir: str, skip: int = 250, k: int = 5) -> DataFrame:
     """Each run's largest errors once the extreme ones, mostly mistyped prices, are set aside."""
-    worst = residuals.worst_typical(usable_valuations(spark, data_dir), RUN, "entry_id", skip, k)
+    entries = usable_valuations(spark, data_dir).select("run_name", "entry_id", "row_id", "actual", "predicted")
+    worst = residuals.worst_typical(entries, RUN, "entry_id", skip, k)
     return worst.select("run_name", "place", "entry_id", "row_id", "predicted", "scaled_residual")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partialmethod
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -18,9 +19,9 @@ def plan_of(df) -> str:
 @pytest.fixture
 def plans(spark, small_data, monkeypatch):
     """Runs a report and gives the plans of all the tables that it writes, followed by its own."""
-    seen, write = [], DataFrameWriter.parquet
+    seen = []
 
-    def recording(writer, *args, **options):
+    def recording(writer, write, *args, **options):
         seen.append(plan_of(writer._df))
         write(writer, *args, **options)
 
@@ -28,7 +29,8 @@ def plans(spark, small_data, monkeypatch):
         result = reports()[name](spark, small_data)
         return "\n".join([*seen, plan_of(result)])
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    for form in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, form, partialmethod(recording, getattr(DataFrameWriter, form)))
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         yield of
 
@@ -69,3 +71,48 @@ def test_a_hot_advert_is_cut_down_before_the_shuffle(plans):
 def test_filters_and_column_choices_reach_the_scan(plans, name, pushed, n_columns):
     filters, columns = re.search(r"PushedFilters: (.*), ReadSchema: struct<(.*)>", plans(name)).groups()
     assert pushed in filters and len(columns.split(",")) == n_columns
+
+
+def scans_of(table: str, plan: str) -> list[set[str]]:
+    """The columns that each scan of an input table reads."""
+    schemas = re.findall(rf"/{table}\.parquet\].*ReadSchema: struct<(.*)>", plan)
+    return [{column.partition(":")[0] for column in schema.split(",")} for schema in schemas]
+
+
+@pytest.mark.parametrize(
+    ("name", "more"),
+    [
+        ("zone_error_report", ()),
+        ("zone_metric_averages", ()),
+        ("weakest_zones", ()),
+        ("supported_zone_residuals", ()),
+        ("zone_error_detail", ()),
+        ("encode_zone_means", ("price", "unitprice")),
+    ],
+)
+def test_salting_reads_no_more_of_the_listings_than_a_report_needs(spark, plans, name, more):
+    with as_if_huge(spark):
+        plan = plans(name)
+    assert "_salt" in plan and set().union(*scans_of("listings", plan)) == {"row_id", "longitude", "latitude", *more}
+
+
+def test_the_clean_export_places_narrow_rows(spark, plans):
+    with as_if_huge(spark):
+        plan = plans("export_clean_listings")
+    salted = re.findall(r"Project \[(.*) AS _salt#", plan)
+    assert salted and not any("constructedarea" in columns for columns in salted)
+
+
+@pytest.mark.parametrize("name", ["profile_listings", "price_correlation_ranking", "zone_error_detail"])
+def test_the_listings_are_read_once_and_stay_in_the_jvm(plans, name):
+    plan = plans(name)
+    assert len(scans_of("listings", plan)) == 1 and not re.findall("Python|InArrow|InPandas", plan)
+
+
+@pytest.mark.usefixtures("plans")
+def test_typical_errors_are_ranked_from_one_stored_table(spark, small_data):
+    assert not scans_of("valuations", plan_of(reports()["worst_typical_errors"](spark, small_data)))
+
+
+def test_the_quantiles_of_many_columns_do_not_meet_in_one_task(plans):
+    assert "SinglePartition" not in plans("describe_listings")
