@@ -39,9 +39,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that can be reached over links, and a row is ``kept`` if that is its own.
     ``identity`` and ``group`` are keys for joining the result back; ``group`` is null for a row that is alone.
 
-    Words lie between ASCII white space, with A-Z lowered. A null or wordless text has no shingles and no links. Repeated
-    rows are copies of each other and get the same result. A null id is never the smallest, unless a group has no
-    other. Other columns are ignored.
+    Words lie between ASCII white space, with A-Z lowered. A null or wordless text has no shingles and no links.
+    Repeated rows are copies of each other and get the same result. A null id is never the smallest, unless a group has
+    no other. Other columns are ignored.
 
     :param block_docs: about how many documents one block holds. It affects speed and memory, never results.
     """
@@ -92,8 +92,9 @@ def _sketch(similarity: Similarity, texts: Texts) -> pa.Array:
 
 def _with_nodes(sketched: DataFrame) -> DataFrame:
     """Each row's ``node``: the first serial among the rows with its shingle set, or its own if that is empty."""
-    sets = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("serial").alias("node"), F.count("*").alias("n"))
-    rows = join_lookup(sketched, sets.where("n > 1").drop("n"), ["digest"], "left")
+    by_set = sketched.where("n_shingles > 0").groupBy("digest")
+    copied = by_set.agg(F.min("serial").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = join_lookup(sketched, copied, ["digest"], "left")
     return rows.select("serial", "identity", "n_shingles", F.coalesce("node", "serial").alias("node"))
 
 
@@ -117,15 +118,17 @@ def _postings(stored: Staged, rows: DataFrame, similarity: Similarity) -> DataFr
     )
     postings = overlapping.withColumn("value", F.explode("values")).drop("values")
     lengths = postings.groupBy("value").agg(F.count("*").alias("length"))
-    longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "value")
-    ranked = join_lookup(postings, lengths, ["value"], spread_by=["node"]).withColumns(
-        {"place": F.row_number().over(longest_first), "typical": F.sum(F.log("length")).over(Window.partitionBy("node"))}
-    )
+    of_node = Window.partitionBy("node")
+    place = F.row_number().over(of_node.orderBy(F.desc("length"), "value"))
+    # The original of many edited copies is in more long lists than any of them, and is similar to the most.
+    typical = F.sum(F.log("length")).over(of_node)
+    measured = join_lookup(postings, lengths, ["value"], spread_by=["node"])
+    ranked = measured.withColumns({"place": place, "typical": typical})
     return materialize(ranked.where("place >= needed AND length > 1").select("value", "node", "n_shingles", "typical"))
 
 
 def _circles(postings: DataFrame, block_docs: int) -> DataFrame:
-    """Each ``leader`` with every ``node`` of the lists that it leads, and the share of a block which that node fills."""
+    """Each ``leader`` with every ``node`` of the lists that it leads, and the share of a block that the node fills."""
     leader = F.max_by("node", F.struct("typical", "node"))
     lists = postings.groupBy("value").agg(leader.alias("leader"), F.count("*").alias("length")).where("length > 1")
     load = F.greatest(F.lit(1 / block_docs), F.least(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1.0)))
