@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.functions.columns import as_column
+from homeworth.llm.exchange import lean_disk
 from homeworth.llm.rows import packed, stage_with_serials, unpacked
 from homeworth.llm.text import word_count
 from homeworth.operators.joins import join_lookup
 from homeworth.operators.ranking import number_rows
-from homeworth.sources.scratch import Staged, stage
+from homeworth.sources.scratch import Staged, materialize, stage
 
 # The weights of the standard mix, dealt to the sources in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -29,18 +30,14 @@ SOURCE_WEIGHTS = (5, 2, 1)
 class Mix:
     """A planned mix. Both views keep the input's columns, except those that their own replace."""
 
-    documents: DataFrame
-    plan: Staged
-
-    def _planned(self) -> DataFrame:
-        return join_lookup(self.documents, self.plan.table, ["serial"], size=self.plan.rows)
+    planned: DataFrame
 
     def sequence(self, annotated: bool = True) -> DataFrame:
         """One row per reading of a document, range-sorted into training order.
 
         If ``annotated``, a row has its ``position`` from 0 to 1, and as ``epoch`` how often it was read before.
         """
-        readings = self._planned().select("row", "rank", F.posexplode("positions").alias("epoch", "position"))
+        readings = self.planned.select("row", "rank", F.posexplode("positions").alias("epoch", "position"))
         return unpacked(readings.orderBy("position", "rank"), *(("epoch", "position") if annotated else ()))
 
     def usage(self) -> DataFrame:
@@ -49,7 +46,7 @@ class Mix:
         It has its ``size``, its source's ``source_size`` and ``target``, the tokens ``taken`` from it, and the
         ``positions`` at which it is read.
         """
-        used = self._planned().withColumn("taken", F.col("size") * F.size("positions"))
+        used = self.planned.withColumn("taken", F.col("size") * F.size("positions"))
         ordered = used.orderBy(F.get("positions", 0).asc_nulls_last(), "rank")
         return unpacked(ordered, "size", "source_size", "target", "taken", "positions")
 
@@ -88,7 +85,8 @@ def mix_sources(
         raise ValueError("budget must not be negative, and max_epochs must be at least 1")
     tokens = word_count("text") if size is None else F.greatest(as_column(size).cast("long"), F.lit(0))
     # Wrapped in a struct, a null source joins like a value.
-    stored = stage_with_serials(packed(docs, source=F.struct("source"), size=tokens))
+    with lean_disk(docs.sparkSession):
+        stored = stage_with_serials(packed(docs, source=F.struct("source"), size=tokens))
     sources = stage(_with_schedules(stored.table, schedules), total=F.sum("source_size"))
     ceiling = F.col("source_size").cast("double") * max_epochs
     target = _targets(sources.table, budget * (sources.measures["total"] or 0), ceiling)
@@ -99,7 +97,7 @@ def mix_sources(
     wanted = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(wanted, lambda middle: _moment(middle / F.col("target")))
     plan = queued.select("serial", "rank", "source_size", "target", positions.alias("positions"))
-    return Mix(stored.table, stage(plan))
+    return Mix(stored.table.join(materialize(plan), "serial"))
 
 
 def _with_schedules(documents: DataFrame, schedules: DataFrame) -> DataFrame:
