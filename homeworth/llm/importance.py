@@ -31,16 +31,15 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, target: DataFrame, raw: DataFrame, buckets: int = 1 << 16) -> ImportanceModel:
+    def fit(cls, target: DataFrame, raw: DataFrame, buckets: int = 1 << 16, smoothing: float = 30.0) -> ImportanceModel:
         """Count the n-grams of every ``text`` in both tables. Words keep their case and punctuation.
 
-        The target model is smoothed towards the raw one, so a small target gives mild weights and an empty one gives
-        equal weights.
+        The raw counts are scaled to the target's size, and ``smoothing`` is added to every bucket of both. A rare word
+        that the target happens to lack then costs almost nothing, and an empty target gives equal weights.
         """
-        raw_counts, target_counts = _bucket_counts(raw, buckets), _bucket_counts(target, buckets)
-        in_raw = (raw_counts + 1) / (raw_counts.sum() + buckets)
-        in_target = (target_counts + buckets * in_raw) / (target_counts.sum() + buckets)
-        return cls(np.log(in_target / in_raw))
+        in_raw, in_target = _bucket_counts(raw, buckets), _bucket_counts(target, buckets)
+        expected = in_raw * in_target.sum() / max(in_raw.sum(), 1)
+        return cls(np.log((in_target + smoothing) / (expected + smoothing)))
 
     def log_weight(self, text: Column | str = "text") -> Column:
         """The log importance weight of a whole text; null if it has no words."""

@@ -18,8 +18,8 @@ def test_a_weight_is_the_ratio_of_the_two_models(spark):
         return [*spaced_words(text), *pairwise(spaced_words(text))]
 
     def log_ratio(feature):
-        in_raw = (raw[feature] + 1) / (raw.total() + buckets)
-        return math.log((target[feature] + buckets * in_raw) / (target.total() + buckets) / in_raw)
+        floor = 30 / target.total()
+        return math.log((target[feature] / target.total() + floor) / (raw[feature] / raw.total() + floor))
 
     texts = ["good plain words " * 900, "BUY!! now " * 700, "plain now", "good", None, ""]
     rows, buckets = list(enumerate(texts)), 4096
