@@ -7,6 +7,7 @@ cuts the range at the sample's quantiles. Consecutive ranges are then dealt to t
 from __future__ import annotations
 
 import itertools
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from homeworth.functions.columns import as_column
 from homeworth.llm.rows import packed, stage_with_serials, uniform, unpacked
 from homeworth.operators.joins import join_lookup
-from homeworth.sources.scratch import stage
+from homeworth.sources.scratch import Staged, stage
 
 _MOST_PARTS = 255
 # Ranges are cut finer than they need to be, so that sampling error seldom costs another pass.
@@ -42,18 +43,19 @@ def shard_documents(
     records. All input columns are kept, except that ``shard`` and ``slot`` are replaced.
     """
     group = F.xxhash64("text") if order is None else as_column(order)
-    return _shard(packed(docs, group=group), shards, tolerance, seed)
+    return _shard(_store(docs, group=group), shards, tolerance, seed)
 
 
 def shard_in_stored_order(docs: DataFrame, shards: int = 16, tolerance: float = 0.01, seed: int = 0) -> DataFrame:
     """Like ``shard_documents``, for a scan of a sorted table: the shards keep the order of its files and their rows."""
     part = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
     block = F.struct(part.alias("part"), F.input_file_name().alias("file"), F.input_file_block_start().alias("start"))
-    records = packed(docs, block=block, read=F.monotonically_increasing_id())
-    blocks = records.groupBy("block").agg(F.count("*").alias("rows"), F.min("read").alias("first"))
+    stored = _store(docs, block=block)
+    # Serials are consecutive within a block of a file, so shifting them gives each row its number in the whole table.
+    blocks = stored.table.groupBy("block").agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
     shift = F.sum("rows").over(Window.orderBy("block")) - F.col("rows") - F.col("first")
-    placed = join_lookup(records, blocks.select("block", shift.alias("shift")), ["block"], "left")
-    return _shard(placed.select("row", F.expr("read + shift").alias("group")), shards, tolerance, seed)
+    shifted = join_lookup(stored.table, blocks.select("block", shift.alias("shift")), ["block"])
+    return _shard(replace(stored, table=shifted.withColumn("group", F.expr("serial + shift"))), shards, tolerance, seed)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -61,11 +63,14 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _shard(grouped: DataFrame, shards: int, tolerance: float, seed: int) -> DataFrame:
+def _store(docs: DataFrame, **columns: Column) -> Staged:
+    records = packed(docs, size=record_size(), range=F.array(F.lit(0)), **columns)
+    return stage_with_serials(records, total=F.sum("size"), largest=F.max("size"))
+
+
+def _shard(stored: Staged, shards: int, tolerance: float, seed: int) -> DataFrame:
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")
-    sized = grouped.withColumn("size", record_size("row.text"))
-    stored = stage_with_serials(sized, total=F.sum("size"), largest=F.max("size"))
     total = stored.measures["total"] or 1
     aim = min(tolerance * total / shards, _MOST_RANGE_BYTES)
     group_limit = aim + (stored.measures["largest"] or 0)
@@ -73,7 +78,7 @@ def _shard(grouped: DataFrame, shards: int, tolerance: float, seed: int) -> Data
     parts = F.least(F.ceil(_PARTS_PER_AIM * F.col("bytes") / aim), F.lit(_MOST_PARTS))
 
     key = F.struct("group", F.col("row.doc_id").alias("doc_id"), "serial")
-    records = stored.table.select("row", "size", key.alias("key"), F.array(F.lit(0)).alias("range"))
+    records = stored.table.select("row", "size", key.alias("key"), "range")
     for depth in itertools.count():
         ranges = stage(_measure(records), overfull=F.count_if(is_overfull))
         if not ranges.measures["overfull"]:
