@@ -21,11 +21,12 @@ def kmeans_clusters(
     """Add each row's nearest centre: ``cluster_id``, ``centre_x``, ``centre_y`` and ``cluster_size``.
 
     Rows at the same point are fitted as one weighted point. The fit ends when no centre moves by ``tolerance``.
+    With no more than ``k`` distinct points, each is its own cluster, numbered in the order of its coordinates.
     """
     point = array_to_vector(F.array(*xy))
     with training_rows(df.groupBy(*xy).count(), xy) as (sites, n_sites):
         if n_sites <= k:
-            own_clusters = _clusters(df.sparkSession, [(i, *site) for i, site in enumerate(sites.collect())])
+            own_clusters = _clusters(df.sparkSession, [(i, *site) for i, site in enumerate(sorted(sites.collect()))])
             return df.join(own_clusters, [F.col(xy[0]) == F.col("centre_x"), F.col(xy[1]) == F.col("centre_y")])
         learner = KMeans(
             k=k, seed=seed, maxIter=iterations, tol=tolerance, weightCol="count", predictionCol="cluster_id"

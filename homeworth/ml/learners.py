@@ -13,16 +13,19 @@ from homeworth.operators.splitting import SEED
 
 PREDICTED = "predicted"
 
-# Learner class and default settings. Every level of every tree is a pass over the data, so the three plain
-# presets are kept small; their variants trade time for accuracy.
+_FOREST = {"n_trees": 100, "max_features": "all", "cacheNodeIds": True}
+
+# Learner class and default settings. Every level of every boosted tree is one pass over the data; a forest grows
+# all its trees in the same passes.
 PRESETS: dict[str, tuple[type[Estimator], dict[str, Any]]] = {
     "tree": (DecisionTreeRegressor, {"max_depth": 10, "min_leaf": 10, "max_bins": 64}),
-    "forest": (RandomForestRegressor, {"n_trees": 100, "max_depth": 8, "min_leaf": 3, "cacheNodeIds": True}),
+    "forest": (RandomForestRegressor, {**_FOREST, "max_depth": 12, "min_leaf": 5}),
+    # As deep as Spark allows. A leaf needs a 20,000th of the rows, which bounds the model's size on any table.
     "forest_deep": (
         RandomForestRegressor,
-        {"n_trees": 100, "max_depth": 14, "min_leaf": 5, "max_features": "all", "max_bins": 64, "cacheNodeIds": True},
+        {**_FOREST, "max_depth": 30, "min_leaf": 2, "minWeightFractionPerNode": 5e-5},
     ),
-    "boost": (GBTRegressor, {"n_trees": 15, "max_depth": 5, "min_leaf": 10, "learning_rate": 0.5}),
+    "boost": (GBTRegressor, {"n_trees": 100, "max_depth": 4, "min_leaf": 10, "learning_rate": 0.15}),
     "boost_shallow": (GBTRegressor, {"n_trees": 100, "max_depth": 3, "learning_rate": 0.1}),
     "boost_deep": (GBTRegressor, {"n_trees": 100, "max_depth": 6, "learning_rate": 0.3, "max_bins": 256}),
     "boost_slow": (GBTRegressor, {"n_trees": 1000, "max_depth": 6, "learning_rate": 0.05, "max_bins": 256}),
@@ -41,7 +44,7 @@ def _spark_parameter(setting: str, value: Any, boosted: bool) -> tuple[str, Any]
         case "min_leaf":
             return "minInstancesPerNode", value
         case "min_split":
-            # Spark limits only the children, so each must get half the rows. ``pruning`` has the exact rule.
+            # Spark limits only the children, so each must get half the rows.
             return "minInstancesPerNode", math.ceil(value / 2)
         case "max_features":
             return "featureSubsetStrategy", str(value)

@@ -25,8 +25,6 @@ from homeworth.operators.ranking import first_per_group
 from homeworth.sources import files
 
 FEATURES = "features"
-# Fitted categories travel inside the model. Use ``label_encode`` for columns with more values.
-MAX_CATEGORIES = 20_000
 
 
 class _StageWriter(DefaultParamsWriter):
@@ -190,12 +188,23 @@ class CategoryModel(FittedStage):
 
 
 class CategoryEncoder(_ColumnStage, Estimator):
-    """Learns the sorted distinct values of each category column."""
+    """Learns the sorted distinct values of each category column.
+
+    They travel inside the model, so more than ``max_categories`` in all are refused. The encodings in
+    ``homeworth.operators.encoding`` keep their state in a table and have no limit.
+    """
+
+    max_categories = Param(Params._dummy(), "max_categories", "the most values to learn", TypeConverters.toInt)
+
+    def __init__(self, columns: Sequence[str] = (), max_categories: int = 20_000):
+        super().__init__(columns)
+        self._set(max_categories=max_categories)
 
     def _fit(self, df: DataFrame) -> CategoryModel:
-        found = _category_counts(df, self.getInputCols()).limit(MAX_CATEGORIES + 1).collect()
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{self.getInputCols()} have more than {MAX_CATEGORIES} categories; use label_encode")
+        most = self.getOrDefault(self.max_categories)
+        found = _category_counts(df, self.getInputCols()).limit(most + 1).collect()
+        if len(found) > most:
+            raise ValueError(f"{self.getInputCols()} have more than {most} categories; use label_encode or mean_encode")
         return CategoryModel(
             {c: sorted(row.value for row in found if row.column_name == c) for c in self.getInputCols()}
         )

@@ -24,7 +24,8 @@ from homeworth.ml.stages import (
     feature_names,
 )
 from homeworth.operators.cleaning import numeric_columns, text_columns
-from homeworth.session import concurrent_jobs, map_concurrently, task_rows
+from homeworth.session import fit_partitions, map_concurrently, task_rows
+from homeworth.sources.scratch import enable_checkpoints
 from homeworth.sources.tables import small_table
 
 Stage = Estimator | Transformer
@@ -48,11 +49,11 @@ def feature_stages(
     impute: bool | Stage = True,
     impute_categories: bool | Stage = False,
     scale: bool | Stage = False,
-    one_hot: bool = True,
+    encoder: CategoryEncoder | None = None,
 ) -> list[Stage]:
     """The stages from a raw table to its feature vector. Pass a stage in place of ``True`` to use your own.
 
-    Categories become one indicator per training value, or without ``one_hot`` a single number each.
+    Categories become one indicator per training value; give an ``encoder`` to change the limit on their number.
     """
     stages = [NumericInputs(numeric)]
     for choice, default, columns in (
@@ -63,10 +64,8 @@ def feature_stages(
         if choice and columns:
             stages.append(default(columns) if choice is True else choice)
     if categorical:
-        stages.append(CategoryEncoder(categorical))
-    indexes = [f"{name}_index" for name in categorical]
-    plain, expanded = (numeric, indexes) if one_hot else ([*numeric, *indexes], [])
-    return [*stages, FeatureVector(plain, expanded, MISSING)]
+        stages.append(encoder or CategoryEncoder(categorical))
+    return [*stages, FeatureVector(numeric, [f"{name}_index" for name in categorical], MISSING)]
 
 
 def model_pipeline(learner: Estimator, numeric: Sequence[str], categorical: Sequence[str] = (), **options) -> Pipeline:
@@ -91,14 +90,15 @@ def training_rows(
 ) -> Iterator[tuple[DataFrame, int]]:
     """Cache a table for repeated passes, and give it with its row count.
 
-    Rows are placed and ordered by their ids, so a seeded fit does not depend on the input's file layout, and
-    a partition lost with its executor is rebuilt exactly.
+    Spark ML samples partition by partition. Rows are therefore placed and ordered by their ids, in a number of
+    partitions that follows from their count and the settings alone. A seeded fit then depends neither on the input's
+    file layout nor on the machine, and a partition lost with its executor is rebuilt exactly.
     """
     spark = df.sparkSession
     rows = df.count() if rows is None else rows
-    cores = math.ceil(spark.sparkContext.defaultParallelism / min(parallel_fits, concurrent_jobs(spark)))
+    enable_checkpoints(spark)
     fewest = rows // max(task_rows(spark) // 4, _MIN_PARTITION_ROWS) + 1
-    partitions = max(min(cores, rows // _MIN_PARTITION_ROWS), fewest)
+    partitions = max(min(math.ceil(fit_partitions(spark) / parallel_fits), rows // _MIN_PARTITION_ROWS), fewest)
     cached = df.repartition(partitions, *ids).sortWithinPartitions(*ids).persist()
     try:
         cached.count()
@@ -150,6 +150,16 @@ def _error_reductions(fitted: Transformer, features: DataFrame) -> np.ndarray:
     return sum(max(gain, 0.0) * tree.featureImportances.toArray() for gain, tree in zip(gains, fitted.trees))
 
 
+def fit_with_importances(
+    pipeline: Pipeline, train: DataFrame, id_col: str = "row_id"
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit a pipeline, and take its ``importances`` while the training rows are still cached."""
+    *stages, learner = pipeline.getStages()
+    with training_matrix(stages, train, [learner.getLabelCol()], id_col) as (features, matrix):
+        fitted = learner.fit(matrix)
+        return PipelineModel([*features.stages, fitted]), importances(PipelineModel([fitted]), matrix)
+
+
 def importances(model: PipelineModel, train: DataFrame, names: Sequence[str] | None = None, top: int = 20) -> DataFrame:
     """The features in order of their share of the model's error reduction on its training rows."""
     features = PipelineModel(model.stages[:-1]).transform(train)

@@ -24,6 +24,15 @@ def is_held_out(id_col: str = "row_id") -> Column:
     return F.col(id_col) % 5 == 0
 
 
+def holdout(test_share: float | None = None, seed: int = SEED, id_col: str = "row_id") -> Column:
+    """Whether a row is a test row: one of a random ``test_share``, or without a share by the standard holdout."""
+    if test_share is None:
+        return is_held_out(id_col)
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"The test share lies between 0 and 1, not at {test_share}")
+    return uniform_draw(id_col, seed) < test_share
+
+
 def split_label(is_test: Column) -> Column:
     return F.when(is_test, "test").otherwise("train")
 
@@ -36,7 +45,7 @@ def train_and_test(df: DataFrame, is_test: Column | None = None) -> tuple[DataFr
 
 def random_split(df: DataFrame, id_col: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``. Rows with the same id land on the same side, so an advert id keeps its copies together."""
-    return df.withColumn("split", split_label(uniform_draw(id_col, seed) < test_share))
+    return df.withColumn("split", split_label(holdout(test_share, seed, id_col)))
 
 
 def leakage(df: DataFrame, key: str, is_test: Column, period: str) -> DataFrame:

@@ -6,7 +6,6 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer
 
-from homeworth.ml import stages
 from homeworth.ml.stages import CategoryEncoder, MedianImputer, ModeImputer, RangeScaler, StandardScaler, feature_names
 from homeworth.ml.training import MISSING, feature_stages
 from homeworth.plans import features
@@ -50,10 +49,9 @@ def test_indicators_keep_values_apart_that_differ_only_in_case(spark, homes):
     assert encoder.with_indicators(later, drop_first=True).columns[2:] == ["kind_a.`x`", "kind_b#"]
 
 
-def test_too_many_categories_are_refused_not_cut_off(homes, monkeypatch):
-    monkeypatch.setattr(stages, "MAX_CATEGORIES", 2)
+def test_too_many_categories_are_refused_not_cut_off(homes):
     with pytest.raises(ValueError, match="label_encode"):
-        CategoryEncoder(["kind"]).fit(homes)
+        CategoryEncoder(["kind"], max_categories=2).fit(homes)
 
 
 def test_a_saved_feature_pipeline_aligns_other_tables(spark, homes, tmp_path):
