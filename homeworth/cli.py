@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from homeworth.functions.columns import as_column
 from homeworth.ml.experiments import Experiment
 from homeworth.ml.learners import PREDICTED, PRESETS
-from homeworth.ml.tuning import FULL_GRIDS, tune_experiment
+from homeworth.ml.tuning import FULL_GRIDS, best_of, tune_experiment
 from homeworth.operators.accuracy import format_metrics
+from homeworth.operators.splitting import SEED, holdout
 from homeworth.operators.vicinity import Location
-from homeworth.plans import ingestion, modelling, preparation
+from homeworth.plans import ingestion, modelling, preparation, studies
+from homeworth.plans.error_geography import SLICES
 from homeworth.plans.registry import reports
 from homeworth.session import build_session
 from homeworth.sources.archives import REGISTER_MEMBER, read_address_archives
@@ -44,7 +46,7 @@ def _inputs(spark: SparkSession, args: Arguments, *tables: str) -> list[DataFram
 def _input_table(spark: SparkSession, args: Arguments) -> DataFrame:
     """The table at ``--input``; of another command's output, its current version."""
     path = max(versions(spark, args.input), default=args.input)
-    return nan_to_null(read_csv(spark, path) if args.csv else spark.read.parquet(path))
+    return nan_to_null(read_csv(spark, path, multiLine=args.multi_line) if args.csv else spark.read.parquet(path))
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -74,7 +76,8 @@ def merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the train and test tables, with reports on what was dropped."""
-    prepared = preparation.Preparation(*_inputs(spark, args, "listings", "zones", "census_sections"))
+    tables = _inputs(spark, args, "listings", "zones", "census_sections")
+    prepared = preparation.Preparation(*tables, holdout(args.test_share, args.seed))
     prepared.publish_train(args.output)
     prepared.publish_test(args.output)
     return prepared.funnel()
@@ -94,7 +97,14 @@ def clean(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit models, export them as experiments and record them in the ledgers."""
-    return format_metrics(modelling.train_and_log_models(spark, args.input, args.output, args.target, args.models))
+    choices = args.target, args.models, args.test_share, args.seed
+    return format_metrics(modelling.train_and_log_models(spark, args.input, args.output, *choices))
+
+
+def study(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Split, prepare, fit a forest, value the held-out homes and report the accuracy, all in one run."""
+    tables = _inputs(spark, args, "listings", "zones", "census_sections")
+    return studies.value_market(*tables, args.output, args.test_share, args.seed, args.level, args.slices)
 
 
 def record(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -110,8 +120,9 @@ def score(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def tune(spark: SparkSession, args: Arguments) -> None:
     """Search a grid of settings around a saved model, and store the results with it."""
-    candidates = tune_experiment(Experiment(spark, args.experiment), FULL_GRIDS.get(args.grid) or json.loads(args.grid))
-    print(json.dumps(asdict(min(candidates, key=lambda candidate: candidate.mean_rmse))))
+    grid = FULL_GRIDS.get(args.grid) or json.loads(args.grid)
+    candidates = tune_experiment(Experiment(spark, args.experiment), grid, stepwise=args.stepwise)
+    print(json.dumps(asdict(best_of(candidates))))
 
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -159,8 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     command(load_addresses).add_argument("--member", default=REGISTER_MEMBER, help="the CSV file in each archive")
 
     preparing, preparing_new = command(prepare), command(prepare_new, ["--input", "--prepared", "--output"])
-    cleaning = command(clean)
-    for added in (preparing, preparing_new, cleaning):
+    cleaning, studying = command(clean), command(study)
+    for added in (preparing, preparing_new, cleaning, studying):
         added.add_argument("--raw", action="store_true", help="the input is a raw tree, not a data folder")
     cleaning.add_argument("--profile", action="store_true", help="also profile every column")
     cleaning.add_argument("--histograms", action="store_true", help="also write distribution tables")
@@ -169,12 +180,19 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--target", choices=preparation.TARGETS, default="unitprice")
     regressors = [name for name in PRESETS if name != "classifier"]
     training.add_argument("--models", nargs="+", choices=regressors, default=["tree", "forest", "boost"])
+    for added, share in ((preparing, None), (training, None), (studying, 0.2)):
+        added.add_argument("--test-share", type=float, default=share, help="hold out this share of rows at random")
+        added.add_argument("--seed", type=int, default=SEED, help="of the random split")
+    studying.add_argument("--level", type=float, default=0.95, help="of the error interval")
+    studying.add_argument("--slices", type=json.loads, default=SLICES, help='such as [["price", 0, 200000]]')
 
     scoring = command(score, ["--experiment", "--input", "--output"])
     scoring.add_argument("--csv", action="store_true", help="the input is CSV, not Parquet")
+    scoring.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
     scoring.add_argument("--tuned", action="store_true", help="use the best model of the latest grid search")
     tuning = command(tune, ["--experiment"])
     tuning.add_argument("--grid", required=True, help=f"one of {list(FULL_GRIDS)}, or JSON lists by setting")
+    tuning.add_argument("--stepwise", action="store_true", help="search one setting at a time, not every combination")
 
     reporting = command(report)
     reporting.add_argument("name", choices=list(reports()), metavar="NAME", help="one of: %(choices)s")

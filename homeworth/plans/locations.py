@@ -15,13 +15,16 @@ from homeworth.operators.cleaning import require_columns
 from homeworth.operators.dbscan import dbscan
 from homeworth.operators.joins import join_lookup
 from homeworth.operators.nearest import nearest_join
+from homeworth.operators.sphere import IS_ON_EARTH, counts_within, with_nearest_km
 from homeworth.operators.splitting import train_and_test
 from homeworth.operators.vicinity import Location, nearest_to, within_radius
 from homeworth.sources.schemas import COORDINATES, HAS_LOCATION, IS_NEAR_CITY
-from homeworth.sources.tables import read_table
+from homeworth.sources.scratch import stage
+from homeworth.sources.tables import busy_partitions, read_table
 
 __all__ = [
     "dbscan_locations",
+    "derive_location_features",
     "kmeans_locations",
     "listings_within_radius",
     "map_point_grid",
@@ -33,6 +36,7 @@ __all__ = [
 
 CELLS_PER_DEGREE = 200
 STUDY_LOCATION = Location(longitude=-3.659439, latitude=40.409554)
+LANDMARK_KINDS = ("centre", "avenue", "metro", "ring_road", "health_centre")
 
 
 def price_surface(spark: SparkSession, data_dir: str, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
@@ -107,3 +111,26 @@ def dbscan_locations(spark: SparkSession, data_dir: str, eps: float = 0.2, min_s
     points = read_table(spark, data_dir, "listings", IS_NEAR_CITY).select("row_id", *COORDINATES)
     scaled = StandardScaler(COORDINATES).fit(points).transform(points)
     return dbscan(scaled, "row_id", *COORDINATES, eps, min_samples).drop(*COORDINATES)
+
+
+def derive_location_features(spark: SparkSession, data_dir: str, walking_km: float = 0.4) -> DataFrame:
+    """Each listing's great-circle distance to the nearest landmark of each kind, and the map points within a walk.
+
+    ``codes`` lists the kinds of those points in order, and ``code_counts`` how many there are of each. Everything is
+    worked out once per distinct location, and is null for a listing without a valid one.
+    """
+    listings = read_table(spark, data_dir, "listings").select("row_id", *COORDINATES)
+    points = read_table(spark, data_dir, "map_points").selectExpr("code", "lng AS longitude", "lat AS latitude")
+    landmarks = read_table(spark, data_dir, "landmarks").selectExpr("kind", "lon AS longitude", "lat AS latitude")
+    sites = listings.where(IS_ON_EARTH).select(*COORDINATES).distinct()
+    # Each site meets hundreds of points, so the sites are dealt to all cores however few bytes they take.
+    sites = sites.repartition(busy_partitions(listings), *COORDINATES)
+    counted = counts_within(sites, points.where(f"code IS NOT NULL AND {IS_ON_EARTH}"), "code", walking_km)
+    features = stage(with_nearest_km(counted, landmarks.where(IS_ON_EARTH), LANDMARK_KINDS))
+    return join_lookup(listings, features.table, COORDINATES, "left", size=features.rows).selectExpr(
+        "row_id",
+        *[f"km_to_{kind}" for kind in LANDMARK_KINDS],
+        "aggregate(nearby.n, 0L, (total, n) -> total + n) AS n_points",
+        "nearby.code AS codes",
+        "nearby.n AS code_counts",
+    )

@@ -20,6 +20,7 @@ from homeworth.plans import (
     quality,
     spatial_validation,
     street_network,
+    studies,
     zones,
 )
 
@@ -38,6 +39,7 @@ _MODULES = (
     spatial_validation,
     evaluation,
     error_geography,
+    studies,
 )
 
 

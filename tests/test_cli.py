@@ -83,3 +83,9 @@ def test_a_report_takes_options(spark, small_data, tmp_path):
     options = json.dumps({"k": 7, "centre": {"longitude": -3.7, "latitude": 40.42}})
     run(spark, ["report", "nearest_listings", *folders, "--options", options, "--csv"])
     assert csv_rows(spark, tmp_path / "nearest_listings") == 7
+
+
+def test_prepare_takes_a_test_share(spark, small_data, tmp_path):
+    run(spark, ["prepare", "--input", small_data, "--output", str(tmp_path), "--test-share", "0.6", "--seed", "1"])
+    split = read_published(spark, f"{tmp_path}/reports/funnel").where("stage = 'split'").first()
+    assert split.lost_share == pytest.approx(0.6, abs=0.05)

@@ -8,13 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from homeworth.ml.clustering import kmeans_clusters
 from homeworth.operators import dbscan as dbscan_module
 from homeworth.operators.dbscan import dbscan
 from homeworth.operators.nearest import nearest_join
 from homeworth.operators.vicinity import Location, nearest_to, within_radius
 from homeworth.plans import locations
 from homeworth.sources.tables import small_table
-from tests.support import sql_frame
+from tests.support import altered_copy, as_if_huge, sql_frame
 
 POINT = "id long, longitude double, latitude double"
 
@@ -140,3 +141,41 @@ def test_kmeans_clusters_are_compact_and_settled(spark, damaged_data):
     means = found.groupby("cluster_id")[["longitude", "latitude"]].transform("mean").to_numpy()
     cost = ((xy - own) ** 2).sum()
     assert 0.95 * cost < ((xy - means) ** 2).sum() and cost < 0.1 * ((xy - xy.mean(axis=0)) ** 2).sum()
+
+
+def test_few_points_are_their_own_clusters_in_order(spark):
+    points = small_table(spark, [(1, 2.0, 0.0), (2, 1.0, 5.0), (3, 2.0, 0.0), (4, 1.0, 4.0)], POINT)
+    clustered = kmeans_clusters(points, ["longitude", "latitude"], k=3).select("id", "cluster_id", "cluster_size")
+    assert sorted(map(tuple, clustered.collect())) == [(1, 2, 2), (2, 1, 1), (3, 2, 2), (4, 0, 1)]
+
+
+def test_location_features_equal_those_of_all_pairs(spark, small_data, tmp_path):
+    def km(home, longitude, latitude):
+        across, up = np.radians(longitude - home.longitude), np.radians(latitude - home.latitude)
+        narrowing = np.cos(np.radians(latitude)) * math.cos(math.radians(home.latitude))
+        return 2 * 6371 * np.arcsin(np.sqrt(np.sin(up / 2) ** 2 + narrowing * np.sin(across / 2) ** 2))
+
+    # Made up for the test: homes and points at the date line, at the pole and off the globe, and a missing kind.
+    data = altered_copy(
+        small_data,
+        tmp_path,
+        listings="""SELECT * REPLACE (
+            CASE row_id % 50 WHEN 1 THEN 180 WHEN 2 THEN 181 ELSE longitude END AS longitude,
+            CASE row_id % 50 WHEN 1 THEN 0 WHEN 3 THEN 89.999 ELSE latitude END AS latitude) FROM listings""",
+        map_points="FROM map_points UNION ALL VALUES ('BUOY', -179.999, 0), ('FLAG', 170, 89.999), ('OFF', 180.001, 0)",
+        landmarks="FROM landmarks WHERE kind <> 'metro'",
+    )
+    with as_if_huge(spark, task_rows=4000):
+        found = {row.row_id: row for row in locations.derive_location_features(spark, data).collect()}
+    homes, landmarks = sql_frame("FROM listings", data), sql_frame("FROM landmarks", data)
+    points = sql_frame("FROM map_points WHERE abs(lng) <= 180", data)
+    assert sorted(found) == sorted(homes.row_id) and {"BUOY", "FLAG"} <= {(r.codes or [""])[0] for r in found.values()}
+    for home in homes.itertuples():
+        row = found[home.row_id]
+        if not (abs(home.longitude) <= 180 and abs(home.latitude) <= 90):
+            assert set(row[1:]) == {None}
+            continue
+        nearest = km(home, landmarks.lon, landmarks.lat).groupby(landmarks.kind).min()
+        counts = points.code[km(home, points.lng, points.lat) <= 0.4].value_counts().sort_index()
+        assert list(row[1:6]) == pytest.approx(list(map(nearest.get, locations.LANDMARK_KINDS)), abs=1e-6)
+        assert (row.n_points, row.codes, row.code_counts) == (counts.sum(), list(counts.index), list(counts))
