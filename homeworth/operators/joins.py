@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeworth.functions.columns import as_column
 from homeworth.session import broadcast_rows, fair_share, task_rows
 from homeworth.sources.scratch import materialize, stage
 from homeworth.sources.tables import small_table
@@ -36,7 +37,7 @@ def join_lookup(
     :param size: a known bound on the rows of ``lookup``. Without it, the lookup is written and counted first.
     :param condition: what a pair of rows must meet besides having equal keys.
     :param skewed_like: a table with about the same keys as ``facts`` that is cheaper to sample.
-    :param spread_by: id columns that scatter a hot key's rows. Without any, rows scatter by their input partition.
+    :param spread_by: id columns that scatter a hot key's rows; by default the first bigint column beside the keys.
     """
     on = list(on)
     if size is None:
@@ -49,8 +50,10 @@ def join_lookup(
     hot = F.broadcast(_hot_keys(facts if skewed_like is None else skewed_like, on))
     facts, lookup = (side.join(hot, on, "left") for side in (facts, lookup))
     salts = F.coalesce("_salts", F.lit(1)).cast("long")
-    # Unlike a random salt, this one is the same when a task is retried, and it keeps no other column from being pruned.
-    scatter = F.xxhash64(F.spark_partition_id(), *spread_by) if spread_by else F.spark_partition_id()
+    # Unlike a random salt, this one is the same when a task is retried. The partition number tells equal ids apart, and
+    # all other columns can still be pruned.
+    ids = spread_by or [name for name, kind in facts.dtypes if kind == "bigint" and name not in (*on, "_salts")][:1]
+    scatter = F.xxhash64(F.spark_partition_id(), *map(as_column, ids))
     facts = facts.withColumn("_salt", F.pmod(scatter, salts)).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return _join(facts, lookup.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
