@@ -4,7 +4,7 @@ One suffix array of a whole corpus fits no task, so the corpus is cut into colle
 Each window of bytes has an anchor, the least hash among its short substrings, and consecutive windows with one anchor
 form a piece. Equal windows have equal anchors, so every match lies between pieces of one anchor.
 
-1. Pieces whose anchor no other document has are left out, since they can match nothing.
+1. Only the first of equal texts is cut up, and pieces whose anchor no other document has are left out.
 2. The others are merged with their copies and dealt to collections by anchor.
 3. Each collection gets its Burrows-Wheeler transform and common prefixes. Neighbouring suffixes with a whole window in
    common form a run, and the run's smallest document id is where that window first occurs.
@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm.burrows_wheeler import CollectionIndex
@@ -28,6 +28,7 @@ from homeworth.llm.exchange import Entries, lean_disk, shared_keys
 from homeworth.llm.rows import identity, packed, unpacked
 from homeworth.llm.text import Texts, distinct, eights, enumerate_groups, parts, run_starts, scramble, sliding_minimum
 from homeworth.operators.joins import join_lookup
+from homeworth.session import SHUFFLE_PARTITIONS
 from homeworth.sources import files
 from homeworth.sources.scratch import Staged, scratch_path, stage
 
@@ -35,7 +36,7 @@ SHORTEST_WINDOW = 8
 
 _COLLECTION_BYTES = 8 << 20
 # Below this, a collection's passes cost more than its symbols do.
-_SMALLEST_COLLECTION_BYTES = 1 << 19
+_SMALLEST_COLLECTION_BYTES = 1 << 20
 _NO_ID = np.iinfo(np.int64).max
 # A piece is known by its anchor and digest. Its windows overlap, so those seen before ``first`` make a single span.
 _VERDICT = "anchor long, digest long, first long, seen_from int, seen_to int"
@@ -59,12 +60,16 @@ def remove_repeats(docs: DataFrame, window: int = 50, external: bool = True, cro
         raise ValueError(f"A window needs at least {SHORTEST_WINDOW} bytes")
     spark = docs.sparkSession
     with lean_disk(spark):
-        pieces = _shared_pieces(docs, window)
+        texts = docs.where(F.octet_length("text") >= window).select(identity(), "text")
+        digests = texts.selectExpr("identity", "unhex(sha2(text, 256)) AS digest", "bigint(octet_length(text)) AS n")
+        measured = stage(digests, bytes=F.sum("n"))
+        copies = stage(_whole_copies(measured.table))
+        pieces = _shared_pieces(texts, copies, window, measured.measures["bytes"] or 0)
         folder = files.make_folder(spark, scratch_path(spark, "suffixes")) if external else None
         verdicts = _verdicts(pieces.table, window, folder, crowded_pieces)
-        spans = stage(_spans(pieces.table, verdicts), spans=F.sum(F.size("removed")))
-        pieces.discard()
-        verdicts.discard()
+        spans = stage(_spans(pieces.table, verdicts).union(copies.table), spans=F.sum(F.size("removed")))
+        for finished in (measured, copies, pieces, verdicts):
+            finished.discard()
 
     encoded = packed(docs, identity=identity(), bytes=F.coalesce("text", F.lit("")).cast("binary"))
     cut = join_lookup(encoded, spans.table, ["identity"], "left", size=spans.measures["spans"] or 0)
@@ -75,6 +80,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, external: bool = True, cro
     return unpacked(cut, "removed", "kept_bytes")
 
 
+def _rank() -> Column:
+    return F.coalesce("identity.doc_id", F.lit(_NO_ID))
+
+
 class _Pieces(NamedTuple):
     text: np.ndarray
     offset: np.ndarray
@@ -114,8 +123,16 @@ def _anchor_entries(batch: pa.RecordBatch, window: int) -> Iterator[Entries]:
         yield batch["owner"][rows].to_numpy()[pieces.text], pieces.anchor
 
 
-def _shared_pieces(docs: DataFrame, window: int) -> Staged:
-    """Every ``piece`` whose ``anchor`` another document has too, with its document's ``identity`` and its ``offset``."""
+def _whole_copies(digests: DataFrame) -> DataFrame:
+    """The ``identity`` of each text that an earlier document has too, with all of it as the ``removed`` span."""
+    ranked = digests.withColumn("rank", _rank())
+    ends = ranked.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    later = join_lookup(ranked, ends.where("first < last"), ["digest"]).where("rank > first")
+    return later.selectExpr("identity", "array(named_struct('start', 0L, 'end', n)) AS removed").distinct()
+
+
+def _shared_pieces(texts: DataFrame, copies: Staged, window: int, total_bytes: int) -> Staged:
+    """Every ``piece`` whose ``anchor`` another document has too, with its document's ``identity`` and ``offset``."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,10 +145,10 @@ def _shared_pieces(docs: DataFrame, window: int) -> Staged:
                 columns = [batch["identity"][rows].take(text), offset, anchor, content]
                 yield pa.record_batch(columns, ["identity", "offset", "anchor", "piece"])
 
-    texts = docs.where(F.octet_length("text") >= window).select(identity(), "text")
     texts = texts.withColumn("owner", F.xxhash64("identity"))
-    expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 4 // window
-    anchors = shared_keys(texts.select("owner", "text"), partial(_anchor_entries, window=window), expected)
+    originals = join_lookup(texts, copies.table, ["identity"], "left_anti", size=copies.rows).select("owner", "text")
+    # A new piece starts about every quarter of a window.
+    anchors = shared_keys(originals, partial(_anchor_entries, window=window), total_bytes * 4 // window)
     shared = stage(anchors, keys=F.sum(F.size("keys")))
     matched = join_lookup(texts, shared.table, ["owner"], size=shared.measures["keys"] or 0)
     columns = "identity struct<doc_id: long, hash: long>, offset long, anchor long, piece binary"
@@ -142,17 +159,18 @@ def _shared_pieces(docs: DataFrame, window: int) -> Staged:
 
 def _verdicts(pieces: DataFrame, window: int, folder: str | None, crowded_pieces: int) -> Staged:
     """For each distinct piece, the ``first`` document that has it, and the span that still earlier ones have."""
-    first = F.coalesce(F.min("identity.doc_id"), F.lit(_NO_ID))
-    unique = stage(pieces.groupBy("anchor", "piece").agg(first.alias("first")), bytes=F.sum(F.length("piece")))
+    unique = stage(pieces.groupBy("anchor", "piece").agg(F.min(_rank()).alias("first")), bytes=F.sum(F.length("piece")))
     crowded = stage(unique.table.groupBy("anchor").count().where(F.col("count") > crowded_pieces).select("anchor"))
     digested = unique.table.withColumn("digest", F.xxhash64("piece"))
 
     def those(how: str) -> DataFrame:
         return join_lookup(digested, crowded.table, ["anchor"], how, size=crowded.rows, spread_by=["digest"])
 
-    size, cores = unique.measures["bytes"] or 0, pieces.sparkSession.sparkContext.defaultParallelism
-    collections = max(size // _COLLECTION_BYTES + 1, min(size // _SMALLEST_COLLECTION_BYTES, cores))
-    dealt = those("left_anti").withColumn("collection", F.pmod("anchor", F.lit(collections)))
+    size, tasks = unique.measures["bytes"] or 0, int(pieces.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    collections = max(size // _COLLECTION_BYTES + 1, min(size // _SMALLEST_COLLECTION_BYTES, tasks))
+    numbered = those("left_anti").withColumn("collection", F.pmod("anchor", F.lit(collections)).cast("int"))
+    # Dealt in turn rather than by hash, no task gets more than its share of these heavy groups.
+    dealt = numbered.repartitionById(min(collections, tasks), "collection")
     judged = dealt.groupBy("collection").applyInArrow(lambda table: _judge_collection(table, window, folder), _VERDICT)
     verdicts = stage(judged.unionByName(_judge_windows(those("left_semi"), window)) if crowded.rows else judged)
     unique.discard()
@@ -194,8 +212,9 @@ def _judge_windows(pieces: DataFrame, window: int) -> DataFrame:
     earliest = windows.groupBy("piece").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
     repeated = earliest.where("earliest < latest").drop("latest")
     seen_at = F.when(F.col("earliest") < F.col("first"), F.col("at"))
-    judged = join_lookup(windows, repeated, ["piece"], "left", spread_by=["digest"]).groupBy("anchor", "digest", "first")
-    return judged.agg(F.min(seen_at).alias("seen_from"), (F.max(seen_at) + window).alias("seen_to"))
+    judged = join_lookup(windows, repeated, ["piece"], "left", spread_by=["digest"])
+    by_piece = judged.groupBy("anchor", "digest", "first")
+    return by_piece.agg(F.min(seen_at).alias("seen_from"), (F.max(seen_at) + window).alias("seen_to"))
 
 
 def _spans(pieces: DataFrame, verdicts: Staged) -> DataFrame:
@@ -204,7 +223,7 @@ def _spans(pieces: DataFrame, verdicts: Staged) -> DataFrame:
         "identity", "offset", "anchor", F.xxhash64("piece").alias("digest"), F.length("piece").alias("length")
     )
     judged = join_lookup(places, verdicts.table, ["anchor", "digest"], size=verdicts.rows)
-    is_copy = F.coalesce("identity.doc_id", F.lit(_NO_ID)) > F.col("first")
+    is_copy = _rank() > F.col("first")
     start = F.col("offset") + F.when(is_copy, 0).otherwise(F.col("seen_from"))
     end = F.col("offset") + F.when(is_copy, F.col("length")).otherwise(F.col("seen_to"))
     spans = F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))

@@ -61,7 +61,7 @@ def corpus():
             # Exactly one window, one byte less, two halves that only match together, and two windows that touch.
             *[digits, f"<{digits[:50]}>", f"<{digits[60:109]}>", "p" * 30, "q" * 30, "p" * 30 + "q" * 30],
             *[digits[70:] + digits[:50], prose("twice", 20) * 2, long, long[5000:90_000] + long[:777], "ab" * 400],
-            *["x" * 51, "é" + "ü" * 40, "©" + "ü" * 40],
+            *["x" * 51, "é" + "ü" * 40, "©" + "ü" * 40, digits, digits, "too short", "too short"],
         ]
     )
 
