@@ -59,7 +59,7 @@ def counts_within(sites: DataFrame, points: DataFrame, label: str, radius_km: fl
 def with_nearest_km(sites: DataFrame, landmarks: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Add ``km_to_{kind}``: the distance to the nearest of the ``landmarks`` of each kind, null if there is none.
 
-    Landmarks are a short reference list, which every task holds. Use ``nearest_join`` for a table that grows.
+    Landmarks are a short, fixed list, which every task holds. Use ``nearest_join`` for a table that grows.
     """
     limit = in_memory_rows(sites.sparkSession)
     wanted = landmarks.where(F.col("kind").isin(*kinds)).select("kind", *_unit_vector()).distinct()
