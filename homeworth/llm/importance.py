@@ -38,7 +38,8 @@ class ImportanceModel:
         that the target happens to lack then costs almost nothing, and an empty target gives equal weights.
         """
         in_raw, in_target = _bucket_counts(raw, buckets), _bucket_counts(target, buckets)
-        expected = in_raw * in_target.sum() / max(in_raw.sum(), 1)
+        # The occurrence being scored is left out. It is among the raw counts, and would tell against its own text.
+        expected = np.maximum(in_raw - 1, 0) * in_target.sum() / max(in_raw.sum(), 1)
         return cls(np.log((in_target + smoothing) / (expected + smoothing)))
 
     def log_weight(self, text: Column | str = "text") -> Column:

@@ -19,7 +19,7 @@ def test_a_weight_is_the_ratio_of_the_two_models(spark):
 
     def log_ratio(feature):
         floor = 30 / target.total()
-        return math.log((target[feature] / target.total() + floor) / (raw[feature] / raw.total() + floor))
+        return math.log((target[feature] / target.total() + floor) / ((raw[feature] - 1) / raw.total() + floor))
 
     texts = ["good plain words " * 900, "BUY!! now " * 700, "plain now", "good", None, ""]
     rows, buckets = list(enumerate(texts)), 4096
