@@ -7,6 +7,7 @@ extended to both sides, word by word, and counts if it reaches the length of a w
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -145,19 +146,32 @@ def _leaks(strings: pa.Array, seeds: pa.Array) -> pa.Array:
 
 
 def _leak(words: list[bytes], hashes: np.ndarray, seeds: list[dict]) -> tuple:
-    grams = {window: _gram_hashes(hashes, _gram_words(window)) for window in {seed["window"] for seed in seeds}}
-    hit, items = np.zeros(len(words) + 1, bool), set()
+    # Items written from one template have equal seeds, which are extended once for them all.
+    holders = defaultdict(set)
     for seed in seeds:
-        item_words = seed["words"].split()
-        for at in np.flatnonzero(grams[seed["window"]] == seed["fingerprint"]).tolist():
-            start, end = _extend(words, at, item_words, seed["at"])
-            if end - start >= seed["window"]:
-                hit[start:end] = True
-                items.add(seed["item_id"])
+        holders[seed["window"], seed["fingerprint"], seed["words"], seed["at"]].add(seed["item_id"])
+    places, hit, items = _places(hashes, seeds), np.zeros(len(words) + 1, bool), set()
+    for (window, fingerprint, spelled, item_at), item_ids in holders.items():
+        item_words = spelled.split()
+        extended = (_extend(words, at, item_words, item_at) for at in places[window, fingerprint])
+        if shared := [(start, end) for start, end in extended if end - start >= window]:
+            items |= item_ids
+        for start, end in shared:
+            hit[start:end] = True
     spans = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2)
     return hit.sum(), list(map(tuple, spans.tolist())), sorted(items - {None})
 
 
+def _places(hashes: np.ndarray, seeds: list[dict]) -> dict[tuple[int, int], list[int]]:
+    """Where a text has each ``(window, fingerprint)``. One pass per window length serves any number of seeds."""
+    places, fingerprints = defaultdict(list), [seed["fingerprint"] for seed in seeds]
+    for window in {seed["window"] for seed in seeds}:
+        grams = _gram_hashes(hashes, _gram_words(window))
+        for at in np.flatnonzero(np.isin(grams, fingerprints)).tolist():
+            places[window, int(grams[at])].append(at)
+    return places
+
+
 def _extend(words: list[bytes], at: int, item_words: list[bytes], item_at: int) -> tuple[int, int]:
     """The span of ``words`` around ``at`` that equals the item's words around ``item_at``."""
     shift, start, end = item_at - at, at, at

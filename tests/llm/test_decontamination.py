@@ -59,6 +59,17 @@ def test_every_shared_window_is_found(spark, either_route):
     assert in_order(found) == in_order(by_every_window(rows, items))
 
 
+def test_items_of_one_template_are_told_apart_even_in_a_copy_of_the_whole_benchmark(spark):
+    instruction = prose("instruction", 15)
+    items = [(number, f"{instruction} {prose(number, 12)}") for number in range(300)]
+    last_words = " ".join(items[7][1].split()[8:])
+    rows = list(enumerate(["\n".join(text for _, text in items), instruction, last_words]))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items)).collect()
+    found = in_order((row.doc_id, row.n_words, row.n_hit, list(map(list, row.spans)), row["items"]) for row in found)
+    assert found == in_order(by_every_window(rows, items))
+    assert [len(row[-1]) for row in found] == [300, 300, 1]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, with_odd_rows([]))
     assert in_order(drop_contaminated(docs, benchmark(spark, [])).collect()) == in_order(docs.collect())
