@@ -51,13 +51,13 @@ def _label_sites(sites: DataFrame, eps: float, min_samples: int) -> DataFrame:
 
     # A core cell is named after its smallest core id, so a component's label is its cluster's smallest.
     outposts = [F.max_by(F.struct("x", "y"), dx * F.col("x") + dy * F.col("y")) for dx, dy in _DIRECTIONS]
-    cells = stage(core.table.groupBy(*_CELL).agg(F.min("site").alias("node"), F.array(*outposts).alias("outposts")))
+    cells = _boxes(core.table, 0, F.min("site").alias("node"), F.array(*outposts).alias("outposts"))
     links, touches = _links_and_touches(sites.table.where("NOT is_core"), core, cells, eps)
 
     components = connected_components(links)
     numbers = number_rows(components.where("node = component").select("component"), ["component"], "cluster_id", 0)
     clusters = join_lookup(components, numbers, ["component"], size=cells.rows)
-    own_cells = join_lookup(core.table, cells.table.drop("outposts"), _CELL, size=cells.rows).select("site", "node")
+    own_cells = _with_node(core.table, cells).select("site", "node")
     choices = join_lookup(own_cells.unionByName(touches), clusters, ["node"], size=cells.rows)
     chosen = choices.groupBy("site").agg(F.min("cluster_id").alias("cluster_id"))
 
@@ -71,14 +71,19 @@ def _links_and_touches(others: DataFrame, core: Staged, cells: Staged, eps: floa
     undecided = pairs.where("NOT is_linked").select(*_CELL, "a", "to_x", "to_y")
     bridges = join_lookup(core.table, undecided, _CELL, size=cells.rows * len(_NEAR) // 2)
     probes = _probes(others).unionByName(bridges.selectExpr("a AS site", "x", "y", "to_x AS cx", "to_y AS cy"))
-    probes = join_lookup(probes, cells.table.drop("outposts"), _CELL, size=cells.rows)
-    touches = materialize(_weights_within(probes, core, eps).select("site", "node").distinct())
+    reached = _weights_within(_with_node(probes, cells), core, cells, eps)
+    touches = materialize(reached.select("site", "node").distinct())
 
     selves = cells.table.selectExpr("node AS a", "node AS b")
     bridged = touches.toDF("a", "b").join(selves, "a", "left_semi")
     return union_by_name([selves, pairs.where("is_linked").select("a", "b"), bridged]), touches
 
 
+def _with_node(df: DataFrame, cells: Staged) -> DataFrame:
+    """The rows that name a core cell, with its ``node``."""
+    return join_lookup(df, cells.table.select(*_CELL, "node"), _CELL, size=cells.rows)
+
+
 def _cell_of(eps: float, cuts: int = 1) -> dict[str, Column]:
     """A point's cell after cutting each side into a power of two. Such scaling is exact, so the cells nest."""
     return {f"c{axis}": F.floor(F.col(axis) * (_CELLS_PER_EPS / eps) * float(cuts)) for axis in "xy"}
@@ -97,7 +102,8 @@ def _mark_core(sites: Staged, eps: float, min_samples: int) -> Staged:
     nearby = _around(weights, _WHOLLY_NEAR).groupBy("to_x", "to_y").agg(F.sum("weight").alias("weight"))
     proven = nearby.where(F.col("weight") >= min_samples).selectExpr("to_x AS cx", "to_y AS cy")
     unsure = join_lookup(finer, proven, _CELL, "left_anti").withColumns(_cell_of(eps))
-    counts = _weights_within(_probes(unsure), sites, eps).groupBy("site").agg(F.sum("weight").alias("neighbours"))
+    reached = _weights_within(_probes(unsure), sites, _boxes(sites.table, 0), eps)
+    counts = reached.groupBy("site").agg(F.sum("weight").alias("neighbours"))
     is_core = F.coalesce(F.col("neighbours") >= min_samples, F.lit(True)).alias("is_core")
     marked = sites.table.join(counts, "site", "left").select(*sites.table.columns, is_core)
     return stage(marked, core=F.count_if("is_core"))
@@ -118,11 +124,26 @@ def _neighbouring_cells(cells: DataFrame, eps: float) -> DataFrame:
     return pairs.select(*_CELL, "to_x", "to_y", F.col("node").alias("a"), "b", is_linked.alias("is_linked"))
 
 
-def _weights_within(probes: DataFrame, sites: Staged, eps: float) -> DataFrame:
+def _boxes(members: DataFrame, depth: int, *figures: Column) -> Staged:
+    """Each cell's weight, the box around its sites, whether it must be cut up further, and any other ``figures``."""
+    boxes = members.groupBy(*_CELL).agg(
+        F.sum("weight").alias("weight"),
+        ((F.count("*") > _SITES_PER_BOX) & F.lit(depth < _MAX_DEPTH)).alias("is_crowded"),
+        F.min("x").alias("west"),
+        F.max("x").alias("east"),
+        F.min("y").alias("south"),
+        F.max("y").alias("north"),
+        *figures,
+    )
+    return stage(boxes, crowded=F.count_if("is_crowded"))
+
+
+def _weights_within(probes: DataFrame, sites: Staged, cells: Staged, eps: float) -> DataFrame:
     """Rows whose ``weight`` sums, per probe, to that of the sites within ``eps`` in the cell that it names.
 
     A box wholly inside the probe's circle counts at once, and one outside is skipped. A box on the circle is
     opened if small, and otherwise cut up and looked at again, so a crowded cell is never scanned whole.
+    ``cells`` are the ``_boxes`` of the uncut cells.
     """
     x, y, west, east, south, north = map(F.col, ("x", "y", "west", "east", "south", "north"))
     nearest = norm(F.greatest(west - x, x - east, F.lit(0.0)), F.greatest(south - y, y - north, F.lit(0.0)))
@@ -131,16 +152,9 @@ def _weights_within(probes: DataFrame, sites: Staged, eps: float) -> DataFrame:
     found = []
     for depth in count():
         members = sites.table.withColumns(_cell_of(eps, _CUTS**depth))
-        boxes = members.groupBy(*_CELL).agg(
-            F.sum("weight").alias("weight"),
-            ((F.count("*") > _SITES_PER_BOX) & F.lit(depth < _MAX_DEPTH)).alias("is_crowded"),
-            F.min(x).alias("west"),
-            F.max(x).alias("east"),
-            F.min(y).alias("south"),
-            F.max(y).alias("north"),
-        )
-        boxes = stage(boxes, crowded=F.count_if("is_crowded"))
-        reached = join_lookup(probes, boxes.table, _CELL, size=boxes.rows).where(nearest <= eps)
+        boxes = _boxes(members, depth) if depth else cells
+        outlines = boxes.table.select(*_CELL, "weight", "is_crowded", west, east, south, north)
+        reached = join_lookup(probes, outlines, _CELL, size=boxes.rows).where(nearest <= eps)
         found.append(reached.where(furthest <= eps).select(*carried, "weight"))
 
         crossed = reached.where(furthest > eps)

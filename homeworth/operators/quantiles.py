@@ -100,7 +100,7 @@ def approximate_quantiles(value: Column | str, probabilities: Mapping[str, float
 
 
 def _number(column: str) -> str:
-    """Where a quantile lies among ``n`` sorted values, counted from 0; usually between two of them."""
+    """The column as a double, with NaN as null."""
     return f"nanvl(double({quoted(column)}), NULL)"
 
 
@@ -110,6 +110,7 @@ def _sorted(column: str) -> str:
 
 
 def _position(probability: float, n: str) -> str:
+    """Where a quantile lies among ``n`` sorted values, counted from 0; usually between two of them."""
     return f"({float(probability)!r}D * ({n} - 1))"
 
 
