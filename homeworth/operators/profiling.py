@@ -29,6 +29,18 @@ def null_counts(df: DataFrame, only_incomplete: bool = True) -> DataFrame:
     return shares.where("n_null > 0") if only_incomplete else shares
 
 
+def gaps_and_constants(df: DataFrame) -> DataFrame:
+    """From one pass: each column's ``null_counts``, and as ``is_constant`` whether it has a single non-null value."""
+    facts = [
+        f"struct(count(*) - count({c}) AS n_null, coalesce(min({c}) = max({c}), false) AS is_constant) AS {c}"
+        for c in map(quoted, df.columns)
+    ]
+    by_column = df.selectExpr("count(*) AS _rows", *facts).unpivot("_rows", None, "column_name", "facts")
+    return by_column.selectExpr(
+        "column_name", "facts.n_null", "try_divide(100 * facts.n_null, _rows) AS null_percent", "facts.is_constant"
+    )
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's number of rows, of non-null values and of distinct values."""
     # Adding zero makes -0.0 and 0.0 the same text.

@@ -125,3 +125,17 @@ def test_binary_scores_are_zero_when_class_one_is_absent(spark):
         spark, [("run", 2, 2, 3), ("run", 3, 2, 1)], "run string, true_class int, predicted_class int, n long"
     )
     assert rows_of(accuracy.classification_metrics(cells, ["run"])) == [("run", "binary", 0.75, 0.0, 0.0, 0.0)]
+
+
+def test_gaps_and_constants_come_from_one_pass(spark):
+    rows = [(1, "a", None, 2.0), (2, "a", None, None), (3, None, None, 2.5), (4, "a", None, None)]
+    homes = small_table(spark, rows, "id int, `city.name` string, facts int, area double")
+    found = profiling.gaps_and_constants(homes)
+    assert rows_of(found) == [
+        ("area", 2, 50.0, False),
+        ("city.name", 1, 25.0, True),
+        ("facts", 4, 100.0, False),
+        ("id", 0, 0.0, False),
+    ]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert rows_of(profiling.gaps_and_constants(homes.select("id").limit(0))) == [("id", 0, None, False)]
