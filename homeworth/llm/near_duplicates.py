@@ -7,11 +7,14 @@
 4. Within a circle, overlaps give union-sketch estimates, and the pairs that these leave are verified on whole sets.
    A large circle is first searched block by block. Only those still apart from its leader then meet the other blocks,
    so a million copies cost a million comparisons.
-5. The verified links are joined into components.
+5. Pages of one template can look alike to their sketches without being copies. Where many stay apart, their circle is
+   broken up by inverted lists of whole sets, whose exact bounds rule out the template's lists.
+6. The verified links are joined into components.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
@@ -33,7 +36,9 @@ from homeworth.sources.scratch import Staged, materialize, stage
 _BLOCK_SHINGLES = 500_000
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = 256) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = 256, tiled_blocks: int = 16
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``group_size``.
 
     ``component_id`` is the smallest id that can be reached over links, and a row is ``kept`` if that is its own.
@@ -44,16 +49,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     no other. Other columns are ignored.
 
     :param block_docs: about how many documents one block holds. It affects speed and memory, never results.
+    :param tiled_blocks: a circle is broken up if those apart from its leader fill more blocks than this. It too
+        affects only speed.
     """
     with lean_disk(docs.sparkSession):
         sketch = text_function(partial(_sketch, similarity), "n_shingles long, digest binary, sketch array<long>")
         sketched = docs.select(identity(), sketch("text").alias("set")).select("identity", "set.*")
         stored = stage_with_serials(sketched, values=F.sum(F.least("n_shingles", F.lit(similarity.sketch_size))))
         rows = materialize(_with_nodes(stored.table))
-        circles = stage(_circles(_postings(stored, rows, similarity), block_docs))
+        circles = stage(_circles(_sketch_postings(stored, rows, similarity), block_docs))
         stored.discard()
         sets = stage(_full_sets(docs, rows, circles.table, similarity), shingles=F.sum("n_shingles"))
-        components = _components(circles.table, sets, similarity)
+        components = _components(circles.table, sets, similarity, block_docs, tiled_blocks)
 
         labelled = join_lookup(rows, components, ["node"], "left").withColumn("group", F.coalesce("component", "node"))
         groups = labelled.groupBy("group").agg(F.min("identity.doc_id").alias("first"), F.count("*").alias("size"))
@@ -103,19 +110,46 @@ def _sketch_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
     yield np.repeat(batch["serial"].to_numpy(), sketches.value_lengths().to_numpy()), sketches.flatten().to_numpy()
 
 
-def _postings(stored: Staged, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The inverted lists as ``(value, node)``, cut to those in which each node must meet any node similar to it.
+def _set_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+    for node, encoded in zip(batch["node"].to_numpy(), batch["shingles"]):
+        shingles = np.frombuffer(encoded.as_py(), np.int64)
+        yield np.full(len(shingles), node), shingles
 
-    Two sketches that share ``needed`` values share one that is not among the ``needed - 1`` commonest of either.
-    """
+
+def _sketch_postings(stored: Staged, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The inverted lists of retained values in which each node must meet any node similar to it."""
     nodes = join_lookup(stored.table, rows.where("serial <> node").select("serial"), ["serial"], "left_anti")
     shared = shared_keys(nodes.select("serial", "sketch"), _sketch_entries, stored.measures["values"] or 0)
     needed = F.least(F.ceil(F.col("n_shingles") * similarity.percent / 100), F.lit(similarity.least_overlap))
-    overlapping = materialize(
-        shared.join(rows, shared["owner"] == rows["serial"])
-        .select("node", "n_shingles", needed.alias("needed"), F.col("keys").alias("values"))
-        .where("size(values) >= needed")
-    )
+    postings = _postings(shared.join(rows, shared["owner"] == rows["serial"]), needed)
+    return materialize(postings.drop("place"))
+
+
+def _exact_postings(nodes: DataFrame, sets: Staged, similarity: Similarity) -> DataFrame:
+    """The inverted lists of whole shingle sets in which each of the ``nodes`` must meet any other similar to it.
+
+    Two sets meet at the rarest shingle that they share, whose ``place`` in each is at least their overlap. A node
+    therefore leaves every list in which that would be too little for a link even with the list's smallest set.
+    """
+    wanted = join_lookup(sets.table, nodes.select("node").distinct(), ["node"], "left_semi")
+    shared = shared_keys(wanted.select("node", "shingles"), _set_entries, sets.measures["shingles"])
+    sized = shared.withColumnRenamed("owner", "node").join(sets.table.select("node", "n_shingles"), "node")
+    size, percent = F.col("n_shingles"), similarity.percent
+    postings = materialize(_postings(sized, F.ceil(size * percent / 100)))
+    lists = postings.groupBy("value").agg(F.min(size).alias("smallest"))
+    suffices = (100 + percent) * F.col("place").cast("long") >= percent * (size + F.col("smallest"))
+    # Of a template's pages, the one with the least text of its own is similar to the most.
+    typical = F.col("typical") / size
+    return join_lookup(postings, lists, ["value"], spread_by=["node"]).where(suffices).withColumn("typical", typical)
+
+
+def _postings(shared: DataFrame, needed: Column) -> DataFrame:
+    """Each ``node`` with its rarer shared ``keys`` as ``value``, and the ``place`` of each, counted from its commonest.
+
+    Two nodes that share ``needed`` values share one that is not among the ``needed - 1`` commonest of either.
+    """
+    holders = shared.select("node", "n_shingles", needed.alias("needed"), F.col("keys").alias("values"))
+    overlapping = materialize(holders.where("size(values) >= needed"))
     postings = overlapping.withColumn("value", F.explode("values")).drop("values")
     lengths = postings.groupBy("value").agg(F.count("*").alias("length"))
     of_node = Window.partitionBy("node")
@@ -124,7 +158,7 @@ def _postings(stored: Staged, rows: DataFrame, similarity: Similarity) -> DataFr
     typical = F.sum(F.log("length")).over(of_node)
     measured = join_lookup(postings, lengths, ["value"], spread_by=["node"])
     ranked = measured.withColumns({"place": place, "typical": typical})
-    return materialize(ranked.where("place >= needed AND length > 1").select("value", "node", "n_shingles", "typical"))
+    return ranked.where("place >= needed AND length > 1").select("value", "node", "n_shingles", "typical", "place")
 
 
 def _circles(postings: DataFrame, block_docs: int) -> DataFrame:
@@ -145,7 +179,9 @@ def _full_sets(docs: DataFrame, rows: DataFrame, circles: DataFrame, similarity:
     return texts.select("node", "n_shingles", text_function(encode, "binary")("text").alias("shingles"))
 
 
-def _components(circles: DataFrame, sets: Staged, similarity: Similarity) -> DataFrame:
+def _components(
+    circles: DataFrame, sets: Staged, similarity: Similarity, block_docs: int, tiled_blocks: float = math.inf
+) -> DataFrame:
     """The ``component`` of every linked ``node``."""
 
     def search(tile: pa.Table) -> pa.Table:
@@ -167,21 +203,39 @@ def _components(circles: DataFrame, sets: Staged, similarity: Similarity) -> Dat
     components = connected_components(first_links)
     if not large.rows:
         return components
-    return connected_components(first_links.union(links(_remaining_tiles(sized.where("blocks > 1"), components))))
 
+    is_crowded = F.col("outer") > tiled_blocks
+    unsettled = stage(_unsettled(sized.where("blocks > 1"), components), crowded=F.count_if(is_crowded))
+    if not unsettled.rows:
+        return components
+    found = first_links.union(links(_tiles(unsettled.table.where(~is_crowded))))
+    if unsettled.measures["crowded"]:
+        smaller = _circles(_exact_postings(unsettled.table.where(is_crowded), sets, similarity), block_docs)
+        found = found.union(_components(materialize(smaller), sets, similarity, block_docs))
+    return connected_components(found)
+
+
+def _unsettled(circles: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the circles in which some are still ``apart`` from the leader.
 
-def _remaining_tiles(circles: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which the members not yet connected to their leader meet each other and all the rest."""
+    ``outer`` is how many blocks those fill, and ``inner`` how many the others do.
+    """
     known = join_lookup(circles, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     leaders = known.where("node = leader").select("leader", F.col("component").alias("main"))
-    members = join_lookup(known, leaders, ["leader"])
-    apart = F.col("component") != F.col("main")
+    members = join_lookup(known, leaders, ["leader"]).withColumn("apart", F.col("component") != F.col("main"))
+    apart = F.col("apart")
     sizes = members.groupBy("leader").agg(
         F.ceil(F.sum(F.when(apart, F.col("load")))).alias("outer"),
         F.ceil(F.sum(F.when(~apart, F.col("load")))).alias("inner"),
     )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
+    placed = members.select("leader", "node", "component", "apart")
+    return join_lookup(placed, sizes.where(F.col("outer") > 0), ["leader"])
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which the members apart from their leader meet each other and all the rest."""
+    apart, outer, inner, draw = F.col("apart"), F.col("outer"), F.col("inner"), F.xxhash64("node")
     block = F.when(apart, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(apart, outer + inner).otherwise(outer) - 1)
-    paired = join_lookup(members, sizes.where(outer > 0), ["leader"]).withColumn("partner", F.explode(partners))
+    paired = members.withColumn("partner", F.explode(partners))
     return paired.select("leader", F.sort_array(F.array(block, "partner")).alias("tile"), "node", "component")

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from homeworth.llm import near_duplicates
 from homeworth.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from homeworth.llm.sketches import Similarity
 from tests.llm.support import documents, in_order, lower_ascii, prose, spaced_words, texts_of, with_odd_rows
@@ -51,6 +52,24 @@ def test_groups_equal_those_of_all_pairs(spark, either_route):
     assert in_order(found) == in_order(by_all_pairs(rows))
 
 
+def test_pages_of_one_template_are_grouped_without_comparing_them_all(spark, monkeypatch):
+    def counted_tiles(members):
+        tiled.append(members.count())
+        return tiles(members)
+
+    tiles, tiled, template = near_duplicates._tiles, [], prose("template", 199)
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    # The template has 195 shingles, so two pages are linked if their own words are 65 at most: 24 and 41 just are.
+    pages = [f"{template} page{number} {prose(number, 39 + number % 30)}" for number in range(240)]
+    copies = [edited(page, 2, number) for number, page in enumerate(pages[5::20])]
+    rows = with_odd_rows([*pages, *copies, f"{template} shortest {prose('shortest', 23)}"])
+    groups = near_duplicate_groups(documents(spark, rows), block_docs=16, tiled_blocks=1)
+    found = groups.select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert in_order(found) == in_order(by_all_pairs(rows))
+    assert {row.doc_id: row.component_id for row in found if row.doc_id in (31, 32)} == {31: 0, 32: 32}
+    assert sum(tiled) < len(pages) / 10
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose("copied", 120)
     docs = documents(spark, [(5, text), *[(3, edited(text, 1, 0))] * 2, (None, text), (7, None), (8, "")])
