@@ -79,10 +79,9 @@ class CharacterModel:
 
     @classmethod
     def from_counts(cls, grams: np.ndarray, counts: np.ndarray, context_totals: np.ndarray) -> CharacterModel:
-        """Build a model from n-grams of all lengths. The share of any that were pruned goes to the shorter context."""
+        """Build a model from n-grams of all lengths."""
         spelled = grams.astype(str)
-        codes = spelled.view(np.uint32).reshape(len(grams), -1).astype(np.uint64)
-        lengths = np.strings.str_len(spelled)
+        codes, lengths = code_points(spelled), np.strings.str_len(spelled)
         keys, contexts = np.empty((2, len(grams)), np.uint64)
         for length in np.unique(lengths).tolist():
             keys[lengths == length], contexts[lengths == length] = _hashes(codes[lengths == length, :length])
@@ -91,6 +90,11 @@ class CharacterModel:
         return cls(HashTable(keys[order], shares[order]), HashTable(contexts, 1 - np.bincount(context, shares)))
 
 
+def code_points(spelled: np.ndarray) -> np.ndarray:
+    """A row of code points for each string, filled up with zeros to the longest."""
+    return spelled.view(np.uint32).reshape(len(spelled), -1).astype(np.uint64)
+
+
 def _hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each row of code points, and of its context: all but the last."""
     length = grams.shape[1]

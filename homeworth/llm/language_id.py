@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.llm.kneser_ney import CharacterGrams, CharacterModel, cross_entropies
-from homeworth.llm.rows import packed, uniform, unpacked
+from homeworth.llm.rows import packed, text_digest, uniform, unpacked
+from homeworth.llm.stored_models import CONTEXT, StoredModels
 from homeworth.llm.text import Texts, as_structs, parts, text_function
 from homeworth.operators.joins import join_lookup, union_by_name
-from homeworth.operators.ranking import top_per_group
-from homeworth.sources.scratch import materialize, stage
+from homeworth.sources.scratch import materialize, stage, temporary_scratch
 
 UNDETERMINED = "und"
 
@@ -34,7 +34,7 @@ class LanguageIdentifier:
     """A character model per language, and the bits per character above which a text is rejected as not of it."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | StoredModels
     limits: dict[str, float] = field(default_factory=dict)
 
     @classmethod
@@ -46,8 +46,8 @@ class LanguageIdentifier:
         A tenth of each language's texts is not counted but scored, and its limit is set so that ``false_rejections``
         of them exceed it. A language with too few texts for that counts them all and rejects nothing.
 
-        :param max_grams: bounds the size of all models together. A language with more than its equal part keeps its
-            shortest and commonest n-grams, with counts that still come from all texts.
+        :param max_grams: the most n-grams of all models together that are sent to every task. Larger models stay in
+            Spark and the texts are joined to them. Either way every n-gram is kept, and the scores are the same.
         """
         known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         is_drawn = uniform("text") < _CALIBRATION_SHARE
@@ -69,9 +69,7 @@ class LanguageIdentifier:
         nothing was learned; these have ``und`` as their best language too, confidence 0 and null bits. Only ``text`` is
         read, and input columns with the names of the results are replaced.
         """
-        choose = text_function(partial(_best, models=self.models, limits=self.limits, order=self.order), _BEST)
-        best = choose("text") if self.models else F.lit(None).cast(_BEST)
-        judged = packed(docs, best=F.when(F.col("text").rlike(_LETTER), best))
+        judged = self._judge_by_join(docs) if isinstance(self.models, StoredModels) else self._judge_in_place(docs)
         results = {
             "language": F.when(F.col("best.accepted"), F.col("best.language")).otherwise(UNDETERMINED),
             "best_language": F.coalesce("best.language", F.lit(UNDETERMINED)),
@@ -80,14 +78,35 @@ class LanguageIdentifier:
         }
         return unpacked(judged.withColumns(results), *results)
 
+    def _judge_in_place(self, docs: DataFrame) -> DataFrame:
+        choose = text_function(partial(_best, models=self.models, limits=self.limits, order=self.order), _BEST)
+        best = choose("text") if self.models else F.lit(None).cast(_BEST)
+        return packed(docs, best=F.when(F.col("text").rlike(_LETTER), best))
+
+    def _judge_by_join(self, docs: DataFrame) -> DataFrame:
+        languages, limits = self.models.languages, self.limits
+
+        def choose(bits: pa.Array, characters: pa.Array) -> pa.Array:
+            by_language = bits.flatten().to_numpy().reshape(-1, len(languages))
+            return _choice(by_language, characters.to_numpy(), languages, limits)
+
+        best = F.arrow_udf(choose, _BEST)("bits", "characters")
+        with temporary_scratch(docs.sparkSession) as keep:
+            scores = self.models.cross_entropies(docs.where(F.col("text").rlike(_LETTER)))
+            chosen = keep(stage(scores.select("digest", best.alias("best"))))
+        return join_lookup(packed(docs, digest=text_digest()), chosen.table, ["digest"], "left", size=chosen.rows)
+
 
 def _best(texts: Texts, models: dict[str, CharacterModel], limits: dict[str, float], order: int) -> pa.Array:
-    bits, characters = cross_entropies(list(models.values()), texts, order)
+    return _choice(*cross_entropies(list(models.values()), texts, order), list(models), limits)
+
+
+def _choice(bits: np.ndarray, characters: np.ndarray, languages: list[str], limits: dict[str, float]) -> pa.Array:
     best, lowest = bits.argmin(axis=1), bits.min(axis=1)
     likelihoods = 2 ** ((lowest[:, None] - bits) * characters[:, None] / _CHARACTERS_PER_OBSERVATION)
-    ceilings = np.array([limits.get(language, np.inf) for language in models])
+    ceilings = np.array([limits.get(language, np.inf) for language in languages])
     return as_structs(
-        language=pa.array(list(models)).take(best),
+        language=pa.array(languages).take(best),
         bits=lowest,
         confidence=1 / likelihoods.sum(axis=1),
         accepted=lowest <= ceilings[best],
@@ -104,21 +123,19 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
             yield from pa.table(columns).to_batches()
 
 
-def _models(texts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
+def _models(texts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel] | StoredModels:
     tallies = texts.select("lang", "text").mapInArrow(partial(_tally, order=order), "lang string, gram string, n long")
     levels = [materialize(tallies.groupBy("lang", "gram").agg(F.sum("n").alias("n")))]
     # A shorter n-gram counts not its occurrences but the different characters that it follows.
     while len(levels) < order:
         by_ending = levels[-1].groupBy("lang", F.substring("gram", 2, order).alias("gram"))
         levels.append(by_ending.agg(F.count("*").alias("n")))
-    context = Window.partitionBy("lang", F.expr("left(gram, length(gram) - 1)"))
-    counts = stage(union_by_name(levels).withColumn("total", F.sum("n").over(context)), langs=F.count_distinct("lang"))
-
-    kept = counts.table
+    context = Window.partitionBy("lang", F.expr(CONTEXT))
+    counts = stage(union_by_name(levels).withColumn("total", F.sum("n").over(context)))
     if counts.rows > max_grams:
-        priority = [F.length("gram"), F.desc("n"), "gram"]
-        kept = top_per_group(kept, ["lang"], priority, max(max_grams // counts.measures["langs"], 1))
-    entries, models = kept.toArrow().sort_by("gram"), {}
+        return StoredModels.from_counts(counts.table, order, max_grams)
+
+    entries, models = counts.table.toArrow().sort_by("gram"), {}
     for language in sorted(entries["lang"].unique().to_pylist()):
         own = entries.filter(pc.equal(entries["lang"], language))
         models[language] = CharacterModel.from_counts(*[own[name].to_numpy() for name in ("gram", "n", "total")])

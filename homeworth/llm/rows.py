@@ -26,6 +26,11 @@ def identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash")).alias("identity")
 
 
+def text_digest() -> Column:
+    """The key by which results that depend only on the ``text`` find all rows that have it."""
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``identity`` is not among the ``rejected``."""
     keys = rejected.select("identity").distinct()

@@ -11,7 +11,9 @@ import pytest
 
 from homeworth.llm.kneser_ney import DISCOUNT, UNIFORM, cross_entropies, probabilities
 from homeworth.llm.language_id import LanguageIdentifier
-from tests.llm.support import documents, texts_of
+from homeworth.sources.tables import small_table
+from tests.llm.support import documents, texts_of, with_odd_rows
+from tests.support import assert_same_table
 
 SYLLABLES = {
     "aa": "ka lo mi ne tu sa",
@@ -50,12 +52,32 @@ def test_cross_entropy_follows_the_definition(spark):
     assert bits[1, 0] == pytest.approx(np.mean([-math.log2(probability(gram)) for gram in trigrams("a cab s zebra")]))
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
-    model = fit(spark, [(speech("aa", 0, 300), "aa")], order=3, max_grams=70).models["aa"]
-    assert len(model.shares.keys) == 70
-    for context in ("ka", " l", "??"):
+def test_a_model_is_a_distribution_wherever_it_is_kept(spark):
+    samples = [(speech("aa", 0, 300), "aa")]
+    model, stored = fit(spark, samples, order=3).models["aa"], fit(spark, samples, order=3, max_grams=70).models
+    assert stored.shares.count() == len(model.shares.keys) > 70
+    contexts, seen = ("ka", " l", "??"), set(samples[0][0])
+    wanted = small_table(spark, [(context + last,) for context in contexts for last in [*seen, "?"]], "gram string")
+    chances = {gram: 2 ** -costs[0] for gram, costs in stored.costs(wanted).collect()}
+    for context in contexts:
         grams = np.array([[*map(ord, context), code] for code in range(round(1 / UNIFORM))], np.uint64)
         assert probabilities([model], grams).sum() == pytest.approx(1)
+        unseen = (1 / UNIFORM - len(seen)) * chances[f"{context}?"]
+        assert sum(chances[context + last] for last in seen) + unseen == pytest.approx(1)
+
+
+def test_models_too_large_to_send_give_the_same_scores(spark, either_route):
+    samples = [(speech(language, seed), language) for language in ("aa", "bb", "cc") for seed in range(200)]
+    samples += [("中文的字 𠀀𠀁𠀂 很多", "dd")]
+    sent, stored = fit(spark, samples), fit(spark, samples, max_grams=70)
+    assert sent.limits and stored.limits == pytest.approx(sent.limits)
+
+    texts = [speech(language, -seed) for language in SYLLABLES for seed in range(1, 9)]
+    docs = documents(spark, with_odd_rows([*texts, "𠀀𠀁𠀂 的字", "ka", "12 + 3"]))
+    found, expected = stored.identify(docs), sent.identify(docs)
+    assert found.columns == expected.columns
+    shown = ["doc_id", "text", "language", "best_language", "bits_per_char", "confidence"]
+    assert_same_table(found.select(shown), expected.select(shown))
 
 
 def test_known_languages_are_told_apart_and_others_rejected(spark):
