@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network with attention pooling, and its gradients, in NumPy.
 
 It reads windows of input vectors. At each step, the states of both directions give an attention score and a vote.
-A document's logit is the mean of the votes in all its windows, weighted by the softmax of their attention scores.
+A window's logit is the mean of its votes, weighted by the softmax of their attention scores. A document has the logit
+of its highest window, so no amount of other text can outweigh a passage.
 
 Axes are named s (step), d (direction), g (gate: reset, update, candidate), w (window), i (input) and h (hidden).
 """
@@ -66,10 +67,17 @@ class Network:
         attention, votes = np.moveaxis(_one_way(np.array([step.state @ self.heads for step in steps])), -1, 0)
         return np.exp(attention, dtype=np.float64) * filled, votes
 
-    def logits(self, weights: np.ndarray, weighted_votes: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-        """Pool the sums of each window into those of its document. A document without windows gets the bias."""
-        mass = np.bincount(owners, weights, count)
-        return np.bincount(owners, weighted_votes, count) / np.where(mass > 0, mass, 1) + self.bias
+    def window_logits(self, weights: np.ndarray, votes: np.ndarray) -> np.ndarray:
+        """Pool the votes (s, w) within each window."""
+        return (weights * votes).sum(axis=0) / weights.sum(axis=0) + self.bias
+
+    def logits(self, window_logits: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's logit, and the windows that have them. A document without windows gets the bias."""
+        ranked = np.lexsort((-window_logits, owners))
+        top = ranked[np.diff(owners[ranked], prepend=-1) > 0]
+        logits = np.full(count, self.bias, np.float64)
+        logits[owners[top]] = window_logits[top]
+        return logits, top
 
     def gradients(
         self, inputs: np.ndarray, filled: np.ndarray, owners: np.ndarray, labels: np.ndarray
@@ -77,9 +85,10 @@ class Network:
         """The mean log loss over the documents, and its gradients for ``weights`` and for ``inputs``."""
         steps = list(self.steps(inputs))
         weights, votes = self.attend(steps, filled)
-        logits = self.logits(weights.sum(axis=0), (weights * votes).sum(axis=0), owners, len(labels))
+        logits, top = self.logits(self.window_logits(weights, votes), owners, len(labels))
         d_logits = (sigmoid(logits) - labels) / len(labels)
-        d_votes = d_logits[owners] * weights / np.bincount(owners, weights.sum(axis=0))[owners]
+        d_votes = np.zeros_like(weights)
+        d_votes[:, top] = d_logits[owners[top]] * weights[:, top] / weights[:, top].sum(axis=0)
         d_attention = d_votes * (votes + self.bias - logits[owners])
         d_outputs = _both_ways(np.stack([d_attention, d_votes], axis=-1).astype(inputs.dtype))
 

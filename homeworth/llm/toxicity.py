@@ -47,7 +47,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``: its ``score`` from 0 to 1, and as ``focus_word`` the place of the word most attended to.
 
-    Only ``text`` is read, and all of it, so repeated rows agree. A null or wordless text scores 0 and has no focus. An
-    input column named ``toxicity`` is replaced.
+    Both come from the text's most toxic window. Only ``text`` is read, and all of it, so repeated rows agree. A null or
+    wordless text scores 0 and has no focus. An input column named ``toxicity`` is replaced.
     """
     return docs.withColumn("toxicity", text_function(model.score, "score double, focus_word long")("text"))

@@ -99,7 +99,7 @@ class ToxicityModel:
         return model
 
     def score(self, texts: Texts) -> pa.Array:
-        """Each text's ``score``, and as ``focus_word`` the place of the word that gets the most attention."""
+        """The ``score`` of each text's highest window, and as ``focus_word`` the place of its most attended word."""
         words = texts.words(ALPHANUMERIC_LOWER)
         features, (owners, places, filled) = _Features.of(words), _windows(words)
         vectors = self._embed(features)[0]
@@ -109,10 +109,9 @@ class ToxicityModel:
             some = np.s_[:, start : start + _WINDOWS_AT_ONCE]
             steps = self.network.steps(vectors.take(forms[some], axis=0))
             weights[some], votes[some] = self.network.attend(steps, filled[some])
-        logits = self.network.logits(weights.sum(axis=0), (weights * votes).sum(axis=0), owners, len(texts))
+        logits, top = self.network.logits(self.network.window_logits(weights, votes), owners, len(texts))
 
-        ranked = np.lexsort((-weights.max(axis=0), owners))
-        top, focus = ranked[run_starts(owners)], np.zeros(len(texts), np.int64)
+        focus = np.zeros(len(texts), np.int64)
         focus[owners[top]] = places[weights[:, top].argmax(axis=0), top] - words.bounds[owners[top]]
         wordless = words.counts == 0
         return as_structs(score=np.where(wordless, 0, sigmoid(logits)), focus_word=pa.array(focus, mask=wordless))

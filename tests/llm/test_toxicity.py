@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from homeworth.llm.recurrent import Network
 from homeworth.llm.toxicity import fit_toxicity, score_toxicity
+from homeworth.llm.toxicity_model import STRIDE_WORDS, ToxicityModel
 from homeworth.sources.tables import small_table
-from tests.llm.support import documents, prose, with_odd_rows
+from tests.llm.support import documents, prose, texts_of, with_odd_rows
 
 VOCABULARY = prose("vocabulary", 400).split()
 # Made-up words stand in for insults. They share a stem, so unseen endings can only be caught by their characters.
@@ -62,6 +64,20 @@ def test_unseen_forms_are_caught_anywhere_in_a_text(spark):
     assert found.focus_word[found.doc_id == 200].item() >= 995
 
 
+def test_one_toxic_sentence_is_not_diluted_by_a_long_clean_text():
+    marks = (np.arange(400) % 4 == 0).astype(int)
+    training = pa.array([remark(number, 3 * mark) for number, mark in enumerate(marks.tolist())])
+    model = ToxicityModel.train(training, marks, odds=1 / 3, updates=200, seed=0)
+
+    passage = f"{remark(-1, words=34)} {remark(-2, 2, 12)} {remark(-3, words=34)}"
+    length = 4000 * STRIDE_WORDS
+    clean = remark(-4, words=length)
+    alone, buried, without = model.score(texts_of([passage, f"{clean} {passage} {clean}", clean])).to_pylist()
+    assert buried["score"] == pytest.approx(alone["score"])
+    assert buried["score"] > 0.5 > without["score"]
+    assert buried["focus_word"] == length + alone["focus_word"]
+
+
 def test_labels_of_one_class_give_every_text_their_share(spark):
     docs = documents(spark, [(number, remark(number)) for number in range(9)])
     model = fit_toxicity(docs, labels(spark, [(number, 0) for number in range(9)]))
