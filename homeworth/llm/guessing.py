@@ -93,6 +93,13 @@ def guess_bits(value: str, ranks: Mapping[str, int]) -> float:
     return sum(segment.bits + SEGMENT_BITS for segment in cheapest_segmentation(value, ranks))
 
 
+def possible_words(value: str) -> Iterator[str]:
+    """Every word whose rank can bear on the cost of ``value``."""
+    for start in range(len(value)):
+        for end in _ends(value, start):
+            yield value[start:end].lower().translate(_LOOKALIKES)
+
+
 def _ends(value: str, start: int) -> range:
     return range(start + SHORTEST_PATTERN, min(start + LONGEST_PATTERN, len(value)) + 1)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.llm.guessing import COMMON_WORDS, LONGEST_PATTERN, SHORTEST_PATTERN, guess_bits
+from homeworth.llm.guessing import COMMON_WORDS, LONGEST_PATTERN, SHORTEST_PATTERN, guess_bits, possible_words
+from homeworth.llm.rows import packed, stage_with_serials, text_digest, unpacked
 from homeworth.llm.text import ALPHANUMERIC_LOWER, Texts, parts, text_function
+from homeworth.operators.joins import join_lookup
+from homeworth.operators.ranking import number_rows
+from homeworth.sources.scratch import stage, temporary_scratch
+from homeworth.sources.tables import small_table, spread
 
 # These kinds are secrets by their shape alone. Spans that start together are listed in this order.
 SHAPE_KINDS = ("assign", "access", "hex")
@@ -33,16 +39,24 @@ _PATTERNS = dict(zip((*SHAPE_KINDS, GUESS_KIND), (_ASSIGNMENT, "(AKIA[A-Z0-9]{14
 
 _SPANS = "array<struct<kind: string, start: long, end: long, guess_bits: double>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64()})
+_MATCHES = "array<struct<kind: string, start: long, end: long, value: string>>"
+_MATCH = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string()})
+_WORDS_AT_ONCE = 100_000
 
+# A kind, a span, and the value in it if that is to be priced.
+Match = tuple[str, int, int, str | None]
 
-def frequent_words(docs: DataFrame, count: int = 50_000) -> list[str]:
-    """The ``count`` commonest words of letters in all texts, commonest first: what an attacker would try."""
+
+def frequent_words(docs: DataFrame) -> DataFrame:
+    """Each ``word`` of letters that all texts have more than once, with its ``rank`` from 1 for the commonest."""
     tallies = docs.select("text").mapInArrow(_tally_words, "word string, n long")
-    totals = tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return totals.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].to_pylist()
+    totals = stage(tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    ranked = number_rows(totals.table, [F.desc("n"), "word"], "rank")
+    totals.discard()
+    return ranked.select("word", "rank")
 
 
-def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_bits: float = 30.0) -> DataFrame:
+def find_secrets(docs: DataFrame, words: DataFrame | Sequence[str] = (), min_bits: float = 30.0) -> DataFrame:
     """Add ``secrets``: each text's spans ``(kind, start, end, guess_bits)`` in code points, ordered by start.
 
     ``assign`` is a value of 12 or more characters given to a password, secret, token or API key; ``access`` is a cloud
@@ -53,10 +67,19 @@ def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_bits: float = 3
     Each row is scanned alone and whole, so ids and repeated rows do not matter. Null and empty texts have no spans.
     An input column named ``secrets`` is replaced.
 
-    :param words: lower-case words that are easy to guess, likeliest first; see ``frequent_words``.
+    :param words: lower-case words that an attacker would try after the usual ones. Either a list, likeliest first, or
+        a table of any size like that of ``frequent_words``, which stays in Spark.
     """
-    ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1)}
-    return docs.withColumn("secrets", text_function(partial(_scan, ranks=ranks, min_bits=min_bits), _SPANS)("text"))
+    if not isinstance(words, DataFrame):
+        ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1)}
+        scan = text_function(partial(_scan, ranks=ranks, min_bits=min_bits), _SPANS)
+        return docs.withColumn("secrets", scan("text"))
+
+    with temporary_scratch(docs.sparkSession) as keep:
+        found = keep(stage(_scan_by_join(docs, _after_common_words(words), min_bits), spans=F.sum(F.size("secrets"))))
+    rows, size = packed(docs, digest=text_digest()), found.measures["spans"] or 0
+    joined = join_lookup(rows, found.table.where(F.size("secrets") > 0), ["digest"], "left", size=size)
+    return unpacked(joined.withColumn("secrets", F.coalesce("secrets", F.array().cast(_SPANS))), "secrets")
 
 
 def redacted(text: Column | str = "text", secrets: Column | str = "secrets", mask: str = "[SECRET]") -> Column:
@@ -82,7 +105,51 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed.filter(is_word).rename_columns(["word", "n"]).to_batches()
 
 
+def _after_common_words(words: DataFrame) -> DataFrame:
+    """The ranks of the common words followed by all other ``words``."""
+    is_common = F.col("word").isin(COMMON_WORDS)
+    vacated = F.lit([row.rank for row in words.where(is_common).collect()]).cast("array<long>")
+    rank = F.col("rank") + len(COMMON_WORDS) - F.size(F.filter(vacated, lambda other: other < F.col("rank")))
+    common = small_table(words.sparkSession, enumerate(COMMON_WORDS, 1), "rank long, word string")
+    return common.unionByName(words.where(~is_common).select("word", rank.alias("rank")))
+
+
+def _scan_by_join(docs: DataFrame, ranks: DataFrame, min_bits: float) -> DataFrame:
+    """The ``secrets`` of each distinct text with a match, priced with the ranks of just the words in its values."""
+
+    def price(matches: pa.Array, known: pa.Array) -> pa.Array:
+        spans = [
+            _priced([tuple(match.values()) for match in own], dict(map(dict.values, words or ())), min_bits)
+            for own, words in zip(matches.to_pylist(), known.to_pylist())
+        ]
+        return pa.array(spans, pa.list_(_SPAN))
+
+    find = text_function(lambda texts: pa.array(_matches(texts), pa.list_(_MATCH)), _MATCHES)
+    scanned = stage(docs.select(text_digest(), find("text").alias("matches")))
+    matched = stage_with_serials(scanned.table.where(F.size("matches") > 0).dropDuplicates(["digest"])).table
+    scanned.discard()
+
+    values = spread(matched).select("serial", F.explode("matches.value").alias("value")).dropna()
+    wanted = values.mapInArrow(_words_in_values, "serial long, word string")
+    hits = join_lookup(wanted, ranks, ["word"], size=ranks.count())
+    known = hits.groupBy("serial").agg(F.collect_set(F.struct("word", "rank")).alias("known"))
+    secrets = F.arrow_udf(price, _SPANS)("matches", "known")
+    return matched.join(known, "serial", "left").select("digest", secrets.alias("secrets"))
+
+
+def _words_in_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = zip(batch["serial"].to_pylist(), batch["value"].to_pylist())
+        pairs = ((serial, word) for serial, value in values for word in possible_words(value))
+        for some in batched(pairs, _WORDS_AT_ONCE):
+            yield pa.record_batch(list(map(pa.array, zip(*some))), names=["serial", "word"])
+
+
 def _scan(texts: Texts, ranks: Mapping[str, int], min_bits: float) -> pa.Array:
+    return pa.array([_priced(matches, ranks, min_bits) for matches in _matches(texts)], pa.list_(_SPAN))
+
+
+def _matches(texts: Texts) -> list[list[Match]]:
     found = [{} for _ in range(len(texts))]
     for kind, pattern in _PATTERNS.items():
         # Arrow's automaton passes over the texts without a match much faster than Python's matcher would.
@@ -91,10 +158,14 @@ def _scan(texts: Texts, ranks: Mapping[str, int], min_bits: float) -> pa.Array:
                 value, span = match[match.lastindex], match.span(match.lastindex)
                 if kind == "assign":
                     if len(value) >= _SHORTEST_ASSIGNED:
-                        found[row][kind, *span] = guess_bits(value, ranks)
+                        found[row][kind, *span] = value
                 elif kind != GUESS_KIND:
                     found[row][kind, *span] = None
-                elif ("assign", *span) not in found[row] and (bits := guess_bits(value, ranks)) >= min_bits:
-                    found[row][kind, *span] = bits
-    ordered = [sorted(((*span, bits) for span, bits in spans.items()), key=lambda span: span[1]) for spans in found]
-    return pa.array(ordered, pa.list_(_SPAN))
+                elif ("assign", *span) not in found[row]:
+                    found[row][kind, *span] = value
+    return [sorted(((*span, value) for span, value in spans.items()), key=lambda span: span[1]) for spans in found]
+
+
+def _priced(matches: Sequence[Match], ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
+    spans = [(*span, None if value is None else guess_bits(value, ranks)) for *span, value in matches]
+    return [(kind, start, end, bits) for kind, start, end, bits in spans if kind != GUESS_KIND or bits >= min_bits]
