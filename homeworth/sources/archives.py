@@ -28,7 +28,7 @@ def read_zipped_csv(
 
     Tasks stream the member in blocks, so no archive has to fit in memory, and other members are not read.
     """
-    archives = list_files(spark, folder, "*.{zip,ZIP}")
+    archives = list_files(spark, folder, "*.{zip,ZIP}").select("path")
     columns = to_arrow_schema(schema)
 
     def lacks_member(path: str) -> bool:

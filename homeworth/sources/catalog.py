@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from homeworth.functions.columns import any_of
 from homeworth.sources import schemas
-from homeworth.sources.delimited import read_by_name, read_headers
+from homeworth.sources.delimited import read_by_name
+from homeworth.sources.manifest import Manifest
 from homeworth.sources.tables import nan_to_null
 from homeworth.sources.task_files import list_files
 
@@ -36,6 +37,13 @@ DATASETS = {
 }
 
 
+def catalog_manifest(spark: SparkSession, root: str, names: Iterable[str] = DATASETS) -> Manifest:
+    """The files under ``root`` that lie in a folder named after a dataset and have that dataset's compression."""
+    is_gzip = F.col("path").endswith(GZIP_SUFFIX)
+    is_wanted = any_of((F.col("folder") == name) & (is_gzip == DATASETS[name].is_gzip) for name in names)
+    return Manifest.of(list_files(spark, root).where(is_wanted), SEPARATOR)
+
+
 def load_catalog(
     spark: SparkSession,
     root: str,
@@ -50,15 +58,14 @@ def load_catalog(
     ``number_rows`` takes it from the order of files and lines. ``csv_options`` go to Spark's reader.
     """
     wanted = {name: DATASETS[name] for name in names}
-    folder, is_gzip = F.split_part("path", F.lit("/"), F.lit(-2)), F.col("path").endswith(GZIP_SUFFIX)
-    is_wanted = any_of((folder == name) & (is_gzip == dataset.is_gzip) for name, dataset in wanted.items())
-    headers = read_headers(list_files(spark, root).where(is_wanted), SEPARATOR)
-    declared = {header: tuple((aliases or {}).get(c, c) for c in header) for header in set(headers.values())}
+    headers = catalog_manifest(spark, root, wanted).headers()
+    layouts = {header for own in headers.values() for header in own.values()}
+    declared = {header: tuple((aliases or {}).get(c, c) for c in header) for header in layouts}
 
     # Allowing line breaks in values costs nothing here: the only plain files are the few small ones of landmarks.
     catalog, csv_options = {}, {"multiLine": True, **csv_options}
     for name, dataset in wanted.items():
-        own = {path: declared[header] for path, header in headers.items() if path.split("/")[-2] == name}
+        own = {path: declared[header] for path, header in headers.get(name, {}).items()}
         if not own:
             kind = "gzip" if dataset.is_gzip else "plain"
             raise FileNotFoundError(f"No folder named {name!r} under {root} holds a {kind} file")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeworth.session import map_concurrently
 from homeworth.sources.catalog import GZIP_SUFFIX, SEPARATOR
-from homeworth.sources.delimited import read_by_name, read_headers
+from homeworth.sources.delimited import read_by_name
+from homeworth.sources.manifest import Manifest
 from homeworth.sources.schemas import LISTINGS, WORKING_NAMES
 from homeworth.sources.task_files import list_files
 from homeworth.sources.versioned import PartitionedTable
@@ -25,20 +25,31 @@ def ingest_extracts(spark: SparkSession, root: str, table_dir: str) -> DataFrame
     """Store the extracts under ``root`` in one table and return it.
 
     An extract is known by the name of its folder; loading it again replaces its own rows and no others. Nothing
-    is stored unless every file has the expected header.
+    is stored unless every file has the expected header. ``ingested_files`` tells which files the rows came from.
     """
-    extracts = defaultdict(dict)
-    for path, header in read_headers(list_files(spark, root, f"*{GZIP_SUFFIX}"), SEPARATOR).items():
-        if header != EXPECTED_HEADER:
-            raise ValueError(f"{path} has an unexpected header: {SEPARATOR.join(header)}")
-        extracts[path.split("/")[-2]][path] = header
+    manifest = Manifest.of(list_files(spark, root, f"*{GZIP_SUFFIX}"), SEPARATOR)
+    extracts = manifest.headers()
     if not extracts:
         raise FileNotFoundError(f"There are no extracts under {root}")
+    for headers in extracts.values():
+        for path, header in headers.items():
+            if header != EXPECTED_HEADER:
+                raise ValueError(f"{path} has an unexpected header: {SEPARATOR.join(header)}")
 
     table = PartitionedTable(spark, table_dir)
 
     def store(name: str) -> None:
         table.put(name, with_working_names(read_by_name(spark, extracts[name], LISTINGS, SEPARATOR)))
+        _manifests(spark, table_dir).put(name, manifest.table.where(F.col("folder") == name))
 
     map_concurrently(spark, store, extracts)
     return table.read()
+
+
+def ingested_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The manifest of the files that the stored extracts were last loaded from."""
+    return _manifests(spark, table_dir).read()
+
+
+def _manifests(spark: SparkSession, table_dir: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{table_dir}/manifest")

@@ -13,11 +13,16 @@ from homeworth.sources import files
 
 
 def list_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """The ``path`` of every file under ``root`` whose name matches, partitioned by size. No content is read."""
+    """Every file under ``root`` whose name matches, partitioned by size. No content is read.
+
+    The columns are its ``path``, the name of its ``folder``, ``n_bytes`` and when it was ``modified``.
+    """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"The folder {root} does not exist")
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return listing.load(root).select("path")
+    return listing.load(root).selectExpr(
+        "path", "split_part(path, '/', -2) AS folder", "length AS n_bytes", "modificationTime AS modified"
+    )
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
