@@ -6,9 +6,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from homeworth.functions.columns import as_column
-from homeworth.session import broadcast_rows, fair_share, task_rows
+from homeworth.functions.columns import as_column, quoted
+from homeworth.session import broadcast_bytes, broadcast_rows, fair_share, task_rows
 from homeworth.sources.scratch import materialize, stage
 from homeworth.sources.tables import small_table
 
@@ -30,8 +31,8 @@ def join_lookup(
 ) -> DataFrame:
     """Equi-join that stays balanced when one key holds much of ``facts``.
 
-    ``lookup`` is broadcast if it is small enough. Otherwise a sample of the facts shows the hot keys, and these
-    are salted.
+    ``lookup`` is broadcast if it has few enough rows and bytes. Otherwise a sample of the facts shows the hot keys,
+    and these are salted.
 
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param size: a known bound on the rows of ``lookup``. Without it, the lookup is written and counted first.
@@ -43,7 +44,7 @@ def join_lookup(
     if size is None:
         staged = stage(lookup)
         lookup, size = staged.table, staged.rows
-    if size <= broadcast_rows(facts.sparkSession):
+    if fits_broadcast(lookup, size):
         return _join(facts, F.broadcast(lookup), on, how, condition)
 
     # Each hot key's facts are scattered over several salts, and its lookup rows are repeated for each of them.
@@ -59,6 +60,31 @@ def join_lookup(
     return _join(facts, lookup.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame, rows: int) -> bool:
+    """Whether a table of at most so many ``rows`` may go to every executor. Texts and lists are measured first."""
+    spark = table.sparkSession
+    if rows > broadcast_rows(spark):
+        return False
+    fixed, varying = _bytes_of("struct(*)", table.schema)
+    measured = table.selectExpr(f"sum({' + '.join(varying)})").collect()[0][0] if varying and rows else 0
+    return rows * fixed + (measured or 0) <= broadcast_bytes(spark)
+
+
+def _bytes_of(value: str, kind: T.DataType) -> tuple[int, list[str]]:
+    """About what a value takes in memory: a fixed number of bytes, and SQL for each part whose size varies."""
+    if isinstance(kind, T.StructType):
+        parts = [_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+        return 8 + sum(fixed for fixed, _ in parts), [size for _, varying in parts for size in varying]
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(f"map_entries({value})", T.ArrayType(entry))
+    if isinstance(kind, T.ArrayType):
+        fixed, varying = _bytes_of("_item", kind.elementType)
+        each = " + ".join([str(fixed), *varying])
+        return 16, [f"coalesce(aggregate({value}, 0L, (_sum, _item) -> _sum + {each}), 0L)"]
+    return 8, [f"coalesce(octet_length({value}), 0L)"] if isinstance(kind, (T.StringType, T.BinaryType)) else []
+
+
 def _join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return facts.join(lookup, on, how)

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import pickle
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.homeworth.taskRows"
 BROADCAST_ROWS = "spark.homeworth.broadcastRows"
+BROADCAST_BYTES = "spark.homeworth.broadcastBytes"
 CONCURRENT_JOBS = "spark.homeworth.concurrentJobs"
 FIT_PARTITIONS = "spark.homeworth.fitPartitions"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SCHEDULER_POOL = "spark.scheduler.pool"
 
 # These give way to anything set with ``spark-submit --conf`` or in the cluster's defaults.
 DEFAULT_SETTINGS = {
@@ -34,6 +40,7 @@ DEFAULT_SETTINGS = {
 # These cannot be changed once a session runs.
 _START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -44,6 +51,8 @@ _SMALLEST_SHARE = 25_000
 
 Result = TypeVar("Result")
 
+_slots, _slots_lock = cache(threading.Semaphore), threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -84,6 +93,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes that the values of a lookup table may take and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
+
+
 def concurrent_jobs(spark: SparkSession) -> int:
     """How many independent Spark jobs, such as model fits, are submitted at a time."""
     return int(spark.conf.get(CONCURRENT_JOBS, "8"))
@@ -94,6 +108,39 @@ def fit_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(FIT_PARTITIONS, "8"))
 
 
+class _Pickled:
+    """Unpickles as the value that it was made from."""
+
+    def __init__(self, value: object):
+        self._data = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._data,)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """A broadcast variable that carries its classes along, as a task does, so executors need not have this package."""
+    return spark.sparkContext.broadcast(_Pickled(value))
+
+
+def fit_slot(spark: SparkSession) -> threading.Semaphore:
+    """Held during a fit. However thread pools nest, at most ``concurrent_jobs`` fits run, and take memory, at once."""
+    with _slots_lock:
+        return _slots(concurrent_jobs(spark))
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Submit this thread's jobs to a pool of their own, so that a fair scheduler does not queue them behind others."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCHEDULER_POOL)
+    context.setLocalProperty(SCHEDULER_POOL, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCHEDULER_POOL, outer)
+
+
 def map_concurrently(spark: SparkSession, work: Callable[..., Result], *arguments: Iterable) -> list[Result]:
     """Like ``map``, but from a thread pool, so that the calls' Spark jobs overlap."""
     pool = ThreadPoolExecutor(concurrent_jobs(spark))

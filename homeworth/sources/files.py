@@ -41,6 +41,14 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
         stream.close()
 
 
+def add_json(spark: SparkSession, folder: str, name: str, document: Any) -> None:
+    """Write a new JSON file of one line, which readers of the folder do not see until it is complete."""
+    write_json(spark, f"{folder}/_{name}", document, indent=None)
+    system, hidden = locate(spark, f"{folder}/_{name}")
+    if not system.rename(hidden, locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"{name} could not be added to {folder}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = locate(spark, path)
     if not system.exists(location):

@@ -7,6 +7,7 @@ real sizes and column pruning for the steps that follow.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 _made_here: set[str] = set()
 _temporary: ContextVar[set[str] | None] = ContextVar("temporary_scratch", default=None)
+_lean: ContextVar[bool] = ContextVar("lean_scratch", default=False)
+# A shorter write leaves too few shuffle files to be worth a garbage collection.
+_LONG_WRITE_SECONDS = 2
 
 
 @dataclass(frozen=True)
@@ -103,9 +107,27 @@ def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[Staged], Staged
             _remove(spark, path)
 
 
+@contextmanager
+def lean_scratch() -> Iterator[None]:
+    """Save disk within the block: its tables are compressed harder, and their shuffles are freed once they are written.
+
+    No session setting changes, so other work in the same session is not affected.
+    """
+    token = _lean.set(True)
+    try:
+        yield
+    finally:
+        _lean.reset(token)
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, started = df.sparkSession, time.monotonic()
+    df.write.parquet(path, compression="zstd" if _lean.get() else None)
+    stored = spark.read.schema(df.schema).parquet(path)
+    if _lean.get() and time.monotonic() - started > _LONG_WRITE_SECONDS:
+        # Spark frees a shuffle's files when nothing refers to it, but only learns that from a garbage collection.
+        spark._jvm.System.gc()
+    return stored
 
 
 def materialize(df: DataFrame) -> DataFrame:

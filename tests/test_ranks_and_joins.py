@@ -9,10 +9,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from homeworth.operators.joins import join_lookup, union_by_name
+from homeworth.operators.joins import fits_broadcast, join_lookup, union_by_name
 from homeworth.operators.quantiles import column_quantile, quantiles, summarize
 from homeworth.operators.ranking import number_rows, number_within, quantile_classes, top_per_group
-from homeworth.session import BROADCAST_ROWS
+from homeworth.session import BROADCAST_BYTES, BROADCAST_ROWS
 from homeworth.sources.tables import small_table
 from tests import support
 from tests.support import as_if_huge, assert_same_table
@@ -132,3 +132,13 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed):
 def test_union_matches_columns_by_name(spark):
     tables = [small_table(spark, [(1, 2)], schema) for schema in ("a int, b int", "b int, a int", "c int, a int")]
     assert [tuple(row) for row in union_by_name(tables).collect()] == [(1, 2, None), (2, 1, None), (2, None, 1)]
+
+
+@pytest.mark.parametrize(
+    "payload",
+    ["repeat('x', 900)", "sequence(1, 200)", "map(1, array(struct(array(binary(repeat('x', 900))) AS `a.b`)))"],
+)
+def test_a_lookup_of_few_rows_but_many_bytes_is_not_broadcast(spark, payload):
+    lookup = spark.range(20).selectExpr("id", f"if(id > 0, {payload}, NULL) AS payload")
+    with support.settings(spark, {BROADCAST_BYTES: 10_000}):
+        assert fits_broadcast(lookup.where("id < 3"), 3) and not fits_broadcast(lookup, 20)

@@ -2,17 +2,18 @@ from __future__ import annotations
 
 import gzip
 import zipfile
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from homeworth.session import map_concurrently
-from homeworth.sources import files, scratch
+from homeworth.sources import files, manifest, scratch
 from homeworth.sources.archives import REGISTER_MEMBER, read_address_archives
-from homeworth.sources.catalog import load_catalog
+from homeworth.sources.catalog import catalog_manifest, load_catalog
 from homeworth.sources.delimited import publish_csv, read_csv, write_csv
-from homeworth.sources.extracts import ingest_extracts, with_working_names
+from homeworth.sources.extracts import ingest_extracts, ingested_files, with_working_names
 from homeworth.sources.tables import read_table, small_table
 from homeworth.sources.versioned import KeyedTable, PartitionedTable, publish, publish_table, read_published
 from tests.support import assert_same_table, settings
@@ -89,6 +90,43 @@ def test_the_catalog_stacks_files_by_column_name_from_any_depth(spark, tmp_path)
         load_catalog(spark, str(tmp_path))
 
 
+@pytest.fixture
+def delivery(tmp_path):
+    for number in range(12):
+        header = "CODE;lng" if number % 3 else "lng;code"
+        write_text(tmp_path / f"osm/{number}.csv.gz", f"{header}\n{number};{number}\n")
+    write_text(tmp_path / "osm/empty.csv.gz", "")
+    return str(tmp_path)
+
+
+def test_the_manifest_has_every_file_even_under_load_with_shuffles_cleaned_up(spark, delivery):
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        found = map_concurrently(spark, lambda _: catalog_manifest(spark, delivery).headers(), range(8))
+    assert found == [found[0]] * 8 and list(found[0]) == ["osm"]
+    assert sorted(found[0]["osm"].values()) == [("code", "lng")] * 8 + [("lng", "code")] * 4
+    sizes = {row.path.rpartition("/")[2]: row.n_bytes for row in catalog_manifest(spark, delivery).table.collect()}
+    assert sizes == {path.name: path.stat().st_size for path in Path(delivery, "osm").iterdir()}
+
+
+def test_a_file_that_is_lost_from_the_manifest_stops_the_load(spark, delivery, monkeypatch):
+    whole = catalog_manifest(spark, delivery)
+    with pytest.raises(manifest.IncompleteManifest, match="13 files were listed, but the manifest has 12"):
+        manifest.Manifest(whole.table.where("path NOT LIKE '%/7.csv.gz'"), whole.n_files).headers()
+    monkeypatch.setattr(manifest, "stage", lambda rows: scratch.stage(rows.where("path NOT LIKE '%/7.csv.gz'")))
+    with pytest.raises(manifest.IncompleteManifest):
+        load_catalog(spark, delivery, ["osm"])
+
+
+def test_lean_scratch_affects_only_its_own_work(spark):
+    def codec(lean: bool) -> str:
+        with scratch.lean_scratch() if lean else nullcontext():
+            return scratch.materialize(spark.range(5)).inputFiles()[0].split(".")[-2]
+
+    before = spark.conf.getAll
+    assert map_concurrently(spark, codec, [True, False] * 4) == ["zstd", "snappy"] * 4
+    assert spark.conf.getAll == before
+
+
 def test_extracts_without_row_ids_are_numbered_in_file_order(spark, tmp_path):
     write_text(tmp_path / "assets/2.csv.gz", "QUARTER;ASSETID\n201806;c\n201806;a\n")
     write_text(tmp_path / "assets/1.csv.gz", "ASSETID;QUARTER\nz;201803\n")
@@ -109,6 +147,8 @@ def test_a_reloaded_extract_replaces_only_its_own_rows(spark, small_data, tmp_pa
     deliver("corrected/spring", listings.where("period_ym = 201803 AND haslift = 1"))
     expected = with_working_names(listings.where("period_ym > 201803 OR haslift = 1"))
     assert_same_table(ingest_extracts(spark, f"{tmp_path}/corrected", table), expected)
+    origins = {tuple(row.path.split("/")[-3:-1]) for row in ingested_files(spark, table).collect()}
+    assert origins == {("corrected", "spring"), ("first", "rest")}
 
     deliver("faulty/spring", listings.select(*reversed(listings.columns)))
     with pytest.raises(ValueError, match="unexpected header"):
