@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.functions.columns import as_column
-from homeworth.llm.exchange import lean_disk
 from homeworth.llm.rows import packed, stage_with_serials, unpacked
 from homeworth.llm.text import word_count
 from homeworth.operators.joins import join_lookup
 from homeworth.operators.ranking import number_rows
-from homeworth.sources.scratch import Staged, materialize, stage
+from homeworth.sources.scratch import Staged, lean_scratch, materialize, stage
 
 # The weights of the standard mix, dealt to the sources in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -85,7 +84,7 @@ def mix_sources(
         raise ValueError("budget must not be negative, and max_epochs must be at least 1")
     tokens = word_count("text") if size is None else F.greatest(as_column(size).cast("long"), F.lit(0))
     # Wrapped in a struct, a null source joins like a value.
-    with lean_disk(docs.sparkSession):
+    with lean_scratch():
         stored = stage_with_serials(packed(docs, source=F.struct("source"), size=tokens))
     sources = stage(_with_schedules(stored.table, schedules), total=F.sum("source_size"))
     ceiling = F.col("source_size").cast("double") * max_epochs

@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeworth.llm.exchange import Entries, lean_disk, shared_keys
+from homeworth.llm.exchange import Entries, shared_keys
 from homeworth.llm.rows import identity, packed, stage_with_serials, unpacked
 from homeworth.llm.sketches import Similarity
 from homeworth.llm.text import Texts, as_lists, as_structs, text_function
 from homeworth.operators.components import connected_components
 from homeworth.operators.joins import join_lookup
 from homeworth.operators.ranking import first_per_group
-from homeworth.sources.scratch import Staged, materialize, stage
+from homeworth.sources.scratch import Staged, lean_scratch, materialize, stage
 
 _BLOCK_SHINGLES = 500_000
 
@@ -46,13 +46,13 @@ def near_duplicate_groups(
 
     Words lie between ASCII white space, with A-Z lowered. A null or wordless text has no shingles and no links.
     Repeated rows are copies of each other and get the same result. A null id is never the smallest, unless a group has
-    no other. Other columns are ignored.
+    no other. Other columns are ignored, and no rows give no rows. A task holds the shingles of its longest text.
 
     :param block_docs: about how many documents one block holds. It affects speed and memory, never results.
     :param tiled_blocks: a circle is broken up if those apart from its leader fill more blocks than this. It too
         affects only speed.
     """
-    with lean_disk(docs.sparkSession):
+    with lean_scratch():
         sketch = text_function(partial(_sketch, similarity), "n_shingles long, digest binary, sketch array<long>")
         sketched = docs.select(identity(), sketch("text").alias("set")).select("identity", "set.*")
         stored = stage_with_serials(sketched, values=F.sum(F.least("n_shingles", F.lit(similarity.sketch_size))))

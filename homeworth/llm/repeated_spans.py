@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeworth.llm.burrows_wheeler import CollectionIndex
-from homeworth.llm.exchange import Entries, lean_disk, shared_keys
+from homeworth.llm.exchange import Entries, shared_keys
 from homeworth.llm.rows import identity, packed, unpacked
 from homeworth.llm.text import Texts, distinct, eights, enumerate_groups, parts, run_starts, scramble, sliding_minimum
 from homeworth.operators.joins import join_lookup
 from homeworth.session import SHUFFLE_PARTITIONS
 from homeworth.sources import files
-from homeworth.sources.scratch import Staged, scratch_path, stage
+from homeworth.sources.scratch import Staged, lean_scratch, scratch_path, stage
 
 SHORTEST_WINDOW = 8
 
@@ -49,7 +49,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, external: bool = True, cro
     the input. A cut may fall inside a character; ``make_valid_utf8`` turns what is kept back into text.
 
     Null reads as an empty text. Rows with equal ids remove nothing from each other, so repeated rows get the same
-    result, and a null id comes after all others. Input columns with the names of the results are replaced.
+    result, and a null id comes after all others. Input columns with the names of the results are replaced. No rows
+    give no rows. A task holds its longest text at once, with a hash for each of its bytes.
 
     :param external: whether the indexing passes go through files in the shared folder, which PyArrow must be able to
         reach, or through memory.
@@ -59,7 +60,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, external: bool = True, cro
     if window < SHORTEST_WINDOW:
         raise ValueError(f"A window needs at least {SHORTEST_WINDOW} bytes")
     spark = docs.sparkSession
-    with lean_disk(spark):
+    with lean_scratch():
         texts = docs.where(F.octet_length("text") >= window).select(identity(), "text")
         digests = texts.selectExpr("identity", "unhex(sha2(text, 256)) AS digest", "bigint(octet_length(text)) AS n")
         measured = stage(digests, bytes=F.sum("n"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from homeworth.llm.exchange import lean_disk, shared_keys
+from homeworth.llm.exchange import shared_keys
 from homeworth.llm.text import ALPHANUMERIC_LOWER, SPACED, parts, sliding_minimum
 from tests.llm.support import lower_ascii, spaced_words, texts_of
 
@@ -61,10 +61,3 @@ def test_shared_keys_are_those_of_several_owners(spark):
     for owner in (*range(50), *range(150, 200)):
         expected[owner].add(owner % 150)
     assert found == {owner: sorted(keys) for owner, keys in expected.items() if keys}
-
-
-def test_lean_disk_restores_the_settings(spark):
-    before = spark.conf.get("spark.sql.parquet.compression.codec")
-    with lean_disk(spark):
-        assert spark.conf.get("spark.sql.parquet.compression.codec") == "zstd"
-    assert spark.conf.get("spark.sql.parquet.compression.codec") == before
