@@ -10,7 +10,6 @@ from homeworth.llm.text import text_function
 from homeworth.llm.toxicity_model import ToxicityModel
 from homeworth.sources.scratch import stage
 
-_LONGEST_SAMPLE_BYTES = 1 << 18
 _WORD_CHARACTER = r"[\p{Alnum}\P{ASCII}]"
 
 
@@ -25,14 +24,14 @@ def fit_toxicity(
     """Learn from the documents that ``labels(doc_id, toxic)`` marks 0 or 1, ignoring null and contradictory labels.
 
     Training takes a seeded sample of at most ``sample_docs`` ids and ``sample_bytes`` of each class. Its texts are
-    distinct, have a word, and are at most 256 kB long. Unless both classes have one, the model gives every text with a
-    word the smoothed share of toxic labels.
+    distinct, have a word, and are taken whole. Unless both classes have one, as with empty tables, the model gives
+    every text with a word the smoothed share of toxic labels.
     """
     present = agreed_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     known = stage(present.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")), toxic=F.sum("label"))
     clean, toxic = (known.table.where(F.col("label") == label).orderBy("draw").limit(sample_docs) for label in (0, 1))
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    usable = drawn.where((F.octet_length("text") <= _LONGEST_SAMPLE_BYTES) & F.col("text").rlike(_WORD_CHARACTER))
+    usable = drawn.where((F.octet_length("text") <= sample_bytes) & F.col("text").rlike(_WORD_CHARACTER))
     texts = usable.groupBy("label", "text").agg(F.min("draw").alias("draw"))
     used = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw", "text"))
     sample = texts.withColumn("used", used).where(F.col("used") <= sample_bytes).toArrow()
@@ -47,7 +46,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``: its ``score`` from 0 to 1, and as ``focus_word`` the place of the word most attended to.
 
-    Both come from the text's most toxic window. Only ``text`` is read, and all of it, so repeated rows agree. A null or
-    wordless text scores 0 and has no focus. An input column named ``toxicity`` is replaced.
+    Both come from the text's most toxic window, the first on a tie. Only ``text`` is read, and all of it, so repeated
+    rows agree. A null or wordless text scores 0 and has no focus, and no rows give no rows. An input column named
+    ``toxicity`` is replaced. A task holds the words and windows of its longest text at once.
     """
     return docs.withColumn("toxicity", text_function(model.score, "score double, focus_word long")("text"))

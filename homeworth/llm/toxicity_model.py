@@ -32,7 +32,6 @@ STRIDE_WORDS = 24
 
 _GRAM_BYTES = (4, 7)
 _SLOT_BITS = 22
-_VOCABULARY = 30_000
 _EMBEDDING, _HIDDEN = 6, 12
 _WINDOWS_AT_ONCE = 512
 _TEXTS_PER_UPDATE = 16
@@ -92,7 +91,8 @@ class ToxicityModel:
             optimiser = Adam(model.network.weights)
             for update in range(updates):
                 batch = np.concatenate([random.choice(rows, _TEXTS_PER_UPDATE // 2) for rows in classes])
-                model._learn(Texts(strings.take(batch)), labels[batch], optimiser, 1 - update / updates)
+                drawn, draws = np.unique_inverse(batch)
+                model._learn(Texts(strings.take(drawn)), draws, labels[batch], optimiser, 1 - update / updates)
         else:
             model.network.heads[:] = 0
         model.network.bias[:] += np.log(odds)
@@ -104,18 +104,23 @@ class ToxicityModel:
         features, (owners, places, filled) = _Features.of(words), _windows(words)
         vectors = self._embed(features)[0]
         forms = np.where(filled, features.forms[places], len(vectors) - 1)
-        weights, votes = np.empty((2, *places.shape))
-        for start in range(0, len(owners), _WINDOWS_AT_ONCE):
-            some = np.s_[:, start : start + _WINDOWS_AT_ONCE]
-            steps = self.network.steps(vectors.take(forms[some], axis=0))
-            weights[some], votes[some] = self.network.attend(steps, filled[some])
-        logits, top = self.network.logits(self.network.window_logits(weights, votes), owners, len(texts))
+        weights, window_logits = self._read(vectors, forms, filled)
+        logits, top = self.network.logits(window_logits, owners, len(texts))
 
         focus = np.zeros(len(texts), np.int64)
         focus[owners[top]] = places[weights[:, top].argmax(axis=0), top] - words.bounds[owners[top]]
         wordless = words.counts == 0
         return as_structs(score=np.where(wordless, 0, sigmoid(logits)), focus_word=pa.array(focus, mask=wordless))
 
+    def _read(self, vectors: np.ndarray, forms: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The attention weights and the logit of every window, taken a few hundred windows at a time."""
+        weights, votes = np.empty((2, *forms.shape))
+        for start in range(0, forms.shape[1], _WINDOWS_AT_ONCE):
+            some = np.s_[:, start : start + _WINDOWS_AT_ONCE]
+            steps = self.network.steps(vectors.take(forms[some], axis=0))
+            weights[some], votes[some] = self.network.attend(steps, filled[some])
+        return weights, self.network.window_logits(weights, votes)
+
     def _embed(self, features: _Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The input of each distinct word followed by that of an empty place, and the known features' rows and bags."""
         rows = self.rows[features.slots].astype(np.intp)
@@ -124,12 +129,15 @@ class ToxicityModel:
         vectors = np.tanh(np.column_stack(sums), dtype=np.float32).reshape(-1, 2 * _EMBEDDING)
         return np.pad(vectors, ((0, 0), (0, 1)), constant_values=1), rows, bags
 
-    def _learn(self, texts: Texts, labels: np.ndarray, optimiser: Adam, pace: float) -> None:
+    def _learn(self, texts: Texts, draws: np.ndarray, labels: np.ndarray, optimiser: Adam, pace: float) -> None:
+        """One update from the ``draws`` among the texts. Only a text's highest window has a gradient."""
         words = texts.words(ALPHANUMERIC_LOWER)
         features, (owners, places, filled) = _Features.of(words), _windows(words)
         vectors, rows, bags = self._embed(features)
         forms = np.where(filled, features.forms[places], len(vectors) - 1)
-        _, gradients, d_inputs = self.network.gradients(vectors[forms], filled, owners, labels)
+        top = self.network.logits(self._read(vectors, forms, filled)[1], owners, len(texts))[1][draws]
+        forms, filled = forms[:, top], filled[:, top]
+        _, gradients, d_inputs = self.network.gradients(vectors[forms], filled, np.arange(len(draws)), labels)
         optimiser.update(gradients, pace * _NETWORK_RATE)
 
         d_vectors = [np.bincount(forms.ravel(), part.ravel(), len(vectors)) for part in np.moveaxis(d_inputs, -1, 0)]
@@ -153,7 +161,7 @@ def _text_counts(strings: pa.Array) -> np.ndarray:
 
 
 def _vocabulary(strings: pa.Array, classes: list[np.ndarray], random: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """Rows and first embeddings for the features that go with toxic texts, and then for the commonest."""
+    """A row and a first embedding for every feature that occurs in more than one text."""
     in_clean, in_toxic = (_text_counts(strings.take(rows)) for rows in classes)
     # By chance alone, a common feature follows the number of texts in each class and a rare one their length.
     chance = max((len(classes[1]) + 1) / (len(classes[0]) + 1), (in_toxic.sum() + 1) / (in_clean.sum() + 1))
@@ -163,9 +171,8 @@ def _vocabulary(strings: pa.Array, classes: list[np.ndarray], random: np.random.
     statistic = 2 * (clean * np.log(clean / expected_clean) + toxic * np.log(toxic / expected_clean / chance))
     evidence = np.maximum(np.log(toxic / clean / chance) - 1, 0) * np.clip(statistic / _SIGNIFICANCE - 1, 0, 1)
 
-    chosen = np.lexsort((-clean - toxic, -evidence))[:_VOCABULARY]
-    rows = np.zeros(len(in_clean), np.uint16)
-    rows[slots[chosen]] = np.arange(1, len(chosen) + 1)
-    embeddings = random.normal(0, 0.01, (len(chosen) + 1, _EMBEDDING))
-    embeddings[0], embeddings[1:, 0] = 0, 0.2 * evidence[chosen]
+    rows = np.zeros(len(in_clean), np.uint32)
+    rows[slots] = np.arange(1, len(slots) + 1)
+    embeddings = random.normal(0, 0.01, (len(slots) + 1, _EMBEDDING))
+    embeddings[0], embeddings[1:, 0] = 0, 0.2 * evidence
     return rows, np.asfortranarray(embeddings)

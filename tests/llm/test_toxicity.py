@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from homeworth.llm.recurrent import Network
+from homeworth.llm.text import ALPHANUMERIC_LOWER
 from homeworth.llm.toxicity import fit_toxicity, score_toxicity
-from homeworth.llm.toxicity_model import STRIDE_WORDS, ToxicityModel
+from homeworth.llm.toxicity_model import STRIDE_WORDS, WINDOW_WORDS, ToxicityModel, _Features
 from homeworth.sources.tables import small_table
 from tests.llm.support import documents, prose, texts_of, with_odd_rows
 
@@ -78,6 +79,45 @@ def test_one_toxic_sentence_is_not_diluted_by_a_long_clean_text():
     assert buried["focus_word"] == length + alone["focus_word"]
 
 
+def by_plain_loops(model, text):
+    """The highest score of all windows, read one word and one direction at a time."""
+    network, scores = model.network, []
+    inputs = [model._embed(_Features.of(texts_of([word]).words(ALPHANUMERIC_LOWER)))[0] for word in text.split()]
+    for start in range(0, max(len(inputs) - WINDOW_WORDS, 0) + STRIDE_WORDS, STRIDE_WORDS):
+        window = [own for own, _ in inputs[start : start + WINDOW_WORDS]]
+        padded, outputs = window + [inputs[0][1]] * (WINDOW_WORDS - len(window)), np.zeros((WINDOW_WORDS, 2))
+        for way, places in enumerate([range(WINDOW_WORDS), reversed(range(WINDOW_WORDS))]):
+            state = np.zeros(network.heads.shape[1])
+            for place in places:
+                given, recalled = padded[place] @ network.from_input[way], state @ network.from_state[way]
+                reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+                state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+                outputs[place] += state @ network.heads[way]
+        attention, votes = outputs[: len(window)].T
+        scores.append(1 / (1 + np.exp(-np.average(votes, weights=np.exp(attention)) - network.bias[0])))
+    return max(scores)
+
+
+def test_scores_equal_those_of_plain_loops_over_all_windows():
+    marks = np.arange(40) % 2
+    model = ToxicityModel.train(pa.array([remark(n, 3 * (n % 2)) for n in range(40)]), marks, 1.0, updates=5, seed=0)
+    texts = [remark(-words, words % 2, words) for words in (1, 31, 32, 33, 56, 57, 300)]
+    scores = model.score(texts_of(texts)).field("score").to_pylist()
+    assert scores == pytest.approx([by_plain_loops(model, text) for text in texts], rel=1e-5)
+
+
+def test_very_long_texts_are_learned_from_and_every_repeated_feature_has_a_row(spark):
+    rare = prose("rare", 20_000)
+    toxic = [f"{rare} {remark(number, 2000, 25_000)}" for number in range(2)]
+    assert min(len(text.encode()) for text in toxic) > 1 << 18
+    docs = documents(spark, enumerate([*toxic, *(remark(number) for number in range(2, 40))]))
+    model = fit_toxicity(docs, labels(spark, [(number, int(number < 2)) for number in range(40)]), updates=25)
+    insulting, clean = model.score(texts_of([remark(-1, 6), remark(-2)])).field("score").to_pylist()
+    assert insulting > 0.5 > clean
+    assert model.rows[_Features.of(texts_of([rare]).words(ALPHANUMERIC_LOWER)).slots].all()
+    assert len(model.embeddings) > 100_000
+
+
 def test_labels_of_one_class_give_every_text_their_share(spark):
     docs = documents(spark, [(number, remark(number)) for number in range(9)])
     model = fit_toxicity(docs, labels(spark, [(number, 0) for number in range(9)]))
