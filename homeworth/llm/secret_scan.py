@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
 
@@ -56,7 +56,12 @@ def frequent_words(docs: DataFrame) -> DataFrame:
     return ranked.select("word", "rank")
 
 
-def find_secrets(docs: DataFrame, words: DataFrame | Sequence[str] = (), min_bits: float = 30.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    words: Sequence[str] | DataFrame | Callable[[], DataFrame] = (),
+    min_bits: float = 30.0,
+    price_assigned: bool = True,
+) -> DataFrame:
     """Add ``secrets``: each text's spans ``(kind, start, end, guess_bits)`` in code points, ordered by start.
 
     ``assign`` is a value of 12 or more characters given to a password, secret, token or API key; ``access`` is a cloud
@@ -65,20 +70,23 @@ def find_secrets(docs: DataFrame, words: DataFrame | Sequence[str] = (), min_bit
     and ordinary words. ``guess_bits`` is null for the kinds that are found without a context.
 
     Each row is scanned alone and whole, so ids and repeated rows do not matter. Null and empty texts have no spans.
-    An input column named ``secrets`` is replaced.
+    No rows give no rows, and an input column named ``secrets`` is replaced. A task holds its longest text at once.
 
     :param words: lower-case words that an attacker would try after the usual ones. Either a list, likeliest first, or
-        a table of any size like that of ``frequent_words``, which stays in Spark.
+        a table of any size like that of ``frequent_words``, which stays in Spark. A function that gives the table is
+        called only if some value needs a price.
+    :param price_assigned: whether ``assign`` values get ``guess_bits`` too. They are secrets at any price.
     """
-    if not isinstance(words, DataFrame):
+    if isinstance(words, Sequence):
         ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1)}
-        scan = text_function(partial(_scan, ranks=ranks, min_bits=min_bits), _SPANS)
+        scan = text_function(partial(_scan, ranks=ranks, min_bits=min_bits, price_assigned=price_assigned), _SPANS)
         return docs.withColumn("secrets", scan("text"))
 
     with temporary_scratch(docs.sparkSession) as keep:
-        found = keep(stage(_scan_by_join(docs, _after_common_words(words), min_bits), spans=F.sum(F.size("secrets"))))
+        spans = _scan_by_join(docs, words if callable(words) else lambda: words, min_bits, price_assigned)
+        found = keep(stage(spans, spans=F.sum(F.size("secrets"))))
     rows, size = packed(docs, digest=text_digest()), found.measures["spans"] or 0
-    joined = join_lookup(rows, found.table.where(F.size("secrets") > 0), ["digest"], "left", size=size)
+    joined = join_lookup(rows, found.table, ["digest"], "left", size=size)
     return unpacked(joined.withColumn("secrets", F.coalesce("secrets", F.array().cast(_SPANS))), "secrets")
 
 
@@ -114,27 +122,38 @@ def _after_common_words(words: DataFrame) -> DataFrame:
     return common.unionByName(words.where(~is_common).select("word", rank.alias("rank")))
 
 
-def _scan_by_join(docs: DataFrame, ranks: DataFrame, min_bits: float) -> DataFrame:
-    """The ``secrets`` of each distinct text with a match, priced with the ranks of just the words in its values."""
-
-    def price(matches: pa.Array, known: pa.Array) -> pa.Array:
-        spans = [
-            _priced([tuple(match.values()) for match in own], dict(map(dict.values, words or ())), min_bits)
-            for own, words in zip(matches.to_pylist(), known.to_pylist())
-        ]
-        return pa.array(spans, pa.list_(_SPAN))
-
-    find = text_function(lambda texts: pa.array(_matches(texts), pa.list_(_MATCH)), _MATCHES)
+def _scan_by_join(docs: DataFrame, words: Callable[[], DataFrame], min_bits: float, price_assigned: bool) -> DataFrame:
+    """The ``secrets`` of each distinct text that has any."""
+    find = text_function(lambda texts: pa.array(_matches(texts, price_assigned), pa.list_(_MATCH)), _MATCHES)
     scanned = stage(docs.select(text_digest(), find("text").alias("matches")))
-    matched = stage_with_serials(scanned.table.where(F.size("matches") > 0).dropDuplicates(["digest"])).table
+    matched = scanned.table.where(F.size("matches") > 0).dropDuplicates(["digest"])
+    listed = matched.selectExpr("digest", "posexplode(matches) AS (place, match)").select("digest", "place", "match.*")
+    matches = stage(listed, values=F.count("value"))
     scanned.discard()
 
-    values = spread(matched).select("serial", F.explode("matches.value").alias("value")).dropna()
-    wanted = values.mapInArrow(_words_in_values, "serial long, word string")
+    spans = matches.table.where("value IS NULL").withColumn("guess_bits", F.lit(None).cast("double"))
+    if matches.measures["values"]:
+        valued = matches.table.where("value IS NOT NULL")
+        prices = _prices(valued.select("value").distinct(), _after_common_words(words()))
+        priced = join_lookup(valued, prices, ["value"], spread_by=["digest"])
+        spans = spans.unionByName(priced.where((F.col("kind") != GUESS_KIND) | (F.col("guess_bits") >= min_bits)))
+    placed = F.struct("place", F.struct("kind", "start", "end", "guess_bits").alias("span"))
+    return spans.groupBy("digest").agg(F.sort_array(F.collect_list(placed))["span"].alias("secrets"))
+
+
+def _prices(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The ``guess_bits`` of each distinct ``value``, priced with the ranks of just the words in it."""
+
+    def price(texts: pa.Array, known: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), known.to_pylist())
+        return pa.array([guess_bits(text, dict(map(dict.values, words or ()))) for text, words in pairs], pa.float64())
+
+    numbered = stage_with_serials(values).table
+    wanted = spread(numbered).mapInArrow(_words_in_values, "serial long, word string")
     hits = join_lookup(wanted, ranks, ["word"], size=ranks.count())
     known = hits.groupBy("serial").agg(F.collect_set(F.struct("word", "rank")).alias("known"))
-    secrets = F.arrow_udf(price, _SPANS)("matches", "known")
-    return matched.join(known, "serial", "left").select("digest", secrets.alias("secrets"))
+    bits = F.arrow_udf(price, "double")("value", "known")
+    return numbered.join(known, "serial", "left").select("value", bits.alias("guess_bits"))
 
 
 def _words_in_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +164,11 @@ def _words_in_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch(list(map(pa.array, zip(*some))), names=["serial", "word"])
 
 
-def _scan(texts: Texts, ranks: Mapping[str, int], min_bits: float) -> pa.Array:
-    return pa.array([_priced(matches, ranks, min_bits) for matches in _matches(texts)], pa.list_(_SPAN))
+def _scan(texts: Texts, ranks: Mapping[str, int], min_bits: float, price_assigned: bool) -> pa.Array:
+    return pa.array([_priced(matches, ranks, min_bits) for matches in _matches(texts, price_assigned)], pa.list_(_SPAN))
 
 
-def _matches(texts: Texts) -> list[list[Match]]:
+def _matches(texts: Texts, price_assigned: bool) -> list[list[Match]]:
     found = [{} for _ in range(len(texts))]
     for kind, pattern in _PATTERNS.items():
         # Arrow's automaton passes over the texts without a match much faster than Python's matcher would.
@@ -158,7 +177,7 @@ def _matches(texts: Texts) -> list[list[Match]]:
                 value, span = match[match.lastindex], match.span(match.lastindex)
                 if kind == "assign":
                     if len(value) >= _SHORTEST_ASSIGNED:
-                        found[row][kind, *span] = value
+                        found[row][kind, *span] = value if price_assigned else None
                 elif kind != GUESS_KIND:
                     found[row][kind, *span] = None
                 elif ("assign", *span) not in found[row]:
