@@ -69,7 +69,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct value, and for every value the index of its own among those. Nothing is sorted."""
     encoded = pa.array(values).dictionary_encode()
     index = encoded.indices.to_numpy().astype(np.intp)
