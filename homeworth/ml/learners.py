@@ -1,4 +1,4 @@
-"""Tree learners from Spark ML, configured by one vocabulary of settings."""
+"""Tree learners for Spark ML pipelines, configured by one vocabulary of settings."""
 
 from __future__ import annotations
 
@@ -9,26 +9,32 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
+from homeworth.ml.boosting import OverlappedGBTRegressor
+from homeworth.ml.forests import GroupedForestRegressor
+from homeworth.ml.stages import given_settings
 from homeworth.operators.splitting import SEED
 
 PREDICTED = "predicted"
 
 _FOREST = {"n_trees": 100, "max_features": "all", "cacheNodeIds": True}
 
-# Learner class and default settings. Every level of every boosted tree is one pass over the data; a forest grows
-# all its trees in the same passes.
+# Learner class and default settings. A forest grows its trees in the same passes over the data. Spark's own boosting
+# takes a pass for every level of every tree, and overlapped boosting one per tree.
 PRESETS: dict[str, tuple[type[Estimator], dict[str, Any]]] = {
     "tree": (DecisionTreeRegressor, {"max_depth": 10, "min_leaf": 10, "max_bins": 64}),
     "forest": (RandomForestRegressor, {**_FOREST, "max_depth": 12, "min_leaf": 5}),
     # As deep as Spark allows. A leaf needs a 20,000th of the rows, which bounds the model's size on any table.
     "forest_deep": (
-        RandomForestRegressor,
+        GroupedForestRegressor,
         {**_FOREST, "max_depth": 30, "min_leaf": 2, "minWeightFractionPerNode": 5e-5},
     ),
     "boost": (GBTRegressor, {"n_trees": 100, "max_depth": 4, "min_leaf": 10, "learning_rate": 0.15}),
     "boost_shallow": (GBTRegressor, {"n_trees": 100, "max_depth": 3, "learning_rate": 0.1}),
     "boost_deep": (GBTRegressor, {"n_trees": 100, "max_depth": 6, "learning_rate": 0.3, "max_bins": 256}),
-    "boost_slow": (GBTRegressor, {"n_trees": 1000, "max_depth": 6, "learning_rate": 0.05, "max_bins": 256}),
+    "boost_slow": (
+        OverlappedGBTRegressor,
+        {"n_trees": 1000, "max_depth": 6, "learning_rate": 0.03, "max_features": 0.5, "treesPerPass": 8},
+    ),
     "classifier": (RandomForestClassifier, {"n_trees": 10, "max_depth": 7, "min_leaf": 5, "max_features": "onethird"}),
 }
 
@@ -54,24 +60,29 @@ def _spark_parameter(setting: str, value: Any, boosted: bool) -> tuple[str, Any]
     return setting, value
 
 
-def _given(learner: Estimator) -> dict[str, Any]:
-    return {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
-
-
 def as_forest(learner: Estimator) -> Estimator:
     """A regression tree as a forest of one tree without bootstrap, which grows alike but has more settings."""
     if isinstance(learner, DecisionTreeRegressor):
-        return RandomForestRegressor(**_given(learner), numTrees=1, bootstrap=False)
+        return RandomForestRegressor(**given_settings(learner), numTrees=1, bootstrap=False)
     return learner
 
 
-def configure(learner: Estimator, **settings: Any) -> Estimator:
-    """A copy of the learner with other settings. Names that are not in the vocabulary are Spark's own."""
+def configure(
+    learner: Estimator, *, overlapped: bool | None = None, grouped: bool | None = None, **settings: Any
+) -> Estimator:
+    """A copy of the learner with other settings. Names that are not in the vocabulary are Spark's own.
+
+    ``overlapped`` chooses how boosted trees grow, and ``grouped`` how a forest does. Other learners ignore them.
+    """
     if "max_features" in settings:
         learner = as_forest(learner)
-    is_boosted = isinstance(learner, GBTRegressor)
+    kind, is_boosted = type(learner), isinstance(learner, GBTRegressor)
+    if is_boosted and overlapped is not None:
+        kind = OverlappedGBTRegressor if overlapped else GBTRegressor
+    if isinstance(learner, RandomForestRegressor) and grouped is not None:
+        kind = GroupedForestRegressor if grouped else RandomForestRegressor
     changes = dict(_spark_parameter(name, value, is_boosted) for name, value in settings.items())
-    return type(learner)(**_given(learner) | changes)
+    return kind(**{name: value for name, value in given_settings(learner).items() if hasattr(kind, name)} | changes)
 
 
 def learner(preset: str, target: str, **settings: Any) -> Estimator:

@@ -15,7 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWriter, MLWritable
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from homeworth.sources import files
 FEATURES = "features"
 
 
-class _StageWriter(DefaultParamsWriter):
+class StageWriter(DefaultParamsWriter):
     """Writes a stage's one line of metadata directly. Spark's own writer makes a Python call per core for it."""
 
     def saveImpl(self, path: str) -> None:
@@ -42,18 +42,29 @@ class _StageWriter(DefaultParamsWriter):
         files.write_json(spark, f"{path}/metadata/stage.json", metadata, indent=None)
 
 
-class _SavedStage(DefaultParamsReadable, MLWritable):
-    def write(self) -> _StageWriter:
-        return _StageWriter(self)
+class SavedStage(MLWritable, MLReadable):
+    """A stage that is saved as the name of its Python class and its parameters."""
 
+    def write(self) -> StageWriter:
+        return StageWriter(self)
 
-class _ColumnStage(HasInputCols, _SavedStage):
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return DefaultParamsReader(cls)
+
+
+def given_settings(stage: Params) -> dict[str, Any]:
+    """The parameters that were set on a stage, as arguments for making another like it."""
+    return {param.name: stage.getOrDefault(param) for param in stage.params if stage.isSet(param)}
+
+
+class _ColumnStage(HasInputCols, SavedStage):
     def __init__(self, columns: Sequence[str] = ()):
         super().__init__()
         self._set(inputCols=list(columns))
 
 
-class FittedStage(Model, _SavedStage):
+class FittedStage(Model, SavedStage):
     """A stage whose ``learned`` values are one JSON parameter, so that Spark ML saves them with the pipeline."""
 
     state = Param(Params._dummy(), "state", "what was learned, as JSON", TypeConverters.toString)

@@ -12,6 +12,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeworth.ml.forests import fit_learner
 from homeworth.ml.learners import PREDICTED
 from homeworth.ml.stages import (
     FEATURES,
@@ -74,9 +75,11 @@ def model_pipeline(learner: Estimator, numeric: Sequence[str], categorical: Sequ
 
 
 def input_columns(pipeline: Pipeline) -> set[str]:
-    """Every column that some stage of the pipeline reads as a feature."""
+    """Every column that some stage of the pipeline reads as a feature, and that no earlier stage makes."""
     names = set()
-    for stage in pipeline.getStages():
+    for stage in reversed(pipeline.getStages()):
+        if stage.hasParam("outputCols") and stage.isSet("outputCols"):
+            names.difference_update(stage.getOrDefault("outputCols"))
         if stage.hasParam("inputCols") and stage.isSet("inputCols"):
             names.update(stage.getOrDefault("inputCols"))
         if stage.hasParam("inputCol") and stage.isSet("inputCol"):
@@ -126,7 +129,7 @@ def fit_learners(
 ) -> list[PipelineModel]:
     """Fit several learners side by side on features that are prepared once."""
     with training_matrix(stages, train, [learner.getLabelCol() for learner in learners], id_col) as (features, matrix):
-        fitted = map_concurrently(train.sparkSession, lambda learner: learner.fit(matrix), learners)
+        fitted = map_concurrently(train.sparkSession, lambda learner: fit_learner(learner, matrix), learners)
     return [PipelineModel([*features.stages, model]) for model in fitted]
 
 
@@ -135,9 +138,12 @@ def fit_pipeline(pipeline: Pipeline, train: DataFrame, id_col: str = "row_id") -
     return fit_learners(stages, [learner], train, id_col)[0]
 
 
-def predict(model: Transformer, df: DataFrame) -> DataFrame:
-    """The table, batch or streaming, with ``predicted`` added and its own columns untouched."""
-    return model.transform(df.withColumn("_input", F.struct("*"))).select("_input.*", PREDICTED)
+def predict(model: Transformer, df: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The table, batch or streaming, with ``predicted`` added and its own columns untouched.
+
+    :param also: columns that the model's stages make, to be added too.
+    """
+    return model.transform(df.withColumn("_input", F.struct("*"))).select("_input.*", *also, PREDICTED)
 
 
 def _error_reductions(fitted: Transformer, features: DataFrame) -> np.ndarray:
@@ -156,7 +162,7 @@ def fit_with_importances(
     """Fit a pipeline, and take its ``importances`` while the training rows are still cached."""
     *stages, learner = pipeline.getStages()
     with training_matrix(stages, train, [learner.getLabelCol()], id_col) as (features, matrix):
-        fitted = learner.fit(matrix)
+        fitted = fit_learner(learner, matrix)
         return PipelineModel([*features.stages, fitted]), importances(PipelineModel([fitted]), matrix)
 
 
