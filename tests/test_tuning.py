@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
 from homeworth.ml.curves import Errors, errors_by_size
 from homeworth.ml.learners import PREDICTED, learner
 from homeworth.ml.stages import FeatureVector
 from homeworth.ml.training import fit_pipeline, model_pipeline, predict
+from homeworth.ml.trials import TrialTable
 from homeworth.ml.tuning import best_of, grid_search, stepwise_search, with_settings
 from homeworth.operators.splitting import random_fold
-from homeworth.session import CONCURRENT_JOBS
+from homeworth.session import CONCURRENT_JOBS, map_concurrently
 from tests.support import settings
 
 
@@ -65,6 +69,83 @@ def test_a_smaller_forest_is_the_mean_of_the_first_trees(frame, matrix):
     np.testing.assert_allclose(errors_by_size(forest, matrix, [2, 5]), expected)
 
 
+def votes_of(trees, frame) -> np.ndarray:
+    points = list(map(DenseVector, frame[["x", "z"]].to_numpy()))
+    return np.array([[tree.predict(point) for point in points] for tree in trees])
+
+
+def test_a_forest_grown_in_groups_is_the_mean_of_all_its_different_trees(frame, matrix, tmp_path):
+    PipelineModel([learner("forest_deep", "y", n_trees=23, max_depth=4).fit(matrix)]).save(f"{tmp_path}/model")
+    [forest], few, rows = PipelineModel.load(f"{tmp_path}/model").stages, frame[:8], matrix.where("row_id < 8")
+    votes, sizes = votes_of(forest.trees, few), [10, 14, 20, 23]
+    assert [group.getNumTrees for group in forest.groups] == [10, 10, 3] and len(np.unique(votes, axis=0)) == 23
+    assert predictions(forest, rows) == pytest.approx(votes.mean(axis=0).tolist())
+    expected = [errors_of(few, votes[:size].mean(axis=0)) for size in sizes]
+    np.testing.assert_allclose(errors_by_size(forest, rows, sizes), expected)
+    assert forest.featureImportances.toArray().sum() == pytest.approx(1)
+
+
+def test_one_forest_per_fold_is_scored_at_every_size(spark, frame, monkeypatch):
+    fit, grown = RandomForestRegressor._fit, {}
+
+    def recording(forest, rows):
+        model = fit(forest, rows)
+        grown.setdefault(frozenset(row.row_id for row in rows.collect()), []).extend(model.trees)
+        return model
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", recording)
+    pipeline = model_pipeline(learner("forest", "y", max_depth=2), ["x", "z"], impute=False)
+    found = grid_search(pipeline, spark.createDataFrame(frame), {"n_trees": [2, 5]}, folds=2)
+    assert list(map(len, grown.values())) == [5, 5]
+    for candidate, size in zip(found, (2, 5)):
+        tests = [(frame[~frame.row_id.isin(train)], trees[:size]) for train, trees in grown.items()]
+        expected = [errors_of(test, votes_of(trees, test).mean(axis=0)).rmse for test, trees in tests]
+        assert sorted(candidate.fold_rmse) == pytest.approx(sorted(expected))
+
+
+def test_a_search_fits_only_the_trials_that_its_table_lacks(spark, frame, tmp_path, monkeypatch):
+    fit, depths, stopping = DecisionTreeRegressor._fit, [], {1}
+    pipeline, table = model_pipeline(learner("tree", "y"), ["x"], impute=False), TrialTable(spark, str(tmp_path))
+
+    def counting(tree, rows):
+        if tree.getMaxDepth() in stopping:
+            raise InterruptedError
+        depths.append(tree.getMaxDepth())
+        return fit(tree, rows)
+
+    def search(homes, *grid):
+        depths.clear()
+        return grid_search(pipeline, spark.createDataFrame(homes), {"max_depth": grid}, 2, table=table), sorted(depths)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "_fit", counting)
+    with pytest.raises(InterruptedError):
+        search(frame, 1, 2)
+    stopping.clear()
+    resumed, fitted = search(frame[::-1], 1, 2)
+    assert fitted == [1, 1] and table.read().count() == 4
+    assert search(frame, 1, 2) == (resumed, [])
+    changed, fitted = search(frame.assign(y=2 * frame.y), 1, 2)
+    assert fitted == [1, 1, 2, 2]
+    assert [candidate.mean_rmse for candidate in changed] == pytest.approx([2 * own.mean_rmse for own in resumed])
+
+
+def test_nested_searches_keep_one_bound_on_their_fits(spark, frame, monkeypatch):
+    fit, running, counts = DecisionTreeRegressor._fit, set(), []
+
+    def counting(tree, rows):
+        running.add(threading.get_ident())
+        counts.append(len(running))
+        model = fit(tree, rows)
+        running.remove(threading.get_ident())
+        return model
+
+    monkeypatch.setattr(DecisionTreeRegressor, "_fit", counting)
+    pipeline, rows = model_pipeline(learner("tree", "y"), ["x"], impute=False), spark.createDataFrame(frame)
+    with settings(spark, {CONCURRENT_JOBS: 2}):
+        map_concurrently(spark, lambda _: grid_search(pipeline, rows, {"max_depth": [0, 1]}, folds=2), range(2))
+    assert len(counts) == 8 and max(counts) <= 2
+
+
 def test_the_first_boosted_trees_err_as_a_model_of_that_size(frame, matrix):
     small, large = (learner("boost", "y", n_trees=size, max_depth=2).fit(matrix) for size in (2, 4))
     expected = [errors_of(frame, predictions(model, matrix)) for model in (small, large)]
