@@ -1,82 +1,50 @@
-"""Great-circle neighbourhoods of points given as ``longitude`` and ``latitude``.
-
-Points become unit vectors. The straight chord between two of them grows with their distance over the surface, so
-nothing special happens at the poles or the date line.
-"""
+"""What lies around places on the globe, given as ``longitude`` and ``latitude``. Distances are great-circle km."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeworth.functions.columns import total
-from homeworth.operators.joins import join_lookup
-from homeworth.session import in_memory_rows
+from homeworth.functions.metrics import chord, unit_vector
+from homeworth.operators.joins import union_by_name
+from homeworth.operators.nearest import nearest_join
+from homeworth.operators.nested_cells import AXES, weights_within
+from homeworth.session import map_concurrently
 from homeworth.sources.schemas import COORDINATES
-from homeworth.sources.scratch import stage
+from homeworth.sources.scratch import materialize
 
-EARTH_RADIUS_KM = 6371.0
 IS_ON_EARTH = "longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
 
-_CELL = ["_cell_x", "_cell_y", "_cell_z"]
-_PAIRS_AT_ONCE = 1 << 20
-
-
-def _unit_vector() -> list[Column]:
-    longitude, latitude = map(F.radians, COORDINATES)
-    return [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
 
-
-def counts_within(sites: DataFrame, points: DataFrame, label: str, radius_km: float) -> DataFrame:
+def counts_within(sites: DataFrame, points: DataFrame, label: str, radius_km: float, cell_rows: int = 128) -> DataFrame:
     """Each of the distinct ``sites`` with ``nearby``: ``(label, n)`` for its points within the radius, sorted.
 
-    Space is cut into cubes as wide as a search circle. A point is entered in the eight that its circle can touch, so
-    a site need only look into its own.
+    Points without a label are not counted. ``cell_rows`` is that of ``weights_within``.
     """
-    chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    here, there = ([f"_{side}_{axis}" for axis in "xyz"] for side in ("site", "point"))
-    weighted = points.groupBy(label, *COORDINATES).agg(F.count("*").alias("_weight"))
-    stored = stage(weighted.withColumns(dict(zip(there, _unit_vector()))).drop(*COORDINATES))
-    entries = stored.table
-    for cell, axis in zip(_CELL, there):
-        lowest = F.floor(F.col(axis) / (2 * chord) - 0.5)
-        entries = entries.withColumn(cell, F.explode(F.array(lowest, lowest + 1)))
-
-    placed = sites.withColumns(dict(zip(here, _unit_vector())))
-    placed = placed.withColumns({cell: F.floor(F.col(axis) / (2 * chord)) for cell, axis in zip(_CELL, here)})
-    is_near = total((F.col(a) - F.col(b)) * (F.col(a) - F.col(b)) for a, b in zip(here, there)) <= chord * chord
-    pairs = join_lookup(placed, entries, _CELL, "left", size=8 * stored.rows, condition=is_near, spread_by=COORDINATES)
-    counts = pairs.groupBy(*COORDINATES, label).agg(F.sum("_weight").alias("n"))
-    found = F.when(F.col("n") > 0, F.struct(label, "n"))
-    return counts.groupBy(*COORDINATES).agg(F.sort_array(F.collect_list(found)).alias("nearby"))
+    vector = dict(zip(AXES, unit_vector(*map(F.col, COORDINATES))))
+    weighted = points.groupBy(F.col(label).alias("label"), *COORDINATES).agg(F.count("*").alias("weight")).dropna()
+    sides = [side.withColumns(vector).drop(*COORDINATES) for side in (_named(sites), weighted)]
+    weights = weights_within(*map_concurrently(sites.sparkSession, materialize, sides), chord(radius_km), cell_rows)
+    found = F.struct(F.col("label").alias(label), F.col("weight").alias("n"))
+    nearby = weights.groupBy("site").agg(F.sort_array(F.collect_list(found)).alias("nearby"))
+    everywhere = _named(sites).join(nearby, "site", "left")
+    return everywhere.select(*COORDINATES, F.coalesce("nearby", F.array()).alias("nearby"))
 
 
-def with_nearest_km(sites: DataFrame, landmarks: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Add ``km_to_{kind}``: the distance to the nearest of the ``landmarks`` of each kind, null if there is none.
+def nearest_km(sites: DataFrame, landmarks: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Each of the distinct ``sites`` with ``km_to_{kind}``, to the nearest landmark of that kind, or null."""
 
-    Landmarks are a short, fixed list, which every task holds. Use ``nearest_join`` for a table that grows.
-    """
-    limit = in_memory_rows(sites.sparkSession)
-    wanted = landmarks.where(F.col("kind").isin(*kinds)).select("kind", *_unit_vector()).distinct()
-    known = wanted.limit(limit + 1).collect()
-    if len(known) > limit:
-        raise ValueError(f"There are more than {limit} landmarks, too many for every task to hold")
-    vectors = {kind: np.array([vector for own, *vector in known if own == kind]) for kind in kinds}
-    return sites.withColumns({f"km_to_{kind}": _km_to_nearest(vectors[kind]) for kind in kinds})
+    def distances(kind: str) -> DataFrame:
+        own = landmarks.where(F.col("kind") == kind).select(*COORDINATES).distinct()
+        own = own.withColumn("landmark", F.concat_ws(" ", *COORDINATES))
+        matched = nearest_join(_named(sites), own, "site", "landmark", metric="great_circle")
+        return matched.select(*COORDINATES, F.col("distance").alias(f"km_to_{kind}"))
 
+    found = union_by_name([sites.select(*COORDINATES), *map_concurrently(sites.sparkSession, distances, kinds)])
+    return found.groupBy(*COORDINATES).agg(*[F.min(f"km_to_{kind}").alias(f"km_to_{kind}") for kind in kinds])
 
-def _km_to_nearest(targets: np.ndarray) -> Column:
-    def chords(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
-        vectors = np.column_stack([x, y, z])
-        blocks = np.array_split(vectors, len(vectors) * len(targets) // _PAIRS_AT_ONCE + 1)
-        nearest = np.concatenate([(block @ targets.T).argmax(axis=1) for block in blocks])
-        return pa.array(np.linalg.norm(vectors - targets[nearest], axis=1))
 
-    if not len(targets):
-        return F.lit(None).cast("double")
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.arrow_udf(chords, "double")(*_unit_vector()) / 2, F.lit(1.0)))
+def _named(places: DataFrame) -> DataFrame:
+    return places.select(*COORDINATES, F.struct(*COORDINATES).alias("site"))

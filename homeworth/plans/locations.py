@@ -15,11 +15,12 @@ from homeworth.operators.cleaning import require_columns
 from homeworth.operators.dbscan import dbscan
 from homeworth.operators.joins import join_lookup
 from homeworth.operators.nearest import nearest_join
-from homeworth.operators.sphere import IS_ON_EARTH, counts_within, with_nearest_km
+from homeworth.operators.sphere import IS_ON_EARTH, counts_within, nearest_km
 from homeworth.operators.splitting import train_and_test
 from homeworth.operators.vicinity import Location, nearest_to, within_radius
+from homeworth.session import run_concurrently
 from homeworth.sources.schemas import COORDINATES, HAS_LOCATION, IS_NEAR_CITY
-from homeworth.sources.scratch import stage
+from homeworth.sources.scratch import materialize, stage
 from homeworth.sources.tables import busy_partitions, read_table
 
 __all__ = [
@@ -123,10 +124,14 @@ def derive_location_features(spark: SparkSession, data_dir: str, walking_km: flo
     points = read_table(spark, data_dir, "map_points").selectExpr("code", "lng AS longitude", "lat AS latitude")
     landmarks = read_table(spark, data_dir, "landmarks").selectExpr("kind", "lon AS longitude", "lat AS latitude")
     sites = listings.where(IS_ON_EARTH).select(*COORDINATES).distinct()
-    # Each site meets hundreds of points, so the sites are dealt to all cores however few bytes they take.
-    sites = sites.repartition(busy_partitions(listings), *COORDINATES)
-    counted = counts_within(sites, points.where(f"code IS NOT NULL AND {IS_ON_EARTH}"), "code", walking_km)
-    features = stage(with_nearest_km(counted, landmarks.where(IS_ON_EARTH), LANDMARK_KINDS))
+    # Searching costs more than reading, so the sites are dealt to all cores however few bytes they take.
+    sites = materialize(sites.repartition(busy_partitions(listings), *COORDINATES))
+    counted, measured = run_concurrently(
+        spark,
+        lambda: counts_within(sites, points.where(IS_ON_EARTH), "code", walking_km),
+        lambda: nearest_km(sites, landmarks.where(IS_ON_EARTH), LANDMARK_KINDS),
+    )
+    features = stage(counted.join(measured, list(COORDINATES)))
     return join_lookup(listings, features.table, COORDINATES, "left", size=features.rows).selectExpr(
         "row_id",
         *[f"km_to_{kind}" for kind in LANDMARK_KINDS],

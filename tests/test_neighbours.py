@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from contextlib import nullcontext
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from homeworth.ml.clustering import kmeans_clusters
 from homeworth.operators import dbscan as dbscan_module
+from homeworth.operators import nested_cells
 from homeworth.operators.dbscan import dbscan
 from homeworth.operators.nearest import nearest_join
+from homeworth.operators.sphere import counts_within
 from homeworth.operators.vicinity import Location, nearest_to, within_radius
 from homeworth.plans import locations
 from homeworth.sources.tables import small_table
@@ -53,6 +57,80 @@ def test_nearest_join_equals_brute_force(spark, either_route, k, limit, differ_i
     assert sorted(map(tuple, found.select("id", "place", "id_right", "distance").collect())) == sorted(expected)
 
 
+def haversine_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    (lon_a, lat_a), (lon_b, lat_b) = np.radians(a).T[:, :, None], np.radians(b).T
+    half = np.sin((lat_a - lat_b) / 2) ** 2 + np.cos(lat_a) * np.cos(lat_b) * np.sin((lon_a - lon_b) / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(half))
+
+
+def flat_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    per_degree = 111.32 * np.array([math.cos(math.radians(40.4168)), 1])
+    return distances(a * per_degree, b * per_degree)
+
+
+def points_at(spark, xy: np.ndarray):
+    return spark.createDataFrame(pd.DataFrame({"id": range(len(xy)), "longitude": xy[:, 0], "latitude": xy[:, 1]}))
+
+
+@pytest.mark.parametrize(("metric", "measure"), [("great_circle", haversine_km), ("local_km", flat_km)])
+def test_true_distances_equal_brute_force_all_over_the_globe(spark, either_route, metric, measure):
+    left, right = np.split(np.random.default_rng(5).uniform([-180, -90], [180, 90], (900, 2)), [300])
+    left[:2], right[:2] = [[179.99, 10], [5, 89.99]], [[-179.99, 10], [-175, 89.99]]
+    gaps = measure(left, right)
+    expected = [(a, b) for a, own in enumerate(gaps) for b in np.argsort(own)[:3] if own[b] <= 900]
+    tables = points_at(spark, left), points_at(spark, right)
+    joined = nearest_join(*tables, "id", "id", k=3, max_distance=900, metric=metric)
+    found = joined.toPandas().sort_values(["id", "place"])
+    assert list(zip(found.id, found.id_right)) == expected and ((0, 0) in expected) == (metric == "great_circle")
+    np.testing.assert_allclose(found.distance, gaps[found.id, found.id_right], rtol=1e-8)
+
+
+@pytest.mark.parametrize("task_rows", [None, 400])
+def test_no_task_carries_the_targets_or_their_sample(spark, monkeypatch, task_rows):
+    points, sizes = points_at(spark, np.random.default_rng(6).random((30_000, 2))), []
+    mapped = type(points).mapInArrow
+
+    def measuring(df, function, schema):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return mapped(df, function, schema)
+
+    monkeypatch.setattr(type(points), "mapInArrow", measuring)
+    with as_if_huge(spark, task_rows) if task_rows else nullcontext():
+        nearest_join(points, points, "id", "id")
+    assert sizes and max(sizes) < 50_000
+
+
+def test_counts_in_dense_clusters_equal_those_of_all_pairs(spark):
+    random = np.random.default_rng(7)
+
+    def places(n: int) -> np.ndarray:
+        """Half in a town, and half in two knots that lie just about the radius apart."""
+        knots = random.normal([-3.7, 40.4], 1e-4, (n, 2)) + random.integers(0, 2, (n, 1)) * [0, 0.0036]
+        return np.vstack([knots, random.normal([-3.7, 40.4], 4e-3, (n, 2)), [[100, -60]]])
+
+    sites, points = places(300), places(1500)[:-1].repeat(random.integers(1, 3, 3000), axis=0)
+    labelled = points_at(spark, points).selectExpr("nullif(id % 4, 3) AS code", "longitude", "latitude")
+    found = counts_within(points_at(spark, sites), labelled, "code", 0.4, cell_rows=100).collect()
+    nearby = {(row.longitude, row.latitude): list(map(tuple, row.nearby)) for row in found}
+    assert len(found) == len(sites)
+    for site, is_near in zip(sites, haversine_km(sites, points) <= 0.4):
+        counts = np.bincount(np.flatnonzero(is_near) % 4)[:3]
+        assert nearby[tuple(site)] == [(code, n) for code, n in enumerate(counts) if n]
+
+
+def test_ten_times_the_density_takes_far_less_than_a_hundred_times_the_work(spark):
+    def work(n: int) -> tuple[int, int]:
+        """The pairs of cubes that are stored, and the pairs of a site and a point that are measured."""
+        located = spark.range(0, n, 1, 2).selectExpr("xxhash64(id) / 1e19 AS x", "xxhash64(-id) / 1e19 AS y", "0D AS z")
+        grid = nested_cells._Grid(1.0)
+        levels = nested_cells._related_cubes(grid, located, located, cell_rows=8)
+        sizes = dict(grid.members(located, range(len(levels)), "cell").groupBy("cell").count().collect())
+        rims = [pair for level in levels for pair in level.table.where("relation = 'rim'").collect()]
+        return sum(level.rows for level in levels), sum(sizes[pair.site_cell] * sizes[pair.point_cell] for pair in rims)
+
+    assert (np.divide(work(6000), work(600)) < 45).all()
+
+
 def test_nearest_join_with_few_or_no_candidates(spark):
     left = small_table(spark, [(1, 0.0, 0.0), (2, None, 0.0), (3, math.nan, 0.0)], POINT)
     right = small_table(
