@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from homeworth.plans import (
     address_models,
     addresses,
+    appraisal,
     error_geography,
     evaluation,
     exploration,
@@ -40,6 +41,7 @@ _MODULES = (
     evaluation,
     error_geography,
     studies,
+    appraisal,
 )
 
 
