@@ -38,6 +38,8 @@ _TEXTS_PER_UPDATE = 16
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.05
 # A feature starts to count at this likelihood-ratio statistic, and counts fully from twice as much.
 _SIGNIFICANCE = 10.0
+# A feature of so many texts learns at half the rate. Rarer ones would otherwise just memorise their few texts.
+_HALF_TRUSTED_TEXTS = 20
 
 
 @dataclass(frozen=True)
@@ -86,13 +88,14 @@ class ToxicityModel:
         """Train on batches with as many toxic texts as clean ones, then shift the bias to the true ``odds``."""
         random = np.random.default_rng(seed)
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        model = cls(*_vocabulary(strings, classes, random), Network.random(2 * _EMBEDDING + 1, _HIDDEN, random))
+        slot_rows, embeddings, trust = _vocabulary(strings, classes, random)
+        model = cls(slot_rows, embeddings, Network.random(2 * _EMBEDDING + 1, _HIDDEN, random))
         if all(map(len, classes)):
             optimiser = Adam(model.network.weights)
             for update in range(updates):
                 batch = np.concatenate([random.choice(rows, _TEXTS_PER_UPDATE // 2) for rows in classes])
                 drawn, draws = np.unique_inverse(batch)
-                model._learn(Texts(strings.take(drawn)), draws, labels[batch], optimiser, 1 - update / updates)
+                model._learn(Texts(strings.take(drawn)), draws, labels[batch], optimiser, 1 - update / updates, trust)
         else:
             model.network.heads[:] = 0
         model.network.bias[:] += np.log(odds)
@@ -129,7 +132,9 @@ class ToxicityModel:
         vectors = np.tanh(np.column_stack(sums), dtype=np.float32).reshape(-1, 2 * _EMBEDDING)
         return np.pad(vectors, ((0, 0), (0, 1)), constant_values=1), rows, bags
 
-    def _learn(self, texts: Texts, draws: np.ndarray, labels: np.ndarray, optimiser: Adam, pace: float) -> None:
+    def _learn(
+        self, texts: Texts, draws: np.ndarray, labels: np.ndarray, optimiser: Adam, pace: float, trust: np.ndarray
+    ) -> None:
         """One update from the ``draws`` among the texts. Only a text's highest window has a gradient."""
         words = texts.words(ALPHANUMERIC_LOWER)
         features, (owners, places, filled) = _Features.of(words), _windows(words)
@@ -143,7 +148,7 @@ class ToxicityModel:
         d_vectors = [np.bincount(forms.ravel(), part.ravel(), len(vectors)) for part in np.moveaxis(d_inputs, -1, 0)]
         d_sums = (np.column_stack(d_vectors) * (1 - vectors**2))[:, :-1].reshape(-1, _EMBEDDING)
         for column, d_column in zip(self.embeddings.T, d_sums.T):
-            column -= pace * _EMBEDDING_RATE * np.bincount(rows, d_column[bags], len(column))
+            column -= pace * _EMBEDDING_RATE * trust * np.bincount(rows, d_column[bags], len(column))
 
 
 def _text_counts(strings: pa.Array) -> np.ndarray:
@@ -161,7 +166,7 @@ def _text_counts(strings: pa.Array) -> np.ndarray:
 
 
 def _vocabulary(strings: pa.Array, classes: list[np.ndarray], random: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """A row and a first embedding for every feature that occurs in more than one text."""
+    """A row, a first embedding and a share of the learning rate for every feature that occurs in more than one text."""
     in_clean, in_toxic = (_text_counts(strings.take(rows)) for rows in classes)
     # By chance alone, a common feature follows the number of texts in each class and a rare one their length.
     chance = max((len(classes[1]) + 1) / (len(classes[0]) + 1), (in_toxic.sum() + 1) / (in_clean.sum() + 1))
@@ -173,6 +178,7 @@ def _vocabulary(strings: pa.Array, classes: list[np.ndarray], random: np.random.
 
     rows = np.zeros(len(in_clean), np.uint32)
     rows[slots] = np.arange(1, len(slots) + 1)
-    embeddings = random.normal(0, 0.01, (len(slots) + 1, _EMBEDDING))
-    embeddings[0], embeddings[1:, 0] = 0, 0.2 * evidence
-    return rows, np.asfortranarray(embeddings)
+    trust = np.append(0, (clean + toxic) / (clean + toxic + _HALF_TRUSTED_TEXTS))
+    embeddings = random.normal(0, 0.01, (len(slots) + 1, _EMBEDDING)) * trust[:, None]
+    embeddings[1:, 0] = 0.2 * evidence
+    return rows, np.asfortranarray(embeddings), trust

@@ -108,10 +108,9 @@ def test_scores_equal_those_of_plain_loops_over_all_windows():
 
 def test_very_long_texts_are_learned_from_and_every_repeated_feature_has_a_row(spark):
     rare = prose("rare", 20_000)
-    toxic = [f"{rare} {remark(number, 2000, 25_000)}" for number in range(2)]
-    assert min(len(text.encode()) for text in toxic) > 1 << 18
-    docs = documents(spark, enumerate([*toxic, *(remark(number) for number in range(2, 40))]))
-    model = fit_toxicity(docs, labels(spark, [(number, int(number < 2)) for number in range(40)]), updates=25)
+    toxic = [f"{'.' * 300_000} {remark(number, 6)}" for number in range(20)]
+    docs = documents(spark, enumerate([*toxic, rare, f"{rare} again", *map(remark, range(22, 80))]))
+    model = fit_toxicity(docs, labels(spark, [(number, int(number < 20)) for number in range(80)]), updates=60)
     insulting, clean = model.score(texts_of([remark(-1, 6), remark(-2)])).field("score").to_pylist()
     assert insulting > 0.5 > clean
     assert model.rows[_Features.of(texts_of([rare]).words(ALPHANUMERIC_LOWER)).slots].all()
