@@ -45,9 +45,8 @@ def fit_learner(learner: Estimator, rows: DataFrame) -> Transformer:
         return learner.fit(rows)
 
 
-def add_votes(scored: DataFrame, member: Transformer, n_trees: int) -> DataFrame:
-    """Add to ``RUNNING_SUM`` the predictions of a tree, or of each of the ``n_trees`` of a forest."""
-    vote = member.getPredictionCol()
+def add_votes(scored: DataFrame, member: Transformer, n_trees: int, vote: str) -> DataFrame:
+    """Add to ``RUNNING_SUM`` what a tree or forest predicts into the column ``vote``, once for each of its trees."""
     return member.transform(scored).withColumn(RUNNING_SUM, F.col(RUNNING_SUM) + n_trees * F.col(vote)).drop(vote)
 
 
@@ -79,11 +78,10 @@ class GroupedForestModel(Model, SavedStage):
         return DenseVector(sum(g.getNumTrees * g.featureImportances.toArray() for g in self.groups) / self.getNumTrees)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        scored = df.withColumn(RUNNING_SUM, F.lit(0.0))
+        scored, predicted = df.withColumn(RUNNING_SUM, F.lit(0.0)), self.groups[0].getPredictionCol()
         for group in self.groups:
-            scored = add_votes(scored, group, group.getNumTrees)
-        mean = F.col(RUNNING_SUM) / self.getNumTrees
-        return scored.withColumn(self.groups[0].getPredictionCol(), mean).drop(RUNNING_SUM)
+            scored = add_votes(scored, group, group.getNumTrees, predicted)
+        return scored.withColumn(predicted, F.col(RUNNING_SUM) / self.getNumTrees).drop(RUNNING_SUM)
 
     def write(self) -> StageWriter:
         return _GroupsWriter(self)
