@@ -121,18 +121,13 @@ def lean_scratch() -> Iterator[None]:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    spark, started = df.sparkSession, time.monotonic()
     df.write.parquet(path, compression="zstd" if _lean.get() else None)
-    stored = spark.read.schema(df.schema).parquet(path)
-    if _lean.get() and time.monotonic() - started > _LONG_WRITE_SECONDS:
-        # Spark frees a shuffle's files when nothing refers to it, but only learns that from a garbage collection.
-        spark._jvm.System.gc()
-    return stored
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a stored table."""
-    return _write(df, scratch_path(df.sparkSession, "table"))
+    return stage(df).table if _lean.get() else _write(df, scratch_path(df.sparkSession, "table"))
 
 
 def stage(df: DataFrame, **measures: Column) -> Staged:
@@ -141,7 +136,11 @@ def stage(df: DataFrame, **measures: Column) -> Staged:
     ``Observation`` would save that scan, but in Spark 4.1 using it makes the session unserialisable, which
     breaks every Spark ML model that carries a training summary.
     """
-    path = scratch_path(df.sparkSession, "table")
+    path, started = scratch_path(df.sparkSession, "table"), time.monotonic()
     table = _write(df, path)
     rows, *values = table.agg(F.count("*"), *measures.values()).collect()[0]
+    if _lean.get() and time.monotonic() - started > _LONG_WRITE_SECONDS:
+        # Spark frees a shuffle's files once a garbage collection shows that nothing refers to it. For those of the
+        # write, that holds only after a further query, such as the count above.
+        df.sparkSession._jvm.System.gc()
     return Staged(table, rows, dict(zip(measures, values)), path)
