@@ -113,7 +113,7 @@ def test_a_single_row_or_a_constant_label_is_predicted_as_it_is(matrix):
 def test_bins_are_about_equally_filled_and_a_frequent_value_has_its_own():
     values = np.concatenate([np.arange(600.0), np.full(400, 299.5)])[:, None]
     bins = Bins.from_sample(values, 10)
-    assert np.bincount(bins.encode(values)[:, 0]).tolist() == [100, 100, 100, 400, 100, 100, 100] and bins.usual == [3]
+    assert np.bincount(bins.encode(values)[0]).tolist() == [100, 100, 100, 400, 100, 100, 100] and bins.usual == [3]
 
 
 @pytest.mark.parametrize("settings", [{"lossType": "absolute"}, {"weightCol": "x"}, {"max_bins": 300}])
