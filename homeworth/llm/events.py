@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from homeworth.functions.columns import as_column
 from homeworth.llm.rows import stage_with_serials, unpacked
-from homeworth.llm.text import Texts, as_lists, as_structs, distinct, group_sums, parts, run_starts, text_function
+from homeworth.llm.text import Texts, as_lists, as_structs, distinct, group_sums, parts, text_function
 from homeworth.session import map_concurrently
 from homeworth.sources.scratch import lean_scratch, materialize
 
 # The keys of all events of some texts, and the bounds between one text's and the next's.
 Events = tuple[np.ndarray, np.ndarray]
 
-_KEYS_IN_MEMORY = 1 << 21
+_KEYS_IN_MEMORY = 1 << 20
 _TALLY = "n_events long, n_known long, log10_p double, rare array<long>"
 
 
@@ -98,27 +98,24 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
 
 
 def _tallies(events_of: Callable[[Texts], Events], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, held = [], 0
+    keys = counts = nothing = np.empty(0, np.int64)
     for batch in batches:
         for _, texts in parts(batch["text"]):
-            pending.append(np.unique_counts(events_of(texts)[0]))
-            held += len(pending[-1][0])
-            if held > _KEYS_IN_MEMORY:
-                keys, counts = _merged(pending)
-                pending, held = [(keys, counts)], len(keys)
-                if held > _KEYS_IN_MEMORY // 2:
-                    yield pa.record_batch({"key": keys, "n": counts})
-                    pending, held = [], 0
-    if held:
-        yield pa.record_batch(list(_merged(pending)), ["key", "n"])
-
-
-def _merged(tallies: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*tallies))
-    # A stable sort merges the runs that are already in order.
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+            found, times = np.unique_counts(events_of(texts)[0])
+            places, is_old = _find(keys, found)
+            counts[places[is_old]] += times[is_old]
+            keys = np.insert(keys, places[~is_old], found[~is_old])
+            counts = np.insert(counts, places[~is_old], times[~is_old])
+            if len(keys) > _KEYS_IN_MEMORY:
+                yield pa.record_batch({"key": keys, "n": counts})
+                keys = counts = nothing
+    yield pa.record_batch({"key": keys, "n": counts})
+
+
+def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is, or would be, and whether it is there."""
+    places = np.searchsorted(ascending, wanted)
+    return places, ascending.take(places, mode="clip") == wanted if len(ascending) else np.zeros(len(wanted), bool)
 
 
 def _tally(events_of: Callable[[Texts], Events], common: Broadcast, texts: Texts) -> pa.Array:
@@ -126,10 +123,9 @@ def _tally(events_of: Callable[[Texts], Events], common: Broadcast, texts: Texts
     (common_keys, prices), (keys, bounds) = common.value, events_of(texts)
     examples, forms = distinct(keys)
     order = np.argsort(keys[examples])
-    wanted, log10_p = keys[examples[order]], np.full(len(order), np.nan)
-    if len(common_keys):
-        places = np.minimum(np.searchsorted(common_keys, wanted), len(common_keys) - 1)
-        log10_p[order] = np.where(common_keys[places] == wanted, prices[places], np.nan)
+    places, is_common = _find(common_keys, keys[examples[order]])
+    log10_p = np.full(len(order), np.nan)
+    log10_p[order[is_common]] = prices[places[is_common]]
 
     priced = log10_p[forms]
     rare = np.flatnonzero(np.isnan(priced))
