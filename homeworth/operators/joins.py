@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ def join_lookup(
     condition: Column | None = None,
     skewed_like: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    max_bytes: float = math.inf,
 ) -> DataFrame:
     """Equi-join that stays balanced when one key holds much of ``facts``.
 
@@ -39,12 +41,13 @@ def join_lookup(
     :param condition: what a pair of rows must meet besides having equal keys.
     :param skewed_like: a table with about the same keys as ``facts`` that is cheaper to sample.
     :param spread_by: id columns that scatter a hot key's rows; by default the first bigint column beside the keys.
+    :param max_bytes: a lower limit than the session's on the bytes to broadcast.
     """
     on = list(on)
     if size is None:
         staged = stage(lookup)
         lookup, size = staged.table, staged.rows
-    if fits_broadcast(lookup, size):
+    if fits_broadcast(lookup, size, max_bytes):
         return _join(facts, F.broadcast(lookup), on, how, condition)
 
     # Each hot key's facts are scattered over several salts, and its lookup rows are repeated for each of them.
@@ -60,14 +63,14 @@ def join_lookup(
     return _join(facts, lookup.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame, rows: int) -> bool:
+def fits_broadcast(table: DataFrame, rows: int, max_bytes: float = math.inf) -> bool:
     """Whether a table of at most so many ``rows`` may go to every executor. Texts and lists are measured first."""
     spark = table.sparkSession
     if rows > broadcast_rows(spark):
         return False
     fixed, varying = _bytes_of("struct(*)", table.schema)
     measured = table.selectExpr(f"sum({' + '.join(varying)})").collect()[0][0] if varying and rows else 0
-    return rows * fixed + (measured or 0) <= broadcast_bytes(spark)
+    return rows * fixed + (measured or 0) <= min(broadcast_bytes(spark), max_bytes)
 
 
 def _bytes_of(value: str, kind: T.DataType) -> tuple[int, list[str]]:
