@@ -36,6 +36,8 @@ ESCAPE_METHODS = {"A": (0.0, 1.0, 0.0), "C": (0.0, 0.0, 1.0), "D": (0.5, 0.0, 0.
 # UTF-8 never uses this byte. It stands before a text's start, and is coded as its end.
 _BOUNDARY = b"\xff"
 _ALPHABET = 256
+# Pricing joins several times, and each broadcast would stay in the executors' memory beside the others.
+_join = partial(join_lookup, max_bytes=8 << 20)
 
 
 @dataclass(frozen=True)
@@ -86,13 +88,13 @@ class PartialMatchModel:
         known, unknown = stored.table.where("known"), stored.table.where("NOT known").drop("log10_p")
         if stored.measures["known"] == stored.rows:
             return known
-        return known.unionByName(join_lookup(unknown, self._walk(unknown.select("key")), ["key"]))
+        return known.unionByName(_join(unknown, self._walk(unknown.select("key")), ["key"]))
 
     def _visit(self, grams: DataFrame) -> DataFrame:
         """Add the figures of the node at each gram's ``depth``, if any; ``n`` is the count of the gram's last byte."""
         context = f"shiftright(key & {(1 << 8 * self.order) - 1}L, 8 * ({self.order} - depth))"
         placed = grams.withColumn("context", F.expr(context))
-        found = join_lookup(placed, self.nodes.table, ["depth", "context"], "left", size=self.nodes.rows)
+        found = _join(placed, self.nodes.table, ["depth", "context"], "left", size=self.nodes.rows)
         place = f"int(array_position(symbols, int(shiftright(key, {8 * self.order}))))"
         figures = f"get(counts, {place} - 1) AS n", "total", "array_size(symbols) AS variety", "in_parent"
         return found.selectExpr(*grams.columns, *figures)
