@@ -5,7 +5,7 @@ from __future__ import annotations
 import pickle
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cache
@@ -141,18 +141,32 @@ def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
         context.setLocalProperty(SCHEDULER_POOL, outer)
 
 
+@contextmanager
+def job_queue(spark: SparkSession) -> Iterator[Callable[..., list]]:
+    """Gives a function like ``map`` that works from one thread pool, in the order in which any threads call it.
+
+    One caller's work is thus all begun before the next one's, and the callers finish one after another.
+    """
+    turn = threading.Lock()
+
+    def map_in_turn(work: Callable[..., Result], *arguments: Iterable) -> list[Result]:
+        # Each call gets its own copy of the context variables, the job group and the scheduler properties.
+        calls = [(inheritable_thread_target(spark)(work), *call) for call in zip(*arguments, strict=True)]
+        with turn:
+            pending = [pool.submit(copy_context().run, *call) for call in calls]
+        try:
+            return [future.result() for future in pending]
+        finally:
+            wait([future for future in pending if not future.cancel()])
+
+    with ThreadPoolExecutor(concurrent_jobs(spark)) as pool:
+        yield map_in_turn
+
+
 def map_concurrently(spark: SparkSession, work: Callable[..., Result], *arguments: Iterable) -> list[Result]:
     """Like ``map``, but from a thread pool, so that the calls' Spark jobs overlap."""
-    pool = ThreadPoolExecutor(concurrent_jobs(spark))
-    try:
-        # Each call gets its own copy of the context variables, the job group and the scheduler properties.
-        pending = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), *call)
-            for call in zip(*arguments, strict=True)
-        ]
-        return [future.result() for future in pending]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    with job_queue(spark) as map_in_turn:
+        return map_in_turn(work, *arguments)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
