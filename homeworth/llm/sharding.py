@@ -7,6 +7,7 @@ cuts the range at the sample's quantiles. Consecutive ranges are then dealt to t
 from __future__ import annotations
 
 import itertools
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from homeworth.functions.columns import as_column
 from homeworth.llm.rows import packed, stage_with_serials, uniform, unpacked
 from homeworth.operators.joins import join_lookup
+from homeworth.session import SHUFFLE_PARTITIONS
 from homeworth.sources.scratch import Staged, stage
 
 _MOST_PARTS = 255
@@ -23,6 +25,7 @@ _PARTS_PER_AIM = 3
 _SAMPLES_PER_PART = 24
 # A range is sorted by one task.
 _MOST_RANGE_BYTES = 256 << 20
+_TASK_BYTES = 128 << 20
 
 
 def record_size(text: Column | str = "text") -> Column:
@@ -89,11 +92,15 @@ def _shard(stored: Staged, shards: int, tolerance: float, seed: int) -> DataFram
         ranges.discard()
 
     middle = F.sum("bytes").over(Window.orderBy("range")) - F.col("bytes") / 2
-    dealt = ranges.table.withColumn("shard", F.floor(middle / total * shards).cast("int"))
+    # The same exact sizes deal the ranges to the sorting tasks, so Spark need not read the texts to sample bounds.
+    tasks = max(int(records.sparkSession.conf.get(SHUFFLE_PARTITIONS)), math.ceil(total / _TASK_BYTES))
+    shard, task = (F.floor(middle / total * count).cast("int") for count in (shards, tasks))
+    dealt = ranges.table.select("range", "rows", shard.alias("shard"), task.alias("task"))
     first_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("range")) - F.col("rows")
-    placed = join_lookup(records, dealt.select("range", "shard", first_slot.alias("first_slot")), ["range"], "left")
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("key")) - 1
-    return unpacked(placed.repartitionByRange("shard", "first_slot").withColumn("slot", slot), "shard", "slot")
+    placed = join_lookup(records, dealt.withColumn("first_slot", first_slot).drop("rows"), ["range"], "left")
+    in_range = Window.partitionBy("task", "shard", "first_slot").orderBy("key")
+    slot = F.col("first_slot") + F.row_number().over(in_range) - 1
+    return unpacked(placed.repartitionById(tasks, "task").withColumn("slot", slot), "shard", "slot")
 
 
 def _measure(records: DataFrame) -> DataFrame:
