@@ -35,8 +35,8 @@ from homeworth.sources.scratch import Staged, materialize, stage
 _SEED = pa.struct({"fingerprint": pa.int64(), "window": pa.int32(), "at": pa.int32(), "words": pa.binary()})
 _SEEDS = "array<struct<fingerprint: long, window: int, at: int, words: binary>>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_LEAK = pa.struct({"n_hit": pa.int64(), "spans": pa.list_(_SPAN), "items": pa.list_(pa.string())})
-_LEAK_COLUMNS = "n_hit long, spans array<struct<start: long, end: long>>, items array<string>"
+_LEAK = pa.struct({"n_hit": pa.int64(), "spans": pa.list_(_SPAN), "seeds": pa.list_(_SEED)})
+_LEAK_COLUMNS = f"n_hit long, spans array<struct<start: long, end: long>>, seeds {_SEEDS}"
 # A seed weighs about as much as this many rows of an ordinary lookup table.
 _ROWS_PER_SEED = 4
 # The sieve has a 64-bit cell per seed, up to 16 MB. Beyond that it lets more through, but never loses a match.
@@ -58,8 +58,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     if window < 1:
         raise ValueError("A window needs at least one word")
     seeds_of = text_function(partial(_seeds, window=window), _SEEDS)
-    items = benchmark.select(F.col("item_id").cast("string"), F.inline(seeds_of("text"))).distinct()
-    seeds = stage(items, windows=F.collect_set("window"))
+    holders = stage(benchmark.select(F.col("item_id").cast("string"), F.inline(seeds_of("text"))).distinct())
+    # Items written from one template have equal seeds, which are joined and extended once for them all.
+    seeds = stage(holders.table.drop("item_id").distinct(), windows=F.collect_set("window"))
 
     winnow = partial(_fingerprints, windows=seeds.measures["windows"], sieve=_sieve(seeds))
     printed = docs.select(identity(), text_function(winnow, "n_words long, prints array<long>")("text").alias("found"))
@@ -67,19 +68,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     prints = scanned.select("identity", F.explode("prints").alias("fingerprint"))
     hits = join_lookup(prints, seeds.table, ["fingerprint"], size=seeds.rows * _ROWS_PER_SEED, spread_by=["identity"])
-    gathered = hits.groupBy("identity").agg(F.collect_set(F.struct("item_id", *_SEED.names)).alias("seeds"))
+    gathered = hits.groupBy("identity").agg(F.collect_set(F.struct(*_SEED.names)).alias("seeds"))
     suspects = stage(gathered, seeds=F.sum(F.size("seeds")))
     size = (suspects.measures["seeds"] or 0) * _ROWS_PER_SEED
     texts = join_lookup(docs.select(identity(), "text"), suspects.table, ["identity"], size=size)
-    leaks = texts.select("identity", F.arrow_udf(_leaks, _LEAK_COLUMNS)("text", "seeds").alias("leak"))
+    extended = texts.select("identity", F.arrow_udf(_leaks, _LEAK_COLUMNS)("text", "seeds").alias("leak"))
+    leaks = materialize(extended.dropDuplicates(["identity"]).select("identity", "leak.*"))
 
-    return join_lookup(scanned, leaks.dropDuplicates(["identity"]), ["identity"], "left", size=size).select(
+    return join_lookup(scanned, _with_items(leaks, holders), ["identity"], "left").select(
         "identity.doc_id",
         "identity",
         "n_words",
-        F.coalesce("leak.n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("leak.spans", F.array()).alias("spans"),
-        F.coalesce("leak.items", F.array()).alias("items"),
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce("items", F.array()).alias("items"),
     )
 
 
@@ -88,6 +90,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return without(docs, find_contamination(docs, benchmark, window).where("n_hit > 0"))
 
 
+def _with_items(leaks: DataFrame, holders: Staged) -> DataFrame:
+    """The texts in which some seed grew to a whole window, with the ``items`` that hold those seeds."""
+    confirmed, size = leaks.select("identity", F.inline("seeds")), holders.rows * _ROWS_PER_SEED
+    found = join_lookup(confirmed, holders.table, _SEED.names, size=size, spread_by=["identity"])
+    items = found.groupBy("identity").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return leaks.drop("seeds").join(items, "identity")
+
+
 def _gram_words(window: int) -> int:
     return window // 2 + 1
 
@@ -146,20 +156,16 @@ def _leaks(strings: pa.Array, seeds: pa.Array) -> pa.Array:
 
 
 def _leak(words: list[bytes], hashes: np.ndarray, seeds: list[dict]) -> tuple:
-    # Items written from one template have equal seeds, which are extended once for them all.
-    holders = defaultdict(set)
+    places, hit, confirmed = _places(hashes, seeds), np.zeros(len(words) + 1, bool), []
     for seed in seeds:
-        holders[seed["window"], seed["fingerprint"], seed["words"], seed["at"]].add(seed["item_id"])
-    places, hit, items = _places(hashes, seeds), np.zeros(len(words) + 1, bool), set()
-    for (window, fingerprint, spelled, item_at), item_ids in holders.items():
-        item_words = spelled.split()
-        extended = (_extend(words, at, item_words, item_at) for at in places[window, fingerprint])
+        window, item_words = seed["window"], seed["words"].split()
+        extended = (_extend(words, at, item_words, seed["at"]) for at in places[window, seed["fingerprint"]])
         if shared := [(start, end) for start, end in extended if end - start >= window]:
-            items |= item_ids
+            confirmed.append(seed)
         for start, end in shared:
             hit[start:end] = True
     spans = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2)
-    return hit.sum(), list(map(tuple, spans.tolist())), sorted(items - {None})
+    return hit.sum(), list(map(tuple, spans.tolist())), confirmed
 
 
 def _places(hashes: np.ndarray, seeds: list[dict]) -> dict[tuple[int, int], list[int]]:
