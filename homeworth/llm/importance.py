@@ -43,7 +43,10 @@ class ImportanceModel:
         return cls(np.log((in_target + smoothing) / (expected + smoothing)))
 
     def log_weight(self, text: Column | str = "text") -> Column:
-        """The log importance weight of a whole text; null if it has no words."""
+        """The log importance weight of a whole text; null if it has no words.
+
+        A task holds its longest text at once, with a hash for each of its words and word pairs.
+        """
         return text_function(partial(_weigh, log_ratios=self.log_ratios), "double")(text)
 
 
@@ -52,7 +55,7 @@ def gumbel_top_k(docs: DataFrame, log_weight: Column, share: float, seed: int =
 
     Exactly ``share`` of the rows are selected, rounded to the nearest row. The noise is a hash of the seed, ``doc_id``
     and weight, so reruns agree. Repeated rows are drawn one after the other, and rows with a null weight come last, in
-    random order. Input columns with the names of the results are replaced.
+    random order. No rows give no rows. Input columns with the names of the results are replaced.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")

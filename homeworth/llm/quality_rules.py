@@ -102,7 +102,8 @@ def assess_quality(docs: DataFrame, labels: DataFrame, **settings: int) -> DataF
     """One row per input row: ``doc_id``, ``identity``, ``statistics``, ``base_failed``, ``anomaly`` and ``kept``.
 
     The verdict depends on the text alone, so repeated rows agree and a null id only means that the row has no label.
-    Null and empty texts fail the fixed rules. Other columns are ignored. ``settings`` go to ``QualityRules.fit``.
+    Null and empty texts fail the fixed rules, and no rows give no rows. A task holds its longest text at once, with a
+    hash for each of its words. Other columns are ignored. ``settings`` go to ``QualityRules.fit``.
     """
     measured = materialize(docs.select("doc_id", identity(), rule_statistics("text").alias("statistics")))
     return QualityRules.fit(measured, labels, **settings).judge(measured)
