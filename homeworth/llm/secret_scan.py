@@ -45,6 +45,7 @@ _WORDS_AT_ONCE = 100_000
 
 # A kind, a span, and the value in it if that is to be priced.
 Match = tuple[str, int, int, str | None]
+Matcher = Callable[[Texts], list[list[Match]]]
 
 
 def frequent_words(docs: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ def find_secrets(
     words: Sequence[str] | DataFrame | Callable[[], DataFrame] = (),
     min_bits: float = 30.0,
     price_assigned: bool = True,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: each text's spans ``(kind, start, end, guess_bits)`` in code points, ordered by start.
 
@@ -76,14 +78,16 @@ def find_secrets(
         a table of any size like that of ``frequent_words``, which stays in Spark. A function that gives the table is
         called only if some value needs a price.
     :param price_assigned: whether ``assign`` values get ``guess_bits`` too. They are secrets at any price.
+    :param whole_assignments: whether an ``assign`` span starts at the name, as in ``token=...``, and not at its value.
     """
+    match = partial(_matches, price_assigned=price_assigned, whole_assignments=whole_assignments)
     if isinstance(words, Sequence):
         ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1)}
-        scan = text_function(partial(_scan, ranks=ranks, min_bits=min_bits, price_assigned=price_assigned), _SPANS)
+        scan = text_function(partial(_scan, ranks=ranks, min_bits=min_bits, match=match), _SPANS)
         return docs.withColumn("secrets", scan("text"))
 
     with temporary_scratch(docs.sparkSession) as keep:
-        spans = _scan_by_join(docs, words if callable(words) else lambda: words, min_bits, price_assigned)
+        spans = _scan_by_join(docs, words if callable(words) else lambda: words, min_bits, match)
         found = keep(stage(spans, spans=F.sum(F.size("secrets"))))
     rows, size = packed(docs, digest=text_digest()), found.measures["spans"] or 0
     joined = join_lookup(rows, found.table, ["digest"], "left", size=size)
@@ -122,9 +126,9 @@ def _after_common_words(words: DataFrame) -> DataFrame:
     return common.unionByName(words.where(~is_common).select("word", rank.alias("rank")))
 
 
-def _scan_by_join(docs: DataFrame, words: Callable[[], DataFrame], min_bits: float, price_assigned: bool) -> DataFrame:
+def _scan_by_join(docs: DataFrame, words: Callable[[], DataFrame], min_bits: float, match: Matcher) -> DataFrame:
     """The ``secrets`` of each distinct text that has any."""
-    find = text_function(lambda texts: pa.array(_matches(texts, price_assigned), pa.list_(_MATCH)), _MATCHES)
+    find = text_function(lambda texts: pa.array(match(texts), pa.list_(_MATCH)), _MATCHES)
     scanned = stage(docs.select(text_digest(), find("text").alias("matches")))
     matched = scanned.table.where(F.size("matches") > 0).dropDuplicates(["digest"])
     listed = matched.selectExpr("digest", "posexplode(matches) AS (place, match)").select("digest", "place", "match.*")
@@ -164,12 +168,12 @@ def _words_in_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch(list(map(pa.array, zip(*some))), names=["serial", "word"])
 
 
-def _scan(texts: Texts, ranks: Mapping[str, int], min_bits: float, price_assigned: bool) -> pa.Array:
-    return pa.array([_priced(matches, ranks, min_bits) for matches in _matches(texts, price_assigned)], pa.list_(_SPAN))
+def _scan(texts: Texts, ranks: Mapping[str, int], min_bits: float, match: Matcher) -> pa.Array:
+    return pa.array([_priced(matches, ranks, min_bits) for matches in match(texts)], pa.list_(_SPAN))
 
 
-def _matches(texts: Texts, price_assigned: bool) -> list[list[Match]]:
-    found = [{} for _ in range(len(texts))]
+def _matches(texts: Texts, price_assigned: bool, whole_assignments: bool) -> list[list[Match]]:
+    found, assigned = [{} for _ in range(len(texts))], set()
     for kind, pattern in _PATTERNS.items():
         # Arrow's automaton passes over the texts without a match much faster than Python's matcher would.
         for row in np.flatnonzero(pc.match_substring_regex(texts.strings, pattern)):
@@ -177,10 +181,12 @@ def _matches(texts: Texts, price_assigned: bool) -> list[list[Match]]:
                 value, span = match[match.lastindex], match.span(match.lastindex)
                 if kind == "assign":
                     if len(value) >= _SHORTEST_ASSIGNED:
+                        assigned.add((row, span))
+                        span = match.span() if whole_assignments else span
                         found[row][kind, *span] = value if price_assigned else None
                 elif kind != GUESS_KIND:
                     found[row][kind, *span] = None
-                elif ("assign", *span) not in found[row]:
+                elif (row, span) not in assigned:
                     found[row][kind, *span] = value
     return [sorted(((*span, value) for span, value in spans.items()), key=lambda span: span[1]) for spans in found]
 
