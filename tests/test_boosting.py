@@ -9,7 +9,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from homeworth.ml import boosting
+from homeworth.ml import blocks, boosting
+from homeworth.ml.blocks import Block, binned_blocks
 from homeworth.ml.boosting import OverlappedGBTRegressor, boost_together, fit_bins
 from homeworth.ml.curves import errors_by_size
 from homeworth.ml.finished import work_key
@@ -122,3 +123,15 @@ def test_what_it_cannot_do_is_refused(matrix, settings):
         overlapped(**settings).fit(matrix)
     with pytest.raises(ValueError, match="no rows"):
         overlapped().fit(matrix.where("row_id < 0"))
+
+
+def test_blocks_are_bounded_and_neither_they_nor_joint_counts_change_a_model(spark, frame, matrix, monkeypatch):
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 10)
+    monkeypatch.setattr(boosting, "_ROWS_PER_JOINT_LEAF", 0.1)
+    chosen, learns = {"n_trees": 6, "max_depth": 3, "min_leaf": 9, "learning_rate": 0.3}, frame.row_id % 4 > 0
+    bins = fit_bins(matrix, overlapped())
+    sizes = [len(Block(bins, *packed)) for (packed,) in binned_blocks(matrix, 150, "features", bins).collect()]
+    [grown] = boost_together(matrix, [(overlapped(**chosen), F.expr("row_id % 4 > 0"))], bins)
+    assert sum(sizes) == 150 and max(sizes) == 10
+    expected = by_trying_every_split(frame, learns.to_numpy(), **chosen)[-1]
+    assert predictions(grown, matrix) == pytest.approx(expected.tolist(), rel=1e-9)
