@@ -135,3 +135,10 @@ def test_blocks_are_bounded_and_neither_they_nor_joint_counts_change_a_model(spa
     assert sum(sizes) == 150 and max(sizes) == 10
     expected = by_trying_every_split(frame, learns.to_numpy(), **chosen)[-1]
     assert predictions(grown, matrix) == pytest.approx(expected.tolist(), rel=1e-9)
+
+
+def test_the_indicators_of_a_category_take_one_byte_per_row():
+    values = np.eye(200)[np.random.default_rng(1).integers(0, 200, 3000)]
+    bins = Bins.from_sample(values, 32)
+    block = Block.of(bins, bins.encode(values))
+    assert block.combinations.nbytes == 3000 and (block.codes(range(200)) == values.T).all()
