@@ -142,3 +142,16 @@ def test_the_indicators_of_a_category_take_one_byte_per_row():
     bins = Bins.from_sample(values, 32)
     block = Block.of(bins, bins.encode(values))
     assert block.combinations.nbytes == 3000 and (block.codes(range(200)) == values.T).all()
+
+
+def test_all_growing_trees_of_a_model_share_one_count(monkeypatch):
+    random, count, calls = np.random.default_rng(1), Block.histograms, []
+    values, residuals = random.integers(0, 9, (20_000, 3)), random.integers(-99, 99, 20_000).astype(float)
+    bins = Bins.from_sample(values, 32)
+    block, train = Block.of(bins, bins.encode(values)), np.arange(100, 20_000)
+    trees = [(size, random.integers(0, size, 20_000), np.zeros((size, 2, 28))) for size in (1, 2, 4, 8)]
+    monkeypatch.setattr(Block, "histograms", lambda *given: calls.append(given) or count(*given))
+    boosting._count_jointly(block, trees, residuals, np.arange(100))
+    assert len(calls) == 1
+    for size, leaves, counted in trees:
+        assert (counted == count(block, leaves[train], size, residuals[train], rows=train)).all()
