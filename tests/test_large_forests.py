@@ -9,11 +9,12 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from homeworth.ml import large_forests, subtrees
+from homeworth.ml.curves import errors_by_size
 from homeworth.ml.forests import fit_learner, for_large_tables
 from homeworth.ml.learners import learner
 from homeworth.ml.stages import FeatureVector
 from tests.support import as_if_huge
-from tests.test_tuning import exhaustive_tree, predictions
+from tests.test_tuning import errors_of, exhaustive_tree, predictions
 
 
 def homes(n: int = 400) -> pd.DataFrame:
@@ -61,3 +62,13 @@ def test_a_large_table_is_boosted_with_overlap_and_all_its_settings(spark, monke
 def test_settings_that_only_spark_ml_has_stay_with_it(spark, chosen):
     for unfitted in (learner("forest", "y", **chosen), learner("boost", "y", **chosen)):
         assert for_large_tables(unfitted) is unfitted
+
+
+def test_the_error_curve_of_a_deep_forest_follows_its_first_trees(spark):
+    frame = homes()
+    matrix = vectors(spark, frame)
+    with as_if_huge(spark, 1000):
+        forest = fit_learner(learner("forest_deep", "y", n_trees=3), matrix)
+    votes = np.array([tree.predict(frame[["x", "z"]].to_numpy(float)) for tree in forest.trees])
+    expected = [errors_of(frame, votes[:size].mean(axis=0)) for size in (1, 3)]
+    np.testing.assert_allclose(errors_by_size(forest, matrix, [1, 3]), expected)
