@@ -9,8 +9,10 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from homeworth.ml import large_forests, subtrees
+from homeworth.ml.blocks import Block
 from homeworth.ml.curves import errors_by_size
 from homeworth.ml.forests import fit_learner, for_large_tables
+from homeworth.ml.histograms import Bins
 from homeworth.ml.learners import learner
 from homeworth.ml.stages import FeatureVector
 from tests.support import as_if_huge
@@ -72,3 +74,15 @@ def test_the_error_curve_of_a_deep_forest_follows_its_first_trees(spark):
     votes = np.array([tree.predict(frame[["x", "z"]].to_numpy(float)) for tree in forest.trees])
     expected = [errors_of(frame, votes[:size].mean(axis=0)) for size in (1, 3)]
     np.testing.assert_allclose(errors_by_size(forest, matrix, [1, 3]), expected)
+
+
+def block_of(frame) -> Block:
+    values = frame[["x", "z"]].to_numpy(float)
+    bins = Bins.from_sample(values, 32)
+    return Block.of(bins, bins.encode(values))
+
+
+def test_small_leaves_are_counted_as_large_ones_are():
+    block, rows = block_of(homes()), np.arange(400)
+    given = rows % 50, 50, rows - 99.0, rows % 3 + 1.0
+    assert (block.histograms(*given, rows) == block.histograms(*given)).all()
