@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from homeworth.ml import large_forests, subtrees
 from homeworth.ml.blocks import Block
 from homeworth.ml.curves import errors_by_size
+from homeworth.ml.experiments import save_experiment
 from homeworth.ml.forests import fit_learner, for_large_tables
 from homeworth.ml.histograms import Bins
 from homeworth.ml.learners import learner
 from homeworth.ml.stages import FeatureVector
-from tests.support import as_if_huge
+from homeworth.ml.training import fit_pipeline, model_pipeline, predict
+from tests.support import as_if_huge, assert_same_table
 from tests.test_tuning import errors_of, exhaustive_tree, predictions
 
 
@@ -86,3 +88,13 @@ def test_small_leaves_are_counted_as_large_ones_are():
     block, rows = block_of(homes()), np.arange(400)
     given = rows % 50, 50, rows - 99.0, rows % 3 + 1.0
     assert (block.histograms(*given, rows) == block.histograms(*given)).all()
+
+
+def test_a_large_forest_scores_alike_from_its_experiment_folder(spark, tmp_path):
+    rows = spark.createDataFrame(homes()).coalesce(1)
+    definition = model_pipeline(learner("forest", "y", n_trees=12, max_depth=2), ["x", "z"], impute=False)
+    with as_if_huge(spark, 1000):
+        model = fit_pipeline(definition, rows)
+    assert isinstance(model.stages[-1], large_forests.LargeForestModel)
+    saved = save_experiment(definition, model, rows, rows, str(tmp_path), save_data=False)
+    assert_same_table(*(scored.select("row_id", "predicted") for scored in (saved.score(rows), predict(model, rows))))
