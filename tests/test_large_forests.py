@@ -16,7 +16,7 @@ from homeworth.ml.forests import fit_learner, for_large_tables
 from homeworth.ml.histograms import Bins
 from homeworth.ml.learners import learner
 from homeworth.ml.stages import FeatureVector
-from homeworth.ml.training import fit_pipeline, model_pipeline, predict
+from homeworth.ml.training import fit_learners, fit_pipeline, model_pipeline, predict
 from tests.support import as_if_huge, assert_same_table
 from tests.test_tuning import errors_of, exhaustive_tree, predictions
 
@@ -98,3 +98,14 @@ def test_a_large_forest_scores_alike_from_its_experiment_folder(spark, tmp_path)
     assert isinstance(model.stages[-1], large_forests.LargeForestModel)
     saved = save_experiment(definition, model, rows, rows, str(tmp_path), save_data=False)
     assert_same_table(*(scored.select("row_id", "predicted") for scored in (saved.score(rows), predict(model, rows))))
+
+
+def test_both_ensembles_of_a_training_run_leave_spark_ml_on_a_large_table(spark, monkeypatch):
+    for kind in (RandomForestRegressor, GBTRegressor):
+        monkeypatch.setattr(kind, "_fit", pytest.fail)
+    rows = spark.createDataFrame(homes().assign(y=0.1))
+    learners = [learner(name, "y", n_trees=2, max_depth=1) for name in ("forest", "boost")]
+    with as_if_huge(spark):
+        models = fit_learners([FeatureVector(["x", "z"])], learners, rows)
+    for model in models:
+        assert model.stages[-1].getNumTrees == 2 and predictions(model, rows) == pytest.approx([0.1] * 400)
