@@ -109,3 +109,9 @@ def test_both_ensembles_of_a_training_run_leave_spark_ml_on_a_large_table(spark,
         models = fit_learners([FeatureVector(["x", "z"])], learners, rows)
     for model in models:
         assert model.stages[-1].getNumTrees == 2 and predictions(model, rows) == pytest.approx([0.1] * 400)
+
+
+def test_subtrees_over_the_same_rows_are_sent_them_once():
+    halves = [large_forests._Subtree(((0, 6, side),), tree, 2 + side, 200) for side in (0, 1) for tree in range(50)]
+    tasks = large_forests._share_out(halves, block_of(homes()), most_rows=300, n_tasks=1)
+    assert sorted(tasks) == [halves[:50], halves[50:]]
