@@ -17,6 +17,7 @@ from homeworth.ml.histograms import Bins
 from homeworth.ml.learners import learner
 from homeworth.ml.stages import FeatureVector
 from homeworth.ml.training import fit_learners, fit_pipeline, model_pipeline, predict
+from homeworth.ml.tuning import grid_search
 from tests.support import as_if_huge, assert_same_table
 from tests.test_tuning import errors_of, exhaustive_tree, predictions
 
@@ -115,3 +116,12 @@ def test_subtrees_over_the_same_rows_are_sent_them_once():
     halves = [large_forests._Subtree(((0, 6, side),), tree, 2 + side, 200) for side in (0, 1) for tree in range(50)]
     tasks = large_forests._share_out(halves, block_of(homes()), most_rows=300, n_tasks=1)
     assert sorted(tasks) == [halves[:50], halves[50:]]
+
+
+def test_a_search_on_a_large_table_gives_the_scores_of_spark_ml(spark, monkeypatch):
+    rows, pipeline = spark.createDataFrame(homes()), model_pipeline(learner("tree", "y"), ["x", "z"], impute=False)
+    grid = {"max_depth": [3], "min_split": [4, 60], "max_features": [2]}
+    expected = [own.fold_rmse for own in grid_search(pipeline, rows, grid, folds=2)]
+    monkeypatch.setattr(RandomForestRegressor, "_fit", pytest.fail)
+    with as_if_huge(spark, 1000):
+        np.testing.assert_allclose([own.fold_rmse for own in grid_search(pipeline, rows, grid, folds=2)], expected)
