@@ -17,6 +17,7 @@ from homeworth.ml.histograms import Bins
 from homeworth.ml.learners import learner
 from homeworth.ml.stages import FeatureVector
 from homeworth.ml.training import fit_learners, fit_pipeline, model_pipeline, predict
+from homeworth.ml.trials import plan_runs
 from homeworth.ml.tuning import grid_search
 from tests.support import as_if_huge, assert_same_table
 from tests.test_tuning import errors_of, exhaustive_tree, predictions
@@ -125,3 +126,9 @@ def test_a_search_on_a_large_table_gives_the_scores_of_spark_ml(spark, monkeypat
     monkeypatch.setattr(RandomForestRegressor, "_fit", pytest.fail)
     with as_if_huge(spark, 1000):
         np.testing.assert_allclose([own.fold_rmse for own in grid_search(pipeline, rows, grid, folds=2)], expected)
+
+
+def test_large_forests_of_one_depth_share_a_run_and_keep_every_candidate(spark):
+    candidates = [{"n_trees": n, "max_depth": d, "min_split": m} for n in (20, 50) for d in (5, 10) for m in (4, 8)]
+    runs = plan_runs(learner("forest", "y", grouped=True), candidates, is_large=True)
+    assert [[fit.sizes for fit in run] for run in runs] == [[[20, 50]] * 2] * 2
