@@ -2,8 +2,9 @@
 
 Sites and points are put in cubes, and pairs of cubes are compared by the boxes around their contents. A pair that is
 wholly within the distance hands the counts of one cube to all sites of the other. Only a pair that straddles the
-distance is opened, into the cubes of half the side, until both are small enough to measure point by point. Those lie
-along the circle's rim, so a site's work grows with the square root of the points around it.
+distance is opened, into the cubes of half the side, until both are small enough for a task. Each site is then shuffled
+once, to meet the points along its cube's rim. The task goes on halving in memory and measures only the points along
+the circle's rim, so a site's work grows with the square root of the points around it.
 """
 
 from __future__ import annotations
@@ -15,19 +16,26 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from homeworth.operators.joins import join_lookup, union_by_name
+from homeworth.session import fair_share
 from homeworth.sources.scratch import Staged, stage
 
 AXES = ("x", "y", "z")
+CELL_ROWS = 16_384
 
 _RELATIONS = ("inside", "rim", "open")
 # No smaller cubes are made, since doubles near 1 lie further apart than this.
 _SMALLEST_SIDE = 2.0**-56
-_DISTANCES_AT_ONCE = 1 << 20
+# A task stops halving once it has so few sites, or so few distances to take.
+_FEW_SITES = 16
+_FEW_DISTANCES = 1 << 16
+_TASK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -54,27 +62,41 @@ class _Grid:
         return located.withColumn(name, F.explode(F.array(*map(self.cell, levels))))
 
 
-def weights_within(sites: DataFrame, points: DataFrame, radius: float, cell_rows: int = 128) -> DataFrame:
-    """Per ``site`` and ``label``, the ``weight`` of the points that are at most ``radius`` away, if there are any.
+def weights_within(sites: DataFrame, points: DataFrame, radius: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Each ``site`` with the sorted ``labels`` of the points at most ``radius`` away, and their summed ``weights``.
 
     Both tables have ``AXES`` between -1 and 1 and should be stored, as each level reads them again. Sites are distinct
-    and named by ``site``; points have a ``label``, which is not null, and a whole ``weight``.
+    and named by ``site``; points have a ``label``, which is not null, and a positive whole ``weight``.
 
-    :param cell_rows: the most sites or points of a cube that is measured rather than opened. It never affects results.
+    :param cell_rows: the most sites or points of a cube that goes to a task unopened. It never affects results.
     """
     grid = _Grid(radius)
     levels = _related_cubes(grid, sites, points, cell_rows)
-    schema = T.StructType([sites.schema["site"], points.schema["label"]]).add("weight", T.LongType()).toNullable()
-    parts = [sites.sparkSession.createDataFrame([], schema).limit(0)]
-    for relation, weigh in (("inside", _of_whole_cubes), ("rim", partial(_along_rims, radius, schema))):
-        if used := [number for number, level in enumerate(levels) if level.measures[relation]]:
-            pairs = union_by_name(levels[number].table for number in used).where(F.col("relation") == relation)
-            parts.append(weigh(pairs, grid.members(sites, used, "site_cell"), grid.members(points, used, "point_cell")))
-    return union_by_name(parts).groupBy("site", "label").agg(F.sum("weight").alias("weight"))
+    pairs, numbers = union_by_name(level.table for level in levels), range(len(levels))
+    homes = stage(_homes(grid, sites, pairs, numbers, cell_rows), load=F.sum("load"))
+    load = homes.measures["load"] or 0
+    n_groups = load // fair_share(sites.sparkSession, load, _TASK_ROWS) + 1
+
+    def in_groups(rows: DataFrame, part: Column) -> DataFrame:
+        grouped = rows.withColumn("part", part).withColumn("group", F.pmod(F.xxhash64("home", "part"), F.lit(n_groups)))
+        return grouped.drop("parts").repartition(n_groups, "group")
+
+    placed = grid.members(sites, numbers, "site_cell")
+    own = join_lookup(placed, homes.table, ["site_cell"], size=homes.rows, spread_by=AXES)
+    own = in_groups(own.select("home", "parts", "site", *AXES), F.pmod(F.xxhash64(*AXES), "parts"))
+    near = _points_by_home(homes, pairs, grid.members(points, numbers, "point_cell"))
+    near = in_groups(near, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    schema = T.StructType([sites.schema["site"]]).add("labels", T.ArrayType(points.schema["label"].dataType))
+    schema = schema.add("weights", T.ArrayType(T.LongType())).toNullable()
+    measure = partial(_measured, radius, to_arrow_schema(schema))
+    return own.groupBy("group").cogroup(near.groupBy("group")).applyInArrow(lambda a, b: measure(a, b), schema)
 
 
 def _related_cubes(grid: _Grid, sites: DataFrame, points: DataFrame, cell_rows: int) -> list[Staged]:
-    """Per level, each ``site_cell`` and ``point_cell`` that come within the radius, and their ``relation``."""
+    """Per level, each ``site_cell`` and ``point_cell`` that come within the radius, and their ``relation``.
+
+    If one of a site cube's pairs is opened, so are all that straddle. A site thus has its whole rim on one level.
+    """
 
     def is_within(gap: str) -> Column:
         return F.expr(" + ".join(f"{gap} * {gap}".format(axis) for axis in AXES)) <= grid.radius * grid.radius
@@ -93,10 +115,12 @@ def _related_cubes(grid: _Grid, sites: DataFrame, points: DataFrame, cell_rows:
     covers = is_within("greatest(site.max_{0} - point.min_{0}, point.max_{0} - site.min_{0})")
     while True:
         is_small = (F.greatest("site.n", "point.n") <= cell_rows) | F.lit(grid.side(len(levels)) < _SMALLEST_SIDE)
+        is_settled = F.every(covers | is_small).over(Window.partitionBy("site.cell"))
         related = candidates.where(touches).select(
             F.col("site.cell").alias("site_cell"),
             F.col("point.cell").alias("point_cell"),
-            F.when(covers, "inside").when(is_small, "rim").otherwise("open").alias("relation"),
+            F.col("point.n").alias("n_points"),
+            F.when(covers, "inside").when(is_settled, "rim").otherwise("open").alias("relation"),
         )
         levels.append(stage(related, **{name: F.count_if(F.col("relation") == name) for name in _RELATIONS}))
         if not (n_open := levels[-1].measures["open"]):
@@ -105,40 +129,88 @@ def _related_cubes(grid: _Grid, sites: DataFrame, points: DataFrame, cell_rows:
         candidates = open_pairs.join(opened(sites, "site"), "site_cell").join(opened(points, "point"), "point_cell")
 
 
-def _of_whole_cubes(pairs: DataFrame, sites: DataFrame, points: DataFrame) -> DataFrame:
-    totals = points.groupBy("point_cell", "label").agg(F.sum("weight").alias("weight"))
-    shared = pairs.join(totals, "point_cell").groupBy("site_cell", "label").agg(F.sum("weight").alias("weight"))
-    return join_lookup(sites, shared, ["site_cell"], spread_by=AXES).select("site", "label", "weight")
-
-
-def _along_rims(
-    radius: float, schema: T.StructType, pairs: DataFrame, sites: DataFrame, points: DataFrame
-) -> DataFrame:
-    # The pairs hold only small cubes, so the rows of crowded ones drop out before anything is gathered.
-    near = join_lookup(points, pairs, ["point_cell"], spread_by=AXES)
-    rims = near.groupBy("site_cell").agg(F.collect_list(F.struct("label", "weight", *AXES)).alias("points"))
-    own = join_lookup(sites, pairs.select("site_cell").distinct(), ["site_cell"], "left_semi", spread_by=AXES)
-    cubes = own.groupBy("site_cell").agg(F.collect_list(F.struct("site", *AXES)).alias("sites"))
-    return cubes.join(rims, "site_cell").select("sites", "points").mapInArrow(partial(_measured, radius), schema)
-
-
-def _measured(radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each cube's sites against the points along their rim, added up by label."""
-    for batch in batches:
-        sites, points = (lists.values for lists in batch.columns)
-        here, there = ([side.field(axis).to_numpy() for axis in AXES] for side in (sites, points))
-        labels, weights, found = points.field("label").dictionary_encode(), points.field("weight").to_numpy(), []
-        site_bounds, point_bounds = (lists.offsets.to_numpy() for lists in batch.columns)
-        for row in range(batch.num_rows):
-            rim = np.arange(point_bounds[row], point_bounds[row + 1])
-            codes = labels.indices.to_numpy()[rim]
-            rim, (kinds, firsts) = rim[np.argsort(codes)], np.unique(np.sort(codes), return_index=True)
-            own = np.arange(site_bounds[row], site_bounds[row + 1])
-            for some in np.array_split(own, min(len(own) * len(rim) // _DISTANCES_AT_ONCE + 1, len(own))):
-                squares = sum((a[some, None] - b[rim]) ** 2 for a, b in zip(here, there))
-                sums = np.add.reduceat((squares <= radius * radius) * weights[rim], firsts, axis=1)
-                site, kind = np.nonzero(sums)
-                found.append((some[site], kinds[kind], sums[site, kind]))
-        site, kind, weight = map(np.concatenate, zip(*found))
-        columns = [sites.field("site").take(site), labels.dictionary.take(kind), weight]
-        yield pa.record_batch(columns, ["site", "label", "weight"])
+def _homes(grid: _Grid, sites: DataFrame, pairs: DataFrame, levels: Sequence[int], cell_rows: int) -> DataFrame:
+    """The first unopened cube of every site: its number ``home``, its ``parts``, and the rows that those get in all."""
+    opened = pairs.where("relation = 'open'").select("site_cell").distinct()
+    cubes = grid.members(sites, levels, "site_cell").groupBy("site_cell").count()
+    unopened = cubes.join(opened, "site_cell", "left_anti").withColumn("parent", _ancestor("1"))
+    reached = unopened.join(opened.selectExpr("site_cell AS parent", "true AS is_reached"), "parent", "left")
+    rims = pairs.where("relation = 'rim'").groupBy("site_cell").agg(F.sum("n_points").alias("n_points"))
+    homes = reached.where("is_reached OR site_cell.level = 0").join(rims, "site_cell", "left")
+    parts = F.ceil(F.col("count") / cell_rows)
+    load = F.col("count") + parts * F.coalesce("n_points", F.lit(0))
+    number = F.monotonically_increasing_id()
+    return homes.select("site_cell", number.alias("home"), parts.alias("parts"), load.alias("load"))
+
+
+def _ancestor(steps: str) -> Column:
+    """The cube around ``site_cell`` that is so many levels up."""
+    places = ", ".join(f"shiftright(site_cell.{axis}, {steps}) AS {axis}" for axis in AXES)
+    return F.expr(f"struct(site_cell.level - {steps} AS level, {places})")
+
+
+def _points_by_home(homes: Staged, pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The points along each home's rim and, without ``AXES``, the totals of the cubes that are wholly within reach."""
+    rims = pairs.where("relation = 'rim'").join(homes.table, "site_cell").select("point_cell", "home", "parts")
+    along = join_lookup(points, rims, ["point_cell"], spread_by=AXES).select("home", "parts", "label", "weight", *AXES)
+    weight = F.sum("weight").alias("weight")
+    totals = points.groupBy("point_cell", "label").agg(weight)
+    shared = pairs.where("relation = 'inside'").join(totals, "point_cell").groupBy("site_cell", "label").agg(weight)
+    heirs = homes.table.withColumn("steps", F.expr("explode(sequence(0, site_cell.level))"))
+    inherited = heirs.withColumn("site_cell", _ancestor("steps")).join(shared, "site_cell")
+    return union_by_name([along, inherited.groupBy("home", "parts", "label").agg(weight)])
+
+
+def _measured(radius: float, schema: pa.Schema, sites: pa.Table, points: pa.Table) -> pa.Table:
+    """The sites of some homes, each against the points of its own, added up by label."""
+    order = [("home", "ascending"), ("part", "ascending")]
+    sites, points = sites.sort_by(order).combine_chunks(), points.sort_by([*order, ("label", "ascending")])
+    here, there = (np.array([side[axis].to_numpy() for axis in AXES]) for side in (sites, points))
+    labels, weights = pc.unique(points["label"]).sort(), points["weight"].to_numpy()
+    codes, rims, found = pc.index_in(points["label"], labels).to_numpy(), _rows_by_home(points), []
+    for home, own in _rows_by_home(sites).items():
+        rim = rims.get(home, own[:0])
+        kinds, local = np.unique(codes[rim], return_inverse=True)
+        for some, sums in _sums_by_halving(radius, here, own, there[:, rim], local, weights[rim]):
+            site, kind = np.nonzero(sums)
+            found.append((some, np.count_nonzero(sums, axis=1), kinds[kind], sums[site, kind]))
+    if not found:
+        return schema.empty_table()
+    site, sizes, kind, weight = map(np.concatenate, zip(*found))
+    bounds = pa.array(np.append(0, sizes.cumsum()), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in (labels.take(kind), weight)]
+    return pa.table([sites["site"].take(site), *lists], schema.names).cast(schema)
+
+
+def _rows_by_home(ordered: pa.Table) -> dict[tuple[int, int], np.ndarray]:
+    keys = np.array([ordered[name].to_numpy() for name in ("home", "part")])
+    starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+    return dict(zip(zip(*keys[:, starts].tolist()), np.split(np.arange(ordered.num_rows), starts[1:])))
+
+
+def _sums_by_halving(
+    radius: float, sites: np.ndarray, own: np.ndarray, points: np.ndarray, codes: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few of the ``own`` sites at a time, with an array (site, code) of their weights. The ``codes`` are sorted."""
+    limit = radius * radius
+    waiting = [(own, np.arange(len(codes)), np.zeros(codes.max(initial=-1) + 1, np.int64))]
+    while waiting:
+        some, rim, totals = waiting.pop()
+        here, there = sites.take(some, 1), points.take(rim, 1)
+        low, high = here.min(axis=1, keepdims=True), here.max(axis=1, keepdims=True)
+        before, beyond = low - there, there - high
+        # A total has no position. It fails both comparisons, and so counts for all sites.
+        misses_some = (np.minimum(before, beyond) ** 2).sum(axis=0) > limit
+        reaches_some = (np.maximum(before, beyond).clip(0) ** 2).sum(axis=0) <= limit
+        inside, rim, totals = rim.compress(~misses_some), rim.compress(misses_some & reaches_some), totals.copy()
+        np.add.at(totals, codes.take(inside), weights.take(inside))
+        if len(some) > _FEW_SITES and len(some) * (len(rim) + len(totals)) > _FEW_DISTANCES:
+            ordered = some[np.argsort(here[np.argmax(high - low)])]
+            waiting += [(half, rim, totals) for half in np.array_split(ordered, 2)]
+            continue
+        sums = np.tile(totals, (len(some), 1))
+        if len(rim):
+            kinds, firsts = np.unique(codes.take(rim), return_index=True)
+            squares = sum((a[:, None] - b) ** 2 for a, b in zip(here, points.take(rim, 1)))
+            sums[:, kinds] += np.add.reduceat((squares <= limit) * weights.take(rim), firsts, axis=1)
+        yield some, sums

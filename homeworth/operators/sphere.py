@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from homeworth.functions.metrics import chord, unit_vector
 from homeworth.operators.joins import union_by_name
 from homeworth.operators.nearest import nearest_join
-from homeworth.operators.nested_cells import AXES, weights_within
+from homeworth.operators.nested_cells import AXES, CELL_ROWS, weights_within
 from homeworth.session import map_concurrently
 from homeworth.sources.schemas import COORDINATES
 from homeworth.sources.scratch import materialize
@@ -18,19 +18,25 @@ from homeworth.sources.scratch import materialize
 IS_ON_EARTH = "longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
 
 
-def counts_within(sites: DataFrame, points: DataFrame, label: str, radius_km: float, cell_rows: int = 128) -> DataFrame:
+def counts_within(
+    sites: DataFrame,
+    points: DataFrame,
+    label: str,
+    radius_km: float,
+    cell_rows: int = CELL_ROWS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """Each of the distinct ``sites`` with ``nearby``: ``(label, n)`` for its points within the radius, sorted.
 
-    Points without a label are not counted. ``cell_rows`` is that of ``weights_within``.
+    The sites' ``keep`` columns are carried along, which spares a join with the long lists. Points without a label are
+    not counted. ``cell_rows`` is that of ``weights_within``.
     """
     vector = dict(zip(AXES, unit_vector(*map(F.col, COORDINATES))))
     weighted = points.groupBy(F.col(label).alias("label"), *COORDINATES).agg(F.count("*").alias("weight")).dropna()
-    sides = [side.withColumns(vector).drop(*COORDINATES) for side in (_named(sites), weighted)]
+    sides = [side.withColumns(vector).drop(*COORDINATES) for side in (_named(sites, keep), weighted)]
     weights = weights_within(*map_concurrently(sites.sparkSession, materialize, sides), chord(radius_km), cell_rows)
-    found = F.struct(F.col("label").alias(label), F.col("weight").alias("n"))
-    nearby = weights.groupBy("site").agg(F.sort_array(F.collect_list(found)).alias("nearby"))
-    everywhere = _named(sites).join(nearby, "site", "left")
-    return everywhere.select(*COORDINATES, F.coalesce("nearby", F.array()).alias("nearby"))
+    lists = weights.select("site", F.col("labels").alias(label), F.col("weights").alias("n"))
+    return lists.select("site.*", F.arrays_zip(label, "n").alias("nearby"))
 
 
 def nearest_km(sites: DataFrame, landmarks: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -46,5 +52,5 @@ def nearest_km(sites: DataFrame, landmarks: DataFrame, kinds: Sequence[str]) ->
     return found.groupBy(*COORDINATES).agg(*[F.min(f"km_to_{kind}").alias(f"km_to_{kind}") for kind in kinds])
 
 
-def _named(places: DataFrame) -> DataFrame:
-    return places.select(*COORDINATES, F.struct(*COORDINATES).alias("site"))
+def _named(places: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return places.select(*COORDINATES, F.struct(*COORDINATES, *keep).alias("site"))

@@ -18,7 +18,6 @@ from homeworth.operators.nearest import nearest_join
 from homeworth.operators.sphere import IS_ON_EARTH, counts_within, nearest_km
 from homeworth.operators.splitting import train_and_test
 from homeworth.operators.vicinity import Location, nearest_to, within_radius
-from homeworth.session import run_concurrently
 from homeworth.sources.schemas import COORDINATES, HAS_LOCATION, IS_NEAR_CITY
 from homeworth.sources.scratch import materialize, stage
 from homeworth.sources.tables import busy_partitions, read_table
@@ -126,16 +125,10 @@ def derive_location_features(spark: SparkSession, data_dir: str, walking_km: flo
     sites = listings.where(IS_ON_EARTH).select(*COORDINATES).distinct()
     # Searching costs more than reading, so the sites are dealt to all cores however few bytes they take.
     sites = materialize(sites.repartition(busy_partitions(listings), *COORDINATES))
-    counted, measured = run_concurrently(
-        spark,
-        lambda: counts_within(sites, points.where(IS_ON_EARTH), "code", walking_km),
-        lambda: nearest_km(sites, landmarks.where(IS_ON_EARTH), LANDMARK_KINDS),
-    )
-    features = stage(counted.join(measured, list(COORDINATES)))
+    distances = [f"km_to_{kind}" for kind in LANDMARK_KINDS]
+    measured = nearest_km(sites, landmarks.where(IS_ON_EARTH), LANDMARK_KINDS)
+    counted = counts_within(measured, points.where(IS_ON_EARTH), "code", walking_km, keep=distances)
+    features = stage(counted.selectExpr(*COORDINATES, *distances, "nearby.code AS codes", "nearby.n AS code_counts"))
     return join_lookup(listings, features.table, COORDINATES, "left", size=features.rows).selectExpr(
-        "row_id",
-        *[f"km_to_{kind}" for kind in LANDMARK_KINDS],
-        "aggregate(nearby.n, 0L, (total, n) -> total + n) AS n_points",
-        "nearby.code AS codes",
-        "nearby.n AS code_counts",
+        "row_id", *distances, "aggregate(code_counts, 0L, (total, n) -> total + n) AS n_points", "codes", "code_counts"
     )
