@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 
 from homeworth.ml.clustering import kmeans_clusters
 from homeworth.operators import dbscan as dbscan_module
-from homeworth.operators import nested_cells
+from homeworth.operators import nearest, nested_cells
 from homeworth.operators.dbscan import dbscan
 from homeworth.operators.nearest import nearest_join
 from homeworth.operators.sphere import counts_within
@@ -257,3 +257,13 @@ def test_location_features_equal_those_of_all_pairs(spark, small_data, tmp_path)
         counts = points.code[km(home, points.lng, points.lat) <= 0.4].value_counts().sort_index()
         assert list(row[1:6]) == pytest.approx(list(map(nearest.get, locations.LANDMARK_KINDS)), abs=1e-6)
         assert (row.n_points, row.codes, row.code_counts) == (counts.sum(), list(counts.index), list(counts))
+
+
+def test_the_more_neighbours_are_wanted_the_fewer_queries_a_task_gets(spark, monkeypatch):
+    loads = []
+    monkeypatch.setattr(nearest._Router, "split_busy", lambda _, queries, per_task: loads.append(per_task))
+    points = spark.range(30_000).selectExpr("id", "xxhash64(id) / 1e19 AS longitude", "id / 1e5 AS latitude")
+    with as_if_huge(spark, task_rows=80_000):
+        for k in (1, 10):
+            nearest_join(points, points, "id", "id", k=k)
+    assert loads == [20_000, 2000]
