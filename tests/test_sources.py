@@ -218,3 +218,10 @@ def test_discarding_frees_one_staged_table_and_never_another_folder(spark, tmp_p
     scratch.Staged(current.table, current.rows, path=str(tmp_path)).discard()
     assert not files.exists(spark, superseded.path)
     assert current.table.count() == 3 and tmp_path.exists()
+
+
+def test_a_large_partition_is_written_as_several_files(spark, tmp_path):
+    write_csv(spark.range(0, 300_000, 1, 1), f"{tmp_path}/rows")
+    lengths = [len(path.read_text().splitlines()) - 1 for path in sorted((tmp_path / "rows").glob("*.csv"))]
+    assert lengths == [250_000, 50_000]
+    assert read_csv(spark, f"{tmp_path}/rows", multiLine=True).agg(F.sum("id")).first()[0] == sum(range(300_000))
