@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeworth.operators.joins import join_lookup
+from homeworth.session import task_rows
 from homeworth.sources.scratch import Staged, stage
 
 _ARCS_PER_PART = 32
+# Fewer paths than this are not worth a task.
+_FEWEST_PATHS = 25_000
 
 
 def closeness(n_reached: Column, total_distance: Column, n_nodes: int) -> Column:
@@ -29,7 +34,7 @@ def local_closeness(edges: DataFrame, radius: float, length: str | None = None)
     Shortest paths grow from all nodes at once, one edge per pass, and stop at the radius. Only the frontier, the paths
     that just got shorter, is joined to the arcs. A source without one shrinks to a single row of sums, which no later
     pass shuffles. Returns ``n_reached`` (the node included), ``sum_distance`` and ``closeness``. The work is the number
-    of nodes times their reach.
+    of nodes times their reach. Each pass has as many tasks as its paths need, so a task's memory does not grow.
     """
     step = F.col(length) if length else F.lit(1).cast("long")
     arcs = stage(_split_arcs(edges, step, radius), nodes=F.expr("count_if(node = neighbour)"))
@@ -37,15 +42,17 @@ def local_closeness(edges: DataFrame, radius: float, length: str | None = None)
     live = arcs.table.selectExpr(
         "node AS node_id", "neighbour AS node", "parts", "length AS distance", "node <> neighbour AS is_new"
     )
-    previous = None
+    degree = arcs.rows / max(arcs.measures["nodes"], 1)
+    previous, n_live, n_frontier = None, arcs.rows, arcs.rows - arcs.measures["nodes"]
     while True:
-        paths = _sum_up_finished(_extend(live, arcs, radius))
+        paths = _sum_up_finished(_extend(live, arcs, radius, n_live + n_frontier * degree))
         if previous:
             paths = paths.unionByName(previous.table.where("node IS NULL"))
-        written = stage(paths, frontier=F.count_if("is_new"))
+        written = stage(paths, live=F.count("node"), frontier=F.count_if("is_new"))
+        n_live, n_frontier = written.measures["live"], written.measures["frontier"]
         if previous:
             previous.discard()
-        if not written.measures["frontier"]:
+        if not n_frontier:
             break
         previous, live = written, written.table.where("node IS NOT NULL").select(live.columns)
 
@@ -73,8 +80,11 @@ def _split_arcs(edges: DataFrame, length: Column, radius: float) -> DataFrame:
     return with_parts(parted.drop("parts"), "neighbour")
 
 
-def _extend(live: DataFrame, arcs: Staged, radius: float) -> DataFrame:
-    """The ``live`` paths merged with those that lead one arc beyond their frontier."""
+def _extend(live: DataFrame, arcs: Staged, radius: float, n_paths: float) -> DataFrame:
+    """The ``live`` paths merged with those that lead one arc beyond their frontier, about ``n_paths`` in all."""
+    spark = live.sparkSession
+    per_task = max(min(task_rows(spark) / 2, n_paths // spark.sparkContext.defaultParallelism + 1), _FEWEST_PATHS)
+    n_tasks = max(math.ceil(n_paths / per_task), 1)
     each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     frontier = live.where("is_new").select("node_id", "node", "distance", each_part)
     longer = join_lookup(frontier, arcs.table, ["node", "part"], size=arcs.rows, spread_by=["node_id"])
@@ -85,7 +95,7 @@ def _extend(live: DataFrame, arcs: Staged, radius: float) -> DataFrame:
         candidates.where(F.col("distance") <= radius), allowMissingColumns=True
     )
     is_new = F.coalesce(F.min("distance") < F.min("known"), F.lit(True))
-    by_path = both.repartition("node_id").groupBy("node_id", "node", "parts")
+    by_path = both.repartition(n_tasks, "node_id").groupBy("node_id", "node", "parts")
     return by_path.agg(F.min("distance").alias("distance"), is_new.alias("is_new"))
 
 

@@ -9,15 +9,17 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from homeworth.operators import closeness
 from homeworth.operators.closeness import local_closeness
 from homeworth.operators.components import connected_components
 from homeworth.operators.pivot_closeness import global_closeness
 from homeworth.operators.streets import readable_lines, street_edges, street_nodes
 from homeworth.plans import street_network
 from homeworth.plans.definitions import sql_definition
+from homeworth.session import TASK_ROWS
 from homeworth.sources.tables import small_table
 from homeworth.sources.versioned import read_published
-from tests.support import as_if_huge, sql_frame
+from tests.support import as_if_huge, settings, sql_frame
 
 EDGE = "node_a long, node_b long, length_m double"
 
@@ -120,3 +122,17 @@ def test_the_graph_job_publishes_its_nodes_in_metres(spark, small_data, tmp_path
     nodes = read_published(spark, f"{tmp_path}/nodes").toPandas()
     assert set(nodes.node_id) == {*edges.node_a, *edges.node_b}
     assert nodes.easting.between(4e5, 5e5).all() and nodes.northing.between(4.4e6, 4.5e6).all()
+
+
+def test_more_paths_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    sum_up, tasks = closeness._sum_up_finished, []
+
+    def recording(paths):
+        tasks.append(paths.rdd.getNumPartitions())
+        return sum_up(paths)
+
+    monkeypatch.setattr(closeness, "_sum_up_finished", recording)
+    ring = spark.range(30_000).selectExpr("id AS node_a", "(id + 1) % 30000 AS node_b")
+    with settings(spark, {TASK_ROWS: 50_000}):
+        scores = local_closeness(ring, 1)
+    assert tasks == [11] and scores.where("n_reached = 3 AND sum_distance = 2").count() == 30_000
