@@ -17,7 +17,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -93,10 +93,7 @@ def weights_within(sites: DataFrame, points: DataFrame, radius: float, cell_rows
 
 
 def _related_cubes(grid: _Grid, sites: DataFrame, points: DataFrame, cell_rows: int) -> list[Staged]:
-    """Per level, each ``site_cell`` and ``point_cell`` that come within the radius, and their ``relation``.
-
-    If one of a site cube's pairs is opened, so are all that straddle. A site thus has its whole rim on one level.
-    """
+    """Per level, each ``site_cell`` and ``point_cell`` that come within the radius, and their ``relation``."""
 
     def is_within(gap: str) -> Column:
         return F.expr(" + ".join(f"{gap} * {gap}".format(axis) for axis in AXES)) <= grid.radius * grid.radius
@@ -115,12 +112,11 @@ def _related_cubes(grid: _Grid, sites: DataFrame, points: DataFrame, cell_rows:
     covers = is_within("greatest(site.max_{0} - point.min_{0}, point.max_{0} - site.min_{0})")
     while True:
         is_small = (F.greatest("site.n", "point.n") <= cell_rows) | F.lit(grid.side(len(levels)) < _SMALLEST_SIDE)
-        is_settled = F.every(covers | is_small).over(Window.partitionBy("site.cell"))
         related = candidates.where(touches).select(
             F.col("site.cell").alias("site_cell"),
             F.col("point.cell").alias("point_cell"),
             F.col("point.n").alias("n_points"),
-            F.when(covers, "inside").when(is_settled, "rim").otherwise("open").alias("relation"),
+            F.when(covers, "inside").when(is_small, "rim").otherwise("open").alias("relation"),
         )
         levels.append(stage(related, **{name: F.count_if(F.col("relation") == name) for name in _RELATIONS}))
         if not (n_open := levels[-1].measures["open"]):
@@ -130,7 +126,7 @@ def _related_cubes(grid: _Grid, sites: DataFrame, points: DataFrame, cell_rows:
 
 
 def _homes(grid: _Grid, sites: DataFrame, pairs: DataFrame, levels: Sequence[int], cell_rows: int) -> DataFrame:
-    """The first unopened cube of every site: its number ``home``, its ``parts``, and the rows that those get in all."""
+    """The first unopened cube of every site: its number ``home``, its ``parts``, and about how many rows those get."""
     opened = pairs.where("relation = 'open'").select("site_cell").distinct()
     cubes = grid.members(sites, levels, "site_cell").groupBy("site_cell").count()
     unopened = cubes.join(opened, "site_cell", "left_anti").withColumn("parent", _ancestor("1"))
@@ -151,13 +147,15 @@ def _ancestor(steps: str) -> Column:
 
 def _points_by_home(homes: Staged, pairs: DataFrame, points: DataFrame) -> DataFrame:
     """The points along each home's rim and, without ``AXES``, the totals of the cubes that are wholly within reach."""
-    rims = pairs.where("relation = 'rim'").join(homes.table, "site_cell").select("point_cell", "home", "parts")
+    # A home takes over the pairs of all cubes around it.
+    heirs = homes.table.withColumn("steps", F.expr("explode(sequence(0, site_cell.level))"))
+    heirs = heirs.withColumn("site_cell", _ancestor("steps"))
+    rims = pairs.where("relation = 'rim'").join(heirs, "site_cell").select("point_cell", "home", "parts")
     along = join_lookup(points, rims, ["point_cell"], spread_by=AXES).select("home", "parts", "label", "weight", *AXES)
     weight = F.sum("weight").alias("weight")
     totals = points.groupBy("point_cell", "label").agg(weight)
     shared = pairs.where("relation = 'inside'").join(totals, "point_cell").groupBy("site_cell", "label").agg(weight)
-    heirs = homes.table.withColumn("steps", F.expr("explode(sequence(0, site_cell.level))"))
-    inherited = heirs.withColumn("site_cell", _ancestor("steps")).join(shared, "site_cell")
+    inherited = heirs.join(shared, "site_cell")
     return union_by_name([along, inherited.groupBy("home", "parts", "label").agg(weight)])
 
 
