@@ -83,8 +83,8 @@ def _split_arcs(edges: DataFrame, length: Column, radius: float) -> DataFrame:
 def _extend(live: DataFrame, arcs: Staged, radius: float, n_paths: float) -> DataFrame:
     """The ``live`` paths merged with those that lead one arc beyond their frontier, about ``n_paths`` in all."""
     spark = live.sparkSession
-    per_task = max(min(task_rows(spark) / 2, n_paths // spark.sparkContext.defaultParallelism + 1), _FEWEST_PATHS)
-    n_tasks = max(math.ceil(n_paths / per_task), 1)
+    per_task = max(task_rows(spark) / 2, _FEWEST_PATHS)
+    n_tasks = max(math.ceil(n_paths / per_task), spark.sparkContext.defaultParallelism, 2)
     each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     frontier = live.where("is_new").select("node_id", "node", "distance", each_part)
     longer = join_lookup(frontier, arcs.table, ["node", "part"], size=arcs.rows, spread_by=["node_id"])
