@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -155,3 +157,14 @@ def test_all_growing_trees_of_a_model_share_one_count(monkeypatch):
     assert len(calls) == 1
     for size, leaves, counted in trees:
         assert (counted == count(block, leaves[train], size, residuals[train], rows=train)).all()
+
+
+def test_blocks_of_many_models_are_stored_as_small_records_and_read_back_whole():
+    random = np.random.default_rng(2)
+    values = random.integers(0, 9, (50_000, 3))
+    bins = Bins.from_sample(values, 32)
+    packed = Block.of(bins, bins.encode(values)).packed()
+    stored = [(packed, random.random((8, 50_000)) < 0.9, random.random((8, 50_000))) for _ in range(2)]
+    records = [pickle.dumps(record) for record in boosting._as_records(0, stored)]
+    assert max(map(len, records)) < 600_000
+    np.testing.assert_equal(list(boosting._from_records(map(pickle.loads, records))), stored)
