@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import tracemalloc
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -91,6 +92,15 @@ def as_if_huge(spark: SparkSession, task_rows: int = 60):
     return settings(spark, {TASK_ROWS: task_rows, BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+def with_peak_bytes(work: Callable[[], object]) -> tuple:
+    """The result of ``work``, and the most memory that it held at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def _in_order(table: pa.Table) -> pd.DataFrame:
     frame = table.to_pandas(types_mapper=lambda kind: pd.Int64Dtype() if pa.types.is_integer(kind) else None)
     exact_first = sorted(table.column_names, key=lambda name: pa.types.is_floating(table.schema.field(name).type))

@@ -16,10 +16,11 @@ from homeworth.ml.blocks import Block, binned_blocks
 from homeworth.ml.boosting import OverlappedGBTRegressor, boost_together, fit_bins
 from homeworth.ml.curves import errors_by_size
 from homeworth.ml.finished import work_key
-from homeworth.ml.histograms import Bins
+from homeworth.ml.histograms import Bins, leaves_of
 from homeworth.ml.learners import PREDICTED, learner
 from homeworth.ml.stages import FeatureVector
 from homeworth.ml.training import model_pipeline
+from tests.support import with_peak_bytes
 
 NAMES = ["x", "z", "flag", "constant"]
 
@@ -168,3 +169,14 @@ def test_blocks_of_many_models_are_stored_as_small_records_and_read_back_whole()
     records = [pickle.dumps(record) for record in boosting._as_records(0, stored)]
     assert max(map(len, records)) < 600_000
     np.testing.assert_equal(list(boosting._from_records(map(pickle.loads, records))), stored)
+
+
+def test_rows_find_their_leaves_without_an_array_of_all_nodes_and_rows():
+    random, rows = np.random.default_rng(3), np.arange(50_000)
+    codes, node = random.integers(0, 32, (5, len(rows)), np.uint8), np.zeros_like(rows)
+    routes = np.array([random.integers(0, 5, 63), random.integers(0, 31, 63), 1 + 2 * np.arange(63)])
+    for _ in range(6):
+        feature, cut, first_child = routes[:, node]
+        node = first_child + (codes[feature, rows] > cut)
+    leaves, peak = with_peak_bytes(lambda: leaves_of(routes, 6, codes))
+    assert (leaves == node - 63).all() and peak < 30 * len(rows)
