@@ -13,13 +13,13 @@ from homeworth.ml.blocks import Block
 from homeworth.ml.curves import errors_by_size
 from homeworth.ml.experiments import save_experiment
 from homeworth.ml.forests import fit_learner, for_large_tables
-from homeworth.ml.histograms import Bins
+from homeworth.ml.histograms import Bins, best_splits
 from homeworth.ml.learners import learner
 from homeworth.ml.stages import FeatureVector
 from homeworth.ml.training import fit_learners, fit_pipeline, model_pipeline, predict
 from homeworth.ml.trials import plan_runs
 from homeworth.ml.tuning import grid_search
-from tests.support import as_if_huge, assert_same_table
+from tests.support import as_if_huge, assert_same_table, with_peak_bytes
 from tests.test_tuning import errors_of, exhaustive_tree, predictions
 
 
@@ -132,3 +132,15 @@ def test_large_forests_of_one_depth_share_a_run_and_keep_every_candidate(spark):
     candidates = [{"n_trees": n, "max_depth": d, "min_split": m} for n in (20, 50) for d in (5, 10) for m in (4, 8)]
     runs = plan_runs(learner("forest", "y", grouped=True), candidates, is_large=True)
     assert [[fit.sizes for fit in run] for run in runs] == [[[20, 50]] * 2] * 2
+
+
+def test_many_nodes_find_their_best_splits_with_few_copies_of_their_histograms():
+    frame, n_nodes = homes(100_000), 5000
+    block, nodes, labels = block_of(frame), frame.row_id.to_numpy() % n_nodes, (1000 * frame.y).round()
+    counted, tried = block.histograms(nodes, n_nodes, labels.to_numpy()), np.ones((n_nodes, 2), bool)
+    best, peak = with_peak_bytes(lambda: best_splits(counted, block.bins, np.ones(n_nodes), tried))
+    assert peak < 3 * counted.nbytes
+    own, y = frame[nodes == 7], labels[nodes == 7]
+    sides = [own[name] <= value for name in ("x", "z") for value in own[name].unique()]
+    gains = [((y.groupby(side).transform("mean") - y.mean()) ** 2).sum() for side in sides]
+    assert best.gain[7] == pytest.approx(max(gains))
