@@ -144,3 +144,13 @@ def test_many_nodes_find_their_best_splits_with_few_copies_of_their_histograms()
     sides = [own[name] <= value for name in ("x", "z") for value in own[name].unique()]
     gains = [((y.groupby(side).transform("mean") - y.mean()) ** 2).sum() for side in sides]
     assert best.gain[7] == pytest.approx(max(gains))
+
+
+def test_a_tree_scores_the_columns_of_a_batch_where_they_lie():
+    frame, rule = homes(5000), subtrees.Rule(np.uint64(1), 30, 1, 2, False)
+    block, labels = block_of(frame), (100 * frame.x + frame.z).to_numpy(float)
+    splits = subtrees.grow_subtree(rule, 1, block, np.arange(5000), np.zeros(5000, np.int64), labels)
+    tree = subtrees.FlatTree.of(splits, labels.mean(), block.bins, 0, 1)
+    values = np.asfortranarray(np.pad(frame[["x", "z"]].to_numpy(float), ((0, 0), (0, 60))))
+    predicted, peak = with_peak_bytes(lambda: tree.predict(values))
+    assert (predicted == labels).all() and peak < values.nbytes / 2
