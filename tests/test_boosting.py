@@ -180,3 +180,15 @@ def test_rows_find_their_leaves_without_an_array_of_all_nodes_and_rows():
         node = first_child + (codes[feature, rows] > cut)
     leaves, peak = with_peak_bytes(lambda: leaves_of(routes, 6, codes))
     assert (leaves == node - 63).all() and peak < 30 * len(rows)
+
+
+@pytest.mark.parametrize("max_bins", [2, 32, 256])
+def test_values_get_the_bins_of_a_search_without_being_searched_for(monkeypatch, max_bins):
+    spread = np.random.default_rng(4).normal(size=2000)
+    sample = np.column_stack([spread, spread > 1, np.ones(2000), np.where(spread > 1, np.nan, spread.round())])
+    bins = Bins.from_sample(sample, max_bins)
+    odd = np.concatenate([*bins.edges, [np.nan, np.inf, -np.inf, -0.0]])
+    values = np.vstack([sample, np.tile(odd[:, None], 4)])
+    expected = [np.searchsorted(*feature) for feature in zip(bins.edges, values.T)]
+    monkeypatch.setattr(np, "searchsorted", lambda *_: pytest.fail("Searched value by value"))
+    assert (bins.encode(values) == expected).all()
