@@ -154,3 +154,20 @@ def test_a_tree_scores_the_columns_of_a_batch_where_they_lie():
     values = np.asfortranarray(np.pad(frame[["x", "z"]].to_numpy(float), ((0, 0), (0, 60))))
     predicted, peak = with_peak_bytes(lambda: tree.predict(values))
     assert (predicted == labels).all() and peak < values.nbytes / 2
+
+
+def test_a_node_that_several_candidates_reach_is_counted_once(spark, monkeypatch):
+    block, add, sizes = block_of(homes()), large_forests.added, []
+    candidates = [learner("forest", "y", n_trees=3, min_split=size) for size in (4, 8)]
+    rules = [rule for own in candidates for rule in large_forests._rules(own, 400, 2)]
+    stored = [(block.packed(), np.random.default_rng(6).integers(0, 2**63, (1, 400)), np.arange(400.0)[None])]
+
+    def recording(*given):
+        sizes.append(len((sums := add(*given))[0]))
+        return sums
+
+    monkeypatch.setattr(large_forests, "added", recording)
+    roots = [((), tree) for tree in range(6)]
+    counted = large_forests._count(spark.sparkContext.parallelize(stored, 1), block.bins, rules, roots)
+    [[each_alone]] = large_forests._task_histograms(block.bins, [()] * 6, rules, stored)
+    assert sizes == [3] and (counted == each_alone).all()
