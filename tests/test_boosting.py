@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
@@ -192,3 +193,12 @@ def test_values_get_the_bins_of_a_search_without_being_searched_for(monkeypatch,
     expected = [np.searchsorted(*feature) for feature in zip(bins.edges, values.T)]
     monkeypatch.setattr(np, "searchsorted", lambda *_: pytest.fail("Searched value by value"))
     assert (bins.encode(values) == expected).all()
+
+
+def test_sparse_vectors_reach_a_task_without_their_zeros(spark):
+    vectors = [Vectors.dense(range(50)), Vectors.sparse(50, {3: 1, 49: -2}), Vectors.sparse(50, {})] * 2
+    table = spark.createDataFrame([(own,) for own in vectors], ["features"])
+    sent = table.select(blocks.vector_parts("features")).toArrow()[0].combine_chunks()
+    assert len(sent.field("values").flatten()) == 104 and not sent.field("indices").null_count
+    for some in (slice(0, 6), slice(1, 5), slice(2, 3), slice(3, 4)):
+        assert blocks.as_features(sent[some]).tolist() == [own.toArray().tolist() for own in vectors[some]]
