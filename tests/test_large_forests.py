@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from homeworth.ml import large_forests, subtrees
+from homeworth.ml import boosting, large_forests, subtrees
 from homeworth.ml.blocks import Block
 from homeworth.ml.curves import errors_by_size
 from homeworth.ml.experiments import save_experiment
@@ -171,3 +171,15 @@ def test_a_node_that_several_candidates_reach_is_counted_once(spark, monkeypatch
     counted = large_forests._count(spark.sparkContext.parallelize(stored, 1), block.bins, rules, roots)
     [[each_alone]] = large_forests._task_histograms(block.bins, [()] * 6, rules, stored)
     assert sizes == [3] and (counted == each_alone).all()
+
+
+def test_several_targets_are_boosted_on_rows_that_are_binned_once(spark, monkeypatch):
+    rows, binned, calls = spark.createDataFrame(homes().eval("w = log(y)")).coalesce(1), boosting.binned_blocks, []
+    chosen = [("boost", "y"), ("forest", "y"), ("boost", "w")]
+    learners = [learner(name, target, n_trees=2, max_depth=1) for name, target in chosen]
+    monkeypatch.setattr(boosting, "binned_blocks", lambda *given: calls.append(given) or binned(*given))
+    with as_if_huge(spark):
+        models = fit_learners([FeatureVector(["x", "z"])], learners, rows)
+        assert len(calls) == 1 and isinstance(models[1].stages[-1], large_forests.LargeForestModel)
+        [alone] = fit_learners([FeatureVector(["x", "z"])], learners[2:], rows)
+    assert predictions(models[2], rows) == pytest.approx(predictions(alone, rows), rel=1e-12)
